@@ -1,0 +1,65 @@
+"""Cheapest routes between many pairs of cells, searched tile by tile."""
+
+import heapq
+from collections import defaultdict
+from itertools import pairwise
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dwellmap.functions.geometry import tile_of
+
+TILE_CELLS = 16
+
+_HOPS = (
+    "from_x int, from_y int, to_x int, to_y int, hop int, "
+    "start_x int, start_y int, end_x int, end_y int"
+)
+
+
+def cheapest_routes(trips: DataFrame, links: DataFrame, radius: int = 64) -> DataFrame:
+    """The numbered hops ``start_x``, ``start_y`` to ``end_x``, ``end_y`` of each trip's route.
+
+    Trips and links have ``from_x``, ``from_y``, ``to_x`` and ``to_y``, and links a positive
+    ``cost``. A task gets the distinct trips that start in one tile and the links that start within
+    ``radius`` cells of it, so its input is bounded however large the grid. A trip that these
+    links do not serve is a single straight hop.
+    """
+
+    # Defined here so that it travels with the job and executors need not import this package.
+    def search(tile_trips: pd.DataFrame, tile_links: pd.DataFrame) -> pd.DataFrame:
+        onward, targets, rows = defaultdict(list), defaultdict(list), []
+        for link in tile_links.itertuples():
+            onward[link.from_x, link.from_y].append((link.cost, (link.to_x, link.to_y)))
+        for trip in tile_trips.itertuples():
+            targets[trip.from_x, trip.from_y].append((trip.to_x, trip.to_y))
+        for origin, wanted in targets.items():
+            came_from, missing, frontier = {}, set(wanted), [(0.0, origin, origin)]
+            while frontier and missing:
+                spent, here, previous = heapq.heappop(frontier)
+                if here not in came_from:
+                    came_from[here] = previous
+                    missing.discard(here)
+                    for cost, there in onward[here]:
+                        if there not in came_from:
+                            heapq.heappush(frontier, (spent + cost, there, here))
+            for target in wanted:
+                path = [target]
+                while path[-1] != origin:
+                    path.append(came_from.get(path[-1], origin))
+                hops = enumerate(pairwise(reversed(path)))
+                rows.extend((*origin, *target, hop, *start, *end) for hop, (start, end) in hops)
+        return pd.DataFrame(rows)
+
+    tile = ["tile_x", "tile_y"]
+    trips = trips.withColumns({f"tile_{axis}": tile_of(f"from_{axis}", TILE_CELLS) for axis in "xy"})
+    for axis in "xy":
+        start = F.col(f"from_{axis}").cast("bigint")
+        near = F.sequence(tile_of(start - radius, TILE_CELLS), tile_of(start + radius, TILE_CELLS))
+        links = links.withColumn(f"tile_{axis}", F.explode(near))
+    links = links.join(trips.select(*tile).distinct(), tile, "left_semi")
+    # The input is small for the work it causes, so adaptive execution must not merge the tasks.
+    tasks = trips.sparkSession.sparkContext.defaultParallelism
+    trips, links = (side.repartition(tasks, *tile) for side in (trips, links))
+    return trips.groupBy(*tile).cogroup(links.groupBy(*tile)).applyInPandas(search, _HOPS)
