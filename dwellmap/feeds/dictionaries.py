@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmap.feeds.generic import classify_delimited
+from dwellmap.functions.geometry import cell
 from dwellmap.functions.text import TAB, as_decimal_number, as_int
 from dwellmap.operators import quality
 from dwellmap.operators.fields import field, width, with_fields, with_parsed
@@ -86,6 +87,13 @@ def station_positions(lines: DataFrame) -> DataFrame:
     return last_wins(on_earth, "station", ["lon", "lat"])
 
 
+def cosited_stations(grid: DataFrame, positions: DataFrame) -> DataFrame:
+    """The cell of each station that the grid lacks but that shares a mast with one that it has."""
+    masts = grid.join(positions, "station").groupBy("lon", "lat").agg(F.min(cell()).alias("cell"))
+    missing = positions.join(grid, "station", "left_anti")
+    return missing.join(masts, ["lon", "lat"]).select("station", "cell.*")
+
+
 def classify_engineering_sheet(lines: DataFrame) -> DataFrame:
     """Check the width of the sheet's lines and name the coordinate texts."""
     return classify_delimited(lines, TAB, ENGINEERING_SHEET_FIELDS).withColumnsRenamed(

@@ -71,6 +71,11 @@ def count_slots(mask: ColumnOrName, ranges: SlotRanges) -> Column:
     return F.bit_count(as_column(mask).bitwiseAND(F.lit(wanted)))
 
 
+def count_by_slot(mask: ColumnOrName) -> Column:
+    """Aggregate masks to an array that tells for each slot how many of them have it."""
+    return F.array(*(F.sum(F.bit_get(mask, F.lit(slot))) for slot in range(SLOTS_PER_DAY)))
+
+
 def every_slot() -> Column:
     """A generator of the slots 0 to 47."""
     return F.explode(F.sequence(F.lit(0), F.lit(SLOTS_PER_DAY - 1)))

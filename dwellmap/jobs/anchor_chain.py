@@ -6,7 +6,7 @@ commit of its own. The text folder ``<output>/anchors`` appears last, and only w
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from dwellmap.feeds.dictionaries import classify_grid, station_grid
 from dwellmap.feeds.signalling import classify_signals
@@ -15,7 +15,7 @@ from dwellmap.jobs import Counters
 from dwellmap.operators.anchors import dominant_cell, dwell_counts
 from dwellmap.operators.presence import distinct_presence
 from dwellmap.operators.quality import RejectCounter, count_outcomes
-from dwellmap.sources.daily import DailyFeed, TextFolders, in_runs
+from dwellmap.sources.daily import TextFolders, in_runs
 from dwellmap.sources.filesystem import FileSystem
 from dwellmap.sources.store import Store, Table
 from dwellmap.sources.text import read_numbered_lines, write_delimited
@@ -23,7 +23,7 @@ from dwellmap.sources.text import read_numbered_lines, write_delimited
 PRESENCE = Table(
     "presence", "folder_day date, subscriber string, x int, y int, slot int", "folder_day"
 )
-DWELL = Table("dwell", "subscriber string, x int, y int, times bigint", "subscriber", buckets=1)
+DWELL = Table("dwell", "subscriber string, x int, y int, times bigint", "subscriber", bucketed=True)
 
 
 def run_anchor_chain(
@@ -39,10 +39,19 @@ def run_anchor_chain(
     store = Store(spark, f"{output}/stages")
     store.pin("ranges", ranges)
 
-    if not store.progress.get("dwell_merged"):
-        _store_presence(store, TextFolders(spark, root), station_grid(entries), runs)
+    # The first attempt fixes the days, so a folder that lands during a stop changes nothing.
+    logs = TextFolders(spark, root)
+    days = store.progress.setdefault("days", [day.isoformat() for day in logs.days()])
+    grid = station_grid(entries)
+    for stretch in in_runs([date.fromisoformat(day) for day in days], runs):
+        if pending := store.claim(stretch):
+            log = RejectCounter(classify_signals(logs.read(pending), grid))
+            store.append(PRESENCE, distinct_presence(log.accepted, per_day=True, day_col="folder_day"))
+            store.count(log.counts())
+            store.commit()
+
+    if store.claim_step("dwell"):
         store.append(DWELL, dwell_counts(store.read(PRESENCE), ranges))
-        store.progress["dwell_merged"] = True
         store.commit()
 
     files = FileSystem(spark)
@@ -51,13 +60,3 @@ def run_anchor_chain(
         write_delimited(dominant_cell(store.read(DWELL)), draft, sort_by=["subscriber"])
         files.publish(draft, f"{output}/anchors")
     return {"input": store.counters, "dictionary": count_outcomes(classify_grid(entries))}
-
-
-def _store_presence(store: Store, logs: DailyFeed, grid: DataFrame, runs: int) -> None:
-    for stretch in in_runs(logs.days(), runs):
-        if days := store.claim(stretch):
-            log = RejectCounter(classify_signals(logs.read(days), grid))
-            presence = distinct_presence(log.accepted, per_day=True, day_col="folder_day")
-            store.append(PRESENCE, presence)
-            store.count(log.counts())
-            store.commit()

@@ -13,12 +13,15 @@ from dwellmap.operators.anchors import DWELL_COLUMNS, DWELL_KEY, dominant_cell
 from dwellmap.operators.keyed import sum_by
 from dwellmap.operators.presence import filter_slots
 from dwellmap.operators.quality import RejectCounter
-from dwellmap.sources.daily import DailyFeed, LineTable, in_runs
+from dwellmap.sources.daily import DailyFeed, LineTable, TextFolders, in_runs
 from dwellmap.sources.scratch import checkpointed, scratch_path
 from dwellmap.sources.store import DEFAULT_BUCKETS, Store, Table
 from dwellmap.sources.tables import read_table
+from dwellmap.sources.text import Paths, read_lines
 
 _SCHEMA = "subscriber string, x int, y int, times bigint, last_folder date"
+TOTALS = Table("totals", _SCHEMA, "subscriber", bucketed=True)
+ANCHORS = Table("anchors", _SCHEMA, "subscriber", bucketed=True)
 
 
 def _add_up(rows: DataFrame) -> DataFrame:
@@ -44,18 +47,18 @@ class StoredAnchors:
         buckets: int = DEFAULT_BUCKETS,
     ) -> None:
         check_slot_ranges(ranges)
-        self._spark, self._root, self._ranges = spark, root, ranges
-        self._totals = Table("totals", _SCHEMA, "subscriber", buckets)
-        self._anchors = Table("anchors", _SCHEMA, "subscriber", buckets)
+        self._spark = spark
+        self._root = root
+        self._ranges = ranges
+        self._buckets = buckets
 
     def load_history(self, dwell_lines: DataFrame) -> Counters:
         """Take in the dwell batches from before the daily folders, unless that was done."""
         store = self._open()
-        if store.progress.get("history_loaded"):
+        if not store.claim_step("history"):
             return {}
         dwell = RejectCounter(classify_dwell(dwell_lines))
         no_folder = F.lit(None).cast("date").alias("last_folder")
-        store.progress["history_loaded"] = True
         self._commit(store, dwell.accepted.select(*DWELL_COLUMNS, no_folder))
         return {"history": dwell.counts()}
 
@@ -73,24 +76,40 @@ class StoredAnchors:
 
     def totals(self) -> DataFrame:
         """The committed dwell totals."""
-        return self._open().read(self._totals)
+        return self._open().read(TOTALS)
 
     def anchors(self) -> DataFrame:
         """The committed anchors."""
-        return self._open().read(self._anchors)
+        return self._open().read(ANCHORS)
 
     def _open(self) -> Store:
-        store = Store(self._spark, self._root)
+        store = Store(self._spark, self._root, self._buckets)
         store.pin("ranges", self._ranges)
         return store
 
     def _commit(self, store: Store, counts: DataFrame) -> None:
         changes = checkpointed(_add_up(counts))
-        store.merge(self._totals, changes, _add_up)
-        store.refresh(self._anchors, self._totals, changes.select("subscriber"), _anchors_of)
+        store.merge(TOTALS, changes, _add_up)
+        store.refresh(ANCHORS, TOTALS, changes.select("subscriber"), _anchors_of)
         store.commit()
 
 
+def run_anchor_refresh(
+    spark: SparkSession,
+    store: str,
+    root: str,
+    history: Paths = (),
+    last_day: date | None = None,
+    ranges: SlotRanges = NIGHT_SLOTS,
+    buckets: int = DEFAULT_BUCKETS,
+) -> Counters:
+    """Bring stored anchors up to date with old dwell batches and new daily presence folders."""
+    stored = StoredAnchors(spark, store, ranges, buckets)
+    presence = TextFolders(spark, root, last_day)
+    counters = stored.load_history(read_lines(spark, history)) if history else {}
+    return counters | stored.apply(presence, presence.days())
+
+
 def anchor_daily_refresh(spark: SparkSession, tables_dir: str, runs: int = 2) -> DataFrame:
     """Night anchors from the archived dwell batches, brought up to date with archived presence."""
     stored = StoredAnchors(spark, scratch_path(spark, "anchors"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from dwellmap.feeds.signalling import classify_events
 from dwellmap.functions.clock import day_of
 from dwellmap.jobs import Counters
 from dwellmap.operators.quality import accepted, count_outcomes, rejected
-from dwellmap.sources.daily import DailyFeed
+from dwellmap.sources.daily import DailyFeed, TextFolders, in_runs
 from dwellmap.sources.scratch import cached
 from dwellmap.sources.store import Store, Table
 
@@ -40,11 +41,11 @@ class StoredSignals:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._spark, self._root = spark, root
+        self._open = partial(Store, spark, root)
 
     def apply(self, logs: DailyFeed, days: Iterable[date]) -> Counters:
         """Load those days that were not loaded before, in one commit."""
-        store = Store(self._spark, self._root)
+        store = self._open()
         if not (new_days := store.claim(days)):
             return {}
         bad_line = F.when(F.isnotnull("reject_reason"), F.col("line")).alias("line")
@@ -62,8 +63,19 @@ class StoredSignals:
 
     def signals(self) -> DataFrame:
         """Each signal once, with the ``first_folder`` that held it and its number of ``copies``."""
-        return Store(self._spark, self._root).read(SIGNALS)
+        return self._open().read(SIGNALS)
 
     def quarantine(self) -> DataFrame:
         """The lines that are no signal, with their folder and the reason."""
-        return Store(self._spark, self._root).read(QUARANTINE)
+        return self._open().read(QUARANTINE)
+
+
+def run_signal_ingest(
+    spark: SparkSession, store: str, root: str, last_day: date | None = None, runs: int = 1
+) -> Counters:
+    """Load the new daily log folders into the signal table. The counters cover all loads so far."""
+    stored = StoredSignals(spark, store)
+    logs = TextFolders(spark, root, last_day)
+    for days in in_runs(logs.days(), runs):
+        stored.apply(logs, days)
+    return {"input": Store(spark, store).counters}

@@ -9,10 +9,15 @@ from dwellmap.feeds.dictionaries import classify_prefixes, prefix_regions
 from dwellmap.feeds.usage import classify_usage
 from dwellmap.functions.text import compact_date_text
 from dwellmap.jobs import Counters
+from dwellmap.operators.keyed import union_batches
 from dwellmap.operators.quality import RejectCounter, count_outcomes
 from dwellmap.operators.usage import USAGE_KEY, usage_profile, usage_totals
 from dwellmap.sources.filesystem import FileSystem
-from dwellmap.sources.text import read_lines, read_numbered_lines, write_delimited
+from dwellmap.sources.text import Paths, read_lines, read_numbered_lines, write_delimited
+
+
+def _read_usage(spark: SparkSession, *inputs: Paths) -> RejectCounter:
+    return RejectCounter(classify_usage(union_batches(*(read_lines(spark, paths) for paths in inputs))))
 
 
 def _write_usage(rows: DataFrame, output: str) -> None:
@@ -22,18 +27,18 @@ def _write_usage(rows: DataFrame, output: str) -> None:
     write_delimited(rows, output, columns=[line], sort_by=USAGE_KEY)
 
 
-def run_usage_totals(spark: SparkSession, history: str, recent: str, output: str) -> Counters:
+def run_usage_totals(spark: SparkSession, history: Paths, recent: Paths, output: str) -> Counters:
     """Total two inputs per subscriber and label. The output can be the next run's history."""
     FileSystem(spark).require_absent(output)
-    usage = RejectCounter(classify_usage(read_lines(spark, [history, recent])))
+    usage = _read_usage(spark, history, recent)
     _write_usage(usage_totals(usage.accepted), output)
     return {"input": usage.counts()}
 
 
 def run_usage_profile(
     spark: SparkSession,
-    history: str,
-    recent: str,
+    history: Paths,
+    recent: Paths,
     output: str,
     prefixes: str,
     as_of: date | None = None,
@@ -41,6 +46,6 @@ def run_usage_profile(
     """Write usage totals with the days since last use, by default as of today, and the region."""
     FileSystem(spark).require_absent(output)
     entries = read_numbered_lines(spark, prefixes)
-    usage = RejectCounter(classify_usage(read_lines(spark, [history, recent])))
+    usage = _read_usage(spark, history, recent)
     _write_usage(usage_profile(usage.accepted, prefix_regions(entries), as_of), output)
     return {"input": usage.counts(), "dictionary": count_outcomes(classify_prefixes(entries))}

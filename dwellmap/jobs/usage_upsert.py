@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +11,18 @@ from dwellmap.feeds.usage import classify_usage
 from dwellmap.jobs import Counters
 from dwellmap.operators.quality import RejectCounter
 from dwellmap.operators.usage import usage_totals
-from dwellmap.sources.daily import DailyFeed, LineTable, in_runs
+from dwellmap.sources.daily import DailyFeed, LineTable, TextFolders, in_runs
 from dwellmap.sources.scratch import scratch_path
 from dwellmap.sources.store import DEFAULT_BUCKETS, Store, Table
 from dwellmap.sources.tables import read_table
+from dwellmap.sources.text import Paths, read_lines
 
-_SCHEMA = (
+TOTALS = Table(
+    "totals",
     "subscriber string, day date, label_id string, times bigint, flows bigint, attrs string, "
-    "last_folder date"
+    "last_folder date",
+    "subscriber",
+    bucketed=True,
 )
 
 
@@ -32,39 +37,52 @@ class StoredUsage:
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
-        self._spark, self._root = spark, root
-        self._totals = Table("totals", _SCHEMA, "subscriber", buckets)
+        self._open = partial(Store, spark, root, buckets)
 
     def load_history(self, lines: DataFrame) -> Counters:
         """Take in the usage carried over from before the daily folders, unless that was done."""
-        store = Store(self._spark, self._root)
-        if store.progress.get("history_loaded"):
+        store = self._open()
+        if not store.claim_step("history"):
             return {}
-        store.progress["history_loaded"] = True
         undated = lines.withColumn("folder_day", F.lit(None).cast("date"))
         return {"history": self._commit(store, undated)}
 
     def apply(self, usage: DailyFeed, days: Iterable[date]) -> Counters:
         """Add the usage of those days that were not applied before."""
-        store = Store(self._spark, self._root)
+        store = self._open()
         if not (new_days := store.claim(days)):
             return {}
         return {"input": self._commit(store, usage.read(new_days))}
 
     def totals(self) -> DataFrame:
         """The committed totals."""
-        return Store(self._spark, self._root).read(self._totals)
+        return self._open().read(TOTALS)
 
     def _commit(self, store: Store, lines: DataFrame) -> dict[str, int]:
         usage = RejectCounter(classify_usage(lines))
         changes = _add_up(usage.accepted.withColumnRenamed("folder_day", "last_folder"))
-        store.merge(self._totals, changes, _add_up)
+        store.merge(TOTALS, changes, _add_up)
         counts = usage.counts()
         store.count(counts)
         store.commit()
         return counts
 
 
+def run_usage_upsert(
+    spark: SparkSession,
+    store: str,
+    root: str,
+    history: Paths = (),
+    last_day: date | None = None,
+    buckets: int = DEFAULT_BUCKETS,
+) -> Counters:
+    """Bring stored usage totals up to date with carried-over usage and new daily folders."""
+    stored = StoredUsage(spark, store, buckets)
+    usage = TextFolders(spark, root, last_day)
+    counters = stored.load_history(read_lines(spark, history)) if history else {}
+    return counters | stored.apply(usage, usage.days())
+
+
 def usage_totals_upsert(spark: SparkSession, tables_dir: str, runs: int = 2) -> DataFrame:
     """Usage totals from the archived history, brought up to date with the archived daily usage."""
     stored = StoredUsage(spark, scratch_path(spark, "usage"))

@@ -3,7 +3,7 @@
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,31 +41,32 @@ def _examples(usage: DataFrame, cutoffs: list[date]) -> DataFrame:
     )
 
 
-def churn_risk(usage: DataFrame, week_start: date) -> DataFrame:
-    """The ``risk`` that a recently active subscriber uses nothing in the week from ``week_start``.
+def churn_risk(usage: DataFrame, cutoff: date) -> DataFrame:
+    """The ``risk`` that a recently active subscriber uses nothing in the week from ``cutoff``.
 
     A logistic regression learns the same question one week earlier, whose answer is known by
     then. ``churned`` tells what really happened, as far as the input covers the week.
     """
-    training_cutoff = week_start - timedelta(days=HORIZON_DAYS)
+    training_cutoff = cutoff - timedelta(days=HORIZON_DAYS)
     relevant = usage.where(
         is_proper_id("subscriber") & (F.col("day") >= training_cutoff - timedelta(days=LOOKBACK_DAYS))
     )
-    examples = checkpointed(_examples(relevant, [training_cutoff, week_start])).withColumns(
-        {"features": array_to_vector("features"), "label": F.col("churned").cast("double")}
-    )
+    examples = checkpointed(_examples(relevant, [training_cutoff, cutoff]))
     training = examples.where(F.col("cutoff") == training_cutoff)
-    current = examples.where(F.col("cutoff") == week_start)
     churned, known = training.agg(F.count_if("churned"), F.count("*")).first()
     if 0 < churned < known:
-        current = LogisticRegression(regParam=1 / known, tol=1e-4).fit(training).transform(current)
-        risk = vector_to_array(F.col("probability"))[1]
+        labelled = training.select(array_to_vector("features"), F.col("churned").cast("double"))
+        regression = LogisticRegression(regParam=1 / known, tol=1e-4)
+        model = regression.fit(labelled.toDF("features", "label"))
+        terms = (F.col("features")[i] * w for i, w in enumerate(model.coefficients.tolist()))
+        risk = 1 / (1 + F.exp(-sum(terms, model.intercept)))
     else:
         # With a single outcome there is nothing to learn but its smoothed rate.
         risk = F.lit((churned + 1) / (known + 2))
+    current = examples.where(F.col("cutoff") == cutoff)
     return current.select("subscriber", risk.alias("risk"), "churned")
 
 
-def churn_prediction(spark: SparkSession, tables_dir: str, week_start: date = LAST_WEEK) -> DataFrame:
+def churn_prediction(spark: SparkSession, tables_dir: str, cutoff: date = LAST_WEEK) -> DataFrame:
     """Predict churn for a week of the archive, beside what happened."""
-    return churn_risk(Archive(spark, tables_dir).usage(), week_start)
+    return churn_risk(Archive(spark, tables_dir).usage(), cutoff)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmap.feeds.archive import Archive
-from dwellmap.functions.clock import SLOTS_PER_DAY
+from dwellmap.functions.clock import SLOTS_PER_DAY, count_by_slot
 from dwellmap.functions.text import is_proper_id
 from dwellmap.operators.presence import presence_masks
 from dwellmap.sources.scratch import checkpointed
@@ -35,13 +35,12 @@ def with_cluster(points: DataFrame, k: int, seed: int) -> DataFrame:
 
 
 def rhythm_clusters(
-    masks: DataFrame, k: int = 4, min_presences: int = SLOTS_PER_DAY, seed: int = 0
+    masks: DataFrame, k: int, min_presences: int = SLOTS_PER_DAY, seed: int = 0
 ) -> DataFrame:
     """Cluster cells by their shares of presences per slot, with the ``distance`` to the cluster's mean."""
-    by_slot = F.array(*(F.sum(F.bit_get("slots", F.lit(slot))) for slot in range(SLOTS_PER_DAY)))
     cells = checkpointed(
         masks.groupBy("x", "y")
-        .agg(F.sum(F.bit_count("slots")).alias("presences"), by_slot.alias("profile"))
+        .agg(F.sum(F.bit_count("slots")).alias("presences"), count_by_slot("slots").alias("profile"))
         .where(F.col("presences") >= min_presences)
         .withColumn("profile", F.transform("profile", lambda n: n / F.col("presences")))
     )
@@ -59,12 +58,12 @@ def rhythm_clusters(
     )
 
 
-def cell_rhythm_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cell_rhythm_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
     """Tell residential, working and leisure areas apart by when people are there."""
-    return rhythm_clusters(presence_masks(Archive(spark, tables_dir).located_signals()))
+    return rhythm_clusters(presence_masks(Archive(spark, tables_dir).located_signals()), k)
 
 
-def service_segments(usage: DataFrame, k: int = 6, seed: int = 0) -> DataFrame:
+def service_segments(usage: DataFrame, k: int, seed: int = 0) -> DataFrame:
     """Cluster subscribers by each label's share of their ``label_days``, the days a label was used.
 
     A subscriber's list has at most one entry per day and label, however many lines they have.
@@ -85,6 +84,6 @@ def service_segments(usage: DataFrame, k: int = 6, seed: int = 0) -> DataFrame:
     return with_cluster(profiles, k, seed).select("subscriber", "label_days", segment)
 
 
-def usage_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+def usage_segments(spark: SparkSession, tables_dir: str, k: int = 6) -> DataFrame:
     """Segment subscribers by the mix of services they use, for marketing."""
-    return service_segments(Archive(spark, tables_dir).usage())
+    return service_segments(Archive(spark, tables_dir).usage(), k)

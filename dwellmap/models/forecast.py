@@ -44,8 +44,8 @@ def _mean_of_other_weeks(*alike: Column) -> Column:
     return total / (F.count(past_load).over(every_week) - F.count(past_load).over(own_week))
 
 
-def forecast_zones(located: DataFrame, week_start: date, weeks: int = 3) -> DataFrame:
-    """Forecast each zone's load for the week from ``week_start`` from the ``weeks`` before it.
+def forecast_zones(located: DataFrame, cutoff: date, weeks: int = 3) -> DataFrame:
+    """Forecast each zone's load for the week from ``cutoff`` from the ``weeks`` before it.
 
     Three seasonal means compete: of all days, of weekdays or weekends, and of the same day of the
     week. The first is the steadiest and the last the most specific. A linear regression learns
@@ -53,15 +53,15 @@ def forecast_zones(located: DataFrame, week_start: date, weeks: int = 3) -> Data
     """
     if weeks < 2:
         raise ValueError("at least two past weeks are needed")
-    first_day, last_day = week_start - timedelta(weeks=weeks), week_start + timedelta(days=6)
+    first_day, last_day = cutoff - timedelta(weeks=weeks), cutoff + timedelta(days=6)
     means = F.array(
         _mean_of_other_weeks(),
         _mean_of_other_weeks(is_weekend("day")),
         _mean_of_other_weeks(F.weekday("day")),
     )
     examples = checkpointed(
-        _zone_loads(located, first_day, week_start, last_day)
-        .withColumn("week", F.floor(F.datediff("day", F.lit(week_start)) / 7))
+        _zone_loads(located, first_day, cutoff, last_day)
+        .withColumn("week", F.floor(F.datediff("day", F.lit(cutoff)) / 7))
         .withColumn("means", means)
     ).withColumn("features", array_to_vector("means"))
     coming = examples.where(F.col("week") == 0)
@@ -74,6 +74,6 @@ def forecast_zones(located: DataFrame, week_start: date, weeks: int = 3) -> Data
     return predicted.select("zx", "zy", "day", "slot", "actual", forecast)
 
 
-def zone_load_forecast(spark: SparkSession, tables_dir: str, week_start: date = LAST_WEEK) -> DataFrame:
+def zone_load_forecast(spark: SparkSession, tables_dir: str, cutoff: date = LAST_WEEK) -> DataFrame:
     """Forecast a week of the archive, beside the load that really came."""
-    return forecast_zones(Archive(spark, tables_dir).located_signals(), week_start)
+    return forecast_zones(Archive(spark, tables_dir).located_signals(), cutoff)

@@ -1,104 +1,126 @@
 """The likely cell-by-cell route between a subscriber's sparse, flickering signals.
 
-One subscriber's signals are too far apart to show a route, but the quick moves of everybody
-together trace the roads. A gap is bridged by the cheapest chain of such moves.
+One subscriber's signals are too far apart to show a route, but everybody's moves together trace
+the roads. A gap is split at the waypoint that most people link to both of its ends, and so on for
+each half. What remains is drawn as straight lines.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwellmap.feeds.archive import Archive
-from dwellmap.functions.clock import seconds_between
+from dwellmap.feeds.dictionaries import cosited_stations
 from dwellmap.functions.geometry import cell, cell_distance, steps_apart, within_reach
 from dwellmap.operators.graph import both_ways
+from dwellmap.operators.moves import cell_moves, travelled_links, without_flicker
 from dwellmap.operators.presence import locate_signals
-from dwellmap.operators.routing import cheapest_routes
-from dwellmap.operators.sequences import with_neighbours
-from dwellmap.sources.scratch import checkpointed
+from dwellmap.sources.scratch import checkpointed, written
 
-FLICKER_SECONDS = 120
-QUICK_MOVE_SECONDS = 600
 MAX_LEG_SECONDS = 2 * 3600
+# Slower moves may include a stop somewhere else, so they teach nothing about roads.
+DIRECT_MOVE_SECONDS = 1800
+HALVINGS = 6
 
-# Above 1, so that a chain of short moves along a road beats one long move that cuts its bends.
-_LENGTH_EXPONENT = 1.5
-_ENDS = ("from_x", "from_y", "to_x", "to_y")
+# A waypoint that makes the way 10% longer keeps about half of its support.
+_DETOUR_EXPONENT = 8
 
 
-def with_cosited_stations(grid: DataFrame, positions: DataFrame) -> DataFrame:
-    """The grid, plus the stations it lacks that stand on the same mast as one that it has."""
-    masts = grid.join(positions, "station").groupBy("lon", "lat").agg(F.min(cell()).alias("cell"))
-    missing = positions.join(grid, "station", "left_anti").join(masts, ["lon", "lat"])
-    return grid.unionByName(missing.select("station", "cell.*"))
+def find_legs(located: DataFrame) -> DataFrame:
+    """The moves that remain without flicker and that a person could have made in the time."""
+    moves = cell_moves(without_flicker(located), MAX_LEG_SECONDS)
+    return moves.where((F.col("seconds") > 0) & within_reach("src", "dst", F.col("seconds")))
 
 
-def without_flicker(located: DataFrame) -> DataFrame:
-    """Distinct points, less those at which a handset briefly left its cell and came straight back."""
-    points = with_neighbours(located, "subscriber", ["x", "y"], FLICKER_SECONDS, previous=-1, next=1)
-    came_back = F.isnotnull("previous") & (cell("previous.") == cell("next."))
-    return points.where(~(came_back & (cell() != cell("next.")))).drop("previous", "next")
+def learn_waypoints(gaps: DataFrame, links: DataFrame) -> DataFrame:
+    """The best cell ``via`` for each gap ``src``, ``dst`` that has one, in both directions.
 
-
-def find_legs(points: DataFrame) -> DataFrame:
-    """Each change of cell between consecutive points that a person could have made in the time."""
-    seconds = seconds_between("ts", "next.ts")
-    return (
-        with_neighbours(points, "subscriber", ["x", "y"], MAX_LEG_SECONDS, next=1)
-        .where((seconds > 0) & (cell() != cell("next.")) & within_reach(cell(), "next", seconds))
-        .select("subscriber", "ts", "next.ts", "x", "y", "next.x", "next.y")
-        .toDF("subscriber", "depart_ts", "arrive_ts", *_ENDS)
+    A waypoint is linked to both ends and nearer to each than they are to each other. It is the
+    better the more people travelled both links, the smaller the detour and the more evenly it
+    divides the gap. Candidates are listed from the end with fewer links, so hubs stay cheap.
+    """
+    degrees = links.groupBy("src").count()
+    ends = (F.struct(F.col(f"{end}_links").alias("n"), F.col(end).alias("cell")) for end in ("src", "dst"))
+    by_degree = F.sort_array(F.array(*ends))
+    oriented = (
+        gaps.where(steps_apart("src", "dst") > 1)
+        .join(degrees.toDF("src", "src_links"), "src")
+        .join(degrees.toDF("dst", "dst_links"), "dst")
+        .select(by_degree[0]["cell"].alias("src"), by_degree[1]["cell"].alias("dst"))
+        .distinct()
+    )
+    direct, first, second = (cell_distance(*pair) for pair in (("src", "dst"), ("src", "via"), ("via", "dst")))
+    straightness = F.pow(direct / (first + second), _DETOUR_EXPONENT)
+    support = straightness * F.least(first, second) * F.col("people_in") * F.col("people_out")
+    # Few rows cause much work here, so adaptive execution must not merge them into one task.
+    tasks = gaps.sparkSession.sparkContext.defaultParallelism
+    return both_ways(
+        oriented.repartition(tasks, "src", "dst")
+        .join(links.toDF("src", "via", "people_in"), "src")
+        .where(F.greatest(first, second) < direct)
+        .join(links.toDF("via", "dst", "people_out"), ["via", "dst"])
+        .groupBy("src", "dst")
+        .agg(F.max_by("via", F.struct(support, "via")).alias("via"))
     )
 
 
-def learn_links(legs: DataFrame) -> DataFrame:
-    """The road network: a link either way for every quick move, the cheaper the more people made it."""
-    ends = (cell("from_"), cell("to_"))
-    travelled = (
-        legs.where(seconds_between("depart_ts", "arrive_ts") <= QUICK_MOVE_SECONDS)
-        .groupBy(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))
-        .agg(F.count_distinct("subscriber").alias("people"))
-    )
-    cost = F.pow(cell_distance("src", "dst"), _LENGTH_EXPONENT) / F.log1p("people")
-    return both_ways(travelled).select("src.*", "dst.*", cost).toDF(*_ENDS, "cost")
+def _hops(gaps: DataFrame, waypoints: DataFrame) -> DataFrame:
+    """Split each gap at its waypoints into hops from ``start`` to ``end``, in order of ``hop``."""
+
+    def hop(half: int, start: str, end: str) -> Column:
+        number = (2 * F.col("hop") + half).alias("hop")
+        return F.struct(number, F.col(start).alias("start"), F.col(end).alias("end"))
+
+    whole = F.array(hop(0, "start", "end"))
+    halves = F.array(hop(0, "start", "via"), hop(1, "via", "end"))
+    split = F.inline(F.when(F.isnull("via"), whole).otherwise(halves))
+    lookup = waypoints.toDF("start", "end", "via")
+    hops = gaps.withColumns({"hop": F.lit(0), "start": F.col("src"), "end": F.col("dst")})
+    for _ in range(HALVINGS):
+        hops = hops.join(lookup, ["start", "end"], "left").select("src", "dst", split)
+    return hops
 
 
 def _cell_by_cell(hops: DataFrame) -> DataFrame:
     """Draw each route's hops as straight lines of touching cells, numbered by ``step`` from 0."""
-    length = steps_apart(cell("start_"), cell("end_"))
-    before = F.sum(length).over(Window.partitionBy(*_ENDS).orderBy("hop")) - length
+    length, along = F.col("length"), F.col("along")
+    before = F.sum(length).over(Window.partitionBy("src", "dst").orderBy("hop")) - length
     first = F.when(F.col("hop") == 0, 0).otherwise(1)
-    along = F.col("along")
-    coordinates = (
-        F.col(f"start_{axis}") + F.round((F.col(f"end_{axis}") - F.col(f"start_{axis}")) * along / length)
-        for axis in "xy"
-    )
+
+    def coordinate(axis: str) -> Column:
+        start, end = F.col(f"start.{axis}"), F.col(f"end.{axis}")
+        return (start + F.rint((end - start) * along / length)).cast("int").alias(axis)
+
     evidence = (
-        F.when((along == 0) | ((along == length) & (cell("end_") == cell("to_"))), "observed")
+        F.when((along == 0) | ((along == length) & (F.col("end") == F.col("dst"))), "observed")
         .when(along == length, "learned")
         .otherwise("interpolated")
     )
+    step = (F.col("before") + along).cast("int").alias("step")
     return (
-        hops.withColumn("before", before)
+        hops.withColumn("length", steps_apart("start", "end"))
+        .withColumn("before", before)
         .withColumn("along", F.explode(F.sequence(first, length)))
-        .select(*_ENDS, *(c.cast("int") for c in (F.col("before") + along, *coordinates)), evidence)
-        .toDF(*_ENDS, "step", "x", "y", "evidence")
+        .select("src", "dst", step, coordinate("x"), coordinate("y"), evidence.alias("evidence"))
     )
 
 
-def route_legs(legs: DataFrame, links: DataFrame) -> DataFrame:
-    """Every cell of every leg's likeliest route, in ``step`` order; consecutive cells touch.
+def route_legs(legs: DataFrame, known_legs: DataFrame) -> DataFrame:
+    """Every cell of every leg's route, as learned from ``known_legs``; consecutive steps touch.
 
-    ``evidence`` is *observed* at a leg's two ends, *learned* at the cells where other people's
-    moves lead the route, and *interpolated* on the straight lines between those. Each distinct
-    pair of end cells is routed once, however many legs share it.
+    ``evidence`` is *observed* at a leg's two ends, *learned* at waypoints and *interpolated* on
+    the lines between. Each distinct pair of end cells is routed once, however many legs share it.
     """
-    routes = _cell_by_cell(cheapest_routes(legs.select(*_ENDS).distinct(), links))
-    return legs.join(routes, list(_ENDS)).drop(*_ENDS)
+    links = written(travelled_links(known_legs.where(F.col("seconds") <= DIRECT_MOVE_SECONDS)))
+    gaps = legs.select("src", "dst").distinct()
+    waypoints = written(learn_waypoints(gaps.union(links.select("src", "dst")), links))
+    routes = _cell_by_cell(_hops(gaps, waypoints))
+    return legs.join(routes, ["src", "dst"]).drop("src", "dst", "seconds")
 
 
 def route_reconstruction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Infer the route of every move in both signalling logs."""
     archive = Archive(spark, tables_dir)
-    grid = with_cosited_stations(archive.grid(), archive.positions())
-    legs = checkpointed(find_legs(without_flicker(locate_signals(archive.sightings(), grid))))
-    return route_legs(legs, learn_links(legs))
+    grid = archive.grid()
+    grid = grid.unionByName(cosited_stations(grid, archive.positions()))
+    legs = checkpointed(find_legs(locate_signals(archive.sightings(), grid)))
+    return route_legs(legs, known_legs=legs)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from dwellmap.operators.graph import connected_components
 from dwellmap.sources.scratch import checkpointed, written
 
-MIN_SWEEP_GAIN = 0.005
+# Another sweep of node moves is made only if the last one raised the modularity by this much.
+MIN_SWEEP_GAIN = 0.01
 
 
 def find_communities(links: DataFrame, members: DataFrame) -> DataFrame:

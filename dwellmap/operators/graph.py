@@ -5,7 +5,7 @@ lineage in the shared folder. Neighbours are only ever aggregated, never collect
 millions of edges is no different from any other node.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dwellmap.functions.geometry import neighbourhood
 from dwellmap.sources.scratch import checkpointed, written
 
-STEPS_PER_CHECKPOINT = 6
+STEPS_PER_CHECKPOINT = 8
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -67,11 +67,11 @@ def with_touching_group(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame
     )
 
 
-def _settle(state: DataFrame, step: Callable[[DataFrame], DataFrame], moving: Column) -> DataFrame:
-    """Repeat a step until no row of its result is ``moving``."""
+def _settle(state: DataFrame, links: DataFrame, results: Sequence[Column], moving: Column) -> DataFrame:
+    """Send each node's state along its links and aggregate what arrives, until no node is ``moving``."""
     while True:
         for _ in range(STEPS_PER_CHECKPOINT):
-            state = step(state)
+            state = state.join(links, "src").groupBy(F.col("dst").alias("src")).agg(*results)
         state = checkpointed(state)
         if state.where(moving).isEmpty():
             return state
@@ -80,7 +80,8 @@ def _settle(state: DataFrame, step: Callable[[DataFrame], DataFrame], moving: Co
 def _own_value(name: str) -> Column:
     """Aggregate the value that a node sent to itself.
 
-    With a loop on every node, a step reads the previous state once, so plans stay linear.
+    With a loop on every node, a step reads the previous state only once, so several steps make
+    one linear plan.
     """
     return F.min(F.when(F.col("src") == F.col("dst"), F.col(name)))
 
@@ -89,30 +90,25 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     """The PageRank ``score`` of each ``node``, over edges with a positive ``weight``.
 
     Scores add up to 1, and each is within the relative ``tolerance`` of its limit. The loop solves
-    ``v = 1 + damping * P'v``; jumps from dead ends are even, so they only rescale ``v``. Once no
-    entry changes by more than ``e`` in a step, every entry is within a factor ``1 ± e`` of the
+    ``v = 1 + damping * P'v``; jumps from dead ends are even, so they only rescale ``v``. Once the
+    two sides differ by at most ``e`` everywhere, every entry is within a factor ``1 ± e`` of the
     solution, and normalising at most doubles that.
     """
-    edges = checkpointed(edges)
-    nodes = both_ways(edges).groupBy("src").agg(F.sum("weight").alias("strength"))
-    outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
-    shares = edges.join(outgoing, "src").select(
-        "src", "dst", (F.col("weight") / F.col("outgoing")).alias("share")
+    edges = checkpointed(edges.withColumn("weight", F.col("weight").cast("double")))
+    ends = F.stack(F.lit(2), "src", "weight", "dst", F.lit(0.0)).alias("src", "weight")
+    nodes = edges.select(ends).groupBy("src").agg(F.sum("weight").alias("outgoing"))
+    share = (F.col("weight") / F.col("outgoing")).alias("share")
+    loops = nodes.select("src", "src", F.lit(0.0))
+    links = written(edges.join(nodes, "src").select("src", "dst", share).union(loops))
+
+    state = nodes.select("src", F.lit(1 / (1 - damping)).alias("visits"))
+    visits = 1 + damping * F.sum(F.col("visits") * F.col("share"))
+    final = _settle(
+        state,
+        links,
+        results=(visits.alias("visits"), _own_value("visits").alias("before")),
+        moving=F.abs(F.col("visits") - F.col("before")) > tolerance / (2 + tolerance),
     )
-    links = written(shares.union(nodes.select("src", "src", F.lit(0.0))))
-
-    def step(state: DataFrame) -> DataFrame:
-        return (
-            state.join(links, "src")
-            .groupBy("dst")
-            .agg(1 + damping * F.sum(F.col("visits") * F.col("share")), _own_value("visits"))
-            .toDF("src", "visits", "before")
-        )
-
-    mean_strength = nodes.agg(F.avg("strength")).scalar()
-    guess = 1 + damping / (1 - damping) * F.col("strength") / mean_strength
-    moving = F.abs(F.col("visits") - F.col("before")) > tolerance / (2 + tolerance)
-    final = _settle(nodes.select("src", guess.alias("visits")), step, moving)
     score = F.col("visits") / final.agg(F.sum("visits")).scalar()
     return final.select(F.col("src").alias("node"), score.alias("score"))
 
@@ -128,19 +124,13 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
         F.struct("src", "dst", F.col("cost").cast("bigint").alias("cost"), F.lit(1).alias("hops")),
         F.struct(F.col("dst").alias("src"), "dst", *free),
     )
-    links = written(
-        edges.select(F.inline(with_loop)).union(start.select("src", "src", *free)).distinct()
-    )
-    extended = F.struct(*((F.col(f"best.{c}") + F.col(c)).alias(c) for c in ("cost", "hops")))
+    links = written(edges.select(F.inline(with_loop)).union(start.select("src", "src", *free)).distinct())
 
-    def step(state: DataFrame) -> DataFrame:
-        return (
-            state.join(links, "src")
-            .groupBy("dst")
-            .agg(F.min(extended), _own_value("best"))
-            .toDF("src", "best", "before")
-        )
-
-    improving = ~F.col("best").eqNullSafe(F.col("before"))
-    final = _settle(start.withColumn("best", F.struct(*free)), step, improving)
+    extended = F.struct(*((F.col(f"best.{c}") + F.col(c)).alias(c) for c in ("cost", "hops")))
+    final = _settle(
+        start.withColumn("best", F.struct(*free)),
+        links,
+        results=(F.min(extended).alias("best"), _own_value("best").alias("before")),
+        moving=~F.col("best").eqNullSafe(F.col("before")),
+    )
     return final.select(F.col("src").alias("node"), "best.*")

@@ -4,29 +4,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwellmap.feeds.archive import Archive
-from dwellmap.functions.clock import seconds_between
 from dwellmap.functions.geometry import cell, tile_of
 from dwellmap.operators.anchors import most_first
 from dwellmap.operators.communities import find_communities
-from dwellmap.operators.graph import both_ways, shortest_paths
-from dwellmap.operators.sequences import with_neighbours
+from dwellmap.operators.graph import shortest_paths
+from dwellmap.operators.moves import cell_moves, travelled_links
 from dwellmap.sources.scratch import checkpointed, written
 
 
-def cell_moves(located: DataFrame, within: int = 1800) -> DataFrame:
-    """Consecutive points of a subscriber in different cells ``src`` and ``dst``, with ``seconds``."""
-    return (
-        with_neighbours(located, "subscriber", ["x", "y"], within, next=1)
-        .where(F.isnotnull("next") & (cell() != cell("next.")))
-        .select(
-            "subscriber",
-            cell().alias("src"),
-            cell("next.").alias("dst"),
-            seconds_between("ts", "next.ts").alias("seconds"),
-        )
-    )
-
-
 def _median_durations(moves: DataFrame, min_moves: int) -> DataFrame:
     """The exact lower median ``cost`` of each link, from a histogram with a row per duration."""
     link = Window.partitionBy("src", "dst")
@@ -64,12 +49,7 @@ def districts(located: DataFrame, start_tile: int = 16) -> DataFrame:
     A link weighs as many subscribers as moved along it either way. The search starts from square
     tiles of ``start_tile`` cells, so its modularity is never below theirs.
     """
-    edges = (
-        cell_moves(located)
-        .groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-        .agg(F.count_distinct("subscriber").alias("weight"))
-    )
-    links = written(both_ways(edges))
+    links = written(travelled_links(cell_moves(located)))
     tile = F.struct(*(tile_of(f"node.{axis}", start_tile).alias(axis) for axis in "xy"))
     cells = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
     return find_communities(links, cells.withColumn("community", tile)).select(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwellmap.feeds.archive import FIRST_DAY, LAST_DAY, Archive
-from dwellmap.functions.clock import day_of, every_slot, week_start
+from dwellmap.functions.clock import count_by_slot, day_of, week_start
 from dwellmap.functions.geometry import cell, tile_of
 from dwellmap.functions.totals import distinct_sketch
 from dwellmap.operators.anchors import home_and_work
@@ -38,13 +38,17 @@ def slot_population(located: DataFrame) -> DataFrame:
     )
     return (
         masks.join(home_and_work(masks), "subscriber", "left")
-        .withColumn("role", role)
-        .withColumn("slot", every_slot())
-        .where(F.bit_get("slots", "slot") == 1)
+        .groupBy("day", "x", "y", role.alias("role"))
+        .agg(count_by_slot("slots").alias("by_slot"))
+        .select("*", F.posexplode("by_slot").alias("slot", "people"))
+        .where(F.col("people") > 0)
         .groupBy("day", "slot", "x", "y")
         .agg(
-            F.count("*").alias("subscribers"),
-            *(F.count_if(F.col("role") == r).alias(r) for r in ("residents", "workers", "visitors")),
+            F.sum("people").alias("subscribers"),
+            *(
+                F.sum(F.when(F.col("role") == name, F.col("people")).otherwise(0)).alias(name)
+                for name in ("residents", "workers", "visitors")
+            ),
         )
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dwellmap.feeds.archive import Archive
 from dwellmap.functions.geometry import zone_of
-from dwellmap.functions.totals import distinct_sketch, exact_sum
+from dwellmap.functions.totals import distinct_sketch, exact_sum, narrowed, widened
 from dwellmap.operators.anchors import home_cells
 from dwellmap.operators.presence import presence_masks
 from dwellmap.operators.sequences import as_of_join
@@ -91,7 +91,7 @@ def place_traffic(traffic: DataFrame, located: DataFrame, max_age: int = 7200) -
     Sessions without such a signal keep a null cell, so the totals are those of the feed.
     """
     starts = traffic.groupBy("subscriber", "ts", "label_id").agg(
-        F.count("*").alias("sessions"), exact_sum("flows").alias("flows")
+        F.count("*").alias("sessions"), F.sum(widened("flows")).alias("flows")
     )
     return (
         as_of_join(starts, located, "subscriber", ["x", "y"], max_age)
@@ -99,7 +99,7 @@ def place_traffic(traffic: DataFrame, located: DataFrame, max_age: int = 7200) -
         .agg(
             F.sum("sessions").alias("sessions"),
             F.count_distinct("subscriber").alias("subscribers"),
-            exact_sum("flows").alias("flows"),
+            narrowed(F.sum("flows")).alias("flows"),
         )
     )
 

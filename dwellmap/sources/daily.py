@@ -24,14 +24,18 @@ class DailyFeed(Protocol):
 
 @dataclass(frozen=True)
 class TextFolders:
-    """A feed kept as text files in ``<root>/yyyy/MM/dd``."""
+    """A feed kept as text files in ``<root>/yyyy/MM/dd``.
+
+    A folder is taken in only once, so give ``last_day`` to leave out those still being filled.
+    """
 
     spark: SparkSession
     root: str
+    last_day: date | None = None
 
     def days(self) -> list[date]:
         """The days that have a folder."""
-        return list_days(self.spark, self.root)
+        return [day for day in list_days(self.spark, self.root) if day <= (self.last_day or date.max)]
 
     def read(self, days: Sequence[date]) -> DataFrame:
         """The lines of these days' folders, which must exist."""

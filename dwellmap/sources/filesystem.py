@@ -42,6 +42,12 @@ class FileSystem:
         found = (status.getPath().toString() for status in system.globStatus(location) or ())
         return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
+    def last_matching(self, pattern: str) -> str | None:
+        """The last path in order of name that matches a glob pattern, if any does."""
+        system, location = self._resolve(pattern)
+        found = system.globStatus(location)
+        return found[-1].getPath().toString() if found else None
+
     def total_bytes(self, uris: Iterable[str]) -> int:
         """The combined size of files named as ``DataFrame.inputFiles`` names them."""
         resolved = (self._resolve(self._uri(uri)) for uri in uris)

@@ -16,6 +16,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,56 +30,53 @@ from dwellmap.sources.tables import write_partitioned
 Transform = Callable[[DataFrame], DataFrame]
 
 DEFAULT_BUCKETS = 8
+# A partition that has been appended to more often is rewritten, so small files cannot pile up.
+MAX_FOLDERS_PER_PARTITION = 24
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table, partitioned by a date column or by a hash of a key column.
+    """A stored table, partitioned by a date column or, if ``bucketed``, by the hash of a key.
 
     A partition is the unit of rewriting, not of parallelism: a large one has many files.
     """
 
     name: str
-    schema: str
+    ddl: str
     partition_by: str
-    buckets: int | None = None
+    bucketed: bool = False
+
+    @cached_property
+    def schema(self) -> StructType:
+        """The columns with their types."""
+        return StructType.fromDDL(self.ddl)
 
     @property
     def columns(self) -> list[str]:
-        """The names in the schema."""
-        return StructType.fromDDL(self.schema).names
+        """The names of the columns."""
+        return self.schema.fieldNames()
 
     @property
     def partition_column(self) -> str:
         """The column that names the partition folders."""
-        return "bucket" if self.buckets else self.partition_by
-
-    def partitioned(self, rows: DataFrame) -> DataFrame:
-        """The rows with their partition column."""
-        if not self.buckets:
-            return rows
-        return rows.withColumn("bucket", F.pmod(F.xxhash64(self.partition_by), self.buckets))
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The dates or bucket numbers in which the rows belong."""
-        values = self.partitioned(rows).select(F.col(self.partition_column).cast("string"))
-        return sorted(value for (value,) in values.distinct().collect())
+        return "bucket" if self.bucketed else self.partition_by
 
 
 class Store:
     """The latest committed state below ``root``, plus this object's uncommitted changes.
 
     ``progress`` is the job's own JSON record of the input it has applied. It is saved by
-    :meth:`commit` along with the tables, so the two never disagree.
+    :meth:`commit` along with the tables, so the two never disagree. ``buckets`` applies to a new
+    store; an existing one keeps its number.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
         self._spark = spark
         self._files = FileSystem(spark)
         self._root = root
-        self._state = {"version": 0, "tables": {}, "progress": {}, "counters": {}}
-        if commits := self._files.matching(root, "commits/*.json"):
-            self._state = json.loads(self._files.read_text(f"{root}/{commits[-1]}"))
+        self._state = {"version": 0, "buckets": buckets, "tables": {}, "progress": {}, "counters": {}}
+        if latest := self._files.last_matching(f"{root}/commits/*.json"):
+            self._state = json.loads(self._files.read_text(latest))
         self.progress: dict = self._state["progress"]
 
     @property
@@ -97,12 +95,25 @@ class Store:
         applied.extend(day.isoformat() for day in new)
         return new
 
+    def claim_step(self, name: str) -> bool:
+        """Whether a one-time step is still to do; the next commit records it as done."""
+        done = self.progress.setdefault("steps", [])
+        if name in done:
+            return False
+        done.append(name)
+        return True
+
     def pin(self, name: str, value: object) -> None:
         """Record a setting that shapes the stored rows, and refuse another value later."""
         plain = json.loads(json.dumps(value))
         if (stored := self.progress.setdefault(name, plain)) != plain:
             raise ValueError(f"{self._root} was built with {name} {stored}, not {plain}")
 
+    def partitions_of(self, table: Table, rows: DataFrame) -> list[str]:
+        """The dates or bucket numbers in which the rows belong."""
+        values = self._partitioned(table, rows).select(F.col(table.partition_column).cast("string"))
+        return sorted(value for (value,) in values.distinct().collect())
+
     def read(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table's rows, or only those of some partitions."""
         current = self._folders(table)
@@ -111,20 +122,21 @@ class Store:
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as read from their new files."""
-        current = self._folders(table)
-        column = table.partition_column
         write = f"write=w{uuid4().hex}"
         path = f"{self._root}/{table.name}/{write}"
-        write_partitioned(table.partitioned(rows.to(StructType.fromDDL(table.schema))), path, column)
-        names = self._files.matching(path, f"{column}=*")
-        for name in names:
-            current.setdefault(name.partition("=")[2], []).append(f"{write}/{name}")
-        return self._scan(table, [f"{write}/{name}" for name in names])
+        write_partitioned(self._partitioned(table, rows.to(table.schema)), path, table.partition_column)
+        added = [f"{write}/{name}" for name in self._files.matching(path, "*=*")]
+        current = self._folders(table)
+        for folder in added:
+            current.setdefault(folder.rpartition("=")[2], []).append(folder)
+        if crowded := [p for p, folders in current.items() if len(folders) > MAX_FOLDERS_PER_PARTITION]:
+            self.replace(table, self.read(table, crowded), crowded)
+        return self._scan(table, added)
 
     def append_new(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the distinct rows that the table does not hold yet, and return those."""
-        rows, touched = self._place(table, rows.distinct())
-        return self.append(table, rows.join(self.read(table, touched), rows.columns, "left_anti"))
+        rows, touched = self._place(table, rows.select(table.columns).distinct())
+        return self.append(table, rows.join(self.read(table, touched), table.columns, "left_anti"))
 
     def replace(self, table: Table, rows: DataFrame, partitions: Iterable[str]) -> DataFrame:
         """Put rows in place of the content of some partitions; returns as :meth:`append` does."""
@@ -148,8 +160,8 @@ class Store:
 
         Both tables must be partitioned alike, by one of the key columns.
         """
+        touched = self.partitions_of(table, keys)
         keys = keys.distinct()
-        touched = table.partitions_of(keys)
         fresh = derive(self.read(source, touched).join(keys, keys.columns, "left_semi"))
         kept = self.read(table, touched).join(keys, keys.columns, "left_anti")
         self.replace(table, kept.unionByName(fresh), touched)
@@ -166,32 +178,32 @@ class Store:
         """Folders that were replaced or never committed, for a retention sweep between runs."""
         used = {
             f"{name}/{folder}"
-            for name, table in self._state["tables"].items()
-            for folders in table["folders"].values()
+            for name, partitions in self._state["tables"].items()
+            for folders in partitions.values()
             for folder in folders
         }
         present = self._files.matching(self._root, "*/write=*/*=*")
         return [f"{self._root}/{folder}" for folder in present if folder not in used]
 
+    def _folders(self, table: Table) -> dict[str, list[str]]:
+        return self._state["tables"].setdefault(table.name, {})
+
+    def _partitioned(self, table: Table, rows: DataFrame) -> DataFrame:
+        if not table.bucketed:
+            return rows
+        return rows.withColumn("bucket", F.pmod(F.xxhash64(table.partition_by), self._state["buckets"]))
+
     def _place(self, table: Table, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """The rows, safe to read again, and the stored partitions in which they belong."""
-        if not self._folders(table):
+        current = self._folders(table)
+        if not current:
             return rows, []
         rows = checkpointed(rows)
-        return rows, [p for p in table.partitions_of(rows) if p in self._folders(table)]
+        return rows, [value for value in self.partitions_of(table, rows) if value in current]
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromDDL(table.schema)
         if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self._spark.range(0).select(*nulls).limit(0)
+            return self._spark.createDataFrame([], table.schema).limit(0)
         base = f"{self._root}/{table.name}"
-        reader = self._spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*schema.names)
-
-    def _folders(self, table: Table) -> dict[str, list[str]]:
-        layout = [table.schema, table.partition_by, table.buckets]
-        stored = self._state["tables"].setdefault(table.name, {"layout": layout, "folders": {}})
-        if stored["layout"] != layout:
-            raise ValueError(f"table {table.name} is stored as {stored['layout']}, not {layout}")
-        return stored["folders"]
+        reader = self._spark.read.schema(table.schema).option("basePath", base)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(table.columns)

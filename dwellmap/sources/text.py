@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmap.functions import ColumnOrName, as_column
@@ -78,11 +78,12 @@ def read_days(spark: SparkSession, root: str, days: Sequence[date]) -> DataFrame
     folders = [day_folder(root, day) for day in days]
     for folder in folders:
         files.require_present(folder)
-    folder_name = F.substring(F.substring_index("_metadata.file_path", "/", -4), 1, 10)
-    folder_day = F.replace(folder_name, F.lit("/"), F.lit("-")).cast("date")
-    return _scan(spark, folders, recursive=False).select(
-        folder_day.alias("folder_day"), F.col("value").alias("line")
-    )
+    return _scan(spark, folders, recursive=False).select(_folder_day(), F.col("value").alias("line"))
+
+
+def _folder_day() -> Column:
+    folder_name = F.substring(F.substring_index("_metadata.file_path", "/", -4), 1, len("yyyy/MM/dd"))
+    return F.replace(folder_name, F.lit("/"), F.lit("-")).cast("date").alias("folder_day")
 
 
 def read_day_range(spark: SparkSession, root: str, first_day: date, last_day: date) -> DataFrame:
@@ -90,6 +91,21 @@ def read_day_range(spark: SparkSession, root: str, first_day: date, last_day: da
     return read_days(spark, root, days_between(first_day, last_day))
 
 
+def stream_days(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
+    """Follow the text files that land in daily folders, with the columns of a line table.
+
+    ``collector`` is the file's name up to its first dot, and ``landed_at`` its modification time
+    on the clock of the session's time zone, which should be that of the logs.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return reader.text(f"{root}/{_DAY_FOLDERS}").select(
+        _folder_day(),
+        F.substring_index("_metadata.file_name", ".", 1).alias("collector"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        F.col("value").alias("line"),
+    )
+
+
 def write_delimited(
     df: DataFrame,
     path: str,

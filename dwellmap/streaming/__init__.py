@@ -5,6 +5,5 @@ Spark's state store without one would grow for ever. These streams therefore kee
 executors: each micro-batch is merged into partitioned tables, of which it reads only the
 partitions that it touches. Results do not depend on arrival order, batch size or restarts.
 
-Each ``start_*`` function takes streams of raw lines and returns the running query. It works off
-what has landed and stops, or with an ``interval`` such as ``"5 minutes"`` goes on running.
+Each ``start_*`` function takes streams of raw lines and a sink, and returns the running query.
 """

@@ -26,8 +26,8 @@ from dwellmap.operators.presence import (
 )
 from dwellmap.operators.quality import accepted, count_outcomes
 from dwellmap.sources.scratch import cached
-from dwellmap.sources.store import DEFAULT_BUCKETS, Store, Table
-from dwellmap.streaming.runner import start_stream
+from dwellmap.sources.store import Store, Table
+from dwellmap.streaming.runner import StoreSink
 
 PRESENCE = Table(
     "presence", "folder_day date, subscriber string, x int, y int, slot int", "folder_day"
@@ -51,7 +51,7 @@ LAST_KNOWN_CELL = Table(
     "subscriber string, last_ts timestamp_ntz, station string, x int, y int, "
     "first_ts timestamp_ntz",
     "subscriber",
-    DEFAULT_BUCKETS,
+    bucketed=True,
 )
 
 WEEKLY_PRESENCE = Table(
@@ -65,7 +65,7 @@ WEEKLY_ANCHORS = Table(
 
 
 def start_grid_presence(
-    signal_lines: DataFrame, grid: DataFrame, root: str, interval: str | None = None
+    signal_lines: DataFrame, grid: DataFrame, sink: StoreSink
 ) -> StreamingQuery:
     """Append each presence of a daily folder to ``PRESENCE`` once, and count rejected lines."""
 
@@ -76,20 +76,19 @@ def start_grid_presence(
 
     classified = classify_signals(signal_lines, grid)
     rows = classified.select("folder_day", *PRESENCE_COLUMNS, "reject_reason")
-    return start_stream(rows, root, apply, interval)
+    return sink.start(rows, apply)
 
 
 def start_cell_occupancy(
     signal_lines: DataFrame,
     grid: DataFrame,
-    root: str,
-    interval: str | None = None,
-    max_delay: timedelta = timedelta(hours=2),
+    sink: StoreSink,
+    max_delay: int = 7200,
 ) -> StreamingQuery:
     """Keep the exact number of subscribers per cell and half hour in ``OCCUPANCY``.
 
-    A signal counts if it landed within ``max_delay`` after its own time. That is a property of
-    the line, unlike a watermark, so a replay draws the same map. The rest go to ``NOT_ON_TIME``.
+    A signal counts if it landed within ``max_delay`` seconds after its own time. That is a property
+    of the line, unlike a watermark, so a replay draws the same map. The rest go to ``NOT_ON_TIME``.
     """
     window_key = ["day", "window_start", "x", "y"]
 
@@ -97,7 +96,7 @@ def start_cell_occupancy(
         return sum_by(counts, window_key, ["subscribers"])
 
     def apply(batch: DataFrame, store: Store) -> None:
-        store.pin("max_delay_seconds", max_delay.total_seconds())
+        store.pin("max_delay", max_delay)
         with cached(batch):
             seen = batch.where("on_time").select(*window_key, "subscriber")
             arrivals = store.append_new(OCCUPANTS, seen)
@@ -110,9 +109,9 @@ def start_cell_occupancy(
         *NOT_ON_TIME.columns,
         day_of("ts").alias("day"),
         period_start("ts", SLOT_MINUTES).alias("window_start"),
-        delay.between(timedelta(0), max_delay).eqNullSafe(True).alias("on_time"),
+        delay.between(timedelta(0), timedelta(seconds=max_delay)).eqNullSafe(True).alias("on_time"),
     )
-    return start_stream(rows, root, apply, interval)
+    return sink.start(rows, apply)
 
 
 def _latest_sighting(sightings: DataFrame) -> DataFrame:
@@ -129,8 +128,7 @@ def start_last_known_cell(
     signal_lines: DataFrame,
     periodic_lines: DataFrame,
     grid: DataFrame,
-    root: str,
-    interval: str | None = None,
+    sink: StoreSink,
 ) -> StreamingQuery:
     """Keep each subscriber's newest location from both logs in ``LAST_KNOWN_CELL``.
 
@@ -145,7 +143,7 @@ def start_last_known_cell(
     rows = locate_signals(events.where(day_of("ts") <= F.col("folder_day")), grid).withColumns(
         {"first_ts": F.col("ts"), "last_ts": F.col("ts")}
     )
-    return start_stream(rows.select(*LAST_KNOWN_CELL.columns), root, apply, interval)
+    return sink.start(rows.select(*LAST_KNOWN_CELL.columns), apply)
 
 
 def _weekly_anchors(presence: DataFrame) -> DataFrame:
@@ -156,8 +154,7 @@ def _weekly_anchors(presence: DataFrame) -> DataFrame:
 def start_weekly_anchor(
     signal_lines: DataFrame,
     grid: DataFrame,
-    root: str,
-    interval: str | None = None,
+    sink: StoreSink,
     ranges: SlotRanges = NIGHT_SLOTS,
 ) -> StreamingQuery:
     """Keep each subscriber's dominant cell of every week in ``WEEKLY_ANCHORS``.
@@ -172,4 +169,4 @@ def start_weekly_anchor(
 
     located = with_day_and_slot(locate_signals(signals(signal_lines), grid))
     rows = filter_slots(located, ranges).withColumn("week_start", week_start("day"))
-    return start_stream(rows.select(*WEEKLY_PRESENCE.columns), root, apply, interval)
+    return sink.start(rows.select(*WEEKLY_PRESENCE.columns), apply)

@@ -8,7 +8,7 @@ from dwellmap.feeds.signalling import classify_signals
 from dwellmap.functions.clock import day_of, period_start
 from dwellmap.operators.quality import SIGNAL_FAULTS
 from dwellmap.sources.store import Store, Table
-from dwellmap.streaming.runner import start_stream
+from dwellmap.streaming.runner import StoreSink
 
 HOURLY_REJECTS = Table(
     "hourly_rejects",
@@ -22,8 +22,7 @@ HOURLY_REJECTS = Table(
 def start_reject_monitor(
     signal_lines: DataFrame,
     grid: DataFrame,
-    root: str,
-    interval: str | None = None,
+    sink: StoreSink,
     alert_percent: int = 10,
 ) -> StreamingQuery:
     """Keep each collector's lines and faults per hour of landing in ``HOURLY_REJECTS``.
@@ -51,4 +50,4 @@ def start_reject_monitor(
         F.lit(1).alias("n"),
         *(F.col("reject_reason").eqNullSafe(f).cast("int").alias(f) for f in SIGNAL_FAULTS),
     )
-    return start_stream(rows, root, apply, interval)
+    return sink.start(rows, apply)

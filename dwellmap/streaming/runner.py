@@ -1,29 +1,40 @@
 """Applying every micro-batch to a store exactly once."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from dwellmap.sources.store import Store
+from dwellmap.sources.store import DEFAULT_BUCKETS, Store
 
 
-def start_stream(
-    rows: DataFrame, root: str, apply: Callable[[DataFrame, Store], None], interval: str | None
-) -> StreamingQuery:
-    """Call ``apply`` for each micro-batch and commit its changes along with the batch number.
+@dataclass(frozen=True)
+class StoreSink:
+    """The store below ``root`` as the destination of one stream.
 
-    After a stop Spark offers the last batch again; if it was committed, it is skipped. Spark's
-    record of the batches lies below ``root`` too, so the two numberings cannot get separated.
+    The stream works off what has landed and stops, or with an ``interval`` such as ``"5 minutes"``
+    goes on running. Spark's record of the batches lies below ``root`` too, so that its numbering
+    and the store's cannot get separated.
     """
 
-    def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        store = Store(batch.sparkSession, root)
-        if batch_id > store.progress.get("last_batch", -1):
-            apply(batch, store)
-            store.progress["last_batch"] = batch_id
-            store.commit()
+    root: str
+    interval: str | None = None
+    buckets: int = DEFAULT_BUCKETS
 
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = rows.writeStream.foreachBatch(commit_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{root}/stream").start()
+    def start(self, rows: DataFrame, apply: Callable[[DataFrame, Store], None]) -> StreamingQuery:
+        """Call ``apply`` for each micro-batch and commit its changes along with the batch number.
+
+        After a stop Spark offers the last batch again; if it was committed, it is skipped.
+        """
+
+        def commit_batch(batch: DataFrame, batch_id: int) -> None:
+            store = Store(batch.sparkSession, self.root, self.buckets)
+            if batch_id > store.progress.get("last_batch", -1):
+                apply(batch, store)
+                store.progress["last_batch"] = batch_id
+                store.commit()
+
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = rows.writeStream.foreachBatch(commit_batch).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.root}/stream").start()

@@ -11,7 +11,7 @@ from dwellmap.functions.clock import day_of
 from dwellmap.operators.sequences import join_spans, sessions
 from dwellmap.sources.scratch import checkpointed
 from dwellmap.sources.store import Store, Table
-from dwellmap.streaming.runner import start_stream
+from dwellmap.streaming.runner import StoreSink
 
 SESSIONS = Table(
     "sessions",
@@ -28,7 +28,7 @@ def _days_in_reach(spans: DataFrame, max_gap: int) -> list[str]:
 
 
 def start_online_sessions(
-    periodic_lines: DataFrame, root: str, interval: str | None = None, max_gap: int = 3600
+    periodic_lines: DataFrame, sink: StoreSink, max_gap: int = 3600
 ) -> StreamingQuery:
     """Keep in ``SESSIONS`` the stretches in which a handset was never silent for over ``max_gap``.
 
@@ -53,4 +53,4 @@ def start_online_sessions(
         starts = rewritten.groupBy("end_day").agg(F.min(day_of("start_ts"))).collect()
         earliest_start.update({end.isoformat(): start.isoformat() for end, start in starts})
 
-    return start_stream(updates(periodic_lines).select("subscriber", "ts"), root, apply, interval)
+    return sink.start(updates(periodic_lines).select("subscriber", "ts"), apply)

@@ -10,15 +10,15 @@ from dwellmap.operators.presence import locate_signals, with_day_and_slot
 from dwellmap.operators.quality import accepted, count_outcomes
 from dwellmap.operators.usage import USAGE_COLUMNS, usage_totals, with_region
 from dwellmap.sources.scratch import cached
-from dwellmap.sources.store import DEFAULT_BUCKETS, Store, Table
-from dwellmap.streaming.runner import start_stream
+from dwellmap.sources.store import Store, Table
+from dwellmap.streaming.runner import StoreSink
 
 PROFILE = Table(
     "profile",
     "subscriber string, label_id string, day date, times bigint, flows bigint, attrs string, "
     "region string",
     "subscriber",
-    DEFAULT_BUCKETS,
+    bucketed=True,
 )
 
 LABELS_SEEN = Table("labels_seen", "subscriber string, day date, slot int, label_id string", "day")
@@ -31,7 +31,7 @@ _HALF_HOUR = ["subscriber", "day", "slot"]
 
 
 def start_usage_profile(
-    usage_lines: DataFrame, regions: DataFrame, root: str, interval: str | None = None
+    usage_lines: DataFrame, regions: DataFrame, sink: StoreSink
 ) -> StreamingQuery:
     """Keep usage totals with their region in ``PROFILE``, and count rejected lines."""
 
@@ -44,15 +44,14 @@ def start_usage_profile(
             store.count(count_outcomes(batch))
 
     rows = classify_usage(usage_lines).select(*USAGE_COLUMNS, "reject_reason")
-    return start_stream(rows, root, apply, interval)
+    return sink.start(rows, apply)
 
 
 def start_traffic_presence_join(
     traffic_lines: DataFrame,
     signal_lines: DataFrame,
     grid: DataFrame,
-    root: str,
-    interval: str | None = None,
+    sink: StoreSink,
 ) -> StreamingQuery:
     """Append to ``LABEL_CELLS`` each label and cell that a subscriber had in the same half hour.
 
@@ -62,7 +61,7 @@ def start_traffic_presence_join(
 
     def apply(batch: DataFrame, store: Store) -> None:
         with cached(batch):
-            days = LABEL_CELLS.partitions_of(batch)
+            days = store.partitions_of(LABEL_CELLS, batch)
             old_labels = store.read(LABELS_SEEN, days)
             new_labels = store.append_new(LABELS_SEEN, batch.select(LABELS_SEEN.columns).dropna())
             new_cells = store.append_new(CELLS_SEEN, batch.select(CELLS_SEEN.columns).dropna())
@@ -72,4 +71,4 @@ def start_traffic_presence_join(
     labels = with_day_and_slot(traffic_rows(traffic_lines)).select(LABELS_SEEN.columns)
     cells = with_day_and_slot(locate_signals(signals(signal_lines), grid)).select(CELLS_SEEN.columns)
     rows = labels.unionByName(cells, allowMissingColumns=True)
-    return start_stream(rows, root, apply, interval)
+    return sink.start(rows, apply)
