@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dwellmap.feeds.archive import Archive
 from dwellmap.feeds.dictionaries import cosited_stations
-from dwellmap.functions.geometry import cell, cell_distance, steps_apart, within_reach
+from dwellmap.functions.geometry import cell_distance, steps_apart, within_reach
 from dwellmap.operators.graph import both_ways
 from dwellmap.operators.moves import cell_moves, travelled_links, without_flicker
 from dwellmap.operators.presence import locate_signals
@@ -48,7 +48,8 @@ def learn_waypoints(gaps: DataFrame, links: DataFrame) -> DataFrame:
         .select(by_degree[0]["cell"].alias("src"), by_degree[1]["cell"].alias("dst"))
         .distinct()
     )
-    direct, first, second = (cell_distance(*pair) for pair in (("src", "dst"), ("src", "via"), ("via", "dst")))
+    direct = cell_distance("src", "dst")
+    first, second = cell_distance("src", "via"), cell_distance("via", "dst")
     straightness = F.pow(direct / (first + second), _DETOUR_EXPONENT)
     support = straightness * F.least(first, second) * F.col("people_in") * F.col("people_out")
     # Few rows cause much work here, so adaptive execution must not merge them into one task.

@@ -1,7 +1,6 @@
 """Streams about what subscribers use, and where."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dwellmap.feeds.signalling import signals

@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
@@ -45,7 +44,7 @@ def large_dir():
 @pytest.fixture(scope="session")
 def hostile_dir(tmp_path_factory):
     """Small made-up tables full of ties, limits and corrupted lines."""
-    return write_tables(tmp_path_factory.mktemp("hostile"), hostile_tables(seed=1))
+    return write_tables(tmp_path_factory.mktemp("hostile"), hostile_tables())
 
 
 @pytest.fixture(scope="session")
@@ -54,7 +53,7 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["small_dir", "hostile_dir"])
+@pytest.fixture(scope="module", params=["small_dir", "hostile_dir"])
 def tables_dir(request):
     """The realistic and the hostile tables in turn."""
     return request.getfixturevalue(request.param)

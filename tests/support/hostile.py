@@ -26,6 +26,7 @@ _ODD_TIMES = [
     datetime(1582, 10, 10, 3, 0),
     datetime(9999, 12, 1, 23, 45),
 ]
+_ODD_LONGITUDES = ["100.10", "-179.9", "181", ""]
 _ODD_FIELDS = [
     *("", " ", "NULL", "+", "-", "7 ", " 7", "+7", "-7", "007", "7.0", "1e3", "٧", '"', "\\", "<&>"),
     *("2147483648", "-2147483649", "9223372036854775808", "x" * 3000),
@@ -113,15 +114,15 @@ def _numbered(rng, records):
     return [{"line_no": n, "line": _line(rng, fields, "\t")} for n, fields in zip(numbers, records)]
 
 
-def hostile_tables(seed):
+def hostile_tables(seed=1):
     """The rows of every line table, as dictionaries."""
     rng = random.Random(seed)
     grid = [[station, f"{x}_{y}"] for station, (x, y) in CELLS.items()] * 2
     grid += [["9_9", "+05_-0"], ["77_1", "1_2_3"], ["_3", "1_1"], ["7_7_7", "1_1"], ["10_10", "3_"]]
     register = [
         ["area", "site", *station.split("_"), "4G", lon, lat, 0, "macro"]
-        for station in [*STATIONS, '8_"<\\é>']
-        for lon, lat in [("100.1", "30"), (rng.choice(["100.10", "100.14", "-179.9", "181", ""]), "30.0")]
+        for n, station in enumerate([*STATIONS, '8_"<\\é>'])
+        for lon, lat in [(f"100.{n % 7 * 2:02d}", "30"), (rng.choice(_ODD_LONGITUDES), "30.0")]
     ]
     prefixes = [["P", region, "net", prefix] for prefix, region in zip(["1100000", "1200000"] * 3, LABELS)]
     prefixes += [["P", "北", "net", "1300000"], ["P", "short", "net", "110000"], ["P", "none", "net", "", "x"]]

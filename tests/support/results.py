@@ -1,5 +1,7 @@
 """Results from Spark and from DuckDB in one comparable form."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import duckdb
 import pytest
 
@@ -7,23 +9,24 @@ from dwellmap.sources.tables import SCHEMAS
 from dwellmap.specs import with_feeds
 
 
-def _in_order(records):
-    """Sort rows that may hold nulls, by their exact columns first."""
-
-    def key(row):
-        exact = [repr(value) for value in row if not isinstance(value, float)]
-        return exact, [value for value in row if isinstance(value, float)]
-
-    return sorted(map(tuple, records), key=key)
-
-
 def rows(df):
     """A DataFrame's rows as tuples, in the order Spark gives them."""
     return [tuple(row) for row in df.collect()]
 
 
-def connect(tables_dir):
-    """A DuckDB connection with a view of each line table."""
+def started_together(request, reports, spark, tables_dir):
+    """For a fixture: futures of the Arrow results of the reports that its tests ask for by ``name``.
+
+    On small tables a report mostly waits for Spark to plan and schedule, so several run at once.
+    """
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {name: pool.submit(lambda run: run(spark, tables_dir).toArrow(), reports[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+def _connect(tables_dir):
     connection = duckdb.connect()
     for name in SCHEMAS:
         connection.read_parquet(f"{tables_dir}/{name}.parquet").create_view(name)
@@ -32,22 +35,37 @@ def connect(tables_dir):
 
 def sql_rows(tables_dir, select):
     """Run a statement that may use the feeds' definitions."""
-    with connect(tables_dir) as connection:
+    with _connect(tables_dir) as connection:
         return connection.sql(with_feeds(select)).fetchall()
 
 
-def assert_rows(df, expected):
-    """The same rows as often, in any order; floats may differ by rounding."""
-    actual, expected = _in_order(df.collect()), _in_order(expected)
+def _in_order(records):
+    """Sort rows that may hold nulls, by their exact columns first."""
+
+    def key(row):
+        exact = [repr(value) for value in row if not isinstance(value, float)]
+        return exact, [value for value in row if isinstance(value, float)]
+
+    return sorted(map(tuple, records), key=key)
+
+
+def _assert_same(actual, expected):
+    actual, expected = _in_order(actual), _in_order(expected)
     for got, want in zip(actual, expected):
         if got != want:
             assert got == tuple(pytest.approx(v, 1e-9, 1e-9) if isinstance(v, float) else v for v in want)
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(df, tables_dir, statement):
-    """The same columns and rows as a complete SQL statement."""
-    with connect(tables_dir) as connection:
+def assert_rows(df, expected):
+    """The same rows as often, in any order; floats may differ by rounding."""
+    _assert_same(df.collect(), expected)
+
+
+def assert_matches_sql(table, tables_dir, statement):
+    """An Arrow table has the columns and rows of a complete SQL statement, and is not empty."""
+    with _connect(tables_dir) as connection:
         expected = connection.sql(statement)
-        assert df.columns == expected.columns
-        assert_rows(df, expected.fetchall())
+        assert table.column_names == expected.columns
+        _assert_same(zip(*table.to_pydict().values()), expected.fetchall())
+    assert table.num_rows > 0

@@ -4,18 +4,27 @@ import pytest
 
 from dwellmap import catalog
 from dwellmap.specs import spec_path, spec_sql
-from tests.support.results import assert_matches_sql
+from tests.support.results import assert_matches_sql, started_together
 
 REPORTS = catalog.reports()
 STATED = [name for name, report in REPORTS.items() if spec_path(report).exists()]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tables_dir):
+    yield from started_together(request, REPORTS, spark, tables_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    yield from started_together(request, REPORTS, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_report_matches_its_sql(spark, tables_dir, name):
-    report = REPORTS[name]
-    assert_matches_sql(report(spark, tables_dir), tables_dir, spec_sql(report))
+def test_report_matches_its_sql(results, tables_dir, name):
+    assert_matches_sql(results[name].result(), tables_dir, spec_sql(REPORTS[name]))
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_of_empty_tables_is_empty(spark, empty_dir, name):
-    assert REPORTS[name](spark, empty_dir).collect() == []
+def test_report_of_empty_tables_is_empty(empty_results, name):
+    assert empty_results[name].result().num_rows == 0
