@@ -41,6 +41,8 @@ _OPTIONS = {
     "prefixes": {"help": "file that maps number prefixes to regions"},
     "regions": {"help": "file that maps number prefixes to regions"},
     "tables_dir": {"help": "folder of Parquet line tables"},
+    "table": {"choices": list(SCHEMAS), "metavar": "TABLE", "help": "one of %(choices)s"},
+    "file": {"help": "text file"},
     "output": {"help": "folder to write"},
     "store": {"help": "folder of the stored tables"},
     "ranges": {"nargs": "+", "type": slot_range, "metavar": "FIRST,LAST", "help": "inclusive slot ranges"},

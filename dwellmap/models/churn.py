@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dwellmap.feeds.archive import LAST_WEEK, Archive
 from dwellmap.functions.text import is_proper_id
+from dwellmap.models.linear import linear_score
 from dwellmap.sources.scratch import checkpointed
 
 LOOKBACK_DAYS = 14
@@ -58,8 +59,7 @@ def churn_risk(usage: DataFrame, cutoff: date) -> DataFrame:
         labelled = training.select(array_to_vector("features"), F.col("churned").cast("double"))
         regression = LogisticRegression(regParam=1 / known, tol=1e-4)
         model = regression.fit(labelled.toDF("features", "label"))
-        terms = (F.col("features")[i] * w for i, w in enumerate(model.coefficients.tolist()))
-        risk = 1 / (1 + F.exp(-sum(terms, model.intercept)))
+        risk = 1 / (1 + F.exp(-linear_score(model, "features")))
     else:
         # With a single outcome there is nothing to learn but its smoothed rate.
         risk = F.lit((churned + 1) / (known + 2))

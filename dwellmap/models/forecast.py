@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dwellmap.feeds.archive import LAST_WEEK, Archive
 from dwellmap.functions.clock import every_slot, is_weekend
 from dwellmap.functions.geometry import zone_of
+from dwellmap.models.linear import linear_score
 from dwellmap.operators.presence import with_day_and_slot
 from dwellmap.sources.scratch import checkpointed
 
@@ -63,15 +64,14 @@ def forecast_zones(located: DataFrame, cutoff: date, weeks: int = 3) -> DataFram
         _zone_loads(located, first_day, cutoff, last_day)
         .withColumn("week", F.floor(F.datediff("day", F.lit(cutoff)) / 7))
         .withColumn("means", means)
-    ).withColumn("features", array_to_vector("means"))
+    )
+    forecast = F.lit(0.0)
+    if not examples.isEmpty():
+        past = examples.where(F.col("week") < 0).withColumn("features", array_to_vector("means"))
+        blend = LinearRegression(labelCol="actual", regParam=1e-3, solver="normal").fit(past)
+        forecast = F.greatest(linear_score(blend, "means"), forecast)
     coming = examples.where(F.col("week") == 0)
-    if coming.isEmpty():
-        predicted = coming.withColumn("prediction", F.lit(0.0))
-    else:
-        blend = LinearRegression(labelCol="actual", regParam=1e-3, solver="normal")
-        predicted = blend.fit(examples.where(F.col("week") < 0)).transform(coming)
-    forecast = F.greatest("prediction", F.lit(0.0)).alias("forecast")
-    return predicted.select("zx", "zy", "day", "slot", "actual", forecast)
+    return coming.select("zx", "zy", "day", "slot", "actual", forecast.alias("forecast"))
 
 
 def zone_load_forecast(spark: SparkSession, tables_dir: str, cutoff: date = LAST_WEEK) -> DataFrame:

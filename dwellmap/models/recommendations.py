@@ -11,12 +11,17 @@ from dwellmap.operators.ranking import top_n, with_rows_before
 from dwellmap.operators.usage import USAGE_KEY, shared_audiences
 from dwellmap.sources.scratch import checkpointed
 
+# Labels used by a smaller share of subscribers say too little about taste. Leaving them out of the
+# similarities also bounds the number of labels that can be paired.
+MIN_AUDIENCE_SHARE = 0.001
+
 
 def _related_offers(uses: DataFrame, neighbours: int) -> DataFrame:
     """For every label a subscriber uses, its nearest labels by the cosine of their audiences."""
+    min_users = max(2, int(uses.select("subscriber").distinct().count() * MIN_AUDIENCE_SHARE))
     cosine = F.col("both_users") / F.sqrt(F.col("users_a").cast("double") * F.col("users_b"))
     # Decimal scores add up to the same total in any order, so ties break the same on every run.
-    pairs = shared_audiences(uses, min_users=2).withColumn("score", cosine.cast("decimal(8,7)"))
+    pairs = shared_audiences(uses, min_users).withColumn("score", cosine.cast("decimal(8,7)"))
     nearest = top_n(pairs, ["label_a"], [F.desc("score"), "label_b"], neighbours)
     return uses.join(nearest, F.col("label_id") == F.col("label_a")).select(
         "subscriber", F.col("label_b").alias("label_id"), "score"

@@ -14,10 +14,10 @@ TILE_ROWS = 256
 _MINUTES_PER_DAY = 24 * 60
 
 
-def _in_company(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that share their keys with another row, with the ``group_size``."""
+def _in_groups(df: DataFrame, keys: Sequence[str], min_size: int = 2) -> DataFrame:
+    """The rows whose keys occur at least ``min_size`` times, with that number as ``group_size``."""
     sizes = df.groupBy(*keys).agg(F.count("*").alias("group_size"))
-    return df.join(sizes.where(F.col("group_size") > 1), list(keys))
+    return df.join(sizes.where(F.col("group_size") >= min_size), list(keys))
 
 
 def _tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,14 +31,14 @@ def _tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     return visiting.alias("a").join(dealt.alias("b"), [*keys, "_tile"])
 
 
-def _pairs_sharing(df: DataFrame, signature: str, member: str) -> DataFrame:
-    """The pairs ``<member>_a`` < ``<member>_b`` that have the same signature, with it."""
-    shared = _in_company(df, [signature])
-    one, other = (F.col(f"{side}.{member}") for side in "ab")
+def _pairs_sharing(df: DataFrame, signature: str) -> DataFrame:
+    """The pairs of subscribers that have the same signature, with it."""
+    shared = _in_groups(df, [signature])
     return (
         _tiled_join(shared, shared, [signature])
-        .where(one < other)
-        .select(one.alias(f"{member}_a"), other.alias(f"{member}_b"), signature)
+        .where(F.col("a.subscriber") < F.col("b.subscriber"))
+        .select("a.subscriber", "b.subscriber", signature)
+        .toDF(*PAIR, signature)
     )
 
 
@@ -69,7 +69,7 @@ def recurring_meetings(visits: DataFrame, min_days: int, min_stations: int) -> D
     recurring = (F.col("days") >= min_days) & (F.col("stations") >= min_stations)
 
     visits = checkpointed(visits.select("subscriber", "station", "minute").distinct())
-    shared = checkpointed(_in_company(visits, ["station", "minute"]))
+    shared = checkpointed(_in_groups(visits, ["station", "minute"]))
     in_crowds = F.sum(F.col("group_size") - 1) > F.pow(F.count("*"), 2) / 2
     eligible = (
         shared.groupBy("subscriber")
@@ -103,48 +103,66 @@ def _meetings_in_crowds(shared: DataFrame) -> DataFrame:
         .where(F.col("a.visit.station") < F.col("b.visit.station"))
         .select("subscriber", F.array("a.visit", "b.visit").alias("two_visits"))
     )
-    matches = _pairs_sharing(signatures, "two_visits", "subscriber")
+    matches = _pairs_sharing(signatures, "two_visits")
     return matches.select(*PAIR, F.inline("two_visits")).distinct()
 
 
+def _band_keys(threshold: float, recall: float, hashes_per_band: int) -> Column:
+    """Aggregate the ``code`` of a set's items to one MinHash key for each band.
+
+    There are as many bands as it takes for a pair right at the threshold to agree in one of them
+    with probability ``recall``.
+    """
+    bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**hashes_per_band))
+    minima = (
+        ", ".join(f"min(xxhash64({band * hashes_per_band + row}, code))" for row in range(hashes_per_band))
+        for band in range(bands)
+    )
+    return F.array(*(F.expr(f"xxhash64({band})") for band in minima))
+
+
+def _jaccard(candidates: DataFrame, items: DataFrame) -> DataFrame:
+    """The exact ``similarity`` of the candidate pairs that share any item."""
+    common = F.count("*")
+    return (
+        candidates.join(items.toDF(PAIR[0], "item", "size_a"), PAIR[0])
+        .join(items.toDF(PAIR[1], "item", "size_b"), [PAIR[1], "item"])
+        .groupBy(*PAIR)
+        .agg((common / (F.max("size_a") + F.max("size_b") - common)).alias("similarity"))
+    )
+
+
 def similar_sets(
-    sets: DataFrame, threshold: float, recall: float = 0.995, hashes_per_band: int = 3
+    items: DataFrame, threshold: float, min_size: int = 1, recall: float = 0.995, hashes_per_band: int = 3
 ) -> DataFrame:
-    """The pairs of subscribers whose ``items`` have a Jaccard ``similarity`` of ``threshold`` or more.
+    """The pairs of subscribers whose sets have a Jaccard ``similarity`` of ``threshold`` or more.
 
-    ``items`` is a sorted array without repeats. Equal sets are compared only once. Candidates come
-    from MinHash bands, as many as it takes to find a pair right at the threshold with probability
-    ``recall``, and are then checked exactly. More hashes per band mean more hashing and fewer
-    false candidates.
+    ``items`` has rows of ``subscriber`` and ``item``. A set is never gathered: it is aggregated to
+    a signature of fixed size. Subscribers with equal sets are compared through one of them.
+    Candidates agree in a MinHash band and are then checked exactly, so a pair can be missed but
+    never be wrong. More hashes per band mean more hashing and fewer false candidates.
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
-    bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**hashes_per_band))
-    owners = checkpointed(sets.withColumn("set_id", F.unhex(F.md5(F.to_json("items")))))
-    distinct = owners.select("set_id", "items").distinct()
-
-    def min_hash(row: int) -> Column:
-        return F.array_min(F.transform("codes", lambda code: F.xxhash64("band", F.lit(row), code)))
-
-    buckets = checkpointed(
-        distinct.select("set_id", F.transform("items", lambda item: F.xxhash64(item)).alias("codes"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .select("set_id", F.xxhash64(*map(min_hash, range(hashes_per_band))).alias("bucket"))
+    distinct = checkpointed(items.select("subscriber", "item").distinct())
+    items = checkpointed(_in_groups(distinct, ["subscriber"], min_size))
+    fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(salt), "item")) for salt in (1, 2)))
+    signatures = checkpointed(
+        items.withColumn("code", F.xxhash64("item"))
+        .groupBy("subscriber")
+        .agg(fingerprint.alias("set"), _band_keys(threshold, recall, hashes_per_band).alias("bands"))
     )
-    common = F.size(F.array_intersect("items_a", "items_b"))
-    similar = (
-        _pairs_sharing(buckets, "bucket", "set_id")
-        .drop("bucket")
-        .distinct()
-        .join(distinct.toDF("set_id_a", "items_a"), "set_id_a")
-        .join(distinct.toDF("set_id_b", "items_b"), "set_id_b")
-        .withColumn("similarity", common / (F.size("items_a") + F.size("items_b") - common))
-        .where(F.col("similarity") >= threshold)
+    delegates = signatures.groupBy("set").agg(F.min("subscriber").alias("delegate"))
+    members = checkpointed(signatures.join(delegates, "set").select("delegate", "subscriber"))
+    buckets = signatures.join(delegates.toDF("set", "subscriber"), "subscriber", "left_semi").select(
+        "subscriber", F.explode("bands").alias("bucket")
     )
-    members = owners.select("set_id", "subscriber")
-    across = (
-        similar.join(members.toDF("set_id_a", "one"), "set_id_a")
-        .join(members.toDF("set_id_b", "other"), "set_id_b")
+    candidates = _pairs_sharing(buckets, "bucket").select(*PAIR).distinct()
+    across_sets = (
+        _jaccard(candidates, items)
+        .where(F.col("similarity") >= threshold)
+        .join(members.toDF(PAIR[0], "one"), PAIR[0])
+        .join(members.toDF(PAIR[1], "other"), PAIR[1])
         .select(*_ordered_pair("one", "other"), "similarity")
     )
-    return across.union(_pairs_sharing(members, "set_id", "subscriber").select(*PAIR, F.lit(1.0)))
+    return across_sets.union(_pairs_sharing(members, "delegate").select(*PAIR, F.lit(1.0)))

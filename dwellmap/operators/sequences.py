@@ -16,7 +16,7 @@ from dwellmap.functions.clock import epoch_seconds, period_number, seconds_betwe
 BLOCK_SECONDS = 12 * 3600
 
 
-def _copy_to_blocks(df: DataFrame, back: int, ahead: int) -> DataFrame:
+def _copy_to_blocks(df: DataFrame, back: Column | int, ahead: Column | int) -> DataFrame:
     """Put each row in every ``_block`` that reaches within the given seconds of its ``ts``."""
     second = epoch_seconds("ts")
     first, last = (F.floor((second + shift) / BLOCK_SECONDS) for shift in (-back, ahead))
@@ -67,44 +67,41 @@ def consecutive_pairs(points: DataFrame, key: str, values: Sequence[str]) -> Dat
     return linked.unionByName(across_blocks).where(F.isnotnull("next")).drop("_place")
 
 
-def as_of_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    values: Sequence[str],
-    tolerance: int,
-    nearest: bool = False,
+def fill_as_of(
+    points: DataFrame, key: str, values: Sequence[str], tolerance: int, nearest: bool = False
 ) -> DataFrame:
-    """Give each left row the ``values`` of the key's latest right row at or before its ``ts``.
+    """The rows whose ``values`` are null, filled from the key's latest row with values at or before them.
 
-    With ``nearest`` a later right row is taken if it is strictly closer. Of right rows at one time
-    the lowest values win. Without a row within ``tolerance`` seconds the values are null.
+    With ``nearest`` a later row is taken if it is strictly closer. Of rows at one time the lowest
+    values win. Without a row within ``tolerance`` seconds the values stay null.
 
-    Both sides are sorted together, so the work is linear however many rows could match. Aggregate
-    repeated left rows first, since equal times cannot be split over blocks.
+    The work is one sort, however many rows could match. Collapse repeated rows first, since equal
+    times cannot be split over blocks.
     """
-    points = right.select(key, "ts", *values).distinct()
-    offers = _copy_to_blocks(points, back=tolerance if nearest else 0, ahead=tolerance).select(
-        key, "ts", "_block", F.struct("ts", *values).alias("_offer")
-    )
-    both = left.withColumn("_block", period_number("ts", BLOCK_SECONDS)).unionByName(
-        offers, allowMissingColumns=True
-    )
+    has_values = F.isnotnull(values[0])
+    reach = F.when(has_values, tolerance).otherwise(0)
+    rows = _copy_to_blocks(points, back=reach if nearest else 0, ahead=reach)
+    rows = rows.withColumn("_offer", F.when(has_values, F.struct("ts", *values)))
 
     def last_offer(direction: Column) -> Column:
-        window = Window.partitionBy(key, "_block").orderBy(direction, F.desc_nulls_last("_offer"))
-        return F.last("_offer", ignorenulls=True).over(_so_far(window))
+        window = Window.partitionBy(key, "_block").orderBy(direction, *map(F.desc_nulls_last, values))
+        return F.last("_offer", ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
-    both = both.withColumn("_match", last_offer(F.asc("ts")))
+    rows = rows.withColumn("_match", last_offer(F.asc("ts")))
     if nearest:
         closer = F.isnull("_match") | (_seconds_to("_later") < _seconds_to("_match"))
-        both = both.withColumn("_later", last_offer(F.desc("ts"))).withColumn(
-            "_match", F.when(closer, F.col("_later")).otherwise(F.col("_match"))
-        )
+        rows = rows.withColumn("_later", last_offer(F.desc("ts")))
+        rows = rows.withColumn("_match", F.when(closer, F.col("_later")).otherwise(F.col("_match")))
     match = F.when(_seconds_to("_match") <= tolerance, F.col("_match"))
-    return both.where(F.isnull("_offer")).select(
-        *left.columns, *(match[name].alias(name) for name in values)
-    )
+    return rows.where(~has_values).withColumns({name: match[name] for name in values}).select(points.columns)
+
+
+def as_of_join(
+    left: DataFrame, right: DataFrame, key: str, values: Sequence[str], tolerance: int, nearest: bool = False
+) -> DataFrame:
+    """Give each left row the ``values`` of one right row, by the rules of :func:`fill_as_of`."""
+    both = left.unionByName(right.select(key, "ts", *values).distinct(), allowMissingColumns=True)
+    return fill_as_of(both, key, values, tolerance, nearest)
 
 
 def long_runs(
@@ -183,10 +180,6 @@ def _seconds_to(point: str) -> Column:
     return F.abs(seconds_between("ts", f"{point}.ts"))
 
 
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
 def _number_stretches(window: WindowSpec) -> Column:
     """Number stretches of rows from 1; a new one starts wherever ``_goes_on`` is not true."""
     return F.count_if(~F.col("_goes_on").eqNullSafe(True)).over(window)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellmap.functions.totals import exact_sum
+from dwellmap.operators.keyed import union_batches
 from dwellmap.operators.lookup import broadcast_if_small
 
 USAGE_KEY = ("subscriber", "label_id")
@@ -17,13 +18,14 @@ PREFIX_LENGTH = 7
 UNKNOWN_REGION = "未知"
 
 
-def usage_totals(usage: DataFrame, keep_max: Sequence[str] = ()) -> DataFrame:
+def usage_totals(*usages: DataFrame, keep_max: Sequence[str] = ()) -> DataFrame:
     """Per subscriber and label: summed ``times`` and ``flows``, the latest ``day``, its ``attrs``.
 
     Of several rows on the latest day the greatest ``attrs`` wins. The layout is that of the
     input, so earlier totals can be totalled again with new rows. Columns named in ``keep_max``
     are carried along as their maximum.
     """
+    usage = union_batches(*(batch.select(*USAGE_COLUMNS, *keep_max) for batch in usages))
     totals = usage.groupBy(*USAGE_KEY).agg(
         exact_sum("times").alias("times"),
         exact_sum("flows").alias("flows"),

@@ -33,20 +33,9 @@ def companion_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parties(companion_pairs(spark, tables_dir))
 
 
-def similar_footprints(
-    signals: DataFrame, threshold: float = 0.4, min_stations: int = 10
-) -> DataFrame:
-    """The pairs whose sets of stations are alike, among those with ``min_stations`` or more.
-
-    A footprint lists a station once, so the network bounds its size, not the number of signals.
-    """
-    footprints = (
-        signals.select("subscriber", "station")
-        .distinct()
-        .groupBy("subscriber")
-        .agg(F.sort_array(F.collect_list("station")).alias("items"))
-    )
-    return similar_sets(footprints.where(F.size("items") >= min_stations), threshold)
+def similar_footprints(signals: DataFrame, threshold: float = 0.4, min_stations: int = 10) -> DataFrame:
+    """The pairs whose sets of stations are alike, among subscribers with ``min_stations`` or more."""
+    return similar_sets(signals.withColumnRenamed("station", "item"), threshold, min_stations)
 
 
 def approx_similar_footprints(spark: SparkSession, tables_dir: str) -> DataFrame:

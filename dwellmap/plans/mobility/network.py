@@ -4,38 +4,46 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwellmap.feeds.archive import Archive
+from dwellmap.functions.clock import seconds_between
 from dwellmap.functions.geometry import cell, tile_of
-from dwellmap.operators.anchors import most_first
 from dwellmap.operators.communities import find_communities
 from dwellmap.operators.graph import shortest_paths
 from dwellmap.operators.moves import cell_moves, travelled_links
+from dwellmap.operators.sequences import with_neighbours
 from dwellmap.sources.scratch import checkpointed, written
 
 
-def _median_durations(moves: DataFrame, min_moves: int) -> DataFrame:
-    """The exact lower median ``cost`` of each link, from a histogram with a row per duration."""
+def _median_durations(histogram: DataFrame, min_moves: int) -> DataFrame:
+    """The exact lower median ``cost`` of each link, from the ``count`` of moves per duration."""
     link = Window.partitionBy("src", "dst")
     return (
-        moves.groupBy("src", "dst", "seconds")
-        .agg(F.count("*").alias("n"))
-        .withColumn("moves", F.sum("n").over(link))
-        .withColumn("so_far", F.sum("n").over(link.orderBy("seconds")))
+        histogram.withColumn("moves", F.sum("count").over(link))
+        .withColumn("so_far", F.sum("count").over(link.orderBy("seconds")))
         .where((F.col("moves") >= min_moves) & (2 * F.col("so_far") >= F.col("moves")))
         .groupBy("src", "dst")
         .agg(F.min("seconds").alias("cost"))
     )
 
 
-def travel_times(located: DataFrame, min_moves: int = 3) -> DataFrame:
+def travel_times(located: DataFrame, min_moves: int = 3, within: int = 1800) -> DataFrame:
     """The quickest way from the cell with the most subscribers to every cell it leads to.
 
-    A link needs ``min_moves`` moves that took any time at all, and costs their median duration.
+    A link needs ``min_moves`` moves of 1 to ``within`` seconds, and costs their median duration.
     """
-    points = checkpointed(located.select("subscriber", "ts", "x", "y"))
-    audiences = points.groupBy("x", "y").agg(F.count_distinct("subscriber").alias("audience"))
-    busiest = audiences.orderBy(*most_first("audience")).limit(1).select(cell().alias("node"))
-    links = _median_durations(cell_moves(points).where(F.col("seconds") > 0), min_moves)
-    return shortest_paths(links, busiest).select("node.*", F.col("cost").alias("seconds"), "hops")
+    steps = with_neighbours(located, "subscriber", ["x", "y"], within, next=1).select(
+        "subscriber",
+        cell().alias("src"),
+        cell("next.").alias("dst"),
+        seconds_between("ts", "next.ts").alias("seconds"),
+    )
+    # One pass over the log gives both each cell's visitors and each link's durations.
+    summaries = [("src", "subscriber"), ("src", "dst", "seconds")]
+    counts = checkpointed(steps.groupingSets(summaries, *steps.columns).count())
+    audiences = counts.groupBy("src").agg(F.count("subscriber").alias("audience"))
+    busiest = audiences.orderBy(F.desc("audience"), "src").limit(1).select(F.col("src").alias("node"))
+    moves = counts.where((F.col("seconds") > 0) & (F.col("src") != F.col("dst")))
+    paths = shortest_paths(_median_durations(moves, min_moves), busiest)
+    return paths.select("node.*", F.col("cost").alias("seconds"), "hops")
 
 
 def cell_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """A small, weighted panel of subscribers on which studies can be tried out."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmap.feeds.archive import Archive
+from dwellmap.operators.lookup import broadcast_if_small
 from dwellmap.operators.ranking import with_rows_before
 from dwellmap.operators.usage import with_region
 from dwellmap.sources.scratch import checkpointed, written
@@ -11,24 +12,39 @@ from dwellmap.sources.scratch import checkpointed, written
 _BAND_BITS = 12
 
 
+def _lot(seed: int) -> Column:
+    """A subscriber's place in the draw. It depends on nothing but the seed and the number."""
+    return F.struct(F.xxhash64(F.lit(seed), "subscriber").alias("hash"), "subscriber")
+
+
 def draw_panel(
     subscribers: DataFrame, stratum: str, fraction: float = 0.1, seed: int = 0
 ) -> DataFrame:
     """Draw the ``fraction`` of each stratum, to the nearest one and at least one, with a ``weight``.
 
-    Lots are seeded hashes of the number, so the panel is the same for any row order or
-    partitioning. ``subscribers`` has one row per subscriber and is read twice.
+    The lowest lots win, so the panel is the same for any row order or partitioning.
+    ``subscribers`` has one row per subscriber and is read twice.
     """
     if not 0 < fraction <= 1:
         raise ValueError("the fraction must be above 0 and at most 1")
-    lots = subscribers.withColumn("lot", F.xxhash64(F.lit(seed), "subscriber"))
-    band = F.shiftright("lot", 64 - _BAND_BITS)
-    ranked = with_rows_before(lots, [stratum], ["lot", "subscriber"], band, copies=F.lit(1))
+    lots = subscribers.withColumn("lot", _lot(seed))
+    band = F.shiftright("lot.hash", 64 - _BAND_BITS)
+    ranked = with_rows_before(lots, [stratum], ["lot"], band, copies=F.lit(1))
     quota = F.greatest(F.round(F.col("group_rows") * fraction), F.lit(1))
     weight = (F.col("group_rows") / quota).alias("weight")
     return ranked.where(F.col("rows_before") < quota).select(*subscribers.columns, weight)
 
 
+def rows_of_panel(rows: DataFrame, panel: DataFrame, stratum: str, seed: int = 0) -> DataFrame:
+    """The rows of the panel's members, with their ``weight``.
+
+    A stratum's last winning lot tells who is in, so the rows need not be shuffled to meet the panel.
+    """
+    limits = panel.groupBy(stratum, "weight").agg(F.max(_lot(seed)).alias("last_lot"))
+    joined = rows.join(broadcast_if_small(written(limits)), stratum)
+    return joined.where(_lot(seed) <= F.col("last_lot")).select(*rows.columns, "weight")
+
+
 def subscriber_panel_sample(
     spark: SparkSession,
     tables_dir: str,
@@ -38,9 +54,10 @@ def subscriber_panel_sample(
 ) -> DataFrame:
     """Draw a repeatable panel stratified by region, and store its members' whole tracks."""
     archive = Archive(spark, tables_dir)
-    tracks = checkpointed(archive.signals().select("subscriber", "ts", "lac", "ci"))
+    tracks = archive.signals().select("subscriber", "ts", "lac", "ci")
+    regions = archive.regions()
     counts = tracks.groupBy("subscriber").agg(F.count("*").alias("signals"))
-    population = checkpointed(with_region(counts, archive.regions()))
+    population = checkpointed(with_region(counts, regions))
     panel = checkpointed(draw_panel(population, "region", fraction, seed))
-    written(tracks.join(panel.drop("signals"), "subscriber"), output)
+    written(rows_of_panel(with_region(tracks, regions), panel, "region", seed), output)
     return panel.select("subscriber", "region", "signals", "weight")

@@ -8,8 +8,7 @@ from dwellmap.operators.anchors import most_first
 from dwellmap.operators.presence import locate_signals
 from dwellmap.operators.quality import UNKNOWN_STATION
 from dwellmap.operators.ranking import top_n
-from dwellmap.operators.sequences import as_of_join
-from dwellmap.sources.scratch import checkpointed
+from dwellmap.operators.sequences import fill_as_of
 
 
 def unknown_stations(classified: DataFrame) -> DataFrame:
@@ -68,11 +67,9 @@ def propose_cells(signals: DataFrame, grid: DataFrame, within: int = 600) -> Dat
     """
     located = locate_signals(signals, grid, keep_unknown=True)
     unknown_name = F.when(F.isnull("x"), F.col("station")).alias("station")
-    points = checkpointed(located.select("subscriber", "ts", unknown_name, "x", "y"))
-    unknown = points.where(F.isnull("x")).select("subscriber", "ts", "station").distinct()
-    known = points.where(F.isnotnull("x"))
+    points = located.select("subscriber", "ts", unknown_name, "x", "y").distinct()
     votes = (
-        as_of_join(unknown, known, "subscriber", ["x", "y"], within, nearest=True)
+        fill_as_of(points, "subscriber", ["x", "y"], within, nearest=True)
         .where(F.isnotnull("x"))
         .groupBy("station", "x", "y")
         .agg(F.count_distinct("subscriber").alias("votes"))

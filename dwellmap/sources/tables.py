@@ -21,9 +21,14 @@ SCHEMAS = {
 }
 
 
+def table_path(tables_dir: str, name: str) -> str:
+    """Where a table lies in an archive, as a file or as a folder."""
+    return f"{tables_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{tables_dir}/{name}.parquet")
+    """Read a table of an archive with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:

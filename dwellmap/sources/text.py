@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmap.functions import ColumnOrName, as_column
@@ -69,8 +69,23 @@ def list_days(spark: SparkSession, root: str) -> list[date]:
     return [date(*map(int, name.split("/"))) for name in files.matching(root, _DAY_FOLDERS)]
 
 
+def _with_delivery(texts: DataFrame) -> DataFrame:
+    """Each ``line`` with what its file tells, in the columns of a line table.
+
+    ``collector`` is the file's name up to its first dot, and ``landed_at`` its modification time
+    on the clock of the session's time zone, which should be that of the logs.
+    """
+    folder = F.substring(F.substring_index("_metadata.file_path", "/", -4), 1, len("yyyy/MM/dd"))
+    return texts.select(
+        F.replace(folder, F.lit("/"), F.lit("-")).cast("date").alias("folder_day"),
+        F.substring_index("_metadata.file_name", ".", 1).alias("collector"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        F.col("value").alias("line"),
+    )
+
+
 def read_days(spark: SparkSession, root: str, days: Sequence[date]) -> DataFrame:
-    """Read ``folder_day`` and ``line`` from these days' folders; no other folder is listed.
+    """Read these days' folders as a line table; no other folder is listed.
 
     A missing folder is an error, since it means a delivery was lost. An empty one is fine.
     """
@@ -78,12 +93,7 @@ def read_days(spark: SparkSession, root: str, days: Sequence[date]) -> DataFrame
     folders = [day_folder(root, day) for day in days]
     for folder in folders:
         files.require_present(folder)
-    return _scan(spark, folders, recursive=False).select(_folder_day(), F.col("value").alias("line"))
-
-
-def _folder_day() -> Column:
-    folder_name = F.substring(F.substring_index("_metadata.file_path", "/", -4), 1, len("yyyy/MM/dd"))
-    return F.replace(folder_name, F.lit("/"), F.lit("-")).cast("date").alias("folder_day")
+    return _with_delivery(_scan(spark, folders, recursive=False))
 
 
 def read_day_range(spark: SparkSession, root: str, first_day: date, last_day: date) -> DataFrame:
@@ -92,18 +102,9 @@ def read_day_range(spark: SparkSession, root: str, first_day: date, last_day: da
 
 
 def stream_days(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
-    """Follow the text files that land in daily folders, with the columns of a line table.
-
-    ``collector`` is the file's name up to its first dot, and ``landed_at`` its modification time
-    on the clock of the session's time zone, which should be that of the logs.
-    """
+    """Follow the text files that land in daily folders, as a line table."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(f"{root}/{_DAY_FOLDERS}").select(
-        _folder_day(),
-        F.substring_index("_metadata.file_name", ".", 1).alias("collector"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-        F.col("value").alias("line"),
-    )
+    return _with_delivery(reader.text(f"{root}/{_DAY_FOLDERS}"))
 
 
 def write_delimited(

@@ -6,6 +6,8 @@ import pytest
 
 from dwellmap import catalog
 from dwellmap.cli import USAGE_ERROR, build_parser, main
+from dwellmap.plans.steps.location import anchor_location
+from tests.support.results import assert_rows
 from tests.support.tables import output_lines, part_files, write_text
 
 ANN, BOB = "13000000001", "13000010002"
@@ -139,6 +141,17 @@ def test_jobs_refuse_before_reading_or_writing(job, tmp_path):
     assert not output.exists()
 
 
+def test_reports_read_what_was_archived(spark, job, tmp_path):
+    archive = str(tmp_path / "archive")
+    grid = write_text(tmp_path / "grid", ["1_1\t9_9", "1_1\t10_20"])
+    assert job("archive-file", file=grid, table="grid_lines", tables_dir=archive) == {"input": {"ok": 2}}
+    for kept, day in enumerate(["01", "02"]):
+        write_text(tmp_path / "logs/2024/01" / day / "log", [f"h|e2024-01-{day} 01:00:00|{ANN}|1|1|a|b|c|d"])
+        counters = job("archive-days", root=tmp_path / "logs", table="signal_lines", tables_dir=archive)
+        assert counters == {"days": {"kept": kept, "added": 1}}
+    assert_rows(anchor_location(spark, archive), [(ANN, 10, 20, 2)])
+
+
 def test_a_report_can_be_saved(spark, hostile_dir, tmp_path):
     saved = str(tmp_path / "saved")
     assert main(["report", "top-cells", "--tables-dir", hostile_dir, "--k", "3", "--save", saved]) == 0

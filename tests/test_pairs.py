@@ -61,8 +61,8 @@ def test_huge_crowds_are_not_taken_apart_into_pairs(spark):
 def test_similar_sets_include_every_copy_of_a_set(spark):
     sets = {f"copy{n}": set(range(20)) for n in range(6)}
     sets |= {"near": set(range(2, 22)), "far": set(range(17, 40)), "alone": set(range(100, 120))}
-    records = [(who, sorted(items)) for who, items in sets.items()]
-    df = frame(spark, records, "subscriber string, items array<int>")
+    records = [(who, item) for who, items in sets.items() for item in items] * 2
+    df = frame(spark, records, "subscriber string, item int")
     assert_rows(pairs.similar_sets(df, 0.4), alike(sets, 0.4))
 
 

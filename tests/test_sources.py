@@ -21,10 +21,11 @@ def test_several_paths_are_one_input(spark, tmp_path):
 
 def test_day_range_reads_only_its_folders(spark, tmp_path):
     for day in ("2014/10/30", "2014/10/31", "2014/11/02"):
-        write_text(tmp_path / day / "log", [day])
+        write_text(tmp_path / day / "north.1.log", [day])
     (tmp_path / "2014/11/01").mkdir()
     found = text.read_day_range(spark, str(tmp_path), date(2014, 10, 31), date(2014, 11, 2))
-    assert_rows(found, [(date(2014, 10, 31), "2014/10/31"), (date(2014, 11, 2), "2014/11/02")])
+    expected = [(date(2014, 10, 31), "north", "2014/10/31"), (date(2014, 11, 2), "north", "2014/11/02")]
+    assert_rows(found.drop("landed_at"), expected)
     assert TextFolders(spark, str(tmp_path), last_day=date(2014, 10, 30)).days() == [date(2014, 10, 30)]
     with pytest.raises(FileNotFoundError, match="2014/11/03"):
         text.read_day_range(spark, str(tmp_path), date(2014, 11, 2), date(2014, 11, 3))
