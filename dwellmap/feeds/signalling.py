@@ -47,9 +47,7 @@ def classify_signals(lines: DataFrame, grid: DataFrame, n_fields: int = SIGNAL_F
         (quality.BAD_TIME, F.isnull("slot")),
     )
     subscriber = F.col("number").cast("string").alias("subscriber")
-    return classified.select(
-        *lines.columns, subscriber, "station", "x", "y", "slot", "reject_reason"
-    )
+    return classified.select(*lines.columns, subscriber, "station", "x", "y", "slot", "reject_reason")
 
 
 def grid_presence(lines: DataFrame, grid: DataFrame, per_day: bool = False) -> DataFrame:
@@ -76,9 +74,7 @@ def classify_events(lines: DataFrame, n_fields: int = SIGNAL_FIELDS) -> DataFram
         (quality.BAD_ID_FORMAT, ~is_proper_id("subscriber")),
         (quality.BAD_TIME, F.isnull("ts")),
     )
-    return classified.select(
-        *lines.columns, "subscriber", "ts", "lac", "ci", "station", "reject_reason"
-    )
+    return classified.select(*lines.columns, "subscriber", "ts", "lac", "ci", "station", "reject_reason")
 
 
 def signals(lines: DataFrame) -> DataFrame:

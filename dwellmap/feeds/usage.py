@@ -48,9 +48,7 @@ def classify_traffic(lines: DataFrame) -> DataFrame:
 def traffic_rows(lines: DataFrame) -> DataFrame:
     """The sessions that also have a proper ID and start time."""
     sessions = with_parsed(quality.accepted(classify_traffic(lines)), ts=as_time("c1"))
-    named = sessions.withColumnsRenamed(
-        {"c0": "subscriber", "c3": "label_id", "c6": "times", "c7": "flows"}
-    )
+    named = sessions.withColumnsRenamed({"c0": "subscriber", "c3": "label_id", "c6": "times", "c7": "flows"})
     return named.where(is_proper_id("subscriber") & F.isnotnull("ts")).select(
         *lines.columns, "subscriber", "ts", "label_id", "times", "flows"
     )

@@ -44,9 +44,7 @@ def check_slot_ranges(ranges: SlotRanges) -> None:
         raise ValueError("at least one slot range is required")
     for first, last in ranges:
         if first > last:
-            raise ValueError(
-                f"slot range {first}-{last} is reversed; a span over midnight takes two ranges"
-            )
+            raise ValueError(f"slot range {first}-{last} is reversed; a span over midnight takes two ranges")
 
 
 def in_slots(slot: ColumnOrName, ranges: SlotRanges) -> Column:

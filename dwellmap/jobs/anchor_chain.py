@@ -21,9 +21,7 @@ from dwellmap.sources.filesystem import FileSystem
 from dwellmap.sources.store import Store, Table
 from dwellmap.sources.text import read_numbered_lines, write_delimited
 
-PRESENCE = Table(
-    "presence", "folder_day date, subscriber string, x int, y int, slot int", "folder_day"
-)
+PRESENCE = Table("presence", "folder_day date, subscriber string, x int, y int, slot int", "folder_day")
 DWELL = Table("dwell", "subscriber string, x int, y int, times bigint", "subscriber", bucketed=True)
 
 

@@ -40,11 +40,7 @@ class StoredAnchors:
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        ranges: SlotRanges = NIGHT_SLOTS,
-        buckets: int = DEFAULT_BUCKETS,
+        self, spark: SparkSession, root: str, ranges: SlotRanges = NIGHT_SLOTS, buckets: int = DEFAULT_BUCKETS
     ) -> None:
         check_slot_ranges(ranges)
         self._spark = spark

@@ -16,12 +16,7 @@ from dwellmap.sources.text import Paths, read_lines, write_delimited
 
 
 def run_keyed_count(
-    spark: SparkSession,
-    inputs: Paths,
-    output: str,
-    separator: str,
-    keys: Sequence[int],
-    n_fields: int,
+    spark: SparkSession, inputs: Paths, output: str, separator: str, keys: Sequence[int], n_fields: int
 ) -> Counters:
     """Count lines by key and write the keys joined by commas, a tab and the count.
 

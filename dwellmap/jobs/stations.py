@@ -39,8 +39,6 @@ def run_station_pairs(spark: SparkSession, inputs: Paths, output: str) -> Counte
     return export_station_pairs(read_lines(spark, inputs), output)
 
 
-def run_station_json(
-    spark: SparkSession, inputs: Paths, output: str, fragment: bool = False
-) -> Counters:
+def run_station_json(spark: SparkSession, inputs: Paths, output: str, fragment: bool = False) -> Counters:
     """Export a station register as JSON map points."""
     return export_station_json(read_lines(spark, inputs), output, fragment)

@@ -36,12 +36,7 @@ def run_usage_totals(spark: SparkSession, history: Paths, recent: Paths, output:
 
 
 def run_usage_profile(
-    spark: SparkSession,
-    history: Paths,
-    recent: Paths,
-    output: str,
-    prefixes: str,
-    as_of: date | None = None,
+    spark: SparkSession, history: Paths, recent: Paths, output: str, prefixes: str, as_of: date | None = None
 ) -> Counters:
     """Write usage totals with the days since last use, by default as of today, and the region."""
     FileSystem(spark).require_absent(output)

@@ -34,9 +34,7 @@ def with_cluster(points: DataFrame, k: int, seed: int) -> DataFrame:
     return model.transform(points)
 
 
-def rhythm_clusters(
-    masks: DataFrame, k: int, min_presences: int = SLOTS_PER_DAY, seed: int = 0
-) -> DataFrame:
+def rhythm_clusters(masks: DataFrame, k: int, min_presences: int = SLOTS_PER_DAY, seed: int = 0) -> DataFrame:
     """Cluster cells by their shares of presences per slot, with the ``distance`` to the cluster's mean."""
     cells = checkpointed(
         masks.groupBy("x", "y")

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from dwellmap.feeds.archive import LAST_WEEK, Archive
 from dwellmap.functions.text import is_proper_id
+from dwellmap.operators.lookup import broadcast_if_small
 from dwellmap.operators.ranking import top_n, with_rows_before
 from dwellmap.operators.usage import USAGE_KEY, shared_audiences
-from dwellmap.sources.scratch import checkpointed
+from dwellmap.sources.scratch import checkpointed, written
 
 # Labels used by a smaller share of subscribers say too little about taste. Leaving them out of the
 # similarities also bounds the number of labels that can be paired.
@@ -23,9 +24,8 @@ def _related_offers(uses: DataFrame, neighbours: int) -> DataFrame:
     # Decimal scores add up to the same total in any order, so ties break the same on every run.
     pairs = shared_audiences(uses, min_users).withColumn("score", cosine.cast("decimal(8,7)"))
     nearest = top_n(pairs, ["label_a"], [F.desc("score"), "label_b"], neighbours)
-    return uses.join(nearest, F.col("label_id") == F.col("label_a")).select(
-        "subscriber", F.col("label_b").alias("label_id"), "score"
-    )
+    model = written(nearest.select("label_a", F.col("label_b").alias("label_id"), "score"))
+    return uses.toDF("subscriber", "label_a").join(broadcast_if_small(model), "label_a").drop("label_a")
 
 
 def _popular_offers(uses: DataFrame, n: int) -> DataFrame:

@@ -78,9 +78,7 @@ def _split_disconnected(links: DataFrame, members: DataFrame) -> DataFrame:
     """Make each connected piece of a community its own, which can only raise the modularity."""
     inner = _labelled(links, members).where(F.col("home") == F.col("away"))
     pieces = members.join(connected_components(inner), "node", "left")
-    return written(
-        pieces.select("node", "strength", F.coalesce("component", "node").alias("community"))
-    )
+    return written(pieces.select("node", "strength", F.coalesce("component", "node").alias("community")))
 
 
 def _merge_neighbours(links: DataFrame, members: DataFrame, total: float) -> DataFrame:

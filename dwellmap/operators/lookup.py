@@ -21,9 +21,7 @@ def last_wins(entries: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     return entries.groupBy(key).agg(latest).select(key, "latest.*")
 
 
-def broadcast_if_small(
-    dictionary: DataFrame, max_file_bytes: int = MAX_BROADCAST_FILE_BYTES
-) -> DataFrame:
+def broadcast_if_small(dictionary: DataFrame, max_file_bytes: int = MAX_BROADCAST_FILE_BYTES) -> DataFrame:
     """Mark a dictionary for broadcast if the files it was read from are small.
 
     A dictionary has at most one row per line, so its files bound its size. A larger one is left

@@ -1,9 +1,12 @@
-"""Finding pairs of related subscribers without comparing everyone in a crowd with everyone else."""
+"""Finding pairs of related subscribers without comparing everyone in a crowd with everyone else.
+
+Both searches here first list a small set of candidate pairs, and then check each candidate exactly.
+"""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellmap.sources.scratch import checkpointed
@@ -12,124 +15,90 @@ PAIR = ("subscriber_a", "subscriber_b")
 TILE_ROWS = 256
 
 _MINUTES_PER_DAY = 24 * 60
-
-
-def _in_groups(df: DataFrame, keys: Sequence[str], min_size: int = 2) -> DataFrame:
-    """The rows whose keys occur at least ``min_size`` times, with that number as ``group_size``."""
-    sizes = df.groupBy(*keys).agg(F.count("*").alias("group_size"))
-    return df.join(sizes.where(F.col("group_size") >= min_size), list(keys))
-
-
-def _tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join on keys so that a large group is shared between tasks; the sides are ``a`` and ``b``.
-
-    Both sides carry ``group_size``. Right rows are dealt into tiles and left rows visit each tile.
-    """
-    tiles = F.ceil(F.col("group_size") / TILE_ROWS)
-    visiting = left.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    dealt = right.withColumn("_tile", F.pmod(F.xxhash64(*right.columns), tiles))
-    return visiting.alias("a").join(dealt.alias("b"), [*keys, "_tile"])
-
-
-def _pairs_sharing(df: DataFrame, signature: str) -> DataFrame:
-    """The pairs of subscribers that have the same signature, with it."""
-    shared = _in_groups(df, [signature])
-    return (
-        _tiled_join(shared, shared, [signature])
-        .where(F.col("a.subscriber") < F.col("b.subscriber"))
-        .select("a.subscriber", "b.subscriber", signature)
-        .toDF(*PAIR, signature)
-    )
-
-
-def _ordered_pair(one: str, other: str) -> list[Column]:
-    return [F.least(one, other).alias(PAIR[0]), F.greatest(one, other).alias(PAIR[1])]
+_VISIT = ("station", "minute")
 
 
 def recurring_meetings(visits: DataFrame, min_days: int, min_stations: int) -> DataFrame:
     """The pairs who meet on enough ``days`` and ``stations``, with their number of ``meetings``.
 
     ``visits`` has ``subscriber``, ``station`` and ``minute``, a running number; two subscribers
-    meet when they share a visit. The result is exact. Visits made alone, and subscribers with too
-    few others left, are dropped first. Each remaining subscriber takes the cheaper of two ways:
-
-    * one who is mostly in small company is compared with that company;
-    * one who is often in crowds is matched on *pairs* of their own visits at different stations,
-      so that a stranger from a single crowd is never looked at.
+    meet when they share a visit. The result is exact, and three things keep the search small:
 
-    The work for a subscriber with ``k`` visits is thus about ``k * k / 2`` at most, however large
-    the crowds, plus the meetings with people really met at two stations.
+    * visits made alone are dropped;
+    * a pair that meets at ``min_stations`` also meets at two that are among neither member's
+      ``min_stations - 2`` busiest, so candidates are not looked for at those;
+    * a subscriber who is still often in crowds is matched on pairs of their own visits, and
+      never looks at a stranger from a single crowd.
     """
     if min_stations < 2:
         raise ValueError("min_stations must be at least 2")
-    spread = (
-        F.count_distinct(F.floor(F.col("minute") / _MINUTES_PER_DAY)).cast("int").alias("days"),
-        F.count_distinct("station").cast("int").alias("stations"),
-    )
-    recurring = (F.col("days") >= min_days) & (F.col("stations") >= min_stations)
-
-    visits = checkpointed(visits.select("subscriber", "station", "minute").distinct())
-    shared = checkpointed(_in_groups(visits, ["station", "minute"]))
-    in_crowds = F.sum(F.col("group_size") - 1) > F.pow(F.count("*"), 2) / 2
-    eligible = (
-        shared.groupBy("subscriber")
-        .agg(*spread, F.count("*").alias("visits"), in_crowds.alias("in_crowds"))
-        .where(recurring)
-    )
-    shared = checkpointed(shared.join(eligible.drop("days", "stations"), "subscriber"))
-    meetings = _meetings_in_small_company(shared).union(_meetings_in_crowds(shared))
-    return meetings.groupBy(*PAIR).agg(F.count("*").alias("meetings"), *spread).where(recurring)
-
-
-def _meetings_in_small_company(shared: DataFrame) -> DataFrame:
-    """Every meeting, once, of the pairs with at least one member who keeps small company."""
-    counted_here = F.col("b.in_crowds") | (F.col("a.subscriber") < F.col("b.subscriber"))
+    visits = checkpointed(visits.select("subscriber", *_VISIT).distinct())
+    shared = checkpointed(_in_company(visits, _VISIT))
+    searched = checkpointed(_without_busiest_stations(shared, min_stations - 2))
+    candidates = _met_in_small_company(searched).union(_met_in_crowds(searched))
     return (
-        _tiled_join(shared.where(~F.col("in_crowds")), shared, ["station", "minute"])
-        .where(counted_here)
-        .select(*_ordered_pair("a.subscriber", "b.subscriber"), "station", "minute")
+        _common_rows(candidates, shared.drop("group_size"))
+        .groupBy(*PAIR)
+        .agg(
+            F.count("*").alias("meetings"),
+            F.count_distinct(F.floor(F.col("minute") / _MINUTES_PER_DAY)).cast("int").alias("days"),
+            F.count_distinct("station").cast("int").alias("stations"),
+        )
+        .where((F.col("days") >= min_days) & (F.col("stations") >= min_stations))
     )
 
 
-def _meetings_in_crowds(shared: DataFrame) -> DataFrame:
-    """Every meeting, once, of the remaining pairs that meet at two stations or more."""
-    own = shared.where("in_crowds").select(
-        "subscriber",
-        F.struct("station", "minute").alias("visit"),
-        F.col("visits").alias("group_size"),
+def _without_busiest_stations(shared: DataFrame, skipped: int) -> DataFrame:
+    """The visits outside each subscriber's busiest stations, in one order of stations for everybody.
+
+    A subscriber is ``in_crowds`` if these visits have more company than they form pairs.
+    """
+    stops = shared.groupBy("subscriber", "station").agg(
+        F.count("*").alias("n"), F.sum(F.col("group_size") - 1).alias("company")
     )
-    signatures = (
-        _tiled_join(own, own, ["subscriber"])
-        .where(F.col("a.visit.station") < F.col("b.visit.station"))
-        .select("subscriber", F.array("a.visit", "b.visit").alias("two_visits"))
+    loads = shared.groupBy("station").agg(F.sum("group_size").alias("load"))
+    own = Window.partitionBy("subscriber")
+    n = F.col("n").cast("double")
+    visit_pairs = (F.pow(F.sum(n).over(own), 2) - F.sum(n * n).over(own)) / 2
+    kept = (
+        stops.join(loads, "station")
+        .withColumn("place", F.row_number().over(own.orderBy(F.desc("load"), "station")))
+        .where(F.col("place") > skipped)
+        .select(
+            "subscriber",
+            "station",
+            F.sum("n").over(own).alias("visits"),
+            (F.sum("company").over(own) > visit_pairs).alias("in_crowds"),
+            F.count("*").over(own).alias("stations"),
+        )
     )
-    matches = _pairs_sharing(signatures, "two_visits")
-    return matches.select(*PAIR, F.inline("two_visits")).distinct()
-
+    return shared.join(kept.where(F.col("stations") >= 2).drop("stations"), ["subscriber", "station"])
 
-def _band_keys(threshold: float, recall: float, hashes_per_band: int) -> Column:
-    """Aggregate the ``code`` of a set's items to one MinHash key for each band.
 
-    There are as many bands as it takes for a pair right at the threshold to agree in one of them
-    with probability ``recall``.
-    """
-    bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**hashes_per_band))
-    minima = (
-        ", ".join(f"min(xxhash64({band * hashes_per_band + row}, code))" for row in range(hashes_per_band))
-        for band in range(bands)
+def _met_in_small_company(visits: DataFrame) -> DataFrame:
+    """The pairs that met at two stations and have a member who is not ``in_crowds``."""
+    listed_here = F.col("b.in_crowds") | (F.col("a.subscriber") < F.col("b.subscriber"))
+    station = F.xxhash64("station")
+    return (
+        _tiled_join(visits.where(~F.col("in_crowds")), visits, _VISIT)
+        .where(listed_here)
+        .groupBy(*_ordered_pair("a.subscriber", "b.subscriber"))
+        .agg((F.min(station) < F.max(station)).alias("two_stations"))
+        .where("two_stations")
+        .select(*PAIR)
     )
-    return F.array(*(F.expr(f"xxhash64({band})") for band in minima))
 
 
-def _jaccard(candidates: DataFrame, items: DataFrame) -> DataFrame:
-    """The exact ``similarity`` of the candidate pairs that share any item."""
-    common = F.count("*")
-    return (
-        candidates.join(items.toDF(PAIR[0], "item", "size_a"), PAIR[0])
-        .join(items.toDF(PAIR[1], "item", "size_b"), [PAIR[1], "item"])
-        .groupBy(*PAIR)
-        .agg((common / (F.max("size_a") + F.max("size_b") - common)).alias("similarity"))
+def _met_in_crowds(visits: DataFrame) -> DataFrame:
+    """The pairs that met at two stations and whose members are both ``in_crowds``."""
+    own = visits.where("in_crowds").select("subscriber", *_VISIT, F.col("visits").alias("group_size"))
+    two_visits = F.xxhash64("a.station", "a.minute", "b.station", "b.minute")
+    signatures = (
+        _tiled_join(own, own, ["subscriber"])
+        .where(F.col("a.station") < F.col("b.station"))
+        .select("subscriber", two_visits.alias("two_visits"))
     )
+    return _pairs_sharing(signatures, "two_visits")
 
 
 def similar_sets(
@@ -139,30 +108,96 @@ def similar_sets(
 
     ``items`` has rows of ``subscriber`` and ``item``. A set is never gathered: it is aggregated to
     a signature of fixed size. Subscribers with equal sets are compared through one of them.
-    Candidates agree in a MinHash band and are then checked exactly, so a pair can be missed but
-    never be wrong. More hashes per band mean more hashing and fewer false candidates.
+    Candidates agree in a MinHash band, of which there are enough to find a pair right at the
+    threshold with probability ``recall``. So a pair can be missed but never be wrong. More hashes
+    per band mean more hashing and fewer false candidates.
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
-    distinct = checkpointed(items.select("subscriber", "item").distinct())
-    items = checkpointed(_in_groups(distinct, ["subscriber"], min_size))
-    fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(salt), "item")) for salt in (1, 2)))
-    signatures = checkpointed(
-        items.withColumn("code", F.xxhash64("item"))
-        .groupBy("subscriber")
-        .agg(fingerprint.alias("set"), _band_keys(threshold, recall, hashes_per_band).alias("bands"))
-    )
-    delegates = signatures.groupBy("set").agg(F.min("subscriber").alias("delegate"))
-    members = checkpointed(signatures.join(delegates, "set").select("delegate", "subscriber"))
-    buckets = signatures.join(delegates.toDF("set", "subscriber"), "subscriber", "left_semi").select(
-        "subscriber", F.explode("bands").alias("bucket")
+    # With a set's rows together, its minima are complete before they are shuffled.
+    items = checkpointed(items.select("subscriber", "item").distinct().hint("rebalance", "subscriber"))
+    members = checkpointed(_with_delegates(items, min_size))
+    delegates = members.where(F.col("delegate") == F.col("subscriber"))
+    bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**hashes_per_band))
+    minima = (F.min(F.xxhash64("band", F.lit(row), "code")) for row in range(hashes_per_band))
+    buckets = checkpointed(
+        items.join(delegates, "subscriber", "left_semi")
+        .select("subscriber", F.xxhash64("item").alias("code"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy("subscriber", "band")
+        .agg(F.xxhash64(*minima).alias("bucket"))
+        .drop("band")
     )
-    candidates = _pairs_sharing(buckets, "bucket").select(*PAIR).distinct()
+    common = F.count("*")
     across_sets = (
-        _jaccard(candidates, items)
+        _common_rows(_pairs_sharing(buckets, "bucket"), items)
+        .groupBy(*PAIR)
+        .agg((common / (F.max("rows_a") + F.max("rows_b") - common)).alias("similarity"))
         .where(F.col("similarity") >= threshold)
         .join(members.toDF(PAIR[0], "one"), PAIR[0])
         .join(members.toDF(PAIR[1], "other"), PAIR[1])
         .select(*_ordered_pair("one", "other"), "similarity")
     )
-    return across_sets.union(_pairs_sharing(members, "delegate").select(*PAIR, F.lit(1.0)))
+    return across_sets.union(_pairs_sharing(members, "delegate").withColumn("similarity", F.lit(1.0)))
+
+
+def _with_delegates(items: DataFrame, min_size: int) -> DataFrame:
+    """Each ``subscriber`` with a large enough set, and the lowest with the same set as ``delegate``."""
+    fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(salt), "item")) for salt in (1, 2)))
+    sets = items.groupBy("subscriber").agg(F.count("*").alias("size"), fingerprint.alias("fingerprint"))
+    sets = sets.where(F.col("size") >= min_size)
+    delegates = sets.groupBy("fingerprint").agg(F.min("subscriber").alias("delegate"))
+    return sets.join(delegates, "fingerprint").select("delegate", "subscriber")
+
+
+def _common_rows(candidates: DataFrame, rows: DataFrame) -> DataFrame:
+    """For each candidate pair, the distinct ``rows`` that both members have.
+
+    The result also has each member's number of rows, ``rows_a`` and ``rows_b``. The rows of the
+    member with fewer are looked up among the other's, so a very busy number is never unrolled.
+    """
+    values = [name for name in rows.columns if name != "subscriber"]
+    sizes = rows.groupBy("subscriber").count()
+    a_has_fewer = F.col("rows_a") <= F.col("rows_b")
+    one, other = map(F.col, PAIR)
+    return (
+        candidates.join(sizes.toDF(PAIR[0], "rows_a"), PAIR[0])
+        .join(sizes.toDF(PAIR[1], "rows_b"), PAIR[1])
+        .withColumn("subscriber", F.when(a_has_fewer, one).otherwise(other))
+        .join(rows.hint("merge"), "subscriber")
+        .withColumn("subscriber", F.when(a_has_fewer, other).otherwise(one))
+        .join(rows.hint("merge"), ["subscriber", *values])
+    )
+
+
+def _in_company(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that share their keys with another row, with the ``group_size``."""
+    sizes = df.groupBy(*keys).agg(F.count("*").alias("group_size"))
+    return df.join(sizes.where(F.col("group_size") > 1), list(keys))
+
+
+def _tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join on keys so that a large group is shared between tasks; the sides are ``a`` and ``b``.
+
+    Both sides carry ``group_size``. Right rows are dealt into tiles and left rows visit each tile.
+    """
+    tiles = F.ceil(F.col("group_size") / TILE_ROWS)
+    visiting = left.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    dealt = right.withColumn("_tile", F.pmod(F.xxhash64(*right.columns), tiles))
+    return visiting.alias("a").join(dealt.alias("b"), [*keys, "_tile"])
+
+
+def _pairs_sharing(df: DataFrame, signature: str) -> DataFrame:
+    """The distinct pairs of subscribers that have a signature in common."""
+    shared = checkpointed(_in_company(df, [signature]))
+    return (
+        _tiled_join(shared, shared, [signature])
+        .where(F.col("a.subscriber") < F.col("b.subscriber"))
+        .select("a.subscriber", "b.subscriber")
+        .toDF(*PAIR)
+        .distinct()
+    )
+
+
+def _ordered_pair(one: str, other: str) -> list[Column]:
+    return [F.least(one, other).alias(PAIR[0]), F.greatest(one, other).alias(PAIR[1])]

@@ -63,9 +63,7 @@ def with_region(df: DataFrame, regions: DataFrame, default: str = UNKNOWN_REGION
 def usage_profile(usage: DataFrame, regions: DataFrame, as_of: date | None = None) -> DataFrame:
     """Usage totals with ``days_since`` and ``region``, looked up once per total."""
     profile = with_region(with_recency(usage_totals(usage), as_of), regions)
-    return profile.select(
-        "subscriber", "day", "label_id", "times", "flows", "days_since", "attrs", "region"
-    )
+    return profile.select("subscriber", "day", "label_id", "times", "flows", "days_since", "attrs", "region")
 
 
 def shared_audiences(uses: DataFrame, min_users: int) -> DataFrame:

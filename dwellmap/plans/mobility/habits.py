@@ -15,9 +15,7 @@ from dwellmap.sources.scratch import checkpointed
 def usual_cells(presence: DataFrame) -> DataFrame:
     """The cell seen on the most days, per subscriber, slot and kind of day, and on how many of how many."""
     key = ["subscriber", "weekend", "slot"]
-    place_in_slot = F.row_number().over(
-        Window.partitionBy("subscriber", "slot", "day").orderBy("x", "y")
-    )
+    place_in_slot = F.row_number().over(Window.partitionBy("subscriber", "slot", "day").orderBy("x", "y"))
     cells = (
         presence.repartition("subscriber", "slot")
         .withColumns({"weekend": is_weekend("day"), "opens_day": place_in_slot == 1})

@@ -16,9 +16,7 @@ def fill_slots(located: DataFrame, max_age: int = 4) -> DataFrame:
 
     Signals are first reduced to one per half hour, so the calendar bounds the window that follows.
     """
-    halves = located.select(
-        "subscriber", "ts", "x", "y", period_number("ts", SLOT_SECONDS).alias("half")
-    )
+    halves = located.select("subscriber", "ts", "x", "y", period_number("ts", SLOT_SECONDS).alias("half"))
     observed = top_n(halves, ["subscriber", "half"], [F.desc("ts"), "x", "y"], 1)
     silent = F.lead("half").over(Window.partitionBy("subscriber").orderBy("half")) - F.col("half") - 1
     filled = F.col("half") + F.col("age_slots")

@@ -17,9 +17,7 @@ def _lot(seed: int) -> Column:
     return F.struct(F.xxhash64(F.lit(seed), "subscriber").alias("hash"), "subscriber")
 
 
-def draw_panel(
-    subscribers: DataFrame, stratum: str, fraction: float = 0.1, seed: int = 0
-) -> DataFrame:
+def draw_panel(subscribers: DataFrame, stratum: str, fraction: float = 0.1, seed: int = 0) -> DataFrame:
     """Draw the ``fraction`` of each stratum, to the nearest one and at least one, with a ``weight``.
 
     The lowest lots win, so the panel is the same for any row order or partitioning.
@@ -46,11 +44,7 @@ def rows_of_panel(rows: DataFrame, panel: DataFrame, stratum: str, seed: int = 0
 
 
 def subscriber_panel_sample(
-    spark: SparkSession,
-    tables_dir: str,
-    output: str | None = None,
-    fraction: float = 0.1,
-    seed: int = 0,
+    spark: SparkSession, tables_dir: str, output: str | None = None, fraction: float = 0.1, seed: int = 0
 ) -> DataFrame:
     """Draw a repeatable panel stratified by region, and store its members' whole tracks."""
     archive = Archive(spark, tables_dir)

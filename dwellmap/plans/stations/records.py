@@ -29,9 +29,7 @@ def unknown_station_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reconcile_stations(grid: DataFrame, positions: DataFrame, signals: DataFrame) -> DataFrame:
     """Every station known to any source, with a ``status``: idle, unmapped, unregistered or ok."""
-    traffic = signals.groupBy("station").agg(
-        F.count("*").alias("signals"), F.max("ts").alias("last_seen")
-    )
+    traffic = signals.groupBy("station").agg(F.count("*").alias("signals"), F.max("ts").alias("last_seen"))
     status = (
         F.when(F.isnull("signals"), "idle")
         .when(F.isnull("x"), "unmapped")

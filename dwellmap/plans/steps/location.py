@@ -67,9 +67,7 @@ def folder_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return signalling.grid_presence(archive.lines("signal_lines"), archive.grid(), per_day=True)
 
 
-def presence_in_slots(
-    spark: SparkSession, tables_dir: str, ranges: SlotRanges = NIGHT_SLOTS
-) -> DataFrame:
+def presence_in_slots(spark: SparkSession, tables_dir: str, ranges: SlotRanges = NIGHT_SLOTS) -> DataFrame:
     """The rows of the kept presence files that lie in the slot ranges."""
     inside = presence.filter_slots(Archive(spark, tables_dir).presence(), ranges)
     return inside.select("folder_day", *presence.PRESENCE_COLUMNS)
@@ -100,9 +98,7 @@ def dominant_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anchors.dominant_cell(merged_dwell(spark, tables_dir))
 
 
-def anchor_location(
-    spark: SparkSession, tables_dir: str, ranges: SlotRanges = NIGHT_SLOTS
-) -> DataFrame:
+def anchor_location(spark: SparkSession, tables_dir: str, ranges: SlotRanges = NIGHT_SLOTS) -> DataFrame:
     """Where each subscriber usually is during the slot ranges: all location jobs in one plan."""
     return anchors.anchor_location(folder_presence(spark, tables_dir), ranges)
 

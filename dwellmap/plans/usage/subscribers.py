@@ -42,9 +42,7 @@ def usage_value_scores(spark: SparkSession, tables_dir: str, as_of: date = AS_OF
     return value_scores(Archive(spark, tables_dir).all_usage(), as_of)
 
 
-def lapsed_users(
-    usage: DataFrame, as_of: date, lapsed_days: int = 30, active_days: int = 7
-) -> DataFrame:
+def lapsed_users(usage: DataFrame, as_of: date, lapsed_days: int = 30, active_days: int = 7) -> DataFrame:
     """Once keen users of a label who left it ``lapsed_days`` ago but still use a ``current_label``.
 
     Keen means at least as many visits as the label's subscribers have on average.

@@ -29,13 +29,9 @@ from dwellmap.sources.scratch import cached
 from dwellmap.sources.store import Store, Table
 from dwellmap.streaming.runner import StoreSink
 
-PRESENCE = Table(
-    "presence", "folder_day date, subscriber string, x int, y int, slot int", "folder_day"
-)
+PRESENCE = Table("presence", "folder_day date, subscriber string, x int, y int, slot int", "folder_day")
 
-OCCUPANTS = Table(
-    "occupants", "day date, window_start timestamp_ntz, x int, y int, subscriber string", "day"
-)
+OCCUPANTS = Table("occupants", "day date, window_start timestamp_ntz, x int, y int, subscriber string", "day")
 OCCUPANCY = Table(
     "occupancy", "day date, window_start timestamp_ntz, x int, y int, subscribers bigint", "day"
 )
@@ -64,9 +60,7 @@ WEEKLY_ANCHORS = Table(
 )
 
 
-def start_grid_presence(
-    signal_lines: DataFrame, grid: DataFrame, sink: StoreSink
-) -> StreamingQuery:
+def start_grid_presence(signal_lines: DataFrame, grid: DataFrame, sink: StoreSink) -> StreamingQuery:
     """Append each presence of a daily folder to ``PRESENCE`` once, and count rejected lines."""
 
     def apply(batch: DataFrame, store: Store) -> None:
@@ -80,10 +74,7 @@ def start_grid_presence(
 
 
 def start_cell_occupancy(
-    signal_lines: DataFrame,
-    grid: DataFrame,
-    sink: StoreSink,
-    max_delay: int = 7200,
+    signal_lines: DataFrame, grid: DataFrame, sink: StoreSink, max_delay: int = 7200
 ) -> StreamingQuery:
     """Keep the exact number of subscribers per cell and half hour in ``OCCUPANCY``.
 
@@ -125,10 +116,7 @@ def _latest_sighting(sightings: DataFrame) -> DataFrame:
 
 
 def start_last_known_cell(
-    signal_lines: DataFrame,
-    periodic_lines: DataFrame,
-    grid: DataFrame,
-    sink: StoreSink,
+    signal_lines: DataFrame, periodic_lines: DataFrame, grid: DataFrame, sink: StoreSink
 ) -> StreamingQuery:
     """Keep each subscriber's newest location from both logs in ``LAST_KNOWN_CELL``.
 
@@ -152,10 +140,7 @@ def _weekly_anchors(presence: DataFrame) -> DataFrame:
 
 
 def start_weekly_anchor(
-    signal_lines: DataFrame,
-    grid: DataFrame,
-    sink: StoreSink,
-    ranges: SlotRanges = NIGHT_SLOTS,
+    signal_lines: DataFrame, grid: DataFrame, sink: StoreSink, ranges: SlotRanges = NIGHT_SLOTS
 ) -> StreamingQuery:
     """Keep each subscriber's dominant cell of every week in ``WEEKLY_ANCHORS``.
 

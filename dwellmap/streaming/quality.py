@@ -20,10 +20,7 @@ HOURLY_REJECTS = Table(
 
 
 def start_reject_monitor(
-    signal_lines: DataFrame,
-    grid: DataFrame,
-    sink: StoreSink,
-    alert_percent: int = 10,
+    signal_lines: DataFrame, grid: DataFrame, sink: StoreSink, alert_percent: int = 10
 ) -> StreamingQuery:
     """Keep each collector's lines and faults per hour of landing in ``HOURLY_REJECTS``.
 

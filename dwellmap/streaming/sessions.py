@@ -27,9 +27,7 @@ def _days_in_reach(spans: DataFrame, max_gap: int) -> list[str]:
     return [day for (day,) in spans.select(F.explode(days.cast("array<string>"))).distinct().collect()]
 
 
-def start_online_sessions(
-    periodic_lines: DataFrame, sink: StoreSink, max_gap: int = 3600
-) -> StreamingQuery:
+def start_online_sessions(periodic_lines: DataFrame, sink: StoreSink, max_gap: int = 3600) -> StreamingQuery:
     """Keep in ``SESSIONS`` the stretches in which a handset was never silent for over ``max_gap``.
 
     A late update may extend a session or join two. Sessions are stored by the day they end, and

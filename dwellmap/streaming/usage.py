@@ -29,9 +29,7 @@ LABEL_CELLS = Table(
 _HALF_HOUR = ["subscriber", "day", "slot"]
 
 
-def start_usage_profile(
-    usage_lines: DataFrame, regions: DataFrame, sink: StoreSink
-) -> StreamingQuery:
+def start_usage_profile(usage_lines: DataFrame, regions: DataFrame, sink: StoreSink) -> StreamingQuery:
     """Keep usage totals with their region in ``PROFILE``, and count rejected lines."""
 
     def profile(usage: DataFrame) -> DataFrame:
@@ -47,10 +45,7 @@ def start_usage_profile(
 
 
 def start_traffic_presence_join(
-    traffic_lines: DataFrame,
-    signal_lines: DataFrame,
-    grid: DataFrame,
-    sink: StoreSink,
+    traffic_lines: DataFrame, signal_lines: DataFrame, grid: DataFrame, sink: StoreSink
 ) -> StreamingQuery:
     """Append to ``LABEL_CELLS`` each label and cell that a subscriber had in the same half hour.
 
