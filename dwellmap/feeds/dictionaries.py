@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dwellmap.feeds.generic import classify_delimited
 from dwellmap.functions.geometry import cell
-from dwellmap.functions.text import TAB, as_decimal_number, as_int
+from dwellmap.functions.text import TAB, as_decimal_number, as_int, is_station_key
 from dwellmap.operators import quality
 from dwellmap.operators.fields import field, width, with_fields, with_parsed
 from dwellmap.operators.lookup import last_wins
@@ -46,7 +46,7 @@ def classify_grid(lines: DataFrame) -> DataFrame:
     return quality.classify(
         parsed,
         (quality.BAD_FIELD_COUNT, width() < 2),
-        (quality.BAD_KEY, ~F.col("key").rlike(r"\A[^_]+_[^_]+\z")),
+        (quality.BAD_KEY, ~is_station_key("key")),
         (quality.BAD_NUMBER, F.isnull("x") | F.isnull("y")),
     ).drop("fields")
 

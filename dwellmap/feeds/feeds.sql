@@ -183,6 +183,17 @@ stays AS (
     )
     GROUP BY subscriber, run, x, y HAVING date_diff('second', min(ts), max(ts)) >= 1800
 ),
+lost AS (SELECT DISTINCT subscriber, ts, station FROM signals ANTI JOIN grid USING (station)),
+ballots AS (
+    SELECT lost.subscriber, lost.station, x, y
+    FROM lost JOIN located AS near
+      ON near.subscriber = lost.subscriber AND abs(date_diff('second', lost.ts, near.ts)) <= 600
+    QUALIFY row_number() OVER (
+        PARTITION BY lost.subscriber, lost.ts, lost.station
+        ORDER BY abs(date_diff('second', lost.ts, near.ts)), near.ts, x, y
+    ) = 1
+),
+station_votes AS (SELECT station, x, y, count(DISTINCT subscriber) AS votes FROM ballots GROUP BY ALL),
 visits AS (SELECT DISTINCT subscriber, station, date_trunc('minute', ts) AS minute FROM signals),
 companions AS (
     SELECT a.subscriber AS subscriber_a, b.subscriber AS subscriber_b, count(*) AS meetings,

@@ -6,7 +6,7 @@ and a minute, because the folder gives the day. Whatever works by event time is
 (:func:`signals`, :func:`updates`) and needs a proper ID and a complete, real time.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellmap.functions.text import PIPE, as_long, as_time, has_id_length, is_proper_id
@@ -18,6 +18,11 @@ SIGNAL_FIELDS = 9
 UPDATE_FIELDS = 5
 
 
+def collector_name() -> Column:
+    """The ``collector`` of a line; lines without one count under the empty name."""
+    return F.coalesce("collector", F.lit("")).alias("collector")
+
+
 def split_signalling(lines: DataFrame) -> DataFrame:
     """Name the leading fields, unchecked. A ``station`` is the text ``lac_ci``."""
     return with_fields(lines, PIPE).withColumns(

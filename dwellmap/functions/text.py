@@ -99,3 +99,8 @@ def has_id_length(subscriber: ColumnOrName) -> Column:
 def is_proper_id(subscriber: ColumnOrName) -> Column:
     """Whether the text is a dialable subscriber number: all digits, the first not 0."""
     return _matches(subscriber, f"[1-9][0-9]{{{ID_LENGTH - 1}}}")
+
+
+def is_station_key(station: ColumnOrName) -> Column:
+    """Whether the text can be a key of the grid: ``lac_ci`` with neither part empty."""
+    return _matches(station, "[^_]+_[^_]+")

@@ -1,25 +1,32 @@
 """Whether the feeds are complete: by collector and day, by subscriber, and against each other."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwellmap.feeds.archive import Archive
-from dwellmap.feeds.signalling import classify_events
+from dwellmap.feeds.signalling import classify_events, collector_name
 from dwellmap.functions.clock import day_of
 from dwellmap.functions.text import is_proper_id
 from dwellmap.operators.keyed import memberships
 from dwellmap.operators.usage import with_region
 from dwellmap.sources.scratch import checkpointed
 
+DELAY_CLASSES = {
+    "10 minutes": timedelta(minutes=10),
+    "2 hours": timedelta(hours=2),
+    "1 day": timedelta(days=1),
+    "3 days": timedelta(days=3),
+}
+
 
 def deliveries(signal_lines: DataFrame) -> DataFrame:
     """Lines, distinct lines, signals and late signals for every collector and calendar day.
 
-    A day on which a collector delivered nothing has a row of zeros. Lines without a collector
-    count under the empty name.
+    A day on which a collector delivered nothing has a row of zeros.
     """
-    collector = F.coalesce("collector", F.lit("")).alias("collector")
-    texts = signal_lines.groupBy(collector, "folder_day", "line").agg(F.count("*").alias("copies"))
+    texts = signal_lines.groupBy(collector_name(), "folder_day", "line").agg(F.count("*").alias("copies"))
     signals = F.when(F.isnull("reject_reason"), F.col("copies"))
     delivered = checkpointed(
         classify_events(texts)
@@ -45,6 +52,24 @@ def collector_day_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries(Archive(spark, tables_dir).lines("signal_lines"))
 
 
+def landing_delays(signals: DataFrame) -> DataFrame:
+    """Each collector's signals by ``delay`` from event to landing, with their ``share`` of its signals."""
+    waited = F.col("landed_at") - F.col("ts")
+    delay = F.when(waited.isNull(), "unknown").when(waited < timedelta(0), "negative")
+    for name, limit in DELAY_CLASSES.items():
+        delay = delay.when(waited <= limit, name)
+    return (
+        signals.groupBy(collector_name(), delay.otherwise("longer").alias("delay"))
+        .agg(F.count("*").alias("signals"))
+        .withColumn("share", F.col("signals") / F.sum("signals").over(Window.partitionBy("collector")))
+    )
+
+
+def collector_landing_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show how late signals land, to choose how long live maps and daily runs should wait."""
+    return landing_delays(Archive(spark, tables_dir).signals())
+
+
 def subscriber_feed_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subscribers by region and by the feeds they appear in: how far the feeds can be joined."""
     archive = Archive(spark, tables_dir)

@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwellmap.feeds.archive import Archive
+from dwellmap.feeds.dictionaries import cosited_stations
+from dwellmap.functions.text import is_station_key
 from dwellmap.operators.anchors import most_first
+from dwellmap.operators.keyed import union_batches
 from dwellmap.operators.presence import locate_signals
 from dwellmap.operators.quality import UNKNOWN_STATION
 from dwellmap.operators.ranking import top_n
@@ -80,3 +83,26 @@ def unknown_station_placement(spark: SparkSession, tables_dir: str) -> DataFrame
     """Propose a cell for each station missing from the grid dictionary."""
     archive = Archive(spark, tables_dir)
     return propose_cells(archive.signals(), archive.grid())
+
+
+def grid_repairs(signals: DataFrame, grid: DataFrame, positions: DataFrame, min_votes: int = 2) -> DataFrame:
+    """A dictionary ``line`` for each missing station whose cell is known well enough, and its ``basis``.
+
+    A station takes the cell of its ``mast`` if the register puts a mapped station there. Otherwise
+    its users' ``votes`` decide, given ``min_votes`` and an absolute majority.
+    """
+    votes = propose_cells(signals, grid)
+    elected = votes.where((F.col("votes") >= min_votes) & (2 * F.col("votes") > F.col("total_votes")))
+    proposals = union_batches(
+        cosited_stations(grid, positions).withColumn("basis", F.lit("mast")),
+        elected.select("station", "x", "y", F.lit("votes").alias("basis")),
+    )
+    best = top_n(proposals.where(is_station_key("station")), ["station"], [F.col("basis") != "mast"], 1)
+    line = F.format_string("%s\t%d_%d", "station", "x", "y").alias("line")
+    return best.select("station", "x", "y", "basis", line)
+
+
+def grid_repair_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the lines to append to the grid dictionary so that fewer signals are rejected."""
+    archive = Archive(spark, tables_dir)
+    return grid_repairs(archive.signals(), archive.grid(), archive.positions())

@@ -1,13 +1,2 @@
-WITH lost AS (SELECT DISTINCT subscriber, ts, station FROM signals ANTI JOIN grid USING (station)),
-ballots AS (
-    SELECT lost.subscriber, lost.station, x, y
-    FROM lost JOIN located AS near
-      ON near.subscriber = lost.subscriber AND abs(date_diff('second', lost.ts, near.ts)) <= 600
-    QUALIFY row_number() OVER (
-        PARTITION BY lost.subscriber, lost.ts, lost.station
-        ORDER BY abs(date_diff('second', lost.ts, near.ts)), near.ts, x, y
-    ) = 1
-),
-tally AS (SELECT station, x, y, count(DISTINCT subscriber) AS votes FROM ballots GROUP BY ALL)
 SELECT *, sum(votes) OVER (PARTITION BY station)::BIGINT AS total_votes
-FROM tally QUALIFY row_number() OVER (PARTITION BY station ORDER BY votes DESC, x, y) = 1
+FROM station_votes QUALIFY row_number() OVER (PARTITION BY station ORDER BY votes DESC, x, y) = 1

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dwellmap.feeds.signalling import classify_signals
+from dwellmap.feeds.signalling import classify_signals, collector_name
 from dwellmap.functions.clock import day_of, period_start
 from dwellmap.operators.quality import SIGNAL_FAULTS
 from dwellmap.sources.store import Store, Table
@@ -43,7 +43,7 @@ def start_reject_monitor(
     landed = F.coalesce("landed_at", F.col("folder_day").cast("timestamp_ntz"))
     rows = classify_signals(signal_lines, grid).select(
         period_start(landed, 60).alias("hour_start"),
-        F.coalesce("collector", F.lit("")).alias("collector"),
+        collector_name(),
         F.lit(1).alias("n"),
         *(F.col("reject_reason").eqNullSafe(f).cast("int").alias(f) for f in SIGNAL_FAULTS),
     )
