@@ -39,7 +39,8 @@ def touches(a: ColumnOrName, b: ColumnOrName) -> Column:
 
 def cell_distance(a: ColumnOrName, b: ColumnOrName) -> Column:
     """The straight-line distance between two cells, in cell widths."""
-    return F.hypot(*_offsets(a, b))
+    dx, dy = _offsets(a, b)
+    return F.sqrt(F.pow(dx, 2) + F.pow(dy, 2))
 
 
 def plausible_km(seconds: Column) -> Column:

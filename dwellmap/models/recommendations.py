@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from dwellmap.feeds.archive import LAST_WEEK, Archive
 from dwellmap.functions.text import is_proper_id
-from dwellmap.operators.lookup import broadcast_if_small
+from dwellmap.operators.lookup import as_lookup
 from dwellmap.operators.ranking import top_n, with_rows_before
 from dwellmap.operators.usage import USAGE_KEY, shared_audiences
-from dwellmap.sources.scratch import checkpointed, written
+from dwellmap.sources.scratch import checkpointed
 
 # Labels used by a smaller share of subscribers say too little about taste. Leaving them out of the
 # similarities also bounds the number of labels that can be paired.
@@ -24,18 +24,17 @@ def _related_offers(uses: DataFrame, neighbours: int) -> DataFrame:
     # Decimal scores add up to the same total in any order, so ties break the same on every run.
     pairs = shared_audiences(uses, min_users).withColumn("score", cosine.cast("decimal(8,7)"))
     nearest = top_n(pairs, ["label_a"], [F.desc("score"), "label_b"], neighbours)
-    model = written(nearest.select("label_a", F.col("label_b").alias("label_id"), "score"))
-    return uses.toDF("subscriber", "label_a").join(broadcast_if_small(model), "label_a").drop("label_a")
+    model = as_lookup(nearest.select("label_a", F.col("label_b").alias("label_id"), "score"))
+    return uses.toDF("subscriber", "label_a").join(model, "label_a").drop("label_a")
 
 
 def _popular_offers(uses: DataFrame, n: int) -> DataFrame:
     """For every subscriber, so many of the most used labels that ``n`` of them must be new."""
     audiences = uses.groupBy("label_id").agg(F.count("*").alias("users"))
-    chart = with_rows_before(audiences, [], ["label_id"], -F.col("users"), copies=F.lit(1))
-    places = uses.groupBy("subscriber").agg(F.sequence(F.lit(0), F.count("*") + n - 1).alias("places"))
-    return places.select("subscriber", F.explode("places").alias("place")).join(
-        chart.select("label_id", F.col("rows_before").alias("place")), "place"
-    )
+    ranked = with_rows_before(audiences, [], ["label_id"], band=-F.col("users"), copies=F.lit(1))
+    chart = as_lookup(ranked.select("label_id", F.col("rows_before").alias("place")))
+    places = F.explode(F.sequence(F.lit(0), F.col("count") + n - 1)).alias("place")
+    return uses.groupBy("subscriber").count().select("subscriber", places).join(chart, "place")
 
 
 def recommend_labels(usage: DataFrame, n: int = 5, neighbours: int = 30) -> DataFrame:

@@ -12,9 +12,10 @@ from dwellmap.feeds.archive import Archive
 from dwellmap.feeds.dictionaries import cosited_stations
 from dwellmap.functions.geometry import cell_distance, steps_apart, within_reach
 from dwellmap.operators.graph import both_ways
+from dwellmap.operators.lookup import as_lookup
 from dwellmap.operators.moves import cell_moves, travelled_links, without_flicker
 from dwellmap.operators.presence import locate_signals
-from dwellmap.sources.scratch import checkpointed, written
+from dwellmap.sources.scratch import checkpointed
 
 MAX_LEG_SECONDS = 2 * 3600
 # Slower moves may include a stop somewhere else, so they teach nothing about roads.
@@ -39,13 +40,13 @@ def learn_waypoints(gaps: DataFrame, links: DataFrame) -> DataFrame:
     divides the gap. Candidates are listed from the end with fewer links, so hubs stay cheap.
     """
     degrees = links.groupBy("src").count()
-    ends = (F.struct(F.col(f"{end}_links").alias("n"), F.col(end).alias("cell")) for end in ("src", "dst"))
-    by_degree = F.sort_array(F.array(*ends))
+    turn = F.struct("src_links", "src") > F.struct("dst_links", "dst")
+    src, dst = F.col("src"), F.col("dst")
     oriented = (
-        gaps.where(steps_apart("src", "dst") > 1)
+        gaps.where(steps_apart(src, dst) > 1)
         .join(degrees.toDF("src", "src_links"), "src")
         .join(degrees.toDF("dst", "dst_links"), "dst")
-        .select(by_degree[0]["cell"].alias("src"), by_degree[1]["cell"].alias("dst"))
+        .select(F.when(turn, dst).otherwise(src).alias("src"), F.when(turn, src).otherwise(dst).alias("dst"))
         .distinct()
     )
     direct = cell_distance("src", "dst")
@@ -111,9 +112,9 @@ def route_legs(legs: DataFrame, known_legs: DataFrame) -> DataFrame:
     ``evidence`` is *observed* at a leg's two ends, *learned* at waypoints and *interpolated* on
     the lines between. Each distinct pair of end cells is routed once, however many legs share it.
     """
-    links = written(travelled_links(known_legs.where(F.col("seconds") <= DIRECT_MOVE_SECONDS)))
+    links = as_lookup(travelled_links(known_legs.where(F.col("seconds") <= DIRECT_MOVE_SECONDS)))
     gaps = legs.select("src", "dst").distinct()
-    waypoints = written(learn_waypoints(gaps.union(links.select("src", "dst")), links))
+    waypoints = as_lookup(learn_waypoints(gaps.union(links.select("src", "dst")), links))
     routes = _cell_by_cell(_hops(gaps, waypoints))
     return legs.join(routes, ["src", "dst"]).drop("src", "dst", "seconds")
 

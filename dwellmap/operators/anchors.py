@@ -84,12 +84,17 @@ def home_and_work(masks: DataFrame) -> DataFrame:
     a subscriber has only the other anchor. A subscriber has at most one mask per day and cell,
     however much they signal, so one shuffle by subscriber safely serves every step.
     """
-    counts = masks.repartition("subscriber").groupBy(*DWELL_KEY).agg(
-        F.sum(count_slots("slots", NIGHT_SLOTS)).alias("home"),
-        F.sum(F.when(~is_weekend("day"), count_slots("slots", WORKING_SLOTS))).alias("work"),
+    counts = (
+        masks.repartition("subscriber")
+        .groupBy(*DWELL_KEY)
+        .agg(
+            F.sum(count_slots("slots", NIGHT_SLOTS)).alias("home"),
+            F.sum(F.when(~is_weekend("day"), count_slots("slots", WORKING_SLOTS))).alias("work"),
+        )
     )
-    both = F.stack(F.lit(2), F.lit("home"), "home", F.lit("work"), "work").alias("place", "times")
-    dwell = counts.select(*DWELL_KEY, both).where(F.col("times") > 0)
+    # Unlike unpivot and pivot, a stack and conditional aggregates keep the partitioning.
+    places = F.stack(F.lit(2), F.lit("home"), "home", F.lit("work"), "work").alias("place", "times")
+    dwell = counts.select(*DWELL_KEY, places).where(F.col("times") > 0)
     side_by_side = (
         F.max(F.when(F.col("place") == place, F.col(name))).alias(f"{place}_{name}")
         for place in ("home", "work")

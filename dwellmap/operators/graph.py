@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellmap.functions.geometry import neighbourhood
+from dwellmap.operators.lookup import as_lookup
 from dwellmap.sources.scratch import checkpointed, written
 
 STEPS_PER_CHECKPOINT = 8
@@ -69,6 +70,7 @@ def with_touching_group(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame
 
 def _settle(state: DataFrame, links: DataFrame, results: Sequence[Column], moving: Column) -> DataFrame:
     """Send each node's state along its links and aggregate what arrives, until no node is ``moving``."""
+    links = as_lookup(links)
     while True:
         for _ in range(STEPS_PER_CHECKPOINT):
             state = state.join(links, "src").groupBy(F.col("dst").alias("src")).agg(*results)
@@ -99,7 +101,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     nodes = edges.select(ends).groupBy("src").agg(F.sum("weight").alias("outgoing"))
     share = (F.col("weight") / F.col("outgoing")).alias("share")
     loops = nodes.select("src", "src", F.lit(0.0))
-    links = written(edges.join(nodes, "src").select("src", "dst", share).union(loops))
+    links = edges.join(nodes, "src").select("src", "dst", share).union(loops)
 
     state = nodes.select("src", F.lit(1 / (1 - damping)).alias("visits"))
     visits = 1 + damping * F.sum(F.col("visits") * F.col("share"))
@@ -124,7 +126,7 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
         F.struct("src", "dst", F.col("cost").cast("bigint").alias("cost"), F.lit(1).alias("hops")),
         F.struct(F.col("dst").alias("src"), "dst", *free),
     )
-    links = written(edges.select(F.inline(with_loop)).union(start.select("src", "src", *free)).distinct())
+    links = edges.select(F.inline(with_loop)).union(start.select("src", "src", *free)).distinct()
 
     extended = F.struct(*((F.col(f"best.{c}") + F.col(c)).alias(c) for c in ("cost", "hops")))
     final = _settle(

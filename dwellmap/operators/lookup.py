@@ -1,4 +1,4 @@
-"""Dictionaries: resolving repeated keys, and joining them to logs."""
+"""Dictionaries and other small tables: resolving repeated keys, and joining them to logs."""
 
 from collections.abc import Sequence
 
@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellmap.sources.filesystem import FileSystem
+from dwellmap.sources.scratch import written
 
-# About a million stations as text. Even Parquet files of this size unpack to a hash table that
-# fits an executor.
-MAX_BROADCAST_FILE_BYTES = 24 * 1024 * 1024
+# Some 800,000 stations as text, or a few million as Parquet: a hash table that fits any executor.
+MAX_BROADCAST_FILE_BYTES = 16 * 1024 * 1024
 
 
 def last_wins(entries: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
@@ -21,13 +21,22 @@ def last_wins(entries: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     return entries.groupBy(key).agg(latest).select(key, "latest.*")
 
 
-def broadcast_if_small(dictionary: DataFrame, max_file_bytes: int = MAX_BROADCAST_FILE_BYTES) -> DataFrame:
-    """Mark a dictionary for broadcast if the files it was read from are small.
+def broadcast_if_small(table: DataFrame, max_file_bytes: int = MAX_BROADCAST_FILE_BYTES) -> DataFrame:
+    """Mark a table for broadcast if the files it was read from are small.
 
-    A dictionary has at most one row per line, so its files bound its size. A larger one is left
-    to a shuffle join, in which adaptive execution splits the partitions of hot keys.
+    This is for written tables and for dictionaries, which have at most one row per line, so that
+    their files bound their size. A larger table is left to a shuffle join, in which adaptive
+    execution splits the partitions of hot keys.
     """
-    files = dictionary.inputFiles()
-    if files and FileSystem(dictionary.sparkSession).total_bytes(files) <= max_file_bytes:
-        return F.broadcast(dictionary)
-    return dictionary
+    files = table.inputFiles()
+    if files and FileSystem(table.sparkSession).fit_in(files, max_file_bytes):
+        return F.broadcast(table)
+    return table
+
+
+def as_lookup(summary: DataFrame) -> DataFrame:
+    """Compute a table that is expected to be small, and mark it for broadcast if it turns out so.
+
+    Adaptive execution would find that out too, but only after shuffling the large side.
+    """
+    return broadcast_if_small(written(summary))

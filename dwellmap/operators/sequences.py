@@ -54,7 +54,8 @@ def consecutive_pairs(points: DataFrame, key: str, values: Sequence[str]) -> Dat
     """
     order = ["ts", *values]
     in_block = Window.partitionBy(key, period_number("ts", BLOCK_SECONDS)).orderBy(*order)
-    linked = points.select(key, *order).distinct().withColumns(
+    distinct = points.select(key, *order).distinct()
+    linked = distinct.withColumns(
         {"next": F.lead(F.struct(*order)).over(in_block), "_place": F.row_number().over(in_block)}
     )
     across_blocks = (

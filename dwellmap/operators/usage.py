@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dwellmap.functions.totals import exact_sum
 from dwellmap.operators.keyed import union_batches
-from dwellmap.operators.lookup import broadcast_if_small
+from dwellmap.operators.lookup import as_lookup, broadcast_if_small
 
 USAGE_KEY = ("subscriber", "label_id")
 USAGE_COLUMNS = ("subscriber", "day", "label_id", "times", "flows", "attrs")
@@ -75,7 +75,7 @@ def shared_audiences(uses: DataFrame, min_users: int) -> DataFrame:
     of a number that uses everything. Equal baskets are taken apart only once.
     """
     audiences = uses.groupBy("label_id").agg(F.count("*").alias("users"))
-    common = audiences.where(F.col("users") >= min_users)
+    common = as_lookup(audiences.where(F.col("users") >= min_users))
     baskets = (
         uses.join(common, "label_id", "left_semi")
         .groupBy("subscriber")

@@ -13,17 +13,20 @@ from dwellmap.sources.scratch import checkpointed
 
 
 def usual_cells(presence: DataFrame) -> DataFrame:
-    """The cell seen on the most days, per subscriber, slot and kind of day, and on how many of how many."""
+    """Each subscriber's most frequent cell per slot, on weekdays and at the ``weekend``.
+
+    ``days_there`` counts the days with a presence in that cell, and ``days_seen`` those with one
+    in any cell.
+    """
     key = ["subscriber", "weekend", "slot"]
-    place_in_slot = F.row_number().over(Window.partitionBy("subscriber", "slot", "day").orderBy("x", "y"))
+    same_half_hour = Window.partitionBy("subscriber", "slot", "day").orderBy("x", "y")
     cells = (
         presence.repartition("subscriber", "slot")
-        .withColumns({"weekend": is_weekend("day"), "opens_day": place_in_slot == 1})
+        .withColumn("weekend", is_weekend("day"))
+        .withColumn("first_of_day", F.row_number().over(same_half_hour) == 1)
         .groupBy(*key, "x", "y")
-        .agg(
-            F.count("*").cast("int").alias("days_there"),
-            F.sum(F.count_if("opens_day")).over(Window.partitionBy(*key)).cast("int").alias("days_seen"),
-        )
+        .agg(F.count("*").cast("int").alias("days_there"), F.count_if("first_of_day").alias("days_seen"))
+        .withColumn("days_seen", F.sum("days_seen").over(Window.partitionBy(*key)).cast("int"))
     )
     return top_n(cells, key, most_first("days_there"), 1).drop("rank")
 

@@ -33,8 +33,10 @@ def trips_between_zones(stays: DataFrame, max_seconds: int = 21_600) -> DataFram
         stays.withColumn("next", following)
         .where(~touches(cell(), "next") & (duration <= max_seconds))
         .groupBy(
-            *(zone_of(axis).alias(f"from_z{axis}") for axis in "xy"),
-            *(zone_of(f"next.{axis}").alias(f"to_z{axis}") for axis in "xy"),
+            zone_of("x").alias("from_zx"),
+            zone_of("y").alias("from_zy"),
+            zone_of("next.x").alias("to_zx"),
+            zone_of("next.y").alias("to_zy"),
             F.hour("end_ts").alias("depart_hour"),
         )
         .agg(

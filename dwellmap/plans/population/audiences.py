@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dwellmap.feeds.archive import Archive
 from dwellmap.operators.graph import with_touching_group
+from dwellmap.operators.lookup import as_lookup
 from dwellmap.operators.ranking import top_n_with_share
 from dwellmap.operators.usage import with_region
 from dwellmap.sources.scratch import checkpointed
@@ -33,7 +34,7 @@ def hotspots(located: DataFrame) -> DataFrame:
     audiences = visitors.groupBy("x", "y").agg(F.count("*").alias("audience"))
     mean = audiences.agg(F.sum("audience") / F.count("*")).scalar()
     busy = checkpointed(audiences.where(F.col("audience") >= mean).select("x", "y"))
-    members = checkpointed(with_touching_group(busy))
+    members = as_lookup(with_touching_group(busy))
     sizes = members.groupBy("group").agg(F.count("*").alias("area_cells"))
     reach = (
         visitors.join(members, ["x", "y"])

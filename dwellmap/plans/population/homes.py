@@ -1,6 +1,6 @@
 """Where subscribers live and work, how they commute, and who has moved."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwellmap.feeds.archive import Archive
@@ -22,18 +22,23 @@ def home_work_anchors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def commute_flows(anchors: DataFrame) -> DataFrame:
     """Commuters per home zone and work zone, their ``share`` of the home zone and mean distance."""
-    zones = (zone_of(f"{p}_{axis}").alias(f"{p}_z{axis}") for p in ("home", "work") for axis in "xy")
-    commuters = F.count("*")
-    return (
+    flows = (
         anchors.dropna(subset=["home_x", "work_x"])
-        .select(*zones, cell_distance(cell("home_"), cell("work_")).alias("distance"))
-        .groupBy("home_zx", "home_zy", "work_zx", "work_zy")
+        .groupBy(
+            zone_of("home_x").alias("home_zx"),
+            zone_of("home_y").alias("home_zy"),
+            zone_of("work_x").alias("work_zx"),
+            zone_of("work_y").alias("work_zy"),
+        )
         .agg(
-            commuters.alias("commuters"),
-            (commuters / F.sum(commuters).over(Window.partitionBy("home_zx", "home_zy"))).alias("share"),
-            F.avg("distance").alias("mean_distance"),
+            F.count("*").alias("commuters"),
+            F.avg(cell_distance(cell("home_"), cell("work_"))).alias("mean_distance"),
         )
     )
+    share = F.col("commuters") / F.sum("commuters").over(Window.partitionBy("home_zx", "home_zy"))
+    return flows.select(
+        "home_zx", "home_zy", "work_zx", "work_zy", "commuters", share.alias("share"), "mean_distance"
+    )
 
 
 def commute_flow_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,17 +48,22 @@ def commute_flow_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def residents_and_workers(anchors: DataFrame, grid: DataFrame) -> DataFrame:
     """For every cell of the grid, who lives and works in it, and in it or a neighbouring cell."""
-    places = F.stack(
-        F.lit(2), F.lit("residents"), "home_x", "home_y", F.lit("workers"), "work_x", "work_y"
-    ).alias("role", "x", "y")
-    spread = anchors.select(places).dropna().groupBy("role", "x", "y").count()
-    spread = spread.select("*", neighbourhood())
-    reach = {"": (F.col("dx") == 0) & (F.col("dy") == 0), "_near": F.lit(True)}
-    counts = spread.groupBy(*((F.col(a) + F.col(f"d{a}")).alias(a) for a in "xy")).agg(
-        *(
-            F.sum(F.when(inside & (F.col("role") == role), F.col("count"))).alias(role + suffix)
-            for suffix, inside in reach.items()
-            for role in ("residents", "workers")
+    places = F.stack(F.lit(2), F.lit("home"), "home_x", "home_y", F.lit("work"), "work_x", "work_y")
+    per_cell = anchors.select(places.alias("place", "x", "y")).dropna().groupBy("place", "x", "y").count()
+
+    def people(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")))
+
+    home, work = F.col("place") == "home", F.col("place") == "work"
+    same_cell = (F.col("dx") == 0) & (F.col("dy") == 0)
+    counts = (
+        per_cell.select("*", neighbourhood())
+        .groupBy((F.col("x") + F.col("dx")).alias("x"), (F.col("y") + F.col("dy")).alias("y"))
+        .agg(
+            people(home & same_cell).alias("residents"),
+            people(work & same_cell).alias("workers"),
+            people(home).alias("residents_near"),
+            people(work).alias("workers_near"),
         )
     )
     return grid.select("x", "y").distinct().join(counts, ["x", "y"], "left").fillna(0)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmap.feeds.archive import Archive
-from dwellmap.operators.lookup import broadcast_if_small
+from dwellmap.operators.lookup import as_lookup
 from dwellmap.operators.ranking import with_rows_before
 from dwellmap.operators.usage import with_region
 from dwellmap.sources.scratch import checkpointed, written
@@ -39,7 +39,7 @@ def rows_of_panel(rows: DataFrame, panel: DataFrame, stratum: str, seed: int = 0
     A stratum's last winning lot tells who is in, so the rows need not be shuffled to meet the panel.
     """
     limits = panel.groupBy(stratum, "weight").agg(F.max(_lot(seed)).alias("last_lot"))
-    joined = rows.join(broadcast_if_small(written(limits)), stratum)
+    joined = rows.join(as_lookup(limits), stratum)
     return joined.where(_lot(seed) <= F.col("last_lot")).select(*rows.columns, "weight")
 
 

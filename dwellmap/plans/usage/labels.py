@@ -39,9 +39,8 @@ def daily_trend(usage: DataFrame, first_day: date, last_day: date) -> DataFrame:
     week_total = narrowed(F.sum(widened("flows")).over(days.rowsBetween(-6, 0)))
     before = F.lag("flows_7d", 7).over(days)
     growth = (widened("flows_7d") - before).cast("double") / before
-    return filled.withColumn("flows_7d", F.when(full_week, week_total)).withColumn(
-        "growth", F.when(before > 0, growth)
-    )
+    weekly = filled.withColumn("flows_7d", F.when(full_week, week_total))
+    return weekly.withColumn("growth", F.when(before > 0, growth))
 
 
 def label_daily_trend(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dwellmap.feeds.archive import AS_OF, Archive
 from dwellmap.functions.text import is_proper_id
 from dwellmap.functions.totals import widened
+from dwellmap.operators.lookup import as_lookup
 from dwellmap.operators.ranking import top_n, top_n_with_share, with_quantile_scores
 from dwellmap.operators.usage import label_totals, usage_measures, with_recency, with_region
 from dwellmap.sources.scratch import checkpointed
@@ -57,7 +58,7 @@ def lapsed_users(usage: DataFrame, as_of: date, lapsed_days: int = 30, active_da
     current = top_n(active, ["subscriber"], [F.desc("times"), "label_id"], 1)
     return (
         totals.where(F.col("days_since") >= lapsed_days)
-        .join(labels, "label_id")
+        .join(as_lookup(labels), "label_id")
         .where(widened("times") * F.col("users") >= F.col("visits"))
         .join(current.select("subscriber", F.col("label_id").alias("current_label")), "subscriber")
         .select("subscriber", "label_id", "times", "days_since", "current_label")

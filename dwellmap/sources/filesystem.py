@@ -4,7 +4,9 @@ Nothing here deletes or overwrites.
 """
 
 from collections.abc import Iterable
+from itertools import accumulate
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -16,7 +18,7 @@ class FileSystem:
         self._uri = spark._jvm.java.net.URI
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
-    def _resolve(self, path):
+    def _resolve(self, path: str | JavaObject) -> tuple[JavaObject, JavaObject]:
         location = self._path(path)
         return location.getFileSystem(self._configuration), location
 
@@ -48,10 +50,11 @@ class FileSystem:
         found = system.globStatus(location)
         return found[-1].getPath().toString() if found else None
 
-    def total_bytes(self, uris: Iterable[str]) -> int:
-        """The combined size of files named as ``DataFrame.inputFiles`` names them."""
+    def fit_in(self, uris: Iterable[str], max_bytes: int) -> bool:
+        """Whether files, named as ``DataFrame.inputFiles`` names them, have at most this size in all."""
         resolved = (self._resolve(self._uri(uri)) for uri in uris)
-        return sum(system.getFileStatus(location).getLen() for system, location in resolved)
+        sizes = (system.getFileStatus(location).getLen() for system, location in resolved)
+        return all(total <= max_bytes for total in accumulate(sizes))
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""

@@ -68,7 +68,7 @@ def start_grid_presence(signal_lines: DataFrame, grid: DataFrame, sink: StoreSin
             store.append_new(PRESENCE, accepted(batch))
             store.count(count_outcomes(batch))
 
-    classified = classify_signals(signal_lines, grid)
+    classified = classify_signals(signal_lines, sink.frozen(grid))
     rows = classified.select("folder_day", *PRESENCE_COLUMNS, "reject_reason")
     return sink.start(rows, apply)
 
@@ -96,7 +96,7 @@ def start_cell_occupancy(
         store.merge(OCCUPANCY, increases, add_up)
 
     delay = F.col("landed_at") - F.col("ts")
-    rows = locate_signals(signals(signal_lines), grid).select(
+    rows = locate_signals(signals(signal_lines), sink.frozen(grid)).select(
         *NOT_ON_TIME.columns,
         day_of("ts").alias("day"),
         period_start("ts", SLOT_MINUTES).alias("window_start"),
@@ -128,9 +128,8 @@ def start_last_known_cell(
         store.merge(LAST_KNOWN_CELL, _latest_sighting(batch), _latest_sighting)
 
     events = signals(signal_lines).unionByName(updates(periodic_lines), allowMissingColumns=True)
-    rows = locate_signals(events.where(day_of("ts") <= F.col("folder_day")), grid).withColumns(
-        {"first_ts": F.col("ts"), "last_ts": F.col("ts")}
-    )
+    located = locate_signals(events.where(day_of("ts") <= F.col("folder_day")), sink.frozen(grid))
+    rows = located.withColumns({"first_ts": F.col("ts"), "last_ts": F.col("ts")})
     return sink.start(rows.select(*LAST_KNOWN_CELL.columns), apply)
 
 
@@ -152,6 +151,6 @@ def start_weekly_anchor(
         changed = store.append_new(WEEKLY_PRESENCE, batch).select("subscriber", "week_start")
         store.refresh(WEEKLY_ANCHORS, WEEKLY_PRESENCE, changed, _weekly_anchors)
 
-    located = with_day_and_slot(locate_signals(signals(signal_lines), grid))
+    located = with_day_and_slot(locate_signals(signals(signal_lines), sink.frozen(grid)))
     rows = filter_slots(located, ranges).withColumn("week_start", week_start("day"))
     return sink.start(rows.select(*WEEKLY_PRESENCE.columns), apply)

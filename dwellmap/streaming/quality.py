@@ -41,7 +41,7 @@ def start_reject_monitor(
         store.merge(HOURLY_REJECTS, add_up(batch), add_up)
 
     landed = F.coalesce("landed_at", F.col("folder_day").cast("timestamp_ntz"))
-    rows = classify_signals(signal_lines, grid).select(
+    rows = classify_signals(signal_lines, sink.frozen(grid)).select(
         period_start(landed, 60).alias("hour_start"),
         collector_name(),
         F.lit(1).alias("n"),

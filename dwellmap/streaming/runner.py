@@ -2,10 +2,12 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from dwellmap.sources.scratch import written
 from dwellmap.sources.store import DEFAULT_BUCKETS, Store
 
 
@@ -22,6 +24,10 @@ class StoreSink:
     interval: str | None = None
     buckets: int = DEFAULT_BUCKETS
 
+    def frozen(self, dictionary: DataFrame) -> DataFrame:
+        """A copy of a dictionary for this run, so that it is neither parsed again nor changes under it."""
+        return written(dictionary, f"{self.root}/dictionaries/{uuid4().hex}")
+
     def start(self, rows: DataFrame, apply: Callable[[DataFrame, Store], None]) -> StreamingQuery:
         """Call ``apply`` for each micro-batch and commit its changes along with the batch number.
 

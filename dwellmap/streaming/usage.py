@@ -31,6 +31,7 @@ _HALF_HOUR = ["subscriber", "day", "slot"]
 
 def start_usage_profile(usage_lines: DataFrame, regions: DataFrame, sink: StoreSink) -> StreamingQuery:
     """Keep usage totals with their region in ``PROFILE``, and count rejected lines."""
+    regions = sink.frozen(regions)
 
     def profile(usage: DataFrame) -> DataFrame:
         return with_region(usage_totals(usage), regions)
@@ -63,6 +64,7 @@ def start_traffic_presence_join(
         store.append(LABEL_CELLS, matches.unionByName(old_labels.join(new_cells, _HALF_HOUR)))
 
     labels = with_day_and_slot(traffic_rows(traffic_lines)).select(LABELS_SEEN.columns)
-    cells = with_day_and_slot(locate_signals(signals(signal_lines), grid)).select(CELLS_SEEN.columns)
+    located = locate_signals(signals(signal_lines), sink.frozen(grid))
+    cells = with_day_and_slot(located).select(CELLS_SEEN.columns)
     rows = labels.unionByName(cells, allowMissingColumns=True)
     return sink.start(rows, apply)

@@ -10,6 +10,7 @@ from dwellmap.plans.steps.location import anchor_location
 from tests.support.results import assert_rows
 from tests.support.tables import output_lines, part_files, write_text
 
+# Made-up subscriber numbers, like every log line in these tests.
 ANN, BOB = "13000000001", "13000010002"
 
 

@@ -1,4 +1,4 @@
-"""Column expressions, on cases worked out by hand."""
+"""Column expressions, on made-up cases worked out by hand."""
 
 from datetime import date, datetime
 

@@ -1,4 +1,4 @@
-"""From log lines to anchors, on cases worked out by hand."""
+"""From log lines to anchors, on made-up cases worked out by hand."""
 
 import pytest
 from pyspark.sql import functions as F

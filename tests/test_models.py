@@ -64,6 +64,7 @@ def test_usage_segments(spark, any_dir):
 
 @pytest.mark.parametrize("labels", ["a", "a" * 200 + "bc", "a" * 200 + "bcdef"])
 def test_few_different_profiles_each_get_a_segment(spark, labels):
+    """Each made-up subscriber uses a single label."""
     records = [(str(13_000_000_000 + n), LAST_WEEK, label, 1) for n, label in enumerate(labels)]
     usage = frame(spark, records, USAGE)
     assert len({row.segment for row in clusters.service_segments(usage, 6).collect()}) == len(set(labels))
@@ -163,6 +164,7 @@ def test_forecast_does_not_see_other_dates(spark, hostile_dir):
 
 
 def test_a_machine_a_clone_and_a_shared_account_stand_out(spark):
+    """The numbers and their behaviour are made up."""
     morning = datetime(2024, 1, 1, 8)
     people = [str(13_000_000_000 + n) for n in range(60)]
     machine, clone, shared, quiet = people[:4]

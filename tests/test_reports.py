@@ -1,5 +1,7 @@
 """Every report against the SQL that states its result, and on tables without rows."""
 
+from pathlib import Path
+
 import pytest
 
 from dwellmap import catalog
@@ -8,6 +10,7 @@ from tests.support.results import assert_matches_sql, started_together
 
 REPORTS = catalog.reports()
 STATED = [name for name, report in REPORTS.items() if spec_path(report).exists()]
+DOCUMENTED = (Path(__file__).parents[1] / "docs" / "reports.md").read_text(encoding="utf-8").splitlines()
 
 
 @pytest.fixture(scope="module")
@@ -28,3 +31,9 @@ def test_report_matches_its_sql(results, tables_dir, name):
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_of_empty_tables_is_empty(empty_results, name):
     assert empty_results[name].result().num_rows == 0
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_report_is_documented_with_its_columns(empty_results, name):
+    (entry,) = [line for line in DOCUMENTED if f"[`{name.replace('_', '-')}`]" in line]
+    assert f"| {', '.join(empty_results[name].result().column_names)} |" in entry

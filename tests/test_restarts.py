@@ -104,6 +104,7 @@ def test_a_late_signal_rewrites_only_its_own_date(spark, tmp_path):
     tuesday, friday = monday + timedelta(days=1), monday + timedelta(days=4)
 
     def deliver(folder_day, *days):
+        """Load a folder with one made-up signal for each of the days."""
         texts = [f"h|e{day} 10:00:00|13000000001|1|1|a|b|c|d" for day in days]
         write_text(tmp_path / f"logs/{folder_day:%Y/%m/%d}/log", texts)
         run_signal_ingest(spark, str(tmp_path / "store"), str(tmp_path / "logs"))

@@ -106,7 +106,7 @@ def test_online_sessions(run_stream, sql):
 
 
 def test_a_late_update_finds_a_session_that_ends_days_later(spark, tmp_path):
-    """Text files this time, through the command line."""
+    """Made-up text files this time, through the command line."""
 
     def deliver(name, times):
         write_text(tmp_path / "logs/2024/01/09" / name, [f"h|e2024-01-{t}:00|13000000001|1|1" for t in times])
@@ -134,6 +134,17 @@ def test_reject_monitor(run_stream, sql):
     assert_rows(store.read(quality.HOURLY_REJECTS).drop("day"), expected)
 
 
+def test_reject_monitor_follows_text_files_with_a_dictionary_file(spark, tmp_path):
+    """The log lines are made up, and one is corrupted on purpose."""
+    texts = [f"h|e2024-01-09 10:00:00|13000000001|1|{ci}|a|b|c|d" for ci in (1, 1, 2)]
+    write_text(tmp_path / "logs/2024/01/09/north.1.log", [*texts, "cut short"])
+    grid = write_text(tmp_path / "grid", ["1_1\t5_5"])
+    options = ["--signal-lines", str(tmp_path / "logs"), "--grid", grid]
+    assert main(["stream", "reject-monitor", *options, "--store", str(tmp_path / "store")]) == 0
+    found = Store(spark, str(tmp_path / "store")).read(quality.HOURLY_REJECTS)
+    assert_rows(found.drop("day", "hour_start"), [("north", 4, 1, 0, 0, 1, 0, True)])
+
+
 def test_usage_profile(run_stream, sql):
     store = run_stream(usage.start_usage_profile, "usage_lines", Archive.regions)
     expected = sql("""

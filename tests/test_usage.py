@@ -1,4 +1,4 @@
-"""Usage totals, regions and keyed aggregation, on cases worked out by hand."""
+"""Usage totals, regions and keyed aggregation, on made-up numbers and lines worked out by hand."""
 
 from datetime import date
 
