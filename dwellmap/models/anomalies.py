@@ -11,13 +11,7 @@ from dwellmap.operators.presence import locate_signals
 from dwellmap.operators.sequences import with_neighbours
 from dwellmap.sources.scratch import checkpointed
 
-TRAITS = (
-    "signals_per_day",
-    "slots_per_day",
-    "jumps_per_day",
-    "labels_per_day",
-    "megabytes_per_day",
-)
+TRAITS = ("signals_per_day", "slots_per_day", "jumps_per_day", "labels_per_day", "kilobytes_per_day")
 
 # On the logarithmic scale of the traits. It keeps a trait that nearly everybody lacks, such as
 # jumps, from making a single stray case look extreme.
@@ -27,7 +21,7 @@ _JUMP_WINDOW_SECONDS = 1800
 
 
 def subscriber_traits(sightings: DataFrame, usage: DataFrame) -> DataFrame:
-    """Each subscriber's ``TRAITS``, as means over their active days; 0 for a feed they are not in.
+    """Each subscriber's ``TRAITS``, as means over their active days; null for a feed they are not in.
 
     ``sightings`` are signals and updates with their cell, which may be null.
     """
@@ -48,12 +42,12 @@ def subscriber_traits(sightings: DataFrame, usage: DataFrame) -> DataFrame:
         .groupBy("subscriber", "day")
         .agg(
             F.count_distinct("label_id").alias("labels"),
-            F.greatest(F.sum(F.col("flows") / 1e6), F.lit(0.0)).alias("megabytes"),
+            F.greatest(F.sum(F.col("flows") / 1000), F.lit(0.0)).alias("kilobytes"),
         )
         .groupBy("subscriber")
-        .agg(*(F.avg(name).alias(f"{name}_per_day") for name in ("labels", "megabytes")))
+        .agg(*(F.avg(name).alias(f"{name}_per_day") for name in ("labels", "kilobytes")))
     )
-    return signalling.join(services, "subscriber", "full").fillna(0.0)
+    return signalling.join(services, "subscriber", "full")
 
 
 def score_traits(traits: DataFrame, threshold: float = 4.0) -> DataFrame:
