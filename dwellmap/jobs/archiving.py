@@ -48,7 +48,7 @@ def run_archive_file(spark: SparkSession, file: str, table: str, tables_dir: str
     lines = read_numbered_lines(spark, file)
     if "line_no" in columns and len(lines.inputFiles()) > 1:
         raise ValueError(f"a dictionary must be a single file: {file}")
-    # A line takes at least a byte, so a split's offset plus the place in the split rises with the file.
+    # A split has at most one line more than it has bytes, so its numbers stay below the next split's.
     in_split = Window.partitionBy("line_no.file_block_start").orderBy("line_no.row")
-    line_no = F.col("line_no.file_block_start") + F.row_number().over(in_split)
+    line_no = 2 * F.col("line_no.file_block_start") + F.row_number().over(in_split)
     return {"input": {"ok": written(lines.withColumn("line_no", line_no).select(columns), target).count()}}

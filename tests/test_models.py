@@ -186,6 +186,23 @@ def test_a_machine_a_clone_and_a_shared_account_stand_out(spark):
     )
 
 
+def test_traits_are_means_over_active_days(spark, hostile_dir):
+    expected = """
+        SELECT subscriber, points / days, slots / days, labels
+        FROM (
+            SELECT subscriber, count(DISTINCT day) AS days, count(DISTINCT (ts, x, y)) AS points,
+                   count(DISTINCT (day, slot)) AS slots
+            FROM timed_lines LEFT JOIN grid USING (station) GROUP BY subscriber
+        ) FULL JOIN (
+            SELECT subscriber, count(DISTINCT (day, label_id)) / count(DISTINCT day) AS labels
+            FROM daily_usage_rows WHERE proper_id GROUP BY subscriber
+        ) USING (subscriber)
+    """
+    scored = anomalies.unusual_subscriber_scores(spark, hostile_dir).where("score BETWEEN 0 AND 1000")
+    traits = scored.select("subscriber", "signals_per_day", "slots_per_day", "labels_per_day")
+    assert_rows(traits, sql_rows(hostile_dir, expected))
+
+
 def test_the_busiest_number_of_the_sample_is_unusual_and_most_are_not(spark, small_dir):
     ((busiest,),) = sql_rows(small_dir, "SELECT mode(subscriber) FROM signals")
     found = anomalies.unusual_subscriber_scores(spark, small_dir).collect()

@@ -7,8 +7,10 @@ from types import SimpleNamespace
 import pytest
 
 from dwellmap.feeds.dictionaries import read_lookup
+from dwellmap.jobs.archiving import run_archive_file
 from dwellmap.sources import scratch, text
 from dwellmap.sources.daily import TextFolders, in_runs
+from dwellmap.sources.tables import read_table
 from tests.support.results import assert_rows
 from tests.support.tables import frame, output_lines, part_files, write_text
 
@@ -40,6 +42,15 @@ def test_last_line_wins_however_the_file_is_split(spark, tmp_path):
     assert_rows(read_lookup(session, path, 0, 1), [(str(n % 7), str(n)) for n in range(1993, 2000)])
 
 
+def test_an_archived_dictionary_keeps_the_order_of_a_split_file(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    texts = [""] * 250 + [str(n) for n in range(300)]
+    run_archive_file(session, write_text(tmp_path / "grid", texts), "grid_lines", str(tmp_path))
+    archived = dict(read_table(spark, str(tmp_path), "grid_lines").collect())
+    assert [archived[line_no] for line_no in sorted(archived)] == texts
+
+
 def test_text_is_written_as_it_is(spark, tmp_path):
     df = frame(spark, [(" a ", None, '"q"', "", 5)], "a string, b string, c string, d string, e int")
     text.write_delimited(df, str(tmp_path / "out"))
