@@ -3,7 +3,7 @@
 Both searches here first list a small set of candidate pairs, and then check each candidate exactly.
 """
 
-import math
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -108,17 +108,18 @@ def similar_sets(
 
     ``items`` has rows of ``subscriber`` and ``item``. A set is never gathered: it is aggregated to
     a signature of fixed size. Subscribers with equal sets are compared through one of them.
-    Candidates agree in a MinHash band, of which there are enough to find a pair right at the
-    threshold with probability ``recall``. So a pair can be missed but never be wrong. More hashes
-    per band mean more hashing and fewer false candidates.
+    Candidates agree in two MinHash bands, which a pair that merely shares a popular item rarely
+    does. There are enough bands to find a pair right at the threshold with probability ``recall``,
+    so a pair can be missed but never be wrong. More hashes per band mean more hashing and fewer
+    false candidates.
     """
-    if not 0 < threshold < 1:
-        raise ValueError("the threshold must lie between 0 and 1")
+    if not (0 < threshold <= 1 and 0 < recall < 1):
+        raise ValueError("threshold and recall must lie between 0 and 1")
     # With a set's rows together, its minima are complete before they are shuffled.
     items = checkpointed(items.select("subscriber", "item").distinct().hint("rebalance", "subscriber"))
     members = checkpointed(_with_delegates(items, min_size))
     delegates = members.where(F.col("delegate") == F.col("subscriber"))
-    bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**hashes_per_band))
+    bands = _bands_needed(threshold**hashes_per_band, recall)
     minima = (F.min(F.xxhash64("band", F.lit(row), "code")) for row in range(hashes_per_band))
     buckets = checkpointed(
         items.join(delegates, "subscriber", "left_semi")
@@ -130,7 +131,7 @@ def similar_sets(
     )
     common = F.count("*")
     across_sets = (
-        _common_rows(_pairs_sharing(buckets, "bucket"), items)
+        _common_rows(_pairs_sharing(buckets, "bucket", at_least=2), items)
         .groupBy(*PAIR)
         .agg((common / (F.max("rows_a") + F.max("rows_b") - common)).alias("similarity"))
         .where(F.col("similarity") >= threshold)
@@ -141,6 +142,12 @@ def similar_sets(
     return across_sets.union(_pairs_sharing(members, "delegate").withColumn("similarity", F.lit(1.0)))
 
 
+def _bands_needed(agreement: float, recall: float) -> int:
+    """The fewest bands of which two agree with probability ``recall``, if one does with ``agreement``."""
+    miss = 1 - agreement
+    return next(n for n in itertools.count(2) if miss**n + n * agreement * miss ** (n - 1) <= 1 - recall)
+
+
 def _with_delegates(items: DataFrame, min_size: int) -> DataFrame:
     """Each ``subscriber`` with a large enough set, and the lowest with the same set as ``delegate``."""
     fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(salt), "item")) for salt in (1, 2)))
@@ -187,15 +194,16 @@ def _tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     return visiting.alias("a").join(dealt.alias("b"), [*keys, "_tile"])
 
 
-def _pairs_sharing(df: DataFrame, signature: str) -> DataFrame:
-    """The distinct pairs of subscribers that have a signature in common."""
+def _pairs_sharing(df: DataFrame, signature: str, at_least: int = 1) -> DataFrame:
+    """The distinct pairs of subscribers that have ``at_least`` so many signatures in common."""
     shared = checkpointed(_in_company(df, [signature]))
     return (
         _tiled_join(shared, shared, [signature])
         .where(F.col("a.subscriber") < F.col("b.subscriber"))
-        .select("a.subscriber", "b.subscriber")
-        .toDF(*PAIR)
-        .distinct()
+        .groupBy(*_ordered_pair("a.subscriber", "b.subscriber"))
+        .count()
+        .where(F.col("count") >= at_least)
+        .select(*PAIR)
     )
 
 

@@ -66,6 +66,15 @@ def test_similar_sets_include_every_copy_of_a_set(spark):
     assert_rows(pairs.similar_sets(df, 0.4), alike(sets, 0.4))
 
 
+def test_pairs_right_at_the_threshold_are_rarely_missed(spark):
+    """A thousand pairs of sets, each with 8 of 20 items in common."""
+    sets = spark.range(2000).selectExpr("string(id) AS subscriber", "id * 10 - id % 2 * 4 AS first")
+    items = sets.selectExpr("subscriber", "explode(sequence(first, first + 13)) AS item")
+    found = pairs.similar_sets(items, 0.4).collect()
+    assert {pair.similarity for pair in found} == {0.4}
+    assert 980 <= len(found) <= 1000
+
+
 @pytest.mark.parametrize("tables", ["large_dir", "hostile_dir"])
 def test_similar_footprints_are_exact_and_nearly_complete(spark, request, tables):
     tables_dir = request.getfixturevalue(tables)
