@@ -143,7 +143,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code."""
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig()
-    logging.getLogger("dwellmap").setLevel(logging.INFO)
     run = options.pop("run")
     try:
         run(build_session(f"dwellmap {options['function'].__name__}"), **options)

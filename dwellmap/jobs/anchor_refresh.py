@@ -50,7 +50,7 @@ class StoredAnchors:
 
     def load_history(self, dwell_lines: DataFrame) -> Counters:
         """Take in the dwell batches from before the daily folders, unless that was done."""
-        store = self._open()
+        store = self._begin()
         if not store.claim_step("history"):
             return {}
         dwell = RejectCounter(classify_dwell(dwell_lines))
@@ -60,7 +60,7 @@ class StoredAnchors:
 
     def apply(self, presence: DailyFeed, days: Iterable[date]) -> Counters:
         """Count the presence of those days that were not applied before."""
-        store = self._open()
+        store = self._begin()
         if not (new_days := store.claim(days)):
             return {}
         lines = RejectCounter(classify_presence(presence.read(new_days)))
@@ -72,13 +72,13 @@ class StoredAnchors:
 
     def totals(self) -> DataFrame:
         """The committed dwell totals."""
-        return self._open().read(TOTALS)
+        return Store(self._spark, self._root).read(TOTALS)
 
     def anchors(self) -> DataFrame:
         """The committed anchors."""
-        return self._open().read(ANCHORS)
+        return Store(self._spark, self._root).read(ANCHORS)
 
-    def _open(self) -> Store:
+    def _begin(self) -> Store:
         store = Store(self._spark, self._root, self._buckets)
         store.pin("ranges", self._ranges)
         return store

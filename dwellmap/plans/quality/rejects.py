@@ -92,6 +92,7 @@ def lookup_last_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
         "prefix": classify_prefixes(archive.lines("prefix_lines")),
     }
     for name, lines in dictionaries.items():
-        logger.info("lines of the %s dictionary by outcome: %s", name, count_outcomes(lines))
+        if skipped := count_outcomes(rejected(lines)):
+            logger.warning("skipped %d lines of the %s dictionary: %s", sum(skipped.values()), name, skipped)
     resolved = {name: resolved_entries(accepted(lines)) for name, lines in dictionaries.items()}
     return _stacked(resolved, "dictionary")

@@ -30,10 +30,10 @@ _ODD_LONGITUDES = ["100.10", "-179.9", "181", ""]
 _ODD_FIELDS = [
     *("", " ", "NULL", "+", "-", "7 ", " 7", "+7", "-7", "007", "7.0", "1e3", "٧", '"', "\\", "<&>"),
     *("2147483648", "-2147483649", "9223372036854775808", "x" * 3000),
-    *("01100000001", "+1100000001", "-1100000001", "1100000000😀", "1100000000 ", "110000"),
+    *("01100000001", "+1100000001", "-1100000001", "1100000000😀", "1100000000\u2028", "110000"),
     *("e2014-10-21 25:10:00", "e2014-10-21 -1:-45", "e2014-02-30 10:00:00", "e2014-10-21  10:00:00"),
     *("2014-10-21 10:00:00", "é2014-10-21 10:00:00", "e2014-10-21 10:00:60", "e0000-01-01 10:00:00"),
-    *("e 2147483647:0", "e +3:+31:x y", "e2014-10-21 10:00:00 ", "2014-10-21", "20140231", "00000101"),
+    *("e 2147483647:0", "e +3:+31:x y", "e2014-10-21 10:00:00\u2028", "2014-10-21", "20140231", "00000101"),
 ]
 
 

@@ -66,4 +66,4 @@ def part_files(folder):
 
 def output_lines(folder):
     """All lines that a job wrote, in the order of the files."""
-    return "".join(part_files(folder)).splitlines()
+    return "".join(part_files(folder)).split("\n")[:-1]
