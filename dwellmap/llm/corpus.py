@@ -7,6 +7,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dwellmap.llm.batches import SLICE_BYTES
 from dwellmap.operators.lookup import broadcast_if_small
 from dwellmap.sources.scratch import written
 from dwellmap.sources.tables import table_path
@@ -16,6 +17,18 @@ WHITE_SPACE = r"\x20\x09-\x0D"
 # Findings grow with the corpus. Beyond some 150,000 of them they are joined by a shuffle.
 MAX_BROADCAST_FINDINGS_BYTES = 2 * 1024 * 1024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand text to Python a few megabytes at a time, unless the session has chosen a size.
+
+    A batch is held several times outside the heap, which at the default of 64 MB costs a task
+    hundreds of megabytes. Plans run lazily, so the setting has to outlast the call that builds one.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The table ``documents``: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwellmap.llm.batches import as_lists, slices
-from dwellmap.llm.corpus import read_documents, row_key, whole_text, with_findings
+from dwellmap.llm.corpus import read_documents, row_key, use_small_batches, whole_text, with_findings
 from dwellmap.llm.incidence import lowest_reachable, shingle_sets, similar
 from dwellmap.operators.graph import connected_components
 from dwellmap.sources.scratch import written
@@ -205,6 +205,7 @@ def _grouped_rows(docs: DataFrame, n: int, threshold: float, block_rows: int) ->
     """Per row: ``key``, ``size``, ``n_links``, and the key of the ``first`` document of its component."""
     if n < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
+    use_small_batches(docs.sparkSession)
     exact = Fraction(threshold).limit_denominator(10**6)
     rows = written(_set_summaries(docs, n))
     first = F.min(F.struct(F.isnull("key.doc_id"), "key")).alias("first")

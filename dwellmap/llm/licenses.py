@@ -17,7 +17,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwellmap.llm.batches import as_lists, byte_set, gram_hashes, rolling_hashes, slices, word_hashes
-from dwellmap.llm.corpus import read_documents, row_key, whole_text, with_fields_of, with_findings
+from dwellmap.llm.corpus import (
+    read_documents,
+    row_key,
+    use_small_batches,
+    whole_text,
+    with_fields_of,
+    with_findings,
+)
 from dwellmap.llm.license_texts import BASE_PHRASES, TEMPLATES, Template
 from dwellmap.operators.lookup import as_lookup
 
@@ -152,6 +159,7 @@ def with_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, k:
     Null and empty texts have no words and no matches, and long ones are read whole. Every row
     stays, also with a null or repeated id, and columns with the new names are replaced.
     """
+    use_small_batches(docs.sparkSession)
     wordings = [_wording(template, k) for template in templates]
 
     @F.arrow_udf(f"struct<n_words: bigint, licenses: array<{_MATCH}>>")

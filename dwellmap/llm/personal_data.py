@@ -14,7 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from dwellmap.llm.corpus import read_documents, row_key, span_summary, whole_text, with_findings
+from dwellmap.llm.corpus import (
+    read_documents,
+    row_key,
+    span_summary,
+    use_small_batches,
+    whole_text,
+    with_findings,
+)
 from dwellmap.llm.identifiers import KINDS, TELLTALE, mentions, seed_spans
 from dwellmap.sources.scratch import written
 
@@ -51,6 +58,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
 
     Its ``value`` is hashed, so that tables of mentions do not spell out personal data.
     """
+    use_small_batches(docs.sparkSession)
     found = docs.select(row_key().alias("key"), F.inline(_per_text(mentions, _MENTIONS)))
     return found.withColumn("value", F.xxhash64("value"))
 

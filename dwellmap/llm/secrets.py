@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellmap.llm.corpus import read_documents, span_summary, whole_text, with_findings
+from dwellmap.llm.corpus import read_documents, span_summary, use_small_batches, whole_text, with_findings
 from dwellmap.llm.trigrams import search_index, trigram_index, trigram_query
 
 _PLACES = ("start", "end", "secret_start", "secret_end")
@@ -68,6 +68,7 @@ def with_secrets(
     Null and empty texts have no spans, and long ones are read whole. Every row stays, also with a
     null or repeated id, and a column ``spans`` is replaced.
     """
+    use_small_batches(docs.sparkSession)
     queries = {number: query for number, rule in enumerate(rules) if (query := trigram_query(rule.pattern))}
     everywhere = [number for number in range(len(rules)) if number not in queries]
     span_type = pa.struct({"kind": pa.string()} | dict.fromkeys(_PLACES, pa.int64()))

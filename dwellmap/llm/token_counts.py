@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from dwellmap.llm.batches import byte_set, offsets_of, slices, split_words
-from dwellmap.llm.corpus import read_documents, tokenizer_file, whole_text, with_fields_of
+from dwellmap.llm.corpus import read_documents, tokenizer_file, use_small_batches, whole_text, with_fields_of
 
 CONTINUATION = "##"
 
@@ -110,6 +110,7 @@ def with_token_counts(docs: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
     vocabulary cannot spell is unknown and counts as one token; there is no limit to its length.
     Null and empty texts count 0. Every row stays, and columns with the new names are replaced.
     """
+    use_small_batches(docs.sparkSession)
     counter = PieceCounter(vocabulary)
 
     @F.arrow_udf(f"struct<{', '.join(f'{name}: bigint' for name in _COUNTS)}>")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dwellmap.llm.batches import byte_set, offsets_of, owners_of, ranges, slices, text_bytes
-from dwellmap.llm.corpus import whole_text
+from dwellmap.llm.corpus import use_small_batches, whole_text
 
 # How a byte-level tokenizer splits text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -127,6 +127,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str | Path, capacity: int, end
     """
     if capacity < 1:
         raise ValueError(f"the capacity must be positive, not {capacity}")
+    use_small_batches(docs.sparkSession)
     encoder = BatchEncoder(tokenizer_path)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

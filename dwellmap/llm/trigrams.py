@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellmap.llm.batches import as_lists, slices, text_bytes
-from dwellmap.llm.corpus import row_key, whole_text
+from dwellmap.llm.corpus import row_key, use_small_batches, whole_text
 
 # A part of a pattern with more spellings than this is taken to match anything.
 MAX_SPELLINGS = 16
@@ -151,6 +151,7 @@ def trigram_index(docs: DataFrame, trigrams: Collection[int] | None = None) -> D
             for rows in slices(batch["text"]):
                 yield _segment(batch["key"][rows], batch["text"][rows], indexed)
 
+    use_small_batches(docs.sparkSession)
     return docs.select(row_key().alias("key"), whole_text().alias("text")).mapInArrow(build, _SEGMENT)
 
 
