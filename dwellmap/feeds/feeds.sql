@@ -60,8 +60,8 @@ checked_signal_lines AS (
                 THEN try_cast(f[3] AS BIGINT)::VARCHAR END AS subscriber,
            CASE WHEN regexp_full_match(clock[1], '[+-]?[0-9]+')
                  AND regexp_full_match(clock[2], '[+-]?[0-9]+')
-                THEN try_cast(2 * try_cast(clock[1] AS INTEGER)::BIGINT
-                              + trunc(try_cast(clock[2] AS INTEGER) / 30) AS INTEGER) END AS slot,
+                THEN ((2 * try_cast(clock[1] AS INTEGER)::BIGINT + trunc(try_cast(clock[2] AS INTEGER) / 30)
+                       + 5 * 2 ** 31) % 2 ** 32 - 2 ** 31)::INTEGER END AS slot,
            CASE WHEN len(f) <> 9 THEN 'bad_field_count'
                 WHEN length(f[3]) <> 11 THEN 'bad_id_length'
                 WHEN subscriber IS NULL THEN 'bad_id_format'

@@ -24,8 +24,9 @@ WORKING_SLOTS: SlotRanges = ((18, 35),)  # 09:00 to 18:00
 
 
 def slot_from(hour: Column, minute: Column) -> Column:
-    """The slot of an hour and minute, with no range check; null if it does not fit 32 bits."""
-    return (hour.cast("bigint") * 2 + (minute / SLOT_MINUTES).cast("bigint")).try_cast("int")
+    """The slot of an hour and minute, with no range check; beyond 32 bits it wraps around."""
+    wide = hour.cast("bigint") * 2 + (minute / SLOT_MINUTES).cast("bigint")
+    return F.shiftright(F.shiftleft(wide, 32), 32).cast("int")
 
 
 def slot_of(ts: ColumnOrName) -> Column:
