@@ -4,6 +4,7 @@ Both searches here first list a small set of candidate pairs, and then check eac
 """
 
 import itertools
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,7 +34,7 @@ def recurring_meetings(visits: DataFrame, min_days: int, min_stations: int) -> D
     if min_stations < 2:
         raise ValueError("min_stations must be at least 2")
     visits = checkpointed(visits.select("subscriber", *_VISIT).distinct())
-    shared = checkpointed(_in_company(visits, _VISIT))
+    shared = checkpointed(in_company(visits, _VISIT))
     searched = checkpointed(_without_busiest_stations(shared, min_stations - 2))
     candidates = _met_in_small_company(searched).union(_met_in_crowds(searched))
     return (
@@ -80,7 +81,7 @@ def _met_in_small_company(visits: DataFrame) -> DataFrame:
     listed_here = F.col("b.in_crowds") | (F.col("a.subscriber") < F.col("b.subscriber"))
     station = F.xxhash64("station")
     return (
-        _tiled_join(visits.where(~F.col("in_crowds")), visits, _VISIT)
+        tiled_join(visits.where(~F.col("in_crowds")), visits, _VISIT)
         .where(listed_here)
         .groupBy(*_ordered_pair("a.subscriber", "b.subscriber"))
         .agg((F.min(station) < F.max(station)).alias("two_stations"))
@@ -91,27 +92,26 @@ def _met_in_small_company(visits: DataFrame) -> DataFrame:
 
 def _met_in_crowds(visits: DataFrame) -> DataFrame:
     """The pairs that met at two stations and whose members are both ``in_crowds``."""
-    own = visits.where("in_crowds").select("subscriber", *_VISIT, F.col("visits").alias("group_size"))
+    together = in_company(visits.where("in_crowds").drop("group_size"), _VISIT)
+    own = together.select("subscriber", *_VISIT, F.col("visits").alias("group_size"))
     two_visits = F.xxhash64("a.station", "a.minute", "b.station", "b.minute")
     signatures = (
-        _tiled_join(own, own, ["subscriber"])
+        tiled_join(own, own, ["subscriber"])
         .where(F.col("a.station") < F.col("b.station"))
         .select("subscriber", two_visits.alias("two_visits"))
     )
     return _pairs_sharing(signatures, "two_visits")
 
 
-def similar_sets(
-    items: DataFrame, threshold: float, min_size: int = 1, recall: float = 0.995, hashes_per_band: int = 3
-) -> DataFrame:
+def similar_sets(items: DataFrame, threshold: float, min_size: int = 1, recall: float = 0.995) -> DataFrame:
     """The pairs of subscribers whose sets have a Jaccard ``similarity`` of ``threshold`` or more.
 
     ``items`` has rows of ``subscriber`` and ``item``. A set is never gathered: it is aggregated to
     a signature of fixed size. Subscribers with equal sets are compared through one of them.
     Candidates agree in two MinHash bands, which a pair that merely shares a popular item rarely
     does. There are enough bands to find a pair right at the threshold with probability ``recall``,
-    so a pair can be missed but never be wrong. More hashes per band mean more hashing and fewer
-    false candidates.
+    so a pair can be missed but never be wrong. Bands get longer as the sets get more, so that
+    buckets do not fill up with strangers, and sets of too different sizes are never paired.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")
@@ -119,6 +119,7 @@ def similar_sets(
     items = checkpointed(items.select("subscriber", "item").distinct().hint("rebalance", "subscriber"))
     members = checkpointed(_with_delegates(items, min_size))
     delegates = members.where(F.col("delegate") == F.col("subscriber"))
+    hashes_per_band = _band_length(delegates.count())
     bands = _bands_needed(threshold**hashes_per_band, recall)
     minima = (F.min(F.xxhash64("band", F.lit(row), "code")) for row in range(hashes_per_band))
     buckets = checkpointed(
@@ -126,12 +127,13 @@ def similar_sets(
         .select("subscriber", F.xxhash64("item").alias("code"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("subscriber", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
+        .agg(F.xxhash64(*minima).alias("bucket"), F.count("*").alias("size"))
         .drop("band")
     )
     common = F.count("*")
+    sizes_fit = F.least("a.size", "b.size") / F.greatest("a.size", "b.size") >= threshold
     across_sets = (
-        _common_rows(_pairs_sharing(buckets, "bucket", at_least=2), items)
+        _common_rows(_pairs_sharing(buckets, "bucket", at_least=2, fit=sizes_fit), items)
         .groupBy(*PAIR)
         .agg((common / (F.max("rows_a") + F.max("rows_b") - common)).alias("similarity"))
         .where(F.col("similarity") >= threshold)
@@ -142,6 +144,11 @@ def similar_sets(
     return across_sets.union(_pairs_sharing(members, "delegate").withColumn("similarity", F.lit(1.0)))
 
 
+def _band_length(n_sets: int) -> int:
+    """Three hashes for hundreds of sets, four for thousands, and one more for each hundredfold."""
+    return max(3, round(2 + math.log(n_sets + 1, 100)))
+
+
 def _bands_needed(agreement: float, recall: float) -> int:
     """The fewest bands of which two agree with probability ``recall``, if one does with ``agreement``."""
     miss = 1 - agreement
@@ -177,13 +184,13 @@ def _common_rows(candidates: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def _in_company(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def in_company(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that share their keys with another row, with the ``group_size``."""
     sizes = df.groupBy(*keys).agg(F.count("*").alias("group_size"))
     return df.join(sizes.where(F.col("group_size") > 1), list(keys))
 
 
-def _tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join on keys so that a large group is shared between tasks; the sides are ``a`` and ``b``.
 
     Both sides carry ``group_size``. Right rows are dealt into tiles and left rows visit each tile.
@@ -194,12 +201,17 @@ def _tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     return visiting.alias("a").join(dealt.alias("b"), [*keys, "_tile"])
 
 
-def _pairs_sharing(df: DataFrame, signature: str, at_least: int = 1) -> DataFrame:
-    """The distinct pairs of subscribers that have ``at_least`` so many signatures in common."""
-    shared = checkpointed(_in_company(df, [signature]))
+def _pairs_sharing(df: DataFrame, signature: str, at_least: int = 1, fit: Column | bool = True) -> DataFrame:
+    """The distinct pairs of subscribers that ``fit`` and have ``at_least`` so many signatures in common.
+
+    A window counts the groups, so that the signatures are built and shuffled once. Counting a large
+    group costs nothing beside pairing it, which is shared between tasks.
+    """
+    sized = df.withColumn("group_size", F.count("*").over(Window.partitionBy(signature)))
+    shared = checkpointed(sized.where(F.col("group_size") > 1))
     return (
-        _tiled_join(shared, shared, [signature])
-        .where(F.col("a.subscriber") < F.col("b.subscriber"))
+        tiled_join(shared, shared, [signature])
+        .where((F.col("a.subscriber") < F.col("b.subscriber")) & fit)
         .groupBy(*_ordered_pair("a.subscriber", "b.subscriber"))
         .count()
         .where(F.col("count") >= at_least)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from dwellmap.functions.totals import exact_sum
 from dwellmap.operators.keyed import union_batches
 from dwellmap.operators.lookup import as_lookup, broadcast_if_small
+from dwellmap.operators.pairs import in_company, tiled_join
+from dwellmap.sources.scratch import checkpointed
 
 USAGE_KEY = ("subscriber", "label_id")
 USAGE_COLUMNS = ("subscriber", "day", "label_id", "times", "flows", "attrs")
@@ -71,25 +73,18 @@ def shared_audiences(uses: DataFrame, min_users: int) -> DataFrame:
 
     ``uses`` has distinct rows of subscriber and label, and is read twice. The result also has
     ``both_users`` and each label's own ``users_a`` and ``users_b``. A pair is no more common than
-    its labels, so rare labels are dropped before any pair is formed; that bounds even the basket
-    of a number that uses everything. Equal baskets are taken apart only once.
+    its labels, so rare labels are dropped before any pair is formed. The basket of a number that
+    uses everything is taken apart by many tasks.
     """
     audiences = uses.groupBy("label_id").agg(F.count("*").alias("users"))
     common = as_lookup(audiences.where(F.col("users") >= min_users))
-    baskets = (
-        uses.join(common, "label_id", "left_semi")
-        .groupBy("subscriber")
-        .agg(F.sort_array(F.collect_list("label_id")).alias("labels"))
-        .groupBy("labels")
-        .agg(F.count("*").alias("owners"))
-    )
-    later_labels = F.slice("labels", F.col("position") + 2, F.size("labels"))
+    baskets = checkpointed(in_company(uses.join(common, "label_id", "left_semi"), ["subscriber"]))
     both_orders = F.stack(F.lit(2), "one", "other", "other", "one").alias("label_a", "label_b")
     return (
-        baskets.select("*", F.posexplode("labels").alias("position", "one"))
-        .select("owners", "one", F.explode(later_labels).alias("other"))
-        .groupBy("one", "other")
-        .agg(F.sum("owners").alias("both_users"))
+        tiled_join(baskets, baskets, ["subscriber"])
+        .where(F.col("a.label_id") < F.col("b.label_id"))
+        .groupBy(F.col("a.label_id").alias("one"), F.col("b.label_id").alias("other"))
+        .agg(F.count("*").alias("both_users"))
         .where(F.col("both_users") >= min_users)
         .select(both_orders, "both_users")
         .join(common.toDF("label_a", "users_a"), "label_a")
