@@ -1,37 +1,43 @@
 """Grouping cells by their daily rhythm and subscribers by their mix of services, with k-means."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dwellmap.feeds.archive import Archive
 from dwellmap.functions.clock import SLOTS_PER_DAY, count_by_slot
 from dwellmap.functions.text import is_proper_id
+from dwellmap.operators.lookup import as_lookup
 from dwellmap.operators.presence import presence_masks
+from dwellmap.operators.ranking import with_rows_before
 from dwellmap.sources.scratch import checkpointed
 
 MAX_STARTS = 8
+MAX_ITERATIONS = 1000
 
-_EVERY_LABEL = 2**31 - 1
+# K-means sends every centre to every task as a dense vector; at this width one has 8 MB.
+MAX_DIMENSIONS = 2**20
+
+_LABEL_BANDS = 1024
 
 
 def with_cluster(points: DataFrame, k: int, seed: int) -> DataFrame:
     """Add the k-means ``cluster`` of each row's ``features``. ``points`` must not be empty.
 
-    Random seeding can leave a cluster unused when most points are equal. The fit is then repeated
-    with more thorough seeding.
+    Random seeding can leave a cluster unused when most points are equal. Such a fit, or one that
+    has not settled, is repeated with more thorough seeding, and in the end refused.
     """
     wanted = points.select(F.xxhash64("features")).distinct().limit(k).count()
     for start in range(MAX_STARTS):
-        k_means = KMeans(
-            k=k, seed=seed + start, initSteps=2 + 2 * start, maxIter=50, tol=1e-3, predictionCol="cluster"
-        )
-        model = k_means.fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) >= wanted:
-            break
-    return model.transform(points)
+        k_means = KMeans(k=k, seed=seed + start, initSteps=2 + 2 * start, maxIter=MAX_ITERATIONS, tol=1e-3)
+        model = k_means.setPredictionCol("cluster").fit(points)
+        used = sum(size > 0 for size in model.summary.clusterSizes)
+        if used >= wanted and model.summary.numIter < MAX_ITERATIONS:
+            return model.transform(points)
+    raise RuntimeError(f"k-means did not settle on {wanted} clusters in {MAX_STARTS} starts")
 
 
 def rhythm_clusters(masks: DataFrame, k: int, min_presences: int = SLOTS_PER_DAY, seed: int = 0) -> DataFrame:
@@ -61,25 +67,37 @@ def cell_rhythm_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> Da
     return rhythm_clusters(presence_masks(Archive(spark, tables_dir).located_signals()), k)
 
 
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """A sparse vector without a user function: JSON is the one built-in way into that type."""
+    layout = "struct<type: int, size: int, indices: array<int>, values: array<double>>"
+    parts = F.struct(F.lit(0), F.lit(size), indices, values).cast(layout)
+    text = F.to_json(F.struct(parts.alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
+
+
 def service_segments(usage: DataFrame, k: int, seed: int = 0) -> DataFrame:
     """Cluster subscribers by each label's share of their ``label_days``, the days a label was used.
 
-    A subscriber's list has at most one entry per day and label, however many lines they have.
+    Labels are numbered in a table and joined, so no vocabulary is collected.
     """
-    subscribers = checkpointed(
-        usage.where(is_proper_id("subscriber"))
-        .select("subscriber", "day", "label_id")
-        .distinct()
+    people = usage.where(is_proper_id("subscriber"))
+    days = checkpointed(people.groupBy("subscriber", "label_id").agg(F.count_distinct("day").alias("days")))
+    band = F.pmod(F.xxhash64("label_id"), F.lit(_LABEL_BANDS))
+    numbered = with_rows_before(days.select("label_id").distinct(), [], ["label_id"], band, F.lit(1))
+    labels = as_lookup(numbered.select("label_id", F.col("rows_before").alias("number")))
+    if (n_labels := labels.count()) > MAX_DIMENSIONS:
+        raise ValueError(f"{n_labels} labels are too many to cluster by; the most is {MAX_DIMENSIONS}")
+    mix = F.sort_array(F.collect_list(F.struct("number", "days"))).alias("mix")
+    shares = F.transform("mix.days", lambda n: n / F.col("label_days"))
+    features = _sparse_vector(n_labels, F.col("mix.number"), shares)
+    profiles = checkpointed(
+        days.join(labels, "label_id")
         .groupBy("subscriber")
-        .agg(F.count("*").alias("label_days"), F.collect_list("label_id").alias("labels"))
+        .agg(F.sum("days").alias("label_days"), mix)
+        .select("subscriber", "label_days", features.alias("features"))
     )
-    if subscribers.isEmpty():
-        return subscribers.drop("labels").withColumn("segment", F.lit(0))
-    counter = CountVectorizer(inputCol="labels", outputCol="days", vocabSize=_EVERY_LABEL)
-    to_shares = Normalizer(p=1.0, inputCol="days", outputCol="features")
-    profiles = to_shares.transform(counter.fit(subscribers).transform(subscribers))
-    segment = F.col("cluster").alias("segment")
-    return with_cluster(profiles, k, seed).select("subscriber", "label_days", segment)
+    clustered = with_cluster(profiles, k, seed) if n_labels else profiles.withColumn("cluster", F.lit(0))
+    return clustered.select("subscriber", "label_days", F.col("cluster").alias("segment"))
 
 
 def usage_segments(spark: SparkSession, tables_dir: str, k: int = 6) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from dwellmap.feeds.archive import LAST_WEEK, Archive
 from dwellmap.functions.clock import day_of
 from dwellmap.functions.geometry import cell
-from dwellmap.operators.ranking import top_n
 from dwellmap.operators.sequences import consecutive_pairs
 from dwellmap.sources.scratch import checkpointed
 
@@ -21,7 +20,6 @@ CONTEXT_WEIGHTS = {
     ("came_from", "here"): 0.5,
     ("here",): 0.5,
 }
-CANDIDATES_PER_CONTEXT = 3
 # Imaginary moves added to every context, so that one seen only once or twice says little.
 PRIOR_MOVES = 3
 
@@ -52,35 +50,38 @@ def _in_each_context(moves: DataFrame) -> DataFrame:
 
 
 def _learn_successors(moves: DataFrame) -> DataFrame:
-    """The leading ``candidate`` cells of each context, with their weighted ``vote``."""
+    """Every ``candidate`` cell that has followed a context, with its weighted ``vote``."""
     counts = _in_each_context(moves).groupBy("context", "weight", "entered").count()
     seen = F.sum("count").over(Window.partitionBy("context"))
-    voted = counts.withColumn("vote", F.col("weight") * F.col("count") / (seen + PRIOR_MOVES))
-    leading = top_n(voted, ["context"], [F.desc("count"), "entered"], CANDIDATES_PER_CONTEXT)
-    # Decimal votes add up to the same total in any order, so ties break the same on every run.
-    vote = F.col("vote").cast("decimal(8,7)")
-    return leading.select("context", F.col("entered").alias("candidate"), vote)
+    # Integer votes add up to the same total in any order, so ties break the same on every run.
+    vote = F.ceil(10**9 * F.col("weight") * F.col("count") / (seen + PRIOR_MOVES)).alias("vote")
+    return counts.select("context", F.col("entered").alias("candidate"), vote)
 
 
 def predict_moves(located: DataFrame, cutoff: date) -> DataFrame:
     """Predict each move from ``cutoff`` on with Markov chains learned from the moves before it.
 
-    The chains of all contexts vote. If none knows the situation, the prediction is the cell the
-    subscriber came from, or else the present one.
+    The chains of all contexts vote, once for each distinct situation. If none knows it, the
+    prediction is the cell the subscriber came from, or else the present one.
     """
     moves = checkpointed(_moves(located))
     successors = _learn_successors(moves.where(F.col("end_day") < cutoff))
-    move = ["subscriber", "ts", "here", "entered", "came_from"]
+    coming = moves.where(day_of("ts") >= cutoff)
+    situation = ["subscriber", "here", "came_from"]
     elsewhere = F.col("candidate") != F.col("here")
     winner = F.min_by("candidate", F.when(elsewhere, F.struct(-F.col("votes"), "candidate")))
-    return (
-        _in_each_context(moves.where(day_of("ts") >= cutoff))
+    predictions = (
+        _in_each_context(coming.select(situation).distinct())
         .join(successors, "context", "left")
-        .repartition("subscriber", "ts")
-        .groupBy(*move, "candidate")
+        .repartition(*situation)
+        .groupBy(*situation, "candidate")
         .agg(F.sum("vote").alias("votes"))
-        .groupBy(*move)
+        .groupBy(situation)
         .agg(F.coalesce(winner, "came_from", "here").alias("predicted"))
+        .select(F.struct(situation).alias("situation"), "predicted")
+    )
+    return (
+        coming.join(predictions, F.struct(situation) == F.col("situation"))
         .select("subscriber", "ts", "here.*", "entered.*", "predicted.*")
         .toDF("subscriber", "ts", "x", "y", "next_x", "next_y", "predicted_x", "predicted_y")
     )

@@ -12,20 +12,17 @@ from dwellmap.operators.ranking import top_n, with_rows_before
 from dwellmap.operators.usage import USAGE_KEY, shared_audiences
 from dwellmap.sources.scratch import checkpointed
 
-# Labels used by a smaller share of subscribers say too little about taste. Leaving them out of the
-# similarities also bounds the number of labels that can be paired.
-MIN_AUDIENCE_SHARE = 0.001
 
-
-def _related_offers(uses: DataFrame, neighbours: int) -> DataFrame:
-    """For every label a subscriber uses, its nearest labels by the cosine of their audiences."""
-    min_users = max(2, int(uses.select("subscriber").distinct().count() * MIN_AUDIENCE_SHARE))
+def _related_offers(uses: DataFrame) -> DataFrame:
+    """For every label a subscriber uses, all labels used with it, by the cosine of their audiences."""
     cosine = F.col("both_users") / F.sqrt(F.col("users_a").cast("double") * F.col("users_b"))
-    # Decimal scores add up to the same total in any order, so ties break the same on every run.
-    pairs = shared_audiences(uses, min_users).withColumn("score", cosine.cast("decimal(8,7)"))
-    nearest = top_n(pairs, ["label_a"], [F.desc("score"), "label_b"], neighbours)
-    model = as_lookup(nearest.select("label_a", F.col("label_b").alias("label_id"), "score"))
-    return uses.toDF("subscriber", "label_a").join(model, "label_a").drop("label_a")
+    # Integer scores add up to the same total in any order, so ties break the same on every run.
+    score = F.ceil(cosine * 10**7).alias("score")
+    model = as_lookup(shared_audiences(uses, 1).select("label_a", F.col("label_b").alias("label_id"), score))
+    # Few rows cause much work here. Dealt by subscriber, their offers add up before they are shuffled.
+    tasks = uses.sparkSession.sparkContext.defaultParallelism
+    dealt = uses.toDF("subscriber", "label_a").repartition(tasks, "subscriber")
+    return dealt.join(model, "label_a").drop("label_a")
 
 
 def _popular_offers(uses: DataFrame, n: int) -> DataFrame:
@@ -37,14 +34,14 @@ def _popular_offers(uses: DataFrame, n: int) -> DataFrame:
     return uses.groupBy("subscriber").count().select("subscriber", places).join(chart, "place")
 
 
-def recommend_labels(usage: DataFrame, n: int = 5, neighbours: int = 30) -> DataFrame:
-    """Each subscriber's ``n`` best unused labels, by item-based nearest neighbours.
+def recommend_labels(usage: DataFrame, n: int = 5) -> DataFrame:
+    """Each subscriber's ``n`` best unused labels, by item-based similarity over all labels.
 
     A label scores the sum of its similarities to the subscriber's labels. Popular labels fill a
     list that would stay short, so it has fewer than ``n`` only if no more labels exist.
     """
     uses = checkpointed(usage.where(is_proper_id("subscriber")).select(*USAGE_KEY).distinct())
-    offers = _related_offers(uses, neighbours)
+    offers = _related_offers(uses)
     for more in (_popular_offers(uses, n), uses.withColumn("used", F.lit(True))):
         offers = offers.unionByName(more, allowMissingColumns=True)
     scored = offers.groupBy(*USAGE_KEY).agg(

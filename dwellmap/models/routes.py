@@ -2,42 +2,59 @@
 
 One subscriber's signals are too far apart to show a route, but everybody's moves together trace
 the roads. A gap is split at the waypoint that most people link to both of its ends, and so on for
-each half. What remains is drawn as straight lines.
+each half. What remains is drawn as straight lines. A waypoint lies in the rectangle that its two
+ends span, so a route never turns back on either axis and never enters a cell twice.
 """
 
+from math import pi
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwellmap.feeds.archive import Archive
 from dwellmap.feeds.dictionaries import cosited_stations
-from dwellmap.functions.geometry import cell_distance, steps_apart, within_reach
+from dwellmap.functions.geometry import CELL_KM, EARTH_RADIUS_KM, cell_distance, steps_apart, within_reach
 from dwellmap.operators.graph import both_ways
+from dwellmap.operators.keyed import union_batches
 from dwellmap.operators.lookup import as_lookup
 from dwellmap.operators.moves import cell_moves, travelled_links, without_flicker
 from dwellmap.operators.presence import locate_signals
 from dwellmap.sources.scratch import checkpointed
 
-MAX_LEG_SECONDS = 2 * 3600
+# After a longer silence a subscriber may have been anywhere, so the route is only the likeliest way.
+LONG_GAP_SECONDS = 2 * 3600
 # Slower moves may include a stop somewhere else, so they teach nothing about roads.
 DIRECT_MOVE_SECONDS = 1800
-HALVINGS = 6
 
 # A waypoint that makes the way 10% longer keeps about half of its support.
 _DETOUR_EXPONENT = 8
+_SPLITS_PER_CHECKPOINT = 8
 
 
 def find_legs(located: DataFrame) -> DataFrame:
-    """The moves that remain without flicker and that a person could have made in the time."""
-    moves = cell_moves(without_flicker(located), MAX_LEG_SECONDS)
-    return moves.where((F.col("seconds") > 0) & within_reach("src", "dst", F.col("seconds")))
+    """Every change of cell that remains without flicker, with its ``kind``.
+
+    A leg is ``ordinary``, follows a ``long_gap``, or is a ``jump`` that nobody could have travelled.
+    """
+    moves = cell_moves(checkpointed(without_flicker(located)), within=None)
+    seconds = F.col("seconds")
+    on_earth = cell_distance("src", "dst") * CELL_KM <= pi * EARTH_RADIUS_KM
+    possible = (seconds > 0) & within_reach("src", "dst", seconds) & on_earth
+    kind = F.when(~possible, "jump").when(seconds > LONG_GAP_SECONDS, "long_gap").otherwise("ordinary")
+    return moves.withColumn("kind", kind)
+
+
+def _lies_between(axis: str) -> Column:
+    ends = (f"src.{axis}", f"dst.{axis}")
+    return F.col(f"via.{axis}").between(F.least(*ends), F.greatest(*ends))
 
 
 def learn_waypoints(gaps: DataFrame, links: DataFrame) -> DataFrame:
     """The best cell ``via`` for each gap ``src``, ``dst`` that has one, in both directions.
 
-    A waypoint is linked to both ends and nearer to each than they are to each other. It is the
-    better the more people travelled both links, the smaller the detour and the more evenly it
-    divides the gap. Candidates are listed from the end with fewer links, so hubs stay cheap.
+    A waypoint is linked to both ends and lies between them on both axes. It is the better the
+    more people travelled both links, the smaller the detour and the more evenly it divides the
+    gap. Candidates are listed from the end with fewer links, so hubs stay cheap.
     """
     degrees = links.groupBy("src").count()
     turn = F.struct("src_links", "src") > F.struct("dst_links", "dst")
@@ -58,7 +75,7 @@ def learn_waypoints(gaps: DataFrame, links: DataFrame) -> DataFrame:
     return both_ways(
         oriented.repartition(tasks, "src", "dst")
         .join(links.toDF("src", "via", "people_in"), "src")
-        .where(F.greatest(first, second) < direct)
+        .where(_lies_between("x") & _lies_between("y"))
         .join(links.toDF("via", "dst", "people_out"), ["via", "dst"])
         .groupBy("src", "dst")
         .agg(F.max_by("via", F.struct(support, "via")).alias("via"))
@@ -66,27 +83,32 @@ def learn_waypoints(gaps: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _hops(gaps: DataFrame, waypoints: DataFrame) -> DataFrame:
-    """Split each gap at its waypoints into hops from ``start`` to ``end``, in order of ``hop``."""
+    """Split each gap into hops from ``start`` to ``end``, until no hop has a waypoint left."""
 
-    def hop(half: int, start: str, end: str) -> Column:
-        number = (2 * F.col("hop") + half).alias("hop")
-        return F.struct(number, F.col(start).alias("start"), F.col(end).alias("end"))
+    def hop(start: str, end: str) -> Column:
+        return F.struct(F.col(start).alias("start"), F.col(end).alias("end"))
 
-    whole = F.array(hop(0, "start", "end"))
-    halves = F.array(hop(0, "start", "via"), hop(1, "via", "end"))
-    split = F.inline(F.when(F.isnull("via"), whole).otherwise(halves))
+    halves = F.array(hop("start", "via"), hop("via", "end"))
+    split = F.inline(F.when(F.isnull("via"), F.array(hop("start", "end"))).otherwise(halves))
     lookup = waypoints.toDF("start", "end", "via")
-    hops = gaps.withColumns({"hop": F.lit(0), "start": F.col("src"), "end": F.col("dst")})
-    for _ in range(HALVINGS):
-        hops = hops.join(lookup, ["start", "end"], "left").select("src", "dst", split)
-    return hops
+    hops, finished = gaps.withColumns({"start": F.col("src"), "end": F.col("dst")}), []
+    while True:
+        for _ in range(_SPLITS_PER_CHECKPOINT):
+            joined = hops.join(lookup, ["start", "end"], "left")
+            hops = joined.select("src", "dst", split, F.isnull("via").alias("whole"))
+        hops = checkpointed(hops)
+        finished.append(hops.where("whole"))
+        hops = hops.where(~F.col("whole"))
+        if hops.isEmpty():
+            return union_batches(*finished)
 
 
 def _cell_by_cell(hops: DataFrame) -> DataFrame:
     """Draw each route's hops as straight lines of touching cells, numbered by ``step`` from 0."""
     length, along = F.col("length"), F.col("along")
-    before = F.sum(length).over(Window.partitionBy("src", "dst").orderBy("hop")) - length
-    first = F.when(F.col("hop") == 0, 0).otherwise(1)
+    outwards = Window.partitionBy("src", "dst").orderBy(cell_distance("src", "start"))
+    before = F.sum(length).over(outwards) - length
+    first = F.when(F.col("start") == F.col("src"), 0).otherwise(1)
 
     def coordinate(axis: str) -> Column:
         start, end = F.col(f"start.{axis}"), F.col(f"end.{axis}")
@@ -110,13 +132,18 @@ def route_legs(legs: DataFrame, known_legs: DataFrame) -> DataFrame:
     """Every cell of every leg's route, as learned from ``known_legs``; consecutive steps touch.
 
     ``evidence`` is *observed* at a leg's two ends, *learned* at waypoints and *interpolated* on
-    the lines between. Each distinct pair of end cells is routed once, however many legs share it.
+    the lines between. A jump has just its two ends. Each distinct pair of end cells is routed once,
+    however many legs share it.
     """
-    links = as_lookup(travelled_links(known_legs.where(F.col("seconds") <= DIRECT_MOVE_SECONDS)))
-    gaps = legs.select("src", "dst").distinct()
+    travelled = F.col("kind") != "jump"
+    direct = known_legs.where(travelled & (F.col("seconds") <= DIRECT_MOVE_SECONDS))
+    links = as_lookup(travelled_links(direct))
+    gaps = legs.where(travelled).select("src", "dst").distinct()
     waypoints = as_lookup(learn_waypoints(gaps.union(links.select("src", "dst")), links))
-    routes = _cell_by_cell(_hops(gaps, waypoints))
-    return legs.join(routes, ["src", "dst"]).drop("src", "dst", "seconds")
+    routed = legs.where(travelled).join(_cell_by_cell(_hops(gaps, waypoints)), ["src", "dst"])
+    ends = legs.where(~travelled).select("*", F.posexplode(F.array("src", "dst")).alias("step", "end"))
+    jumps = ends.select(*legs.columns, "step", "end.*", F.lit("observed").alias("evidence"))
+    return routed.unionByName(jumps).drop("src", "dst", "seconds")
 
 
 def route_reconstruction(spark: SparkSession, tables_dir: str) -> DataFrame:

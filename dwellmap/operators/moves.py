@@ -6,14 +6,20 @@ from pyspark.sql import functions as F
 from dwellmap.functions.clock import seconds_between
 from dwellmap.functions.geometry import cell
 from dwellmap.operators.graph import both_ways
-from dwellmap.operators.sequences import with_neighbours
+from dwellmap.operators.sequences import consecutive_pairs, with_neighbours
 
 
-def cell_moves(located: DataFrame, within: int = 1800) -> DataFrame:
-    """Consecutive points of a subscriber in different cells ``src`` and ``dst``, ``within`` some seconds."""
+def cell_moves(located: DataFrame, within: int | None = 1800) -> DataFrame:
+    """Consecutive points of a subscriber in different cells ``src`` and ``dst``.
+
+    They are at most ``within`` seconds apart, or with ``None`` any time.
+    """
+    if within is None:
+        pairs = consecutive_pairs(located, "subscriber", ["x", "y"])
+    else:
+        pairs = with_neighbours(located, "subscriber", ["x", "y"], within, next=1)
     return (
-        with_neighbours(located, "subscriber", ["x", "y"], within, next=1)
-        .where(F.isnotnull("next") & (cell() != cell("next.")))
+        pairs.where(F.isnotnull("next") & (cell() != cell("next.")))
         .select(
             "subscriber",
             F.col("ts").alias("depart_ts"),

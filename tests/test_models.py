@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dwellmap.feeds.archive import LAST_WEEK, Archive
 from dwellmap.models import anomalies, churn, clusters, forecast, next_cell, recommendations, routes
+from dwellmap.operators.moves import without_flicker
 from dwellmap.sources.scratch import checkpointed
 from tests.support.results import assert_rows, rows, sql_rows
 from tests.support.tables import frame
@@ -70,6 +71,13 @@ def test_few_different_profiles_each_get_a_segment(spark, labels):
     assert len({row.segment for row in clusters.service_segments(usage, 6).collect()}) == len(set(labels))
 
 
+def test_an_unsettled_fit_is_refused(spark, hostile_dir, monkeypatch):
+    monkeypatch.setattr(clusters, "MAX_ITERATIONS", 1)
+    monkeypatch.setattr(clusters, "MAX_STARTS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        clusters.usage_segments(spark, hostile_dir)
+
+
 def test_churn_risk_ranks_and_is_calibrated(spark, large_dir):
     found = churn.churn_prediction(spark, large_dir).toPandas()
     truth = """
@@ -117,6 +125,31 @@ def test_next_cell_does_not_see_later_points(spark, hostile_dir):
     assert {row[6:] for row in full} <= set(sql_rows(hostile_dir, "SELECT x, y FROM grid"))
 
 
+def test_a_cell_that_is_fourth_in_every_context_can_win(spark, monkeypatch):
+    monkeypatch.setattr(next_cell, "CONTEXT_WEIGHTS", {("subscriber",): 1.0, ("here",): 1.0})
+    home, square, fourth = (0, 0), (1, 1), (9, 9)
+
+    def tour(start, favourites):
+        return [cell for goal in favourites * 5 + [fourth] * 4 for cell in (start, goal)]
+
+    own_places = [cell for cell in tour(home, [(2, 0), (3, 0), (4, 0)]) if cell != home][:15]
+    for place in (3, 7, 11, 15):
+        own_places.insert(place, fourth)
+    tracks = {"me": [home, *own_places], "other": tour(square, [(0, 2), (0, 3), (0, 4)])}
+    past, now = datetime(2014, 11, 1), datetime(2014, 11, 12)
+    points = [(who, past + timedelta(minutes=n), *c) for who in tracks for n, c in enumerate(tracks[who])]
+    points += [("me", now, *square), ("me", now + timedelta(minutes=1), *home)]
+    assert rows(next_cell.predict_moves(frame(spark, points, POINTS), LAST_WEEK))[0][6:] == fourth
+
+
+def test_a_niche_label_is_recommended_ahead_of_popular_ones(spark):
+    """Among 3,000 made-up subscribers, one links two rare labels."""
+    uses = [(n, f"popular{n % 7}") for n in range(2, 3000)] + [(0, "rare"), (1, "rare"), (1, "niche")]
+    usage = frame(spark, [(str(13_000_000_000 + n), LAST_WEEK, label, 1) for n, label in uses], USAGE)
+    best = recommendations.recommend_labels(usage).where("subscriber = '13000000000' AND rank = 1")
+    assert best.first().label_id == "niche"
+
+
 def labels_used(tables_dir, when):
     select = f"SELECT subscriber, list(label_id) FROM daily_usage_rows WHERE proper_id AND {when} GROUP BY 1"
     return defaultdict(set, {who: set(labels) for who, labels in sql_rows(tables_dir, select)})
@@ -217,7 +250,9 @@ def test_a_route_follows_the_road_that_others_took_and_ignores_flicker(spark):
     track = {0: (0, 0), 10: (0, 1), 20: (0, 0), 3600: (4, 4), 3601: (900, 900)}
     points += [("sparse", start + timedelta(seconds=second), *cell) for second, cell in track.items()]
     legs = checkpointed(routes.find_legs(frame(spark, points, POINTS)))
-    found = routes.route_legs(legs, legs).where("subscriber = 'sparse'").orderBy("step").collect()
+    sparse = routes.route_legs(legs, legs).where("subscriber = 'sparse'")
+    *found, take_off, landing = sparse.orderBy("depart_ts", "step").collect()
+    assert [(row.kind, row.x) for row in (take_off, landing)] == [("jump", 4), ("jump", 900)]
     assert [(row.x, row.y) for row in found] == [(x, 0) for x in range(5)] + [(4, y) for y in range(1, 5)]
     between = ["interpolated"] * 3
     assert [row.evidence for row in found] == ["observed", *between, "learned", *between, "observed"]
@@ -230,24 +265,46 @@ def test_routes_pass_hidden_sightings_more_often_than_straight_lines(spark, larg
     for first, second in pairwise(sorted(legs.where(held_out).collect())):
         goes_on = (first.subscriber, first.arrive_ts) == (second.subscriber, second.depart_ts)
         apart = np.abs(np.diff([first.src, first.dst, second.dst, first.src], axis=0)).max(axis=1)
+        goes_on = goes_on and first.kind == second.kind == "ordinary"
         if goes_on and min(apart) > 2 and first.seconds + second.seconds < 2400:
-            hidden[first.subscriber, first.depart_ts, second.arrive_ts, first.src, second.dst, 0] = first.dst
+            leg = (first.subscriber, first.depart_ts, second.arrive_ts, first.src, second.dst, 0, "ordinary")
+            hidden[leg] = first.dst
 
-    def hit_rate(known_legs):
+    def hits_and_cells(known_legs):
         found = routes.route_legs(spark.createDataFrame(list(hidden), legs.schema), known_legs)
-        passed = set(rows(found.select("subscriber", "depart_ts", "x", "y")))
-        return np.mean([(*leg[:2], *cell) in passed for leg, cell in hidden.items()])
+        passed = rows(found.select("subscriber", "depart_ts", "x", "y"))
+        return len({(*leg[:2], *cell) for leg, cell in hidden.items()}.intersection(passed)), len(passed)
 
+    more_hits, more_cells = np.divide(hits_and_cells(legs.where(~held_out)), hits_and_cells(legs.limit(0)))
     assert len(hidden) > 500
-    assert hit_rate(legs.where(~held_out)) > 1.5 * hit_rate(legs.limit(0))
+    assert more_hits > 1.5 and more_cells < 1.1
+
+
+def test_splitting_goes_on_until_no_waypoint_is_left(spark):
+    """Each cell of a made-up road is linked to the next and to the last, so every split peels off one."""
+    start, end = datetime(2024, 1, 1, 8), 40
+    trips = [(x, goal, 600) for x in range(0, end, 2) for goal in (x + 2, end)] + [(0, end, 3 * 86_400)]
+    points = [
+        (str(n), start + timedelta(seconds=second), x, 0)
+        for n, (src, dst, seconds) in enumerate(trips)
+        for second, x in ((0, src), (seconds, dst))
+    ]
+    legs = checkpointed(routes.find_legs(frame(spark, points, POINTS)))
+    learned = routes.route_legs(legs, legs).where("kind = 'long_gap' AND evidence = 'learned'")
+    assert_rows(learned.select("x"), [(x,) for x in range(2, end, 2)])
 
 
-def test_every_route_is_a_chain_of_touching_cells(spark, hostile_dir):
+def test_every_change_of_cell_has_a_route_of_touching_cells_without_a_loop(spark, tables_dir):
+    located = Archive(spark, tables_dir).located_signals()
+    legs = checkpointed(routes.find_legs(located))
     paths = defaultdict(list)
-    for row in sorted(routes.route_reconstruction(spark, hostile_dir).collect()):
-        paths[row.subscriber, row.depart_ts].append(row)
-    assert paths
+    for row in routes.route_legs(legs.withColumn("origin", F.col("src")), legs).orderBy("step").collect():
+        paths[row.subscriber, row.depart_ts, *row.origin].append(row)
+    points = pairwise(sorted(rows(without_flicker(located))))
+    changes = {a: b[2:] for a, b in points if a[0] == b[0] and a[2:] != b[2:]}
+    assert changes and {leg: (path[-1].x, path[-1].y) for leg, path in paths.items()} == changes
     for path in paths.values():
-        assert [row.step for row in path] == list(range(len(path)))
+        assert [row.step for row in path] == list(range(len({(row.x, row.y) for row in path})))
         assert path[0].evidence == path[-1].evidence == "observed"
-        assert all(max(abs(a.x - b.x), abs(a.y - b.y)) == 1 for a, b in pairwise(path))
+        touching = all(max(abs(a.x - b.x), abs(a.y - b.y)) == 1 for a, b in pairwise(path))
+        assert len(path) == 2 if path[0].kind == "jump" else touching
