@@ -26,12 +26,18 @@ DWELL = Table("dwell", "subscriber string, x int, y int, times bigint", "subscri
 
 
 def run_anchor_chain(
-    spark: SparkSession, root: str, dictionary: str, ranges: SlotRanges, output: str, runs: int = 2
+    spark: SparkSession,
+    root: str,
+    dictionary: str,
+    ranges: SlotRanges,
+    output: str,
+    runs: int = 2,
+    last_day: date | None = None,
 ) -> Counters:
     """Find each subscriber's anchor cell for the slot ranges from the daily logs below ``root``.
 
-    The logs are taken in ``runs`` stretches of days. Called again with the same ``output``, the
-    job goes on after the last stretch or stage that finished.
+    The logs up to ``last_day``, by default yesterday, are taken in ``runs`` stretches of days. Called
+    again with the same ``output``, the job goes on after the last stretch or stage that finished.
     """
     check_slot_ranges(ranges)
     entries = read_numbered_lines(spark, dictionary)
@@ -39,7 +45,7 @@ def run_anchor_chain(
     store.pin("ranges", ranges)
 
     # The first attempt fixes the days, so a folder that lands during a stop changes nothing.
-    logs = TextFolders(spark, root)
+    logs = TextFolders(spark, root, last_day)
     days = store.progress.setdefault("days", [day.isoformat() for day in logs.days()])
     grid = station_grid(entries)
     for stretch in in_runs([date.fromisoformat(day) for day in days], runs):

@@ -13,21 +13,23 @@ from dwellmap.operators.anchors import DWELL_COLUMNS, DWELL_KEY, dominant_cell
 from dwellmap.operators.keyed import sum_by
 from dwellmap.operators.presence import filter_slots
 from dwellmap.operators.quality import RejectCounter
-from dwellmap.sources.daily import DailyFeed, LineTable, TextFolders, in_runs
-from dwellmap.sources.scratch import checkpointed, scratch_path
+from dwellmap.sources.daily import DailyFeed, LineTable, TextFolders, claim_days, in_runs
+from dwellmap.sources.scratch import scratch_path
 from dwellmap.sources.store import DEFAULT_BUCKETS, Store, Table
 from dwellmap.sources.tables import read_table
 from dwellmap.sources.text import Paths, read_lines
 
 _SCHEMA = "subscriber string, x int, y int, times bigint, last_folder date"
-TOTALS = Table("totals", _SCHEMA, "subscriber", bucketed=True)
-ANCHORS = Table("anchors", _SCHEMA, "subscriber", bucketed=True)
 
 
 def _add_up(rows: DataFrame) -> DataFrame:
     return sum_by(rows, DWELL_KEY, ["times"], order_by=["last_folder"])
 
 
+TOTALS = Table("totals", _SCHEMA, "subscriber", bucketed=True, combine=_add_up)
+ANCHORS = Table("anchors", _SCHEMA, "subscriber", bucketed=True, revisable=True)
+
+
 def _anchors_of(totals: DataFrame) -> DataFrame:
     latest = totals.groupBy("subscriber").agg(F.max("last_folder").alias("last_folder"))
     return dominant_cell(totals).join(latest, "subscriber")
@@ -61,7 +63,7 @@ class StoredAnchors:
     def apply(self, presence: DailyFeed, days: Iterable[date]) -> Counters:
         """Count the presence of those days that were not applied before."""
         store = self._begin()
-        if not (new_days := store.claim(days)):
+        if not (new_days := claim_days(store, presence, days)):
             return {}
         lines = RejectCounter(classify_presence(presence.read(new_days)))
         counts = filter_slots(lines.accepted, self._ranges).select(
@@ -84,8 +86,7 @@ class StoredAnchors:
         return store
 
     def _commit(self, store: Store, counts: DataFrame) -> None:
-        changes = checkpointed(_add_up(counts))
-        store.merge(TOTALS, changes, _add_up)
+        changes = store.append(TOTALS, _add_up(counts))
         store.refresh(ANCHORS, TOTALS, changes.select("subscriber"), _anchors_of)
         store.commit()
 

@@ -11,25 +11,27 @@ from dwellmap.feeds.usage import classify_usage
 from dwellmap.jobs import Counters
 from dwellmap.operators.quality import RejectCounter
 from dwellmap.operators.usage import usage_totals
-from dwellmap.sources.daily import DailyFeed, LineTable, TextFolders, in_runs
+from dwellmap.sources.daily import DailyFeed, LineTable, TextFolders, claim_days, in_runs
 from dwellmap.sources.scratch import scratch_path
 from dwellmap.sources.store import DEFAULT_BUCKETS, Store, Table
 from dwellmap.sources.tables import read_table
 from dwellmap.sources.text import Paths, read_lines
 
+
+def _add_up(rows: DataFrame) -> DataFrame:
+    return usage_totals(rows, keep_max=["last_folder"])
+
+
 TOTALS = Table(
     "totals",
     "subscriber string, day date, label_id string, times bigint, flows bigint, attrs string, "
     "last_folder date",
     "subscriber",
     bucketed=True,
+    combine=_add_up,
 )
 
 
-def _add_up(rows: DataFrame) -> DataFrame:
-    return usage_totals(rows, keep_max=["last_folder"])
-
-
 class StoredUsage:
     """Usage totals below ``root``. Every call is one commit and is safe to repeat.
 
@@ -50,7 +52,7 @@ class StoredUsage:
     def apply(self, usage: DailyFeed, days: Iterable[date]) -> Counters:
         """Add the usage of those days that were not applied before."""
         store = self._open()
-        if not (new_days := store.claim(days)):
+        if not (new_days := claim_days(store, usage, days)):
             return {}
         return {"input": self._commit(store, usage.read(new_days))}
 
@@ -61,7 +63,7 @@ class StoredUsage:
     def _commit(self, store: Store, lines: DataFrame) -> dict[str, int]:
         usage = RejectCounter(classify_usage(lines))
         changes = _add_up(usage.accepted.withColumnRenamed("folder_day", "last_folder"))
-        store.merge(TOTALS, changes, _add_up)
+        store.append(TOTALS, changes)
         counts = usage.counts()
         store.count(counts)
         store.commit()

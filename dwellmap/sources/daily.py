@@ -1,15 +1,20 @@
 """A feed delivered day by day, for jobs that take in whole days and remember which."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from math import ceil
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellmap.sources.text import list_days, read_days
+from dwellmap.sources.filesystem import FileSystem
+from dwellmap.sources.store import Store
+from dwellmap.sources.text import day_folder, list_days, read_days
+
+logger = logging.getLogger(__name__)
 
 
 class DailyFeed(Protocol):
@@ -21,12 +26,16 @@ class DailyFeed(Protocol):
     def read(self, days: Sequence[date]) -> DataFrame:
         """The ``folder_day`` and ``line`` of these days."""
 
+    def sizes(self, days: Iterable[date]) -> dict[date, int]:
+        """The bytes delivered for each of these days, as far as the feed can tell without reading."""
+
 
 @dataclass(frozen=True)
 class TextFolders:
     """A feed kept as text files in ``<root>/yyyy/MM/dd``.
 
-    A folder is taken in only once, so give ``last_day`` to leave out those still being filled.
+    A folder is taken in only once, so those after ``last_day`` are left to fill. By default that is
+    yesterday.
     """
 
     spark: SparkSession
@@ -34,13 +43,20 @@ class TextFolders:
     last_day: date | None = None
 
     def days(self) -> list[date]:
-        """The days that have a folder."""
-        return [day for day in list_days(self.spark, self.root) if day <= (self.last_day or date.max)]
+        """The finished days that have a folder."""
+        last_day = self.last_day or date.today() - timedelta(days=1)
+        return [day for day in list_days(self.spark, self.root) if day <= last_day]
 
     def read(self, days: Sequence[date]) -> DataFrame:
         """The lines of these days' folders, which must exist."""
         return read_days(self.spark, self.root, days)
 
+    def sizes(self, days: Iterable[date]) -> dict[date, int]:
+        """The bytes in those of the days' folders that exist."""
+        files = FileSystem(self.spark)
+        folders = {day: day_folder(self.root, day) for day in days}
+        return {day: files.total_bytes(folder) for day, folder in folders.items() if files.exists(folder)}
+
 
 @dataclass(frozen=True)
 class LineTable:
@@ -56,6 +72,20 @@ class LineTable:
         """The lines of these days; the filter reaches the scan."""
         return self.lines.where(F.col("folder_day").isin(list(days))).select("folder_day", "line")
 
+    def sizes(self, days: Iterable[date]) -> dict[date, int]:
+        """Nothing: a day enters a line table whole and does not change."""
+        return {}
+
+
+def claim_days(store: Store, feed: DailyFeed, days: Iterable[date]) -> list[date]:
+    """Claim the days that a store has not applied, and warn of applied ones that have changed since."""
+    days = list(days)
+    applied = store.progress.setdefault("folder_bytes", {})
+    for day, size in feed.sizes(days).items():
+        if (before := applied.setdefault(day.isoformat(), size)) != size:
+            logger.warning("%s was applied with %d bytes, now has %d, and is skipped", day, before, size)
+    return store.claim(days)
+
 
 def in_runs(days: Sequence[date], runs: int) -> list[Sequence[date]]:
     """Cut a backlog into at most ``runs`` stretches, so that a stop loses only one of them."""

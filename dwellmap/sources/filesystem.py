@@ -3,7 +3,7 @@
 Nothing here deletes or overwrites.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
 from py4j.java_gateway import JavaObject
@@ -44,11 +44,25 @@ class FileSystem:
         found = (status.getPath().toString() for status in system.globStatus(location) or ())
         return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
-    def last_matching(self, pattern: str) -> str | None:
-        """The last path in order of name that matches a glob pattern, if any does."""
-        system, location = self._resolve(pattern)
-        found = system.globStatus(location)
-        return found[-1].getPath().toString() if found else None
+    def last_file(self, folder: str, levels: Sequence[str]) -> str | None:
+        """The last path in order of name that matches a glob pattern on each level below a folder.
+
+        Only the last folder of a level is listed, unless it turns out to hold nothing.
+        """
+        if not levels:
+            return folder
+        names = reversed(self.matching(folder, levels[0]))
+        return next(filter(None, (self.last_file(f"{folder}/{name}", levels[1:]) for name in names)), None)
+
+    def depth(self, path: str) -> int:
+        """How many names lead from the top of its file system to a path."""
+        system, location = self._resolve(path)
+        return system.makeQualified(location).depth()
+
+    def total_bytes(self, path: str) -> int:
+        """The size of all files below a folder."""
+        system, location = self._resolve(path)
+        return system.getContentSummary(location).getLength()
 
     def fit_in(self, uris: Iterable[str], max_bytes: int) -> bool:
         """Whether files, named as ``DataFrame.inputFiles`` names them, have at most this size in all."""

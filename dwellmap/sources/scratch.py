@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,6 +13,8 @@ from dwellmap.sources.tables import write_partitioned
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+logger = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for checkpoints.
@@ -35,6 +38,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid4().hex}"
 
 
+def output_path(spark: SparkSession, output: str | None, name: str) -> str:
+    """The output that the caller chose, or else a new path in the shared folder, which is logged."""
+    if output is None:
+        output = scratch_path(spark, name)
+        logger.warning("no output was given, so %s goes to %s", name, output)
+    return output
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage, so that later uses do not parse logs again."""
     shared_folder(df.sparkSession)

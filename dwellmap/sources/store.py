@@ -5,8 +5,9 @@ in the same step which input was used. Here every write goes to a new folder, an
 file then names the current folders together with the job's progress::
 
     <root>/<table>/write=<id>/<partition column>=<value>/*.parquet
-    <root>/commits/<version>.json
+    <root>/commits/<millions>/<thousands>/<version>.json
 
+A change is appended as a delta and settled when it is read, so it costs what its own rows cost.
 A run that stops before its commit leaves only folders that no reader looks at. A store takes one
 writer at a time and never deletes; :meth:`Store.unused_folders` tells what may be cleared away.
 """
@@ -23,28 +24,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dwellmap.operators.lookup import as_lookup, broadcast_if_small
 from dwellmap.sources.filesystem import FileSystem
-from dwellmap.sources.scratch import checkpointed
+from dwellmap.sources.scratch import written
 from dwellmap.sources.tables import write_partitioned
 
 Transform = Callable[[DataFrame], DataFrame]
 
 DEFAULT_BUCKETS = 8
-# A partition that has been appended to more often is rewritten, so small files cannot pile up.
+# A partition with more deltas has them compacted, so small files cannot pile up.
 MAX_FOLDERS_PER_PARTITION = 24
 
+# In a revisable table, 1 for a row that is added and -1 for one that takes an earlier row back.
+_SIGN = "_sign"
+
 
 @dataclass(frozen=True)
 class Table:
     """A stored table, partitioned by a date column or, if ``bucketed``, by the hash of a key.
 
-    A partition is the unit of rewriting, not of parallelism: a large one has many files.
+    A partition is the unit of rewriting, not of parallelism: a large one has many files. With
+    ``combine``, which reduces rows to one per key in any grouping and order, appending such rows
+    is an upsert. A ``revisable`` table holds distinct rows that can be taken back.
     """
 
     name: str
     ddl: str
     partition_by: str
     bucketed: bool = False
+    combine: Transform | None = None
+    revisable: bool = False
 
     @cached_property
     def schema(self) -> StructType:
@@ -61,6 +70,17 @@ class Table:
         """The column that names the partition folders."""
         return "bucket" if self.bucketed else self.partition_by
 
+    @cached_property
+    def file_schema(self) -> StructType:
+        """The columns of the table's files."""
+        return StructType.fromDDL(f"{self.ddl}, {_SIGN} bigint") if self.revisable else self.schema
+
+    def settle(self, deltas: DataFrame) -> DataFrame:
+        """What the rows of several writes come to."""
+        if self.revisable:
+            return deltas.groupBy(self.columns).agg(F.sum(_SIGN).alias(_SIGN)).where(F.col(_SIGN) != 0)
+        return self.combine(deltas) if self.combine else deltas
+
 
 class Store:
     """The latest committed state below ``root``, plus this object's uncommitted changes.
@@ -75,7 +95,7 @@ class Store:
         self._files = FileSystem(spark)
         self._root = root
         self._state = {"version": 0, "buckets": buckets, "tables": {}, "progress": {}, "counters": {}}
-        if latest := self._files.last_matching(f"{root}/commits/*.json"):
+        if latest := self._files.last_file(f"{root}/commits", ["[0-9]*", "[0-9]*", "*.json"]):
             self._state = json.loads(self._files.read_text(latest))
         self.progress: dict = self._state["progress"]
 
@@ -114,29 +134,47 @@ class Store:
         values = self._partitioned(table, rows).select(F.col(table.partition_column).cast("string"))
         return sorted(value for (value,) in values.distinct().collect())
 
-    def read(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The table's rows, or only those of some partitions."""
+    def read(
+        self, table: Table, partitions: Iterable[str] | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """The table's rows, or only those of some partitions and with one of some ``keys``.
+
+        Keys that are marked for broadcast narrow the stored rows before any of them is shuffled.
+        """
         current = self._folders(table)
-        chosen = current if partitions is None else partitions
-        return self._scan(table, [folder for value in chosen for folder in current.get(value, ())])
+        chosen = [current.get(value, []) for value in (current if partitions is None else partitions)]
+        rows = self._scan(table, [folder for folders in chosen for folder in folders])
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi")
+        if any(len(folders) > 1 for folders in chosen):
+            rows = table.settle(rows)
+        return rows.select(table.columns)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as read from their new files."""
-        write = f"write=w{uuid4().hex}"
-        path = f"{self._root}/{table.name}/{write}"
-        write_partitioned(self._partitioned(table, rows.to(table.schema)), path, table.partition_column)
-        added = [f"{write}/{name}" for name in self._files.matching(path, "*=*")]
-        current = self._folders(table)
-        for folder in added:
-            current.setdefault(folder.rpartition("=")[2], []).append(folder)
-        if crowded := [p for p, folders in current.items() if len(folders) > MAX_FOLDERS_PER_PARTITION]:
-            self.replace(table, self.read(table, crowded), crowded)
-        return self._scan(table, added)
+        return self._append(table, rows.withColumn(_SIGN, F.lit(1))).select(table.columns)
+
+    def unknown_rows(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The distinct rows that the table does not hold."""
+        rows = rows.select(table.columns).distinct()
+        if not self._folders(table):
+            return rows
+        rows = written(rows)
+        known = self.read(table, self.partitions_of(table, rows), broadcast_if_small(rows))
+        return rows.join(known, table.columns, "left_anti")
 
     def append_new(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the distinct rows that the table does not hold yet, and return those."""
-        rows, touched = self._place(table, rows.select(table.columns).distinct())
-        return self.append(table, rows.join(self.read(table, touched), table.columns, "left_anti"))
+        return self.append(table, self.unknown_rows(table, rows))
+
+    def revise(self, table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
+        """Put new rows in place of some that a revisable table holds; only the difference is written.
+
+        Returns the rows that were added.
+        """
+        taken_back = old.select(*table.columns, F.lit(-1).alias(_SIGN))
+        changes = table.settle(taken_back.union(new.select(*table.columns, F.lit(1))))
+        return self._append(table, changes).where(F.col(_SIGN) > 0).select(table.columns)
 
     def replace(self, table: Table, rows: DataFrame, partitions: Iterable[str]) -> DataFrame:
         """Put rows in place of the content of some partitions; returns as :meth:`append` does."""
@@ -146,32 +184,34 @@ class Store:
         return self.append(table, rows)
 
     def merge(self, table: Table, changes: DataFrame, combine: Transform) -> None:
-        """Upsert changes that have one row per key. Other partitions stay untouched.
+        """Upsert by rewriting the touched partitions, for a table that is read more than written.
 
         ``combine`` reduces the changes together with the stored rows to one row per key again.
         """
-        changes, touched = self._place(table, changes)
+        touched = []
+        if current := self._folders(table):
+            changes = written(changes)
+            touched = [value for value in self.partitions_of(table, changes) if value in current]
         if touched:
             changes = combine(self.read(table, touched).unionByName(changes))
         self.replace(table, changes, touched)
 
     def refresh(self, table: Table, source: Table, keys: DataFrame, derive: Transform) -> None:
-        """Upsert a table derived from ``source``, for the ``keys`` whose source rows changed.
+        """Upsert a revisable table derived from ``source``, for the ``keys`` whose source rows changed.
 
         Both tables must be partitioned alike, by one of the key columns.
         """
+        keys = as_lookup(keys.distinct())
         touched = self.partitions_of(table, keys)
-        keys = keys.distinct()
-        fresh = derive(self.read(source, touched).join(keys, keys.columns, "left_semi"))
-        kept = self.read(table, touched).join(keys, keys.columns, "left_anti")
-        self.replace(table, kept.unionByName(fresh), touched)
+        self.revise(table, self.read(table, touched, keys), derive(self.read(source, touched, keys)))
 
     def commit(self) -> None:
         """Make all changes visible at once. Fails if another writer has committed meanwhile."""
         version = self._state["version"] + 1
-        draft = f"{self._root}/commits/{uuid4().hex}.draft"
+        draft = f"{self._root}/commits/drafts/{uuid4().hex}"
         self._files.write_text(draft, json.dumps({**self._state, "version": version}, indent=1))
-        self._files.publish(draft, f"{self._root}/commits/{version:012d}.json")
+        name = f"{version:09d}"
+        self._files.publish(draft, f"{self._root}/commits/{name[:3]}/{name[3:6]}/{name}.json")
         self._state["version"] = version
 
     def unused_folders(self) -> list[str]:
@@ -193,17 +233,34 @@ class Store:
             return rows
         return rows.withColumn("bucket", F.pmod(F.xxhash64(table.partition_by), self._state["buckets"]))
 
-    def _place(self, table: Table, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        """The rows, safe to read again, and the stored partitions in which they belong."""
-        current = self._folders(table)
-        if not current:
-            return rows, []
-        rows = checkpointed(rows)
-        return rows, [value for value in self.partitions_of(table, rows) if value in current]
+    def _append(self, table: Table, rows: DataFrame) -> DataFrame:
+        added = self._write(table, rows)
+        partitions = self._folders(table).values()
+        crowded = [folders for folders in partitions if len(folders) > MAX_FOLDERS_PER_PARTITION]
+        if deltas := [delta for folders in crowded for delta in self._take_deltas(table, folders)]:
+            self._write(table, table.settle(self._scan(table, deltas)))
+        return self._scan(table, added)
+
+    def _take_deltas(self, table: Table, folders: list[str]) -> list[str]:
+        """Take out a partition's newest folders, leaving old ones that outweigh all that came later."""
+        sizes = [self._files.total_bytes(f"{self._root}/{table.name}/{folder}") for folder in folders]
+        first = next((n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :])), 0)
+        deltas, folders[first:] = folders[first:], []
+        return deltas
+
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+        write = f"write=w{uuid4().hex}"
+        path = f"{self._root}/{table.name}/{write}"
+        write_partitioned(self._partitioned(table, rows.to(table.file_schema)), path, table.partition_column)
+        added = [f"{write}/{name}" for name in self._files.matching(path, "*=*")]
+        for folder in added:
+            self._folders(table).setdefault(folder.rpartition("=")[2], []).append(folder)
+        return added
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        schema = table.file_schema
         if not folders:
-            return self._spark.createDataFrame([], table.schema).limit(0)
+            return self._spark.createDataFrame([], schema).limit(0)
         base = f"{self._root}/{table.name}"
-        reader = self._spark.read.schema(table.schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(table.columns)
+        reader = self._spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(schema.names)

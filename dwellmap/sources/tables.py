@@ -1,6 +1,7 @@
 """Parquet tables that hold the feeds' raw lines, one line per row."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 _NUMBERED = "line_no bigint, line string"
 _DAILY = "folder_day date, line string"
@@ -31,10 +32,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def file_follower(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every file that lands, however old its modification time.
+
+    By default Spark skips files a week older than the newest, such as a restored backlog.
+    """
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """Follow a folder in which Parquet files of the table ``name`` keep landing."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return file_follower(spark, files_per_batch).schema(SCHEMAS[name]).parquet(folder)
 
 
 def write_partitioned(df: DataFrame, path: str, column: str) -> None:

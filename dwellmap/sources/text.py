@@ -3,29 +3,35 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmap.functions import ColumnOrName, as_column
 from dwellmap.functions.text import split_fields
 from dwellmap.sources.filesystem import FileSystem
 from dwellmap.sources.scratch import checkpointed
+from dwellmap.sources.tables import file_follower
 
 Paths = str | Sequence[str]
 
 _DAY_FOLDERS = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
 
 
-def _scan(spark: SparkSession, paths: Paths, recursive: bool = True) -> DataFrame:
+def path_list(paths: Paths) -> list[str]:
+    """One or several input paths as a list, which must not be empty."""
     if not paths:
         raise ValueError("at least one input path is required")
-    listed = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.text(listed, recursiveFileLookup=recursive)
+    return [paths] if isinstance(paths, str) else list(paths)
+
+
+def scan_text(spark: SparkSession, paths: Paths, line_end: str | None = None) -> DataFrame:
+    """Spark's text scan of files and folders with their subfolders; by default any line end counts."""
+    return spark.read.text(path_list(paths), lineSep=line_end, recursiveFileLookup=True)
 
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """Read files and folders, with their subfolders, as one table with the column ``line``."""
-    return _scan(spark, paths).toDF("line")
+    return scan_text(spark, paths).toDF("line")
 
 
 def read_delimited(
@@ -47,7 +53,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("row"),
     )
-    return _scan(spark, path).select(position.alias("line_no"), F.col("value").alias("line"))
+    return scan_text(spark, path).select(position.alias("line_no"), F.col("value").alias("line"))
 
 
 def day_folder(root: str, day: date) -> str:
@@ -69,15 +75,25 @@ def list_days(spark: SparkSession, root: str) -> list[date]:
     return [date(*map(int, name.split("/"))) for name in files.matching(root, _DAY_FOLDERS)]
 
 
-def _with_delivery(texts: DataFrame) -> DataFrame:
+def path_below(spark: SparkSession, root: str, uri: ColumnOrName) -> Column:
+    """What follows ``root`` in the URI of a file below it, however either is spelled."""
+    depth = FileSystem(spark).depth(root)
+    return F.regexp_extract(uri, f"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/(.*)", 1)
+
+
+def folder_day_of(path: Column) -> Column:
+    """The day of a path that starts with ``yyyy/MM/dd``."""
+    return F.replace(F.substring_index(path, "/", 3), F.lit("/"), F.lit("-")).cast("date")
+
+
+def _with_delivery(texts: DataFrame, root: str) -> DataFrame:
     """Each ``line`` with what its file tells, in the columns of a line table.
 
     ``collector`` is the file's name up to its first dot, and ``landed_at`` its modification time
     on the clock of the session's time zone, which should be that of the logs.
     """
-    folder = F.substring(F.substring_index("_metadata.file_path", "/", -4), 1, len("yyyy/MM/dd"))
     return texts.select(
-        F.replace(folder, F.lit("/"), F.lit("-")).cast("date").alias("folder_day"),
+        folder_day_of(path_below(texts.sparkSession, root, "_metadata.file_path")).alias("folder_day"),
         F.substring_index("_metadata.file_name", ".", 1).alias("collector"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
         F.col("value").alias("line"),
@@ -85,7 +101,7 @@ def _with_delivery(texts: DataFrame) -> DataFrame:
 
 
 def read_days(spark: SparkSession, root: str, days: Sequence[date]) -> DataFrame:
-    """Read these days' folders as a line table; no other folder is listed.
+    """Read these days' folders, with their subfolders, as a line table; no other folder is listed.
 
     A missing folder is an error, since it means a delivery was lost. An empty one is fine.
     """
@@ -93,7 +109,7 @@ def read_days(spark: SparkSession, root: str, days: Sequence[date]) -> DataFrame
     folders = [day_folder(root, day) for day in days]
     for folder in folders:
         files.require_present(folder)
-    return _with_delivery(_scan(spark, folders, recursive=False))
+    return _with_delivery(scan_text(spark, folders), root)
 
 
 def read_day_range(spark: SparkSession, root: str, first_day: date, last_day: date) -> DataFrame:
@@ -103,8 +119,8 @@ def read_day_range(spark: SparkSession, root: str, first_day: date, last_day: da
 
 def stream_days(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
     """Follow the text files that land in daily folders, as a line table."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _with_delivery(reader.text(f"{root}/{_DAY_FOLDERS}"))
+    texts = file_follower(spark, files_per_batch).text(f"{root}/{_DAY_FOLDERS}", recursiveFileLookup=True)
+    return _with_delivery(texts, root)
 
 
 def write_delimited(

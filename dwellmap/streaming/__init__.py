@@ -2,8 +2,9 @@
 
 Lines arrive days late and some clocks are years off. A watermark would have to drop lines, and
 Spark's state store without one would grow for ever. These streams therefore keep no state on the
-executors: each micro-batch is merged into partitioned tables, of which it reads only the
-partitions that it touches. Results do not depend on arrival order, batch size or restarts.
+executors: each micro-batch appends its changes to partitioned tables. If it needs stored rows, it
+reads only the partitions that it touches and narrows them to its own keys before any shuffle.
+Results do not depend on arrival order, batch size or restarts.
 
 Each ``start_*`` function takes streams of raw lines and a sink, and returns the running query.
 """

@@ -29,11 +29,31 @@ from dwellmap.sources.scratch import cached
 from dwellmap.sources.store import Store, Table
 from dwellmap.streaming.runner import StoreSink
 
+_WINDOW = ("day", "window_start", "x", "y")
+
+
+def _add_occupants(counts: DataFrame) -> DataFrame:
+    return sum_by(counts, _WINDOW, ["subscribers"])
+
+
+def _latest_sighting(sightings: DataFrame) -> DataFrame:
+    newest_first = F.struct(-epoch_seconds("last_ts"), "station")
+    latest = F.min_by(F.struct("last_ts", "station", "x", "y"), newest_first)
+    return (
+        sightings.groupBy("subscriber")
+        .agg(latest.alias("latest"), F.min("first_ts").alias("first_ts"))
+        .select("subscriber", "latest.*", "first_ts")
+    )
+
+
 PRESENCE = Table("presence", "folder_day date, subscriber string, x int, y int, slot int", "folder_day")
 
 OCCUPANTS = Table("occupants", "day date, window_start timestamp_ntz, x int, y int, subscriber string", "day")
 OCCUPANCY = Table(
-    "occupancy", "day date, window_start timestamp_ntz, x int, y int, subscribers bigint", "day"
+    "occupancy",
+    "day date, window_start timestamp_ntz, x int, y int, subscribers bigint",
+    "day",
+    combine=_add_occupants,
 )
 NOT_ON_TIME = Table(
     "not_on_time",
@@ -48,6 +68,7 @@ LAST_KNOWN_CELL = Table(
     "first_ts timestamp_ntz",
     "subscriber",
     bucketed=True,
+    combine=_latest_sighting,
 )
 
 WEEKLY_PRESENCE = Table(
@@ -56,7 +77,10 @@ WEEKLY_PRESENCE = Table(
     "week_start",
 )
 WEEKLY_ANCHORS = Table(
-    "weekly_anchors", "subscriber string, week_start date, x int, y int, times bigint", "week_start"
+    "weekly_anchors",
+    "subscriber string, week_start date, x int, y int, times bigint",
+    "week_start",
+    revisable=True,
 )
 
 
@@ -81,19 +105,14 @@ def start_cell_occupancy(
     A signal counts if it landed within ``max_delay`` seconds after its own time. That is a property
     of the line, unlike a watermark, so a replay draws the same map. The rest go to ``NOT_ON_TIME``.
     """
-    window_key = ["day", "window_start", "x", "y"]
-
-    def add_up(counts: DataFrame) -> DataFrame:
-        return sum_by(counts, window_key, ["subscribers"])
 
     def apply(batch: DataFrame, store: Store) -> None:
         store.pin("max_delay", max_delay)
         with cached(batch):
-            seen = batch.where("on_time").select(*window_key, "subscriber")
+            seen = batch.where("on_time").select(*_WINDOW, "subscriber")
             arrivals = store.append_new(OCCUPANTS, seen)
             store.append(NOT_ON_TIME, batch.where(~F.col("on_time")))
-        increases = add_up(arrivals.select(*window_key, F.lit(1).alias("subscribers")))
-        store.merge(OCCUPANCY, increases, add_up)
+        store.append(OCCUPANCY, _add_occupants(arrivals.select(*_WINDOW, F.lit(1).alias("subscribers"))))
 
     delay = F.col("landed_at") - F.col("ts")
     rows = locate_signals(signals(signal_lines), sink.frozen(grid)).select(
@@ -105,16 +124,6 @@ def start_cell_occupancy(
     return sink.start(rows, apply)
 
 
-def _latest_sighting(sightings: DataFrame) -> DataFrame:
-    newest_first = F.struct(-epoch_seconds("last_ts"), "station")
-    latest = F.min_by(F.struct("last_ts", "station", "x", "y"), newest_first)
-    return (
-        sightings.groupBy("subscriber")
-        .agg(latest.alias("latest"), F.min("first_ts").alias("first_ts"))
-        .select("subscriber", "latest.*", "first_ts")
-    )
-
-
 def start_last_known_cell(
     signal_lines: DataFrame, periodic_lines: DataFrame, grid: DataFrame, sink: StoreSink
 ) -> StreamingQuery:
@@ -125,7 +134,7 @@ def start_last_known_cell(
     """
 
     def apply(batch: DataFrame, store: Store) -> None:
-        store.merge(LAST_KNOWN_CELL, _latest_sighting(batch), _latest_sighting)
+        store.append(LAST_KNOWN_CELL, _latest_sighting(batch))
 
     events = signals(signal_lines).unionByName(updates(periodic_lines), allowMissingColumns=True)
     located = locate_signals(events.where(day_of("ts") <= F.col("folder_day")), sink.frozen(grid))

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dwellmap.feeds.signalling import updates
 from dwellmap.functions.clock import day_of
+from dwellmap.operators.lookup import broadcast_if_small
 from dwellmap.operators.sequences import join_spans, sessions
-from dwellmap.sources.scratch import checkpointed
+from dwellmap.sources.scratch import written
 from dwellmap.sources.store import Store, Table
 from dwellmap.streaming.runner import StoreSink
 
@@ -17,6 +18,7 @@ SESSIONS = Table(
     "sessions",
     "subscriber string, start_ts timestamp_ntz, end_ts timestamp_ntz, updates bigint, end_day date",
     "end_day",
+    revisable=True,
 )
 
 
@@ -33,22 +35,24 @@ def start_online_sessions(periodic_lines: DataFrame, sink: StoreSink, max_gap: i
     A late update may extend a session or join two. Sessions are stored by the day they end, and
     the store notes for each such day when its earliest session starts. That tells which days a
     batch can affect, so old days are not read even while some handset stays online for months.
+    Of those days only the batch's subscribers are sorted, and only changed sessions are written.
     """
 
     def apply(batch: DataFrame, store: Store) -> None:
         store.pin("max_gap", max_gap)
         earliest_start = store.progress.setdefault("earliest_start", {})
-        spans = checkpointed(sessions(batch, "subscriber", max_gap))
+        spans = written(sessions(batch, "subscriber", max_gap))
         days = _days_in_reach(spans, max_gap)
         affected = [
             end for end, start in earliest_start.items() if any(start <= d <= end for d in days)
         ]
-        stored = store.read(SESSIONS, affected).drop("end_day").toDF(*spans.columns)
-        joined = join_spans(stored.union(spans), "subscriber", max_gap).withColumns(
+        stored = store.read(SESSIONS, affected, broadcast_if_small(spans.select("subscriber")))
+        known = stored.drop("end_day").toDF(*spans.columns)
+        joined = join_spans(known.union(spans), "subscriber", max_gap).withColumns(
             {"updates": F.col("points"), "end_day": day_of("end_ts")}
         )
-        rewritten = store.replace(SESSIONS, joined, affected)
-        starts = rewritten.groupBy("end_day").agg(F.min(day_of("start_ts"))).collect()
-        earliest_start.update({end.isoformat(): start.isoformat() for end, start in starts})
+        starts = store.revise(SESSIONS, stored, joined).groupBy("end_day").agg(F.min(day_of("start_ts")))
+        for end, start in (map(str, row) for row in starts.collect()):
+            earliest_start[end] = min(start, earliest_start.get(end, start))
 
     return sink.start(updates(periodic_lines).select("subscriber", "ts"), apply)

@@ -1,10 +1,13 @@
 """Streams about what subscribers use, and where."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from dwellmap.feeds.signalling import signals
 from dwellmap.feeds.usage import classify_usage, traffic_rows
+from dwellmap.operators.lookup import broadcast_if_small
 from dwellmap.operators.presence import locate_signals, with_day_and_slot
 from dwellmap.operators.quality import accepted, count_outcomes
 from dwellmap.operators.usage import USAGE_COLUMNS, usage_totals, with_region
@@ -18,6 +21,7 @@ PROFILE = Table(
     "region string",
     "subscriber",
     bucketed=True,
+    combine=partial(usage_totals, keep_max=["region"]),
 )
 
 LABELS_SEEN = Table("labels_seen", "subscriber string, day date, slot int, label_id string", "day")
@@ -33,12 +37,9 @@ def start_usage_profile(usage_lines: DataFrame, regions: DataFrame, sink: StoreS
     """Keep usage totals with their region in ``PROFILE``, and count rejected lines."""
     regions = sink.frozen(regions)
 
-    def profile(usage: DataFrame) -> DataFrame:
-        return with_region(usage_totals(usage), regions)
-
     def apply(batch: DataFrame, store: Store) -> None:
         with cached(batch):
-            store.merge(PROFILE, profile(accepted(batch)), profile)
+            store.append(PROFILE, with_region(usage_totals(accepted(batch)), regions))
             store.count(count_outcomes(batch))
 
     rows = classify_usage(usage_lines).select(*USAGE_COLUMNS, "reject_reason")
@@ -60,8 +61,9 @@ def start_traffic_presence_join(
             old_labels = store.read(LABELS_SEEN, days)
             new_labels = store.append_new(LABELS_SEEN, batch.select(LABELS_SEEN.columns).dropna())
             new_cells = store.append_new(CELLS_SEEN, batch.select(CELLS_SEEN.columns).dropna())
-        matches = new_labels.join(store.read(CELLS_SEEN, days), _HALF_HOUR)
-        store.append(LABEL_CELLS, matches.unionByName(old_labels.join(new_cells, _HALF_HOUR)))
+        by_label = store.read(CELLS_SEEN, days).join(broadcast_if_small(new_labels), _HALF_HOUR)
+        by_cell = old_labels.join(broadcast_if_small(new_cells), _HALF_HOUR)
+        store.append(LABEL_CELLS, by_label.unionByName(by_cell))
 
     labels = with_day_and_slot(traffic_rows(traffic_lines)).select(LABELS_SEEN.columns)
     located = locate_signals(signals(signal_lines), sink.frozen(grid))

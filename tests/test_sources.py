@@ -1,6 +1,6 @@
 """Text sources and sinks, and the scratch space."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +9,8 @@ import pytest
 from dwellmap.feeds.dictionaries import read_lookup
 from dwellmap.jobs.archiving import run_archive_file
 from dwellmap.sources import scratch, text
-from dwellmap.sources.daily import TextFolders, in_runs
+from dwellmap.sources.daily import TextFolders, claim_days, in_runs
+from dwellmap.sources.store import Store
 from dwellmap.sources.tables import read_table
 from tests.support.results import assert_rows
 from tests.support.tables import frame, output_lines, part_files, write_text
@@ -35,6 +36,25 @@ def test_day_range_reads_only_its_folders(spark, tmp_path):
         text.read_day_range(spark, str(tmp_path), date(2014, 11, 2), date(2014, 11, 1))
 
 
+def test_a_days_subfolders_belong_to_it_whatever_they_are_called(spark, tmp_path):
+    root = tmp_path / "2001/02/03/raw logs"
+    for name in ("top", "north/log", "1999/12/31/log", "hour=7/log"):
+        write_text(root / "2014/11/01" / name, [name])
+    found = text.read_days(spark, f"{root}/", [date(2014, 11, 1)])
+    assert_rows(found.groupBy("folder_day").count(), [(date(2014, 11, 1), 4)])
+
+
+def test_today_is_left_to_fill_and_a_changed_folder_is_reported(spark, tmp_path, caplog):
+    earlier = date.today() - timedelta(days=2)
+    for day in (earlier, date.today()):
+        write_text(tmp_path / f"logs/{day:%Y/%m/%d}/first", ["a line"])
+    feed, store = TextFolders(spark, str(tmp_path / "logs")), Store(spark, str(tmp_path / "store"))
+    assert claim_days(store, feed, feed.days()) == [earlier]
+    assert claim_days(store, feed, feed.days()) == [] and not caplog.records
+    write_text(tmp_path / f"logs/{earlier:%Y/%m/%d}/second", ["a late line"])
+    assert claim_days(store, feed, feed.days()) == [] and f"{earlier} was applied" in caplog.text
+
+
 def test_last_line_wins_however_the_file_is_split(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
@@ -75,6 +95,11 @@ def test_scratch_lies_in_the_configured_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_an_output_that_nobody_chose_is_logged(spark, caplog):
+    assert scratch.output_path(spark, "chosen", "map") == "chosen" and not caplog.records
+    assert scratch.output_path(spark, None, "map") in caplog.text
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

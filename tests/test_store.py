@@ -1,12 +1,15 @@
 """Stored tables change all at once, and only where they must."""
 
+import re
 import shutil
 from datetime import date
 
 import pytest
 
 from dwellmap.operators.keyed import sum_by
+from dwellmap.operators.lookup import as_lookup
 from dwellmap.sources import store as store_module
+from dwellmap.sources.filesystem import FileSystem
 from dwellmap.sources.store import Store, Table
 from tests.support.results import assert_rows
 from tests.support.tables import frame
@@ -20,6 +23,14 @@ def add_up(df):
     return sum_by(df, ["day", "key"], ["n"])
 
 
+TOTALS = Table("totals", DAILY.ddl, "key", bucketed=True, combine=add_up)
+REVISABLE = Table("revisable", DAILY.ddl, "day", revisable=True)
+
+
+def many_keys(spark, n):
+    return frame(spark, [(MONDAY, str(key), 1) for key in range(n)], DAILY.ddl)
+
+
 @pytest.fixture
 def root(tmp_path):
     return str(tmp_path / "a store")
@@ -83,3 +94,52 @@ def test_a_pinned_setting_cannot_change(spark, root):
     Store(spark, root).pin("ranges", [(0, 13)])
     with pytest.raises(ValueError, match="ranges"):
         Store(spark, root).pin("ranges", [(0, 12)])
+
+
+def test_small_upserts_and_their_compaction_leave_the_bulk_untouched(spark, root, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_PARTITION", 3)
+    store = Store(spark, root, buckets=2)
+    bulk = set(store.append(TOTALS, many_keys(spark, 20_000)).inputFiles())
+    for _ in range(4):
+        store.append(TOTALS, many_keys(spark, 50))
+        assert bulk < set(files := store.read(TOTALS).inputFiles()) and len(files) <= 2 * 3
+    assert_rows(store.read(TOTALS).groupBy("n").count(), [(1, 19_950), (5, 50)])
+
+
+def test_a_revision_writes_only_its_difference_and_survives_compaction(spark, root, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_PARTITION", 2)
+    store = Store(spark, root)
+    store.append(REVISABLE, many_keys(spark, 5000))
+    for n in (2, 3):
+        old = store.read(REVISABLE).where("key IN ('0', '1', '2')")
+        added = store.revise(REVISABLE, old, frame(spark, [(MONDAY, "0", 1), (MONDAY, "1", n)], DAILY.ddl))
+        assert_rows(added, [(MONDAY, "1", n)])
+    assert_rows(store.read(REVISABLE).groupBy("n").count(), [(1, 4998), (3, 1)])
+
+
+def test_stored_rows_are_narrowed_before_any_shuffle(spark, root, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    store = Store(session, root)
+    for table in (DAILY, TOTALS, TOTALS):
+        store.append(table, many_keys(session, 100))
+    batch = many_keys(session, 3)
+    keys = as_lookup(batch.select("key"))
+    for narrowed in (store.unknown_rows(DAILY, batch), store.read(TOTALS, keys=keys)):
+        narrowed.explain()
+        above_the_scan = re.split("FileScan.*write=", capsys.readouterr().out)[0]
+        assert re.findall("Exchange|BroadcastHashJoin", above_the_scan)[-1] == "BroadcastHashJoin"
+
+
+def test_opening_lists_only_the_newest_commits(spark, root, tmp_path, monkeypatch):
+    store = Store(spark, root)
+    store._state["version"] = 997
+    for _ in range(3):
+        store.count({"ok": 1})
+        store.commit()
+    (tmp_path / "a store/commits/000/002").mkdir()
+    listed, matching = [], FileSystem.matching
+    monkeypatch.setattr(FileSystem, "matching", lambda *call: listed.append(call[1]) or matching(*call))
+    assert Store(spark, root).counters == {"ok": 3}
+    assert f"{root}/commits/000/000" not in listed

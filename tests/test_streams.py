@@ -1,6 +1,8 @@
 """Streams end with the result of a batch, although lines come in random order and the stream stops."""
 
+import os
 import random
+import time
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -119,8 +121,24 @@ def test_a_late_update_finds_a_session_that_ends_days_later(spark, tmp_path):
     after = deliver("second.log", ["04 23:30"])
     assert before.count() == 3
     assert_rows(after.selectExpr("day(start_ts)", "day(end_ts)", "updates"), [(1, 1, 1), (4, 7, 74)])
-    (untouched,) = set(before.inputFiles()) & set(after.inputFiles())
-    assert "end_day=2024-01-01" in untouched
+    assert set(before.inputFiles()) < set(after.inputFiles())
+    assert sum("end_day=2024-01-01" in file for file in after.inputFiles()) == 1
+
+
+@pytest.mark.parametrize("form", [[], ["--parquet"]])
+def test_a_backdated_file_that_lands_after_a_restart_counts_once(spark, tmp_path, form):
+    """Each made-up file has one update; as text, the late one lies in a subfolder of its day."""
+    line, landing = "h|e2024-01-09 10:00:00|13000000001|1|1", tmp_path / "logs"
+    for name, age in (("fresh", 0), ("restored/old", 30 * 86_400), ("again", 0)):
+        path = landing / (name.replace("/", "-") if form else f"2024/01/09/{name}")
+        if form:
+            write_table(path, "periodic_lines", [{"line": line}])
+        else:
+            write_text(path, [line])
+        os.utime(path, (time.time() - age,) * 2)
+        options = ["--periodic-lines", str(landing), "--store", str(tmp_path / "store"), *form]
+        assert main(["stream", "online-sessions", *options]) == 0
+    assert_rows(Store(spark, str(tmp_path / "store")).read(sessions.SESSIONS).select("updates"), [(3,)])
 
 
 def test_reject_monitor(run_stream, sql):
