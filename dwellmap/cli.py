@@ -45,6 +45,14 @@ _OPTIONS = {
     "file": {"help": "text file"},
     "output": {"help": "folder to write"},
     "store": {"help": "folder of the stored tables"},
+    "typed_output": {"help": "folder to write the same result to as Parquet"},
+    "rejects": {"help": "folder to write the rejected lines to, with file, offset and offending value"},
+    "signal_store": {"help": "store of the signal-ingest job, to read in place of the raw log"},
+    "dwell_store": {"help": "store of the anchor-refresh job"},
+    "usage_store": {"help": "store of the usage-upsert job"},
+    "old_dictionary": {"help": "file that mapped stations to cells when the presence was stored"},
+    "keep_days": {"type": int, "help": "days for which a number that is no longer seen is kept"},
+    "window_days": {"type": int, "help": "days from which a date's anchor is taken"},
     "ranges": {"nargs": "+", "type": slot_range, "metavar": "FIRST,LAST", "help": "inclusive slot ranges"},
     "separator": {"help": "regular expression between fields"},
     "n_fields": {"type": int, "help": "number of fields in a full line"},

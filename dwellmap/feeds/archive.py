@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from dwellmap.feeds import dictionaries, signalling
 from dwellmap.feeds.dwell import classify_dwell, classify_presence
 from dwellmap.feeds.usage import classify_usage, traffic_rows
+from dwellmap.functions.clock import day_of
 from dwellmap.operators.keyed import union_batches
-from dwellmap.operators.presence import locate_signals
+from dwellmap.operators.presence import locate_signals, with_station
 from dwellmap.operators.quality import accepted
+from dwellmap.sources.filesystem import FileSystem
+from dwellmap.sources.store import Store, Table
 from dwellmap.sources.tables import read_table
+from dwellmap.sources.text import days_between
 
 # The default reporting period and the days derived from it. Reports take them as arguments.
 FIRST_DAY = date(2014, 10, 20)
@@ -19,6 +23,14 @@ LAST_DAY = date(2014, 11, 16)
 LAST_WEEK = date(2014, 11, 10)
 AS_OF = date(2014, 11, 17)
 
+# The typed table of distinct signals that the ingest job keeps.
+SIGNALS = Table(
+    "signals",
+    "subscriber string, ts timestamp_ntz, lac string, ci string, day date, first_folder date, "
+    "copies bigint",
+    "day",
+)
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -51,6 +63,19 @@ class Archive:
         """The event log's signals, at known stations or not."""
         return signalling.signals(self.lines("signal_lines"))
 
+    def signals_between(self, first_day: date, last_day: date, signal_store: str | None = None) -> DataFrame:
+        """``subscriber``, ``ts`` and ``station`` of a period's signals, where repeats do not matter.
+
+        Given the store of the ingest job, only that period's files are read and no line is parsed.
+        """
+        if signal_store is None:
+            signals = self.signals().where(day_of("ts").between(first_day, last_day))
+        else:
+            FileSystem(self.spark).require_present(signal_store)
+            days = map(str, days_between(first_day, last_day))
+            signals = with_station(Store(self.spark, signal_store).read(SIGNALS, days))
+        return signals.select("subscriber", "ts", "station")
+
     def updates(self) -> DataFrame:
         """The periodic location updates, at known stations or not."""
         return signalling.updates(self.lines("periodic_lines"))

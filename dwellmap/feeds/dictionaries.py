@@ -27,7 +27,7 @@ def classify_lookup(lines: DataFrame, key_idx: int, value_idx: int) -> DataFrame
     """Take ``key`` and ``value`` from two 0-based fields; a line must be wide enough for both."""
     too_short = width() <= max(key_idx, value_idx)
     entries = _entries(lines, key_idx, value_idx)
-    return quality.classify(entries, (quality.BAD_FIELD_COUNT, too_short)).drop("fields")
+    return quality.classify(entries, (quality.BAD_FIELD_COUNT, too_short, width())).drop("fields")
 
 
 def read_lookup(spark: SparkSession, path: str, key_idx: int, value_idx: int) -> DataFrame:
@@ -45,9 +45,9 @@ def classify_grid(lines: DataFrame) -> DataFrame:
     )
     return quality.classify(
         parsed,
-        (quality.BAD_FIELD_COUNT, width() < 2),
-        (quality.BAD_KEY, ~is_station_key("key")),
-        (quality.BAD_NUMBER, F.isnull("x") | F.isnull("y")),
+        (quality.BAD_FIELD_COUNT, width() < 2, width()),
+        (quality.BAD_KEY, ~is_station_key("key"), "key"),
+        (quality.BAD_NUMBER, F.isnull("x") | F.isnull("y"), "value"),
     ).drop("fields")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dwellmap.feeds.generic import number_checks
 from dwellmap.functions.text import TAB, as_int, as_long, has_id_length
 from dwellmap.operators import quality
 from dwellmap.operators.fields import field, width, with_fields, with_parsed
@@ -19,9 +20,9 @@ def classify_presence(lines: DataFrame) -> DataFrame:
     )
     return quality.classify(
         parsed,
-        (quality.BAD_FIELD_COUNT, width() != 4),
-        (quality.BAD_ID_LENGTH, ~has_id_length("subscriber")),
-        (quality.BAD_NUMBER, F.isnull("x") | F.isnull("y") | F.isnull("slot")),
+        (quality.BAD_FIELD_COUNT, width() != 4, width()),
+        (quality.BAD_ID_LENGTH, ~has_id_length("subscriber"), "subscriber"),
+        *number_checks(x=1, y=2, slot=3),
     ).drop("fields")
 
 
@@ -48,6 +49,6 @@ def classify_dwell(lines: DataFrame, allow_packed: bool = True) -> DataFrame:
     )
     return quality.classify(
         parsed,
-        (quality.BAD_FIELD_COUNT, width() != 4),
-        (quality.BAD_NUMBER, F.isnull("x") | F.isnull("y") | F.isnull("times")),
+        (quality.BAD_FIELD_COUNT, width() != 4, width()),
+        *number_checks(x=1, y=2, times=3),
     ).drop("fields")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellmap.functions.text import as_long
@@ -10,6 +10,12 @@ from dwellmap.operators import quality
 from dwellmap.operators.fields import field, positional_names, width, with_fields, with_parsed
 
 
+def number_checks(**positions: int) -> list[tuple[str, Column, Column]]:
+    """The checks that each named column could be read from the field at its position, from left to right."""
+    ordered = sorted(positions, key=positions.get)
+    return [(quality.BAD_NUMBER, F.isnull(name), field(positions[name])) for name in ordered]
+
+
 def classify_delimited(
     lines: DataFrame, separator: str, n_fields: int, measures: Sequence[int] = ()
 ) -> DataFrame:
@@ -26,6 +32,6 @@ def classify_delimited(
         parsed = with_parsed(parsed, **{name: as_long(field(i)) for name, i in numbers.items()})
     return quality.classify(
         parsed,
-        (quality.BAD_FIELD_COUNT, width() != n_fields),
-        *((quality.BAD_NUMBER, F.isnull(name)) for name in numbers),
+        (quality.BAD_FIELD_COUNT, width() != n_fields, width()),
+        *number_checks(**numbers),
     ).select(*lines.columns, *names, "reject_reason")

@@ -45,11 +45,11 @@ def classify_signals(lines: DataFrame, grid: DataFrame, n_fields: int = SIGNAL_F
     located = locate_signals(with_time_slot(parsed, "time_text"), grid, keep_unknown=True)
     classified = quality.classify(
         located,
-        (quality.BAD_FIELD_COUNT, width() != n_fields),
-        (quality.BAD_ID_LENGTH, ~has_id_length("subscriber")),
-        (quality.BAD_ID_FORMAT, F.isnull("number")),
-        (quality.UNKNOWN_STATION, F.isnull("x")),
-        (quality.BAD_TIME, F.isnull("slot")),
+        (quality.BAD_FIELD_COUNT, width() != n_fields, width()),
+        (quality.BAD_ID_LENGTH, ~has_id_length("subscriber"), "subscriber"),
+        (quality.BAD_ID_FORMAT, F.isnull("number"), "subscriber"),
+        (quality.UNKNOWN_STATION, F.isnull("x"), "station"),
+        (quality.BAD_TIME, F.isnull("slot"), "time_text"),
     )
     subscriber = F.col("number").cast("string").alias("subscriber")
     return classified.select(*lines.columns, subscriber, "station", "x", "y", "slot", "reject_reason")
@@ -65,8 +65,8 @@ def classify_periodic(lines: DataFrame, n_fields: int = UPDATE_FIELDS) -> DataFr
     """Check each line for the online count, which needs only the width and the ID's length."""
     classified = quality.classify(
         split_signalling(lines),
-        (quality.BAD_FIELD_COUNT, width() != n_fields),
-        (quality.BAD_ID_LENGTH, ~has_id_length("subscriber")),
+        (quality.BAD_FIELD_COUNT, width() != n_fields, width()),
+        (quality.BAD_ID_LENGTH, ~has_id_length("subscriber"), "subscriber"),
     )
     return classified.select(*lines.columns, "subscriber", "reject_reason")
 
@@ -75,9 +75,9 @@ def classify_events(lines: DataFrame, n_fields: int = SIGNAL_FIELDS) -> DataFram
     """Check each line strictly and add ``subscriber``, ``ts``, ``lac``, ``ci`` and ``station``."""
     classified = quality.classify(
         with_parsed(split_signalling(lines), ts=as_time("time_text", prefix="[A-Za-z]")),
-        (quality.BAD_FIELD_COUNT, width() != n_fields),
-        (quality.BAD_ID_FORMAT, ~is_proper_id("subscriber")),
-        (quality.BAD_TIME, F.isnull("ts")),
+        (quality.BAD_FIELD_COUNT, width() != n_fields, width()),
+        (quality.BAD_ID_FORMAT, ~is_proper_id("subscriber"), "subscriber"),
+        (quality.BAD_TIME, F.isnull("ts"), "time_text"),
     )
     return classified.select(*lines.columns, "subscriber", "ts", "lac", "ci", "station", "reject_reason")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellmap.feeds.generic import classify_delimited
+from dwellmap.feeds.generic import classify_delimited, number_checks
 from dwellmap.functions.text import TAB, as_compact_date, as_long, as_time, is_proper_id
 from dwellmap.operators import quality
 from dwellmap.operators.fields import field, fields_from, width, with_fields, with_parsed
@@ -34,9 +34,9 @@ def classify_usage(lines: DataFrame) -> DataFrame:
     )
     return quality.classify(
         parsed,
-        (quality.BAD_FIELD_COUNT, width() < USAGE_FIXED_FIELDS),
-        (quality.BAD_NUMBER, F.isnull("times") | F.isnull("flows")),
-        (quality.BAD_DATE, F.isnull("day")),
+        (quality.BAD_FIELD_COUNT, width() < USAGE_FIXED_FIELDS, width()),
+        *number_checks(times=3, flows=4),
+        (quality.BAD_DATE, F.isnull("day"), field(1)),
     ).drop("fields")
 
 

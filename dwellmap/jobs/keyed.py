@@ -1,6 +1,7 @@
 """Counting and summing any delimited files by key. Column positions start at 0."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -8,30 +9,39 @@ from pyspark.sql import functions as F
 from dwellmap.feeds.generic import classify_delimited
 from dwellmap.functions.text import TAB
 from dwellmap.jobs import Counters
+from dwellmap.jobs.rejects import require_new_outputs, write_rejects
 from dwellmap.operators.fields import positional_names
 from dwellmap.operators.keyed import count_by, sum_by
 from dwellmap.operators.quality import RejectCounter
-from dwellmap.sources.filesystem import FileSystem
+from dwellmap.sources.scratch import written
 from dwellmap.sources.text import Paths, read_lines, write_delimited
 
 
 def run_keyed_count(
-    spark: SparkSession, inputs: Paths, output: str, separator: str, keys: Sequence[int], n_fields: int
+    spark: SparkSession,
+    inputs: Paths,
+    output: str,
+    separator: str,
+    keys: Sequence[int],
+    n_fields: int,
+    typed_output: str | None = None,
+    rejects: str | None = None,
 ) -> Counters:
     """Count lines by key and write the keys joined by commas, a tab and the count.
 
     ``separator`` is a regular expression. Keys are grouped as separate values, so two keys that
-    read the same once joined still get a line each.
+    read the same once joined still get a line each. To tell those apart, give ``typed_output``: it
+    gets the same counts as a Parquet table with a column for each key.
     """
     key_names = positional_names(keys, n_fields)
-    FileSystem(spark).require_absent(output)
-    rows = RejectCounter(classify_delimited(read_lines(spark, inputs), separator, n_fields))
-    write_delimited(
-        count_by(rows.accepted, key_names),
-        output,
-        columns=[F.concat_ws(",", *key_names), "n"],
-        sort_by=key_names,
-    )
+    require_new_outputs(spark, output, typed_output, rejects)
+    classify = partial(classify_delimited, separator=separator, n_fields=n_fields)
+    rows = RejectCounter(classify(read_lines(spark, inputs)))
+    counts = count_by(rows.accepted, key_names)
+    if typed_output:
+        counts = written(counts, typed_output)
+    write_delimited(counts, output, columns=[F.concat_ws(",", *key_names), "n"], sort_by=key_names)
+    write_rejects(spark, inputs, classify, rejects)
     return {"input": rows.counts()}
 
 
@@ -42,12 +52,15 @@ def run_keyed_sum(
     keys: Sequence[int],
     measures: Sequence[int],
     n_fields: int,
+    rejects: str | None = None,
 ) -> Counters:
     """Collapse tab-separated files to one line per key, with the measures summed in place."""
     key_names = positional_names(keys, n_fields)
     measure_names = positional_names(measures, n_fields)
-    FileSystem(spark).require_absent(output)
-    rows = RejectCounter(classify_delimited(read_lines(spark, inputs), TAB, n_fields, measures))
+    require_new_outputs(spark, output, rejects)
+    classify = partial(classify_delimited, separator=TAB, n_fields=n_fields, measures=measures)
+    rows = RejectCounter(classify(read_lines(spark, inputs)))
     totals = sum_by(rows.accepted.drop("line"), key_names, measure_names)
     write_delimited(totals, output, sort_by=key_names)
+    write_rejects(spark, inputs, classify, rejects)
     return {"input": rows.counts()}

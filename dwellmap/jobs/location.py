@@ -1,9 +1,11 @@
 """The location jobs, one step each: log to presence, to dwell counts, to totals, to anchors.
 
-Each reads what the one before writes: tab-separated text, every file in key order.
+Each reads what the one before writes: tab-separated text, every file in key order. Given a folder
+``rejects``, a job also writes the lines it drops there.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -12,12 +14,14 @@ from dwellmap.feeds.dwell import classify_dwell, classify_presence
 from dwellmap.feeds.signalling import SIGNAL_FIELDS, classify_periodic, classify_signals
 from dwellmap.functions.clock import SlotRanges, check_slot_ranges
 from dwellmap.jobs import Counters
+from dwellmap.jobs.rejects import require_new_outputs, write_rejects
 from dwellmap.operators.anchors import DWELL_KEY, classify_dominant_cell, dwell_counts, merge_dwell
 from dwellmap.operators.presence import PRESENCE_COLUMNS, distinct_presence, online_counts
 from dwellmap.operators.quality import RejectCounter, count_outcomes
-from dwellmap.sources.filesystem import FileSystem
 from dwellmap.sources.text import (
     Paths,
+    day_folder,
+    days_between,
     read_day_range,
     read_lines,
     read_numbered_lines,
@@ -26,51 +30,67 @@ from dwellmap.sources.text import (
 
 
 def run_grid_presence(
-    spark: SparkSession, dictionary: str, inputs: Paths, output: str, n_fields: int = SIGNAL_FIELDS
+    spark: SparkSession,
+    dictionary: str,
+    inputs: Paths,
+    output: str,
+    n_fields: int = SIGNAL_FIELDS,
+    rejects: str | None = None,
 ) -> Counters:
     """Write which subscriber was in which cell in which half hour of the day.
 
     The date is not part of the result, so run it on one day's folder to keep days apart.
     """
-    FileSystem(spark).require_absent(output)
+    require_new_outputs(spark, output, rejects)
     entries = read_numbered_lines(spark, dictionary)
-    lines = read_lines(spark, inputs)
-    log = RejectCounter(classify_signals(lines, station_grid(entries), n_fields))
+    classify = partial(classify_signals, grid=station_grid(entries), n_fields=n_fields)
+    log = RejectCounter(classify(read_lines(spark, inputs)))
     write_delimited(distinct_presence(log.accepted), output, sort_by=PRESENCE_COLUMNS)
+    write_rejects(spark, inputs, classify, rejects)
     return {"input": log.counts(), "dictionary": count_outcomes(classify_grid(entries))}
 
 
-def run_slot_dwell(spark: SparkSession, inputs: Paths, output: str, ranges: SlotRanges) -> Counters:
+def run_slot_dwell(
+    spark: SparkSession, inputs: Paths, output: str, ranges: SlotRanges, rejects: str | None = None
+) -> Counters:
     """Write how often each subscriber was present in each cell during the slot ranges."""
     check_slot_ranges(ranges)
-    FileSystem(spark).require_absent(output)
+    require_new_outputs(spark, output, rejects)
     presence = RejectCounter(classify_presence(read_lines(spark, inputs)))
     write_delimited(dwell_counts(presence.accepted, ranges), output, sort_by=DWELL_KEY)
+    write_rejects(spark, inputs, classify_presence, rejects)
     return {"input": presence.counts()}
 
 
-def run_dwell_merge(spark: SparkSession, inputs: Paths, output: str) -> Counters:
+def run_dwell_merge(spark: SparkSession, inputs: Paths, output: str, rejects: str | None = None) -> Counters:
     """Add up batches of dwell counts, packed or plain, and write the totals in the plain layout."""
-    FileSystem(spark).require_absent(output)
+    require_new_outputs(spark, output, rejects)
     dwell = RejectCounter(classify_dwell(read_lines(spark, inputs)))
     write_delimited(merge_dwell(dwell.accepted), output, sort_by=DWELL_KEY)
+    write_rejects(spark, inputs, classify_dwell, rejects)
     return {"input": dwell.counts()}
 
 
-def run_dominant_cell(spark: SparkSession, inputs: Paths, output: str) -> Counters:
+def run_dominant_cell(
+    spark: SparkSession, inputs: Paths, output: str, rejects: str | None = None
+) -> Counters:
     """Write each subscriber's dominant cell, from dwell counts in the plain layout."""
-    FileSystem(spark).require_absent(output)
-    dwell = RejectCounter(classify_dwell(read_lines(spark, inputs), allow_packed=False))
+    require_new_outputs(spark, output, rejects)
+    classify = partial(classify_dwell, allow_packed=False)
+    dwell = RejectCounter(classify(read_lines(spark, inputs)))
     anchors = RejectCounter(classify_dominant_cell(dwell.accepted))
     write_delimited(anchors.accepted, output, sort_by=["subscriber"])
+    write_rejects(spark, inputs, classify, rejects)
     return {"input": dwell.counts(), "subscribers": anchors.counts()}
 
 
 def run_online_count(
-    spark: SparkSession, root: str, first_day: date, last_day: date, output: str
+    spark: SparkSession, root: str, first_day: date, last_day: date, output: str, rejects: str | None = None
 ) -> Counters:
     """Write each subscriber's number of periodic updates in a range of daily folders."""
-    FileSystem(spark).require_absent(output)
+    require_new_outputs(spark, output, rejects)
     log = RejectCounter(classify_periodic(read_day_range(spark, root, first_day, last_day)))
     write_delimited(online_counts(log.accepted), output, sort_by=["subscriber"])
+    folders = [day_folder(root, day) for day in days_between(first_day, last_day)]
+    write_rejects(spark, folders, classify_periodic, rejects)
     return {"input": log.counts()}

@@ -1,0 +1,80 @@
+"""Writing out the lines that a file job rejects, so that they can be mended at the source."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from dwellmap.sources.filesystem import FileSystem
+from dwellmap.sources.scratch import written
+from dwellmap.sources.text import Paths, scan_text
+
+Parser = Callable[[DataFrame], DataFrame]
+
+_BYTE_ORDER_MARK = 3
+
+
+def require_new_outputs(spark: SparkSession, output: str, *optional: str | None) -> None:
+    """Refuse a job's output folders if one exists or two are the same."""
+    folders = [output, *filter(None, optional)]
+    if len(set(folders)) < len(folders):
+        raise ValueError(f"each output needs a folder of its own: {folders}")
+    for folder in folders:
+        FileSystem(spark).require_absent(folder)
+
+
+def _measured_lines(spark: SparkSession, inputs: Paths) -> DataFrame:
+    """Each ``line`` with its ``file``, ``split`` and ``place``, and its ``n_bytes`` with the line end.
+
+    Spark would hide whether a line ends in CR, LF or both, so it reads up to LF and the rest is cut here.
+    """
+    records = scan_text(spark, inputs, line_end="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size").alias("file_size"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("record"),
+        F.col("value").endswith("\r").cast("int").alias("crlf"),
+        F.split("value", "\r").alias("parts"),
+        F.octet_length("value").alias("record_bytes"),
+    )
+    n_lines = F.size("parts") - F.col("crlf")
+    lines = records.select("*", F.posexplode(F.slice("parts", 1, n_lines)).alias("part", "line"))
+    earlier = F.octet_length(F.array_join(F.slice("parts", 1, F.col("part")), "")) + F.col("part")
+    rest = F.col("record_bytes") - earlier
+    n_bytes = 1 + F.when(F.col("part") < n_lines - 1, F.octet_length("line")).otherwise(rest)
+    place = F.struct("record", "part").alias("place")
+    return lines.select("file", "file_size", "split", place, n_bytes.alias("n_bytes"), "line")
+
+
+def rejected_lines(spark: SparkSession, inputs: Paths, classify: Parser) -> DataFrame:
+    """The ``file``, ``byte_offset``, ``line``, ``reason`` and ``bad_value`` of each rejected line.
+
+    Spark does not tell where a line starts, so lengths are added up within each split of a file and
+    then over its splits. Of an accepted line only the length is shuffled.
+    """
+    judged = classify(_measured_lines(spark, inputs).withColumn("bad_value", F.lit("")))
+    is_rejected = F.isnotnull("reject_reason")
+    in_split = Window.partitionBy("file", "split").orderBy("place")
+    marks = written(
+        judged.select("file", "file_size", "split", "place", "n_bytes", "reject_reason", "bad_value", "line")
+        .withColumn("line", F.when(is_rejected, F.col("line")))
+        .withColumn("end", F.sum("n_bytes").over(in_split))
+        .withColumn("closes", F.isnull(F.lead("split").over(in_split)))
+        .where(is_rejected | F.col("closes"))
+    )
+    of_file = Window.partitionBy("file")
+    # The reader drops a byte order mark; it shows in the file's size, less a last line end that is missing.
+    unread = F.col("file_size") - F.sum("end").over(of_file)
+    skipped = F.when(unread.between(_BYTE_ORDER_MARK - 1, _BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise(0)
+    start = skipped + F.sum("end").over(of_file.orderBy("split")) - F.col("end")
+    splits = marks.where("closes").select("file", "split", start.alias("start"))
+    offset = (F.col("start") + F.col("end") - F.col("n_bytes")).alias("byte_offset")
+    reason = F.col("reject_reason").alias("reason")
+    placed = marks.where(is_rejected).join(splits, ["file", "split"])
+    return placed.select("file", offset, "line", reason, "bad_value")
+
+
+def write_rejects(spark: SparkSession, inputs: Paths, classify: Parser, folder: str | None) -> None:
+    """Write :func:`rejected_lines` as a new Parquet table, if a folder is given."""
+    if folder:
+        rejected_lines(spark, inputs, classify).write.parquet(folder)

@@ -7,20 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dwellmap.feeds.archive import SIGNALS
 from dwellmap.feeds.signalling import classify_events
 from dwellmap.functions.clock import day_of
 from dwellmap.jobs import Counters
 from dwellmap.operators.quality import accepted, count_outcomes, rejected
-from dwellmap.sources.daily import DailyFeed, TextFolders, in_runs
+from dwellmap.sources.daily import DailyFeed, TextFolders, claim_days, in_runs
 from dwellmap.sources.scratch import cached
 from dwellmap.sources.store import Store, Table
 
-SIGNALS = Table(
-    "signals",
-    "subscriber string, ts timestamp_ntz, lac string, ci string, day date, first_folder date, "
-    "copies bigint",
-    "day",
-)
 QUARANTINE = Table("quarantine", "folder_day date, line string, reject_reason string", "folder_day")
 
 _KEY = ("subscriber", "ts", "lac", "ci")
@@ -46,7 +41,7 @@ class StoredSignals:
     def apply(self, logs: DailyFeed, days: Iterable[date]) -> Counters:
         """Load those days that were not loaded before, in one commit."""
         store = self._open()
-        if not (new_days := store.claim(days)):
+        if not (new_days := claim_days(store, logs, days)):
             return {}
         bad_line = F.when(F.isnotnull("reject_reason"), F.col("line")).alias("line")
         parsed = classify_events(logs.read(new_days))

@@ -9,11 +9,11 @@ from dwellmap.feeds.dictionaries import classify_prefixes, prefix_regions
 from dwellmap.feeds.usage import classify_usage
 from dwellmap.functions.text import compact_date_text
 from dwellmap.jobs import Counters
+from dwellmap.jobs.rejects import require_new_outputs, write_rejects
 from dwellmap.operators.keyed import union_batches
 from dwellmap.operators.quality import RejectCounter, count_outcomes
 from dwellmap.operators.usage import USAGE_KEY, usage_profile, usage_totals
-from dwellmap.sources.filesystem import FileSystem
-from dwellmap.sources.text import Paths, read_lines, read_numbered_lines, write_delimited
+from dwellmap.sources.text import Paths, path_list, read_lines, read_numbered_lines, write_delimited
 
 
 def _read_usage(spark: SparkSession, *inputs: Paths) -> RejectCounter:
@@ -27,20 +27,30 @@ def _write_usage(rows: DataFrame, output: str) -> None:
     write_delimited(rows, output, columns=[line], sort_by=USAGE_KEY)
 
 
-def run_usage_totals(spark: SparkSession, history: Paths, recent: Paths, output: str) -> Counters:
+def run_usage_totals(
+    spark: SparkSession, history: Paths, recent: Paths, output: str, rejects: str | None = None
+) -> Counters:
     """Total two inputs per subscriber and label. The output can be the next run's history."""
-    FileSystem(spark).require_absent(output)
+    require_new_outputs(spark, output, rejects)
     usage = _read_usage(spark, history, recent)
     _write_usage(usage_totals(usage.accepted), output)
+    write_rejects(spark, path_list(history) + path_list(recent), classify_usage, rejects)
     return {"input": usage.counts()}
 
 
 def run_usage_profile(
-    spark: SparkSession, history: Paths, recent: Paths, output: str, prefixes: str, as_of: date | None = None
+    spark: SparkSession,
+    history: Paths,
+    recent: Paths,
+    output: str,
+    prefixes: str,
+    as_of: date | None = None,
+    rejects: str | None = None,
 ) -> Counters:
     """Write usage totals with the days since last use, by default as of today, and the region."""
-    FileSystem(spark).require_absent(output)
+    require_new_outputs(spark, output, rejects)
     entries = read_numbered_lines(spark, prefixes)
     usage = _read_usage(spark, history, recent)
     _write_usage(usage_profile(usage.accepted, prefix_regions(entries), as_of), output)
+    write_rejects(spark, path_list(history) + path_list(recent), classify_usage, rejects)
     return {"input": usage.counts(), "dictionary": count_outcomes(classify_prefixes(entries))}

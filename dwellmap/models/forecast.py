@@ -11,12 +11,19 @@ from dwellmap.feeds.archive import LAST_WEEK, Archive
 from dwellmap.functions.clock import every_slot, is_weekend
 from dwellmap.functions.geometry import zone_of
 from dwellmap.models.linear import linear_score
-from dwellmap.operators.presence import with_day_and_slot
+from dwellmap.operators.presence import locate_signals, with_day_and_slot
 from dwellmap.sources.scratch import checkpointed
 
+PAST_WEEKS = 3
+
 _SERIES = ("zx", "zy", "slot")
 
 
+def _period(cutoff: date, weeks: int) -> tuple[date, date]:
+    """The first day that is learned from and the last that is forecast."""
+    return cutoff - timedelta(weeks=weeks), cutoff + timedelta(days=6)
+
+
 def _zone_loads(located: DataFrame, first_day: date, cutoff: date, last_day: date) -> DataFrame:
     """The ``actual`` subscribers on every day and slot, 0 too, of the zones seen before ``cutoff``."""
     seen = checkpointed(
@@ -45,7 +52,7 @@ def _mean_of_other_weeks(*alike: Column) -> Column:
     return total / (F.count(past_load).over(every_week) - F.count(past_load).over(own_week))
 
 
-def forecast_zones(located: DataFrame, cutoff: date, weeks: int = 3) -> DataFrame:
+def forecast_zones(located: DataFrame, cutoff: date, weeks: int = PAST_WEEKS) -> DataFrame:
     """Forecast each zone's load for the week from ``cutoff`` from the ``weeks`` before it.
 
     Three seasonal means compete: of all days, of weekdays or weekends, and of the same day of the
@@ -54,7 +61,7 @@ def forecast_zones(located: DataFrame, cutoff: date, weeks: int = 3) -> DataFram
     """
     if weeks < 2:
         raise ValueError("at least two past weeks are needed")
-    first_day, last_day = cutoff - timedelta(weeks=weeks), cutoff + timedelta(days=6)
+    first_day, last_day = _period(cutoff, weeks)
     means = F.array(
         _mean_of_other_weeks(),
         _mean_of_other_weeks(is_weekend("day")),
@@ -74,6 +81,10 @@ def forecast_zones(located: DataFrame, cutoff: date, weeks: int = 3) -> DataFram
     return coming.select("zx", "zy", "day", "slot", "actual", forecast.alias("forecast"))
 
 
-def zone_load_forecast(spark: SparkSession, tables_dir: str, cutoff: date = LAST_WEEK) -> DataFrame:
+def zone_load_forecast(
+    spark: SparkSession, tables_dir: str, cutoff: date = LAST_WEEK, signal_store: str | None = None
+) -> DataFrame:
     """Forecast a week of the archive, beside the load that really came."""
-    return forecast_zones(Archive(spark, tables_dir).located_signals(), cutoff)
+    archive = Archive(spark, tables_dir)
+    signals = archive.signals_between(*_period(cutoff, PAST_WEEKS), signal_store)
+    return forecast_zones(locate_signals(signals, archive.grid()), cutoff)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dwellmap.functions.clock import NIGHT_SLOTS, WORKING_SLOTS, SlotRanges, count_slots, is_weekend
 from dwellmap.functions.geometry import cell, touches
 from dwellmap.operators.keyed import sum_by, union_batches
-from dwellmap.operators.presence import filter_slots
+from dwellmap.operators.presence import filter_slots, signal_presence
 from dwellmap.operators.quality import NO_POSITIVE_COUNT, accepted, classify, valid_subscribers
 from dwellmap.operators.ranking import top_n, top_n_with_share
 
@@ -52,7 +52,7 @@ def classify_dominant_cell(dwell: DataFrame, keys: Sequence[str] = ("subscriber"
     adds = touches(cell(), "second") & (F.col("second.times") > 0)
     times = F.col("times") + F.when(adds, F.col("second.times")).otherwise(0)
     anchors = leaders.select(*keys, "x", "y", times.alias("times"))
-    return classify(anchors, (NO_POSITIVE_COUNT, F.col("times") <= 0))
+    return classify(anchors, (NO_POSITIVE_COUNT, F.col("times") <= 0, "times"))
 
 
 def dominant_cell(dwell: DataFrame, keys: Sequence[str] = ("subscriber",)) -> DataFrame:
@@ -70,6 +70,45 @@ def anchor_location(presence: DataFrame, ranges: SlotRanges = NIGHT_SLOTS) -> Da
     return dominant_cell(dwell_counts(presence, ranges))
 
 
+def signal_anchors(
+    signals: DataFrame, grid: DataFrame, ranges: SlotRanges = NIGHT_SLOTS, per_day: bool = True
+) -> DataFrame:
+    """Anchors in one call from typed rows of ``subscriber``, ``ts``, ``lac`` and ``ci``."""
+    return anchor_location(signal_presence(signals, grid, per_day), ranges)
+
+
+def anchor_periods(
+    signals: DataFrame, grid: DataFrame, ranges: SlotRanges = NIGHT_SLOTS, window_days: int = 7
+) -> DataFrame:
+    """From typed signals: the runs of dates, ``valid_from`` to ``valid_to``, with the same anchor.
+
+    A date's anchor is the dominant cell of the ``window_days`` that end on it, and ``peak_times`` is
+    its highest count in the run. A subscriber has at most one count per date and cell, however much
+    they signal, so one shuffle by subscriber safely serves every step after that.
+    """
+    if window_days < 1:
+        raise ValueError("the window must have at least one day")
+    daily = filter_slots(signal_presence(signals, grid), ranges).groupBy(*DWELL_KEY, "day").count()
+    windowed = (
+        daily.repartition("subscriber")
+        .withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(window_days - 1))))
+        .groupBy(*DWELL_KEY, F.date_add("day", "later").alias("day"))
+        .agg(F.sum("count").alias("times"))
+    )
+    run = F.unix_date("day") - F.row_number().over(Window.partitionBy(*DWELL_KEY).orderBy("day"))
+    return (
+        dominant_cell(windowed, ["subscriber", "day"])
+        .withColumn("run", run)
+        .groupBy(*DWELL_KEY, "run")
+        .agg(
+            F.min("day").alias("valid_from"),
+            F.max("day").alias("valid_to"),
+            F.max("times").alias("peak_times"),
+        )
+        .select("subscriber", "valid_from", "valid_to", "x", "y", "peak_times")
+    )
+
+
 def home_cells(masks: DataFrame) -> DataFrame:
     """Each subscriber's cell with the most night presences, and that number as ``times``."""
     nights = masks.groupBy(*DWELL_KEY).agg(F.sum(count_slots("slots", NIGHT_SLOTS)).alias("times"))

@@ -34,6 +34,12 @@ def filter_slots(df: DataFrame, ranges: SlotRanges) -> DataFrame:
     return df.where(in_slots("slot", ranges))
 
 
+def with_station(df: DataFrame) -> DataFrame:
+    """Add the ``station`` that the columns ``lac`` and ``ci`` name; null if either is."""
+    lac, ci = (F.col(name).cast("string") for name in ("lac", "ci"))
+    return df.withColumn("station", F.concat(lac, F.lit("_"), ci))
+
+
 def locate_signals(signals: DataFrame, grid: DataFrame, keep_unknown: bool = False) -> DataFrame:
     """Add the cell ``x``, ``y`` of each row's ``station``.
 
@@ -65,6 +71,16 @@ def presences(located: DataFrame) -> DataFrame:
     return distinct_presence(with_day_and_slot(located), per_day=True)
 
 
+def signal_presence(signals: DataFrame, grid: DataFrame, per_day: bool = True) -> DataFrame:
+    """Presence from typed rows of ``subscriber``, ``ts``, ``lac`` and ``ci``, checked as in the grid job.
+
+    Rows without a valid number, a known station or a time are dropped.
+    """
+    valid = valid_subscribers(signals.where(F.isnotnull("ts")), numeric=True)
+    located = locate_signals(with_station(valid).select("subscriber", "ts", "station"), grid)
+    return distinct_presence(with_day_and_slot(located), per_day)
+
+
 def presence_masks(located: DataFrame) -> DataFrame:
     """Presences packed as one row per subscriber, day and cell, with a bit mask ``slots``.
 

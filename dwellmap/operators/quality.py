@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from dwellmap.functions import ColumnOrName, as_column
 from dwellmap.functions.text import as_long, has_id_length
 
 OK = "ok"
@@ -25,10 +26,16 @@ SIGNAL_FAULTS = (BAD_FIELD_COUNT, BAD_ID_LENGTH, BAD_ID_FORMAT, UNKNOWN_STATION,
 OUTCOMES = (OK, *SIGNAL_FAULTS, BAD_NUMBER, BAD_DATE, BAD_KEY, NO_POSITIVE_COUNT)
 
 
-def classify(df: DataFrame, *checks: tuple[str, Column]) -> DataFrame:
-    """Set ``reject_reason`` from ``(reason, failed)`` pairs; the first failure counts."""
-    reasons = (F.when(failed, reason) for reason, failed in checks)
-    return df.withColumn("reject_reason", F.coalesce(*reasons))
+def classify(df: DataFrame, *checks: tuple[str, Column, ColumnOrName]) -> DataFrame:
+    """Set ``reject_reason`` from ``(reason, failed, checked value)`` triples; the first failure counts.
+
+    Rows that come with a column ``bad_value`` get the value that failed in it, as text.
+    """
+    verdict = {"reject_reason": F.coalesce(*(F.when(failed, reason) for reason, failed, _ in checks))}
+    if "bad_value" in df.columns:
+        values = (F.when(failed, as_column(value).cast("string")) for _, failed, value in checks)
+        verdict["bad_value"] = F.coalesce(*values)
+    return df.withColumns(verdict)
 
 
 def accepted(classified: DataFrame) -> DataFrame:
@@ -72,9 +79,12 @@ class RejectCounter:
         """The outcomes that occurred. Call it after an action on ``accepted`` has finished."""
         try:
             observed = self._observation.get
-        except Py4JJavaError:
+        except Py4JJavaError as error:
+            # When no row is accepted, adaptive execution prunes the stage along with its metrics.
+            # That leaves an empty row, which PySpark then fails to convert.
+            if "toPyRow" not in error.errmsg:
+                raise
             observed = {}
-        # When no row is accepted, adaptive execution prunes the stage along with its metrics.
         counts = observed or count_outcomes(self._classified)
         return {outcome: n for outcome, n in counts.items() if n}
 

@@ -7,7 +7,7 @@ from dwellmap.feeds.archive import Archive
 from dwellmap.functions.clock import SLOT_SECONDS, SLOTS_PER_DAY, period_number
 from dwellmap.operators.presence import locate_signals
 from dwellmap.operators.ranking import top_n
-from dwellmap.sources.scratch import scratch_path
+from dwellmap.sources.scratch import output_path
 from dwellmap.sources.text import read_lines, write_delimited
 
 
@@ -52,7 +52,7 @@ def track_text_export(
 ) -> DataFrame:
     """Export all tracks, by default in a file per core, and return the lines as read back."""
     archive = Archive(spark, tables_dir)
-    output = output or scratch_path(spark, "tracks")
+    output = output_path(spark, output, "tracks")
     if num_files is None:
         num_files = spark.sparkContext.defaultParallelism
     export_tracks(archive.signals(), archive.grid(), output, num_files)

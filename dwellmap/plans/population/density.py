@@ -13,7 +13,7 @@ from dwellmap.functions.totals import distinct_sketch
 from dwellmap.operators.anchors import home_and_work
 from dwellmap.operators.keyed import memberships
 from dwellmap.operators.presence import locate_signals, presence_masks, presences, with_day_and_slot
-from dwellmap.sources.scratch import checkpointed, written
+from dwellmap.sources.scratch import checkpointed, output_path, written
 
 TILE_SIZES = (1, 2, 4, 8, 16)
 
@@ -25,7 +25,7 @@ def daily_presence(spark: SparkSession, tables_dir: str, output: str | None = No
     feeds = {"in_signals": archive.signals(), "in_periodic": archive.updates()}
     located = {name: with_day_and_slot(locate_signals(feed, grid)) for name, feed in feeds.items()}
     presence = memberships(located, ["subscriber", "day", "slot", "x", "y"])
-    return written(presence, output, partition_by="day")
+    return written(presence, output_path(spark, output, "presence"), partition_by="day")
 
 
 def slot_population(located: DataFrame) -> DataFrame:
@@ -99,10 +99,16 @@ def surges(
 
 
 def crowd_surges(
-    spark: SparkSession, tables_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+    spark: SparkSession,
+    tables_dir: str,
+    first_day: date = FIRST_DAY,
+    last_day: date = LAST_DAY,
+    signal_store: str | None = None,
 ) -> DataFrame:
     """Detect crowds: far more people in a cell than it usually holds at that time of day."""
-    return surges(presences(Archive(spark, tables_dir).located_signals()), first_day, last_day)
+    archive = Archive(spark, tables_dir)
+    located = locate_signals(archive.signals_between(first_day, last_day, signal_store), archive.grid())
+    return surges(presences(located), first_day, last_day)
 
 
 def daily_reach_sketches(located: DataFrame) -> DataFrame:
@@ -123,4 +129,4 @@ def weekly_reach(sketches: DataFrame) -> DataFrame:
 def approx_cell_reach(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Store a sketch per cell and day, and estimate each week's reach from the stored sketches."""
     sketches = daily_reach_sketches(Archive(spark, tables_dir).located_signals())
-    return weekly_reach(written(sketches, output))
+    return weekly_reach(written(sketches, output_path(spark, output, "reach-sketches")))

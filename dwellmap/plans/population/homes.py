@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwellmap.feeds.archive import Archive
+from dwellmap.functions.clock import NIGHT_SLOTS, SlotRanges, check_slot_ranges
 from dwellmap.functions.geometry import cell, cell_distance, neighbourhood, touches, zone_of
-from dwellmap.operators.anchors import home_and_work, home_cells, merge_dwell, most_first
+from dwellmap.operators.anchors import anchor_periods, home_and_work, home_cells, merge_dwell, most_first
 from dwellmap.operators.presence import presence_masks
 from dwellmap.operators.ranking import top_n
 
@@ -91,3 +92,12 @@ def anchor_relocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find who moved house between the old dwell batches and the current logs."""
     archive = Archive(spark, tables_dir)
     return relocations(archive.dwell(), home_cells(presence_masks(archive.located_signals())))
+
+
+def anchor_history(
+    spark: SparkSession, tables_dir: str, ranges: SlotRanges = NIGHT_SLOTS, window_days: int = 7
+) -> DataFrame:
+    """Date each subscriber's home cells, so that other data can be joined to the home of its day."""
+    check_slot_ranges(ranges)
+    archive = Archive(spark, tables_dir)
+    return anchor_periods(archive.signals(), archive.grid(), ranges, window_days)

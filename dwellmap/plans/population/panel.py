@@ -7,7 +7,7 @@ from dwellmap.feeds.archive import Archive
 from dwellmap.operators.lookup import as_lookup
 from dwellmap.operators.ranking import with_rows_before
 from dwellmap.operators.usage import with_region
-from dwellmap.sources.scratch import checkpointed, written
+from dwellmap.sources.scratch import checkpointed, output_path, written
 
 _BAND_BITS = 12
 
@@ -53,5 +53,6 @@ def subscriber_panel_sample(
     counts = tracks.groupBy("subscriber").agg(F.count("*").alias("signals"))
     population = checkpointed(with_region(counts, regions))
     panel = checkpointed(draw_panel(population, "region", fraction, seed))
-    written(rows_of_panel(with_region(tracks, regions), panel, "region", seed), output)
+    tracks_path = output_path(spark, output, "panel-tracks")
+    written(rows_of_panel(with_region(tracks, regions), panel, "region", seed), tracks_path)
     return panel.select("subscriber", "region", "signals", "weight")

@@ -13,7 +13,7 @@ from dwellmap.feeds.usage import classify_traffic, classify_usage
 from dwellmap.functions.text import PIPE, TAB, count_fields
 from dwellmap.operators.keyed import union_batches
 from dwellmap.operators.quality import accepted, count_outcomes, reject_counts, rejected
-from dwellmap.sources.scratch import written
+from dwellmap.sources.scratch import output_path, written
 
 logger = logging.getLogger(__name__)
 
@@ -34,7 +34,7 @@ def signal_quarantine(spark: SparkSession, tables_dir: str, output: str | None =
     """Store every line the grid job rejects, by folder day, to be repaired and replayed."""
     lines = rejected(Archive(spark, tables_dir).classified_signals())
     quarantine = lines.select("folder_day", "collector", "line", "reject_reason")
-    return written(quarantine, output, partition_by="folder_day")
+    return written(quarantine, output_path(spark, output, "quarantine"), partition_by="folder_day")
 
 
 def reject_counts_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

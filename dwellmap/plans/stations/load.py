@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwellmap.feeds.archive import FIRST_DAY, LAST_DAY, Archive
-from dwellmap.functions.clock import day_of, period_number, seconds_between, slot_of
-from dwellmap.sources.scratch import checkpointed, scratch_path
+from dwellmap.functions.clock import period_number, seconds_between, slot_of
+from dwellmap.sources.scratch import checkpointed, output_path
 from dwellmap.sources.text import write_delimited
 
 
@@ -44,7 +44,7 @@ def station_load_map(spark: SparkSession, tables_dir: str, output: str | None =
     """Export map points that show each station's load, and return the same as a table."""
     archive = Archive(spark, tables_dir)
     load = checkpointed(station_load(archive.signals(), archive.positions()))
-    write_load_points(load, output or scratch_path(spark, "station-load"))
+    write_load_points(load, output_path(spark, output, "station-load"))
     return load
 
 
@@ -77,8 +77,11 @@ def silences(signals: DataFrame, min_seconds: int = 21_600, times_usual: int = 1
 
 
 def station_outages(
-    spark: SparkSession, tables_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+    spark: SparkSession,
+    tables_dir: str,
+    first_day: date = FIRST_DAY,
+    last_day: date = LAST_DAY,
+    signal_store: str | None = None,
 ) -> DataFrame:
     """Find likely outages in a period. Signals dated outside it come from wrong clocks."""
-    signals = Archive(spark, tables_dir).signals()
-    return silences(signals.where(day_of("ts").between(first_day, last_day)))
+    return silences(Archive(spark, tables_dir).signals_between(first_day, last_day, signal_store))

@@ -8,26 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from dwellmap.feeds.archive import Archive
 from dwellmap.jobs.stations import export_station_json, export_station_pairs
 from dwellmap.operators.anchors import DWELL_KEY, merge_dwell
-from dwellmap.sources.scratch import scratch_path
+from dwellmap.sources.scratch import output_path
 from dwellmap.sources.text import read_lines, write_delimited
 
 
 def dwell_text(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The merged dwell batches as one batch in the plain layout."""
-    output = output or scratch_path(spark, "dwell")
+    output = output_path(spark, output, "dwell")
     write_delimited(merge_dwell(Archive(spark, tables_dir).dwell()), output, sort_by=DWELL_KEY)
     return read_lines(spark, output)
 
 
 def station_pairs(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The coordinate ``pair`` of every full line of the engineering sheet."""
-    output = output or scratch_path(spark, "station-pairs")
+    output = output_path(spark, output, "station-pairs")
     export_station_pairs(Archive(spark, tables_dir).lines("station_wide_lines"), output)
     return read_lines(spark, output).toDF("pair")
 
 
 def station_points(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The JSON map ``point`` of every full line of the station register."""
-    output = output or scratch_path(spark, "station-points")
+    output = output_path(spark, output, "station-points")
     export_station_json(Archive(spark, tables_dir).lines("station_geo_lines"), output)
     return read_lines(spark, output).toDF("point")

@@ -1,11 +1,13 @@
 """The file jobs through the command line: bytes written, counters and refusals."""
 
 import json
+from itertools import cycle, islice
 
 import pytest
 
 from dwellmap import catalog
 from dwellmap.cli import USAGE_ERROR, build_parser, main
+from dwellmap.jobs.location import run_slot_dwell
 from dwellmap.plans.steps.location import anchor_location
 from tests.support.results import assert_rows
 from tests.support.tables import output_lines, part_files, write_text
@@ -142,6 +144,37 @@ def test_jobs_refuse_before_reading_or_writing(job, tmp_path):
     assert not output.exists()
 
 
+def test_typed_counts_tell_keys_with_commas_apart(spark, job, tmp_path):
+    options = {"separator": ";", "keys": [0, 1], "n_fields": 2, "typed_output": tmp_path / "typed"}
+    inputs = write_text(tmp_path / "in", ["a,b;c", "a;b,c", "a;b,c"])
+    job("keyed-count", inputs=inputs, output=tmp_path / "out", **options)
+    assert sorted(output_lines(tmp_path / "out")) == ["a,b,c\t1", "a,b,c\t2"]
+    assert_rows(spark.read.parquet(str(tmp_path / "typed")), [("a,b", "c", 1), ("a", "b,c", 2)])
+
+
+@pytest.mark.parametrize(("head", "tail"), [("", "\n"), ("\ufeff", ""), ("", "\r")])
+def test_rejects_point_into_the_file_and_complete_the_kept_lines(spark, tmp_path, head, tail):
+    """The lines are corrupted on purpose and end in every way; the file is read in many splits."""
+    verdicts = {
+        f"{ANN}\t1\t2\t3": None,
+        "": ("bad_field_count", "0"),
+        "站\t1\t2\t3": ("bad_id_length", "站"),
+        f"{ANN}\t1\t 2\tx": ("bad_number", " 2"),
+        "long" * 100: ("bad_field_count", "1"),
+    }
+    texts, content, expected = list(verdicts) * 20, head.encode(), []
+    for text, end in zip(texts, [*islice(cycle(["\n", "\r", "\r\n"]), len(texts) - 1), tail]):
+        expected += [(len(content), text, *verdicts[text])] if verdicts[text] else []
+        content += f"{text}{end}".encode()
+    (tmp_path / "in").write_bytes(content)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    inputs, output, rejects = (str(tmp_path / name) for name in ("in", "out", "rejects"))
+    counters = run_slot_dwell(session, inputs, output, [(0, 47)], rejects)
+    assert_rows(spark.read.parquet(rejects).drop("file"), expected)
+    assert counters["input"]["ok"] + len(expected) == len(texts)
+
+
 def test_reports_read_what_was_archived(spark, job, tmp_path):
     archive = str(tmp_path / "archive")
     grid = write_text(tmp_path / "grid", ["1_1\t9_9", "1_1\t10_20"])

@@ -1,5 +1,7 @@
 """From log lines to anchors, on made-up cases worked out by hand."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,7 +64,8 @@ def test_the_log_width_is_a_parameter(spark, grid):
 
 def test_slots_from_text_are_not_range_checked(spark):
     cases = {"d 25:00": 50, "d 0:29:x": 0, "d +1:30 z": 3, "d -1:-45": -3, " 7:90": 17}
-    cases |= dict.fromkeys([None, "d  7:00", "7:00", "d 7", "d 7:x", "d 2147483647:0"])
+    cases |= dict.fromkeys([None, "d  7:00", "7:00", "d 7", "d 7:x", "d 2147483648:0"])
+    cases |= {"d 2147483647:0": -2, "d 1073741824:00": -(2**31), "d -2147483648:-30": -1}
     slotted = presence.with_time_slot(frame(spark, [(text,) for text in cases], "time string"), "time")
     assert_rows(slotted, cases.items())
 
@@ -88,6 +91,22 @@ def test_log_to_anchor(spark, grid, per_day, presences, times):
     assert_rows(anchors.anchor_location(present), [("13000000001", 10, 20, times)])
 
 
+@pytest.mark.parametrize("per_day", [False, True])
+def test_typed_signals_give_what_their_text_gives(spark, grid, per_day):
+    times = [datetime(2024, 1, day, hour) for day in (1, 2) for hour in (0, 3, 12)]
+    numbers = ["13000000001", "+3000000001", "1300000000x", "130"]
+    typed = [(who, ts, *row.station.split("_")) for who in numbers for ts in times for row in grid.collect()]
+    typed += [(numbers[0], None, *typed[0][2:]), (numbers[0], times[0], "no", "where")]
+    signals = frame(spark, typed, "subscriber string, ts timestamp_ntz, lac string, ci string")
+    texts = [(ts and ts.date(), f"h|e{ts}|{who}|{lac}|{ci}|a|b|c|d") for who, ts, lac, ci in typed]
+    from_text = grid_presence(frame(spark, texts, "folder_day date, line string"), grid, per_day)
+    assert_rows(presence.signal_presence(signals, grid, per_day), from_text.collect())
+    (anchor,) = anchors.anchor_location(from_text).collect()
+    assert_rows(anchors.signal_anchors(signals, grid, per_day=per_day), [anchor])
+    with pytest.raises(ValueError, match="reversed"):
+        anchors.anchor_periods(signals, grid, [(42, 13)])
+
+
 def test_dominant_cell(spark):
     cases = {
         "diagonal neighbour adds": ([(5, 5, 9), (6, 6, 4)], (5, 5, 13)),

@@ -3,13 +3,21 @@
 from datetime import date, timedelta
 from pathlib import Path
 
+import pytest
+
+from dwellmap.feeds.archive import AS_OF, Archive
 from dwellmap.functions.clock import NIGHT_SLOTS
 from dwellmap.jobs import anchor_chain
 from dwellmap.jobs.anchor_refresh import StoredAnchors, anchor_daily_refresh, run_anchor_refresh
+from dwellmap.jobs.purge import inactive_subscriber_purge, run_purge
+from dwellmap.jobs.restatement import StoredPresence, run_presence_restatement
 from dwellmap.jobs.signal_ingest import StoredSignals, run_signal_ingest
 from dwellmap.jobs.usage_upsert import StoredUsage, run_usage_upsert, usage_totals_upsert
+from dwellmap.models.forecast import zone_load_forecast
+from dwellmap.plans.population.density import crowd_surges
+from dwellmap.plans.stations.load import station_outages
 from dwellmap.plans.steps.location import anchor_location
-from dwellmap.sources.daily import TextFolders
+from dwellmap.sources.daily import LineTable, TextFolders
 from dwellmap.sources.store import Store
 from dwellmap.specs import spec_path
 from tests.support.hostile import hostile_tables
@@ -29,6 +37,14 @@ def as_file(path, table):
     return write_text(path, [row["line"] for row in in_order])
 
 
+@pytest.fixture(scope="module")
+def signal_store(spark, hostile_dir, tmp_path_factory):
+    store = str(tmp_path_factory.mktemp("signals"))
+    logs = LineTable(Archive(spark, hostile_dir).lines("signal_lines"))
+    StoredSignals(spark, store).apply(logs, logs.days())
+    return store
+
+
 def test_anchor_chain_resumes_without_redoing_finished_stages(spark, hostile_dir, tmp_path):
     root = write_day_folders(tmp_path / "logs", TABLES["signal_lines"])
     arguments = (spark, root, as_file(tmp_path / "grid", "grid_lines"), NIGHT_SLOTS, str(tmp_path / "out"))
@@ -114,3 +130,48 @@ def test_a_late_signal_rewrites_only_its_own_date(spark, tmp_path):
     (untouched,) = set(before.inputFiles()) & set(after.inputFiles())
     assert f"day={tuesday}" in untouched
     assert_rows(after.select("day", "first_folder", "copies"), [(monday, tuesday, 2), (tuesday, tuesday, 1)])
+
+
+@pytest.mark.parametrize("report", [station_outages, crowd_surges, zone_load_forecast])
+def test_reports_give_the_same_rows_from_the_signal_table(spark, hostile_dir, signal_store, report):
+    assert_rows(report(spark, hostile_dir, signal_store=signal_store), rows(report(spark, hostile_dir)))
+
+
+def test_only_a_periods_files_of_the_signal_table_are_read(spark, hostile_dir, signal_store):
+    period = (date(2014, 10, 21), date(2014, 10, 22))
+    files = station_outages(spark, hostile_dir, *period, signal_store).inputFiles()
+    assert {Path(file).parent.name for file in files} == {f"day={day}" for day in period}
+
+
+def test_restated_presence_equals_a_full_run_and_a_repeat_changes_nothing(spark, hostile_dir, tmp_path):
+    archive, stored = Archive(spark, hostile_dir), StoredPresence(spark, str(tmp_path / "store"))
+    log, new = (as_file(tmp_path / table, table) for table in ("signal_lines", "grid_lines"))
+    cells = sorted(rows(archive.grid()))[1:]
+    old = write_text(tmp_path / "old", [f"{s}\t{x}_{y if n % 3 else 0}" for n, (s, x, y) in enumerate(cells)])
+    arguments = (spark, str(tmp_path / "store"), log, old, new)
+    with stopped_at_commit(2):
+        run_presence_restatement(*arguments)
+    before = set(rows(stored.presence()))
+    assert set(run_presence_restatement(*arguments)["presence"]) == {"added", "removed"}
+    assert run_presence_restatement(*arguments) == {"presence": {}}
+
+    after = set(sql_rows(hostile_dir, "SELECT subscriber, day, slot, x, y FROM presences"))
+    assert_rows(stored.presence(), after)
+    assert_rows(stored.changes(), [(*row, "added" if row in after else "removed") for row in before ^ after])
+
+
+def test_a_purge_that_stops_between_its_stores_is_completed(spark, small_dir, tmp_path):
+    dwell, usage = StoredAnchors(spark, f"{tmp_path}/dwell"), StoredUsage(spark, f"{tmp_path}/usage")
+    expected = stated_rows(small_dir, inactive_subscriber_purge)
+    gone = {row[0] for row in expected}
+    with stopped_at_commit(5):
+        inactive_subscriber_purge(spark, small_dir, str(tmp_path))
+    usage_before = rows(usage.totals())
+    assert gone & {row[0] for row in usage_before}
+
+    assert_rows(inactive_subscriber_purge(spark, small_dir, str(tmp_path)), expected)
+    assert_rows(usage.totals(), [row for row in usage_before if row[0] not in gone])
+    stays = [row for row in sql_rows(small_dir, "FROM dwell_totals") if row[0] not in gone]
+    assert_rows(dwell.totals().drop("last_folder"), stays)
+    again = run_purge(spark, f"{tmp_path}/dwell", f"{tmp_path}/usage", small_dir, f"{tmp_path}/again", AS_OF)
+    assert again["subscribers"] == {"removed": 0} and again["folders"]["to_sweep"] > 0
