@@ -6,6 +6,7 @@ third of the table is spread like any other. A tile returns ``k`` rows per query
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ def quantized(vector: Column, scale: int = 256) -> Column:
     return F.when(finite, F.transform(real, lambda x: F.floor(scale * x)))
 
 
-def _blocked(vectors: DataFrame, block_values: int) -> tuple[DataFrame, int]:
+def _blocked(vectors: DataFrame, block_values: int, min_blocks: int = 1) -> tuple[DataFrame, int]:
     """One usable vector per id with the ``block`` it falls in, and the number of blocks."""
     usable = vectors.where(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull))
     greatest = F.max(F.col("vector").cast("array<bigint>")).alias("vector")
@@ -34,7 +35,7 @@ def _blocked(vectors: DataFrame, block_values: int) -> tuple[DataFrame, int]:
     n_rows, width, largest = table.agg(F.count("*"), F.max(F.size("vector")), F.max(square)).first()
     if n_rows and largest >= 2**62:
         raise ValueError("a vector is so long that its scores may not fit 64 bits")
-    n_blocks = 1 + n_rows * (width or 1) // block_values
+    n_blocks = max(1 + n_rows * (width or 1) // block_values, min_blocks)
     return table.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int")), n_blocks
 
 
@@ -48,7 +49,7 @@ def _tree(table: pa.Table, width: int, leaf_size: int) -> CoverTree:
 def top_inner_products(
     queries: DataFrame, data: DataFrame, k: int, block_values: int = BLOCK_VALUES, leaf_size: int = LEAF_SIZE
 ) -> DataFrame:
-    """Each query's ``k`` best matches, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` best matches, or all if fewer: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both tables have a ``vec_id`` and a ``vector`` of integers; other columns are ignored. Ties go to
     the smaller ``vec_id``, and a query never matches its own id. Rows with a null id, vector or
@@ -58,12 +59,12 @@ def top_inner_products(
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
     queries, n_query_blocks = _blocked(queries, block_values)
-    data, n_data_blocks = _blocked(data, block_values)
+    data, n_data_blocks = _blocked(data, block_values, data.sparkSession.sparkContext.defaultParallelism)
 
     def search_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
         columns = [np.zeros(0, np.int64)] * 3
         if asking.num_rows and offered.num_rows:
-            width = max(side["vector"].combine_chunks().value_lengths().to_numpy().max() for side in (asking, offered))
+            width = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (asking, offered))
             query_tree = _tree(asking, width, leaf_size)
             best = DualTreeSearch(query_tree, _tree(offered, width, leaf_size), k)
             filled = np.nonzero(best.scores != NO_SCORE)
@@ -81,10 +82,11 @@ def top_inner_products(
         .cogroup(tiled(data, *reversed(tile), n_query_blocks).groupBy(*tile))
         .applyInArrow(search_tile, "query_id bigint, vec_id bigint, score bigint")
     )
-    return top_n(found, ["query_id"], [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
+    ranked = top_n(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+    return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str, every: int = 50, k: int = 5) -> DataFrame:
     """For each embedding whose id is divisible by 50, the five others with the highest quantized score."""
-    vectors = read_embeddings(spark, tables_dir).select("vec_id", quantized(F.col("embedding")).alias("vector"))
+    vectors = read_embeddings(spark, tables_dir).withColumn("vector", quantized(F.col("embedding")))
     return top_inner_products(vectors.where(F.col("vec_id") % every == 0), vectors, k)
