@@ -46,7 +46,7 @@ def overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
     """
     left_rows, left_columns, left_starts, left_counts = _by_column(left)
     right_rows, right_columns, right_starts, right_counts = _by_column(right)
-    _, in_left, in_right = np.intersect1d(left_columns, right_columns, assume_unique=True, return_indices=True)
+    _, in_left, in_right = np.intersect1d(left_columns, right_columns, return_indices=True)
     heights, widths = left_counts[in_left], right_counts[in_right]
     sparse = heights * widths <= 2 * (heights + widths)
 
@@ -60,7 +60,8 @@ def overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
     for start in range(0, len(dense), _PANEL):
         a, b = in_left[dense[start : start + _PANEL]], in_right[dense[start : start + _PANEL]]
         left_panel = _panel(len(left), left_rows, left_starts[a], left_counts[a])
-        product += (left_panel.T @ _panel(len(right), right_rows, right_starts[b], right_counts[b])).astype(int)
+        right_panel = _panel(len(right), right_rows, right_starts[b], right_counts[b])
+        product += (left_panel.T @ right_panel).astype(np.int64)
     return product
 
 
@@ -71,7 +72,7 @@ def similar(left: pa.ListArray, right: pa.ListArray, threshold: Fraction) -> np.
     return threshold.denominator * shared >= threshold.numerator * union
 
 
-def lowest_reachable(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def lowest_reachable(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
     """Replace the ids on both sides of a matrix of links by the lowest id that its links lead to."""
     left, right = left.copy(), right.copy()
     open_rows = linked.any(axis=1)

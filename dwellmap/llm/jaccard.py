@@ -17,6 +17,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -93,7 +94,7 @@ def _private_columns(docs: DataFrame, n: int, n_blocks: int) -> DataFrame:
                 yield pa.record_batch(columns, ["block", "digests", "owners"])
 
     def lone_entries(block: pa.Table) -> pa.Table:
-        digests, owners = (block[name].combine_chunks().flatten().to_numpy() for name in ("digests", "owners"))
+        digests, owners = (pc.list_flatten(block[name]).to_numpy() for name in ("digests", "owners"))
         order = np.argsort(digests)
         differs = np.concatenate(([True], np.diff(digests[order]) != 0, [True]))
         alone = np.empty(len(order), bool)
@@ -244,8 +245,9 @@ def similarity_classes(
     different texts under one id are different documents. A null id names a component only if it
     has no other. An empty table gives an empty result, and other columns are ignored.
     """
-    return _grouped_rows(docs, n, threshold, block_rows).select(
-        "key.doc_id", F.col("size").alias("n_shingles"), F.col("first.doc_id").alias("component_id"), "n_links"
+    grouped = _grouped_rows(docs, n, threshold, block_rows)
+    return grouped.select("key.doc_id", "size", "first.doc_id", "n_links").toDF(
+        "doc_id", "n_shingles", "component_id", "n_links"
     )
 
 

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from dwellmap.llm.batches import as_lists, byte_set, gram_hashes, rolling_hashes, slices, word_hashes
 from dwellmap.llm.corpus import (
@@ -31,10 +32,14 @@ from dwellmap.operators.lookup import as_lookup
 # Every ASCII character but letters and digits parts words.
 _SEPARATORS = byte_set(bytes(range(128))) & ~byte_set((ascii_letters + digits).encode())
 
-_MATCH = "struct<template: int, label: string, start: bigint, end: bigint, score: double>"
-_ARROW_MATCH = pa.struct(
-    {"template": pa.int32(), "label": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()}
-)
+_MATCH = {
+    "template": pa.int32(),
+    "label": pa.string(),
+    "start": pa.int64(),
+    "end": pa.int64(),
+    "score": pa.float64(),
+}
+_RESULT = pa.struct({"n_words": pa.int64(), "licenses": pa.list_(pa.struct(_MATCH))})
 
 
 @dataclass(frozen=True)
@@ -162,14 +167,14 @@ def with_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, k:
     use_small_batches(docs.sparkSession)
     wordings = [_wording(template, k) for template in templates]
 
-    @F.arrow_udf(f"struct<n_words: bigint, licenses: array<{_MATCH}>>")
+    @F.arrow_udf(from_arrow_type(_RESULT))
     def verify(texts: pa.Array, voted: pa.Array) -> pa.Array:
         results = []
         for rows in slices(texts):
             words, offsets = word_hashes(texts[rows], _SEPARATORS)
             for low, high, spans in zip(offsets, offsets[1:], voted[rows].to_pylist()):
                 results.append((high - low, _verified(words[low:high], spans or [], wordings, k)))
-        return pa.array(results, pa.struct({"n_words": pa.int64(), "licenses": pa.list_(_ARROW_MATCH)}))
+        return pa.array(results, _RESULT)
 
     marked, voted = with_findings(docs, _voted_spans(docs, wordings, k))
     return with_fields_of(marked, verify(whole_text(), voted)).drop(voted)

@@ -101,16 +101,35 @@ def _pivot_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _rounded_up(items: DataFrame, n_nodes: int, fan_in: int) -> DataFrame:
-    """Each ``item`` whose fraction becomes a copy; no source has more than ``n_nodes`` nodes."""
-    node = ("source_hash", "node")
-    level = written(items.repartition(*node).sortWithinPartitions(*node, "item").mapInArrow(_pivot_nodes, _ITEM))
+    """The items whose fraction becomes a copy; no source has more than ``n_nodes`` nodes on this level."""
+    dealt = items.repartition("source_hash", "node").sortWithinPartitions("source_hash", "node", "item")
+    level = written(dealt.mapInArrow(_pivot_nodes, _ITEM))
     if n_nodes <= 1:
-        return level.where(F.col("share") >= 0.5).select("item")
+        return level.where(F.col("share") >= 0.5)
     residuals = level.where(~F.col("settled")).withColumn("node", F.floor(F.col("node") / fan_in))
-    winners = level.where(F.col("settled") & (F.col("share") == 1)).select("item")
+    winners = level.where(F.col("settled") & (F.col("share") == 1))
     return winners.union(_rounded_up(residuals, -(-n_nodes // fan_in), fan_in))
 
 
+def _with_copies(sized: DataFrame, sources: DataFrame, fan_in: int) -> DataFrame:
+    """Join rows to their sources and round the number of ``copies`` that each should get."""
+    rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    n_leaves = F.ceil(F.col("n_rows") / fan_in)
+    rated = sized.join(sources, "source").withColumns(
+        {"source_hash": F.xxhash64("source"), "share": rate - F.floor(rate), "node": F.pmod("item", n_leaves)}
+    )
+    items = (
+        rated.where(F.col("share") > 0)
+        .groupBy("item", "source_hash", "share", "node")
+        .agg(F.sum("size").alias("size"))
+        .select("item", "source_hash", "size", "share", "node", F.lit(False).alias("settled"))
+    )
+    winners = _rounded_up(items, sources.agg(F.max(n_leaves)).first()[0] or 0, fan_in)
+    extra = winners.select("item", "source_hash", F.lit(1).alias("extra"))
+    copies = (F.floor(rate) + F.coalesce("extra", F.lit(0))).cast("int")
+    return rated.join(extra, ["item", "source_hash"], "left").withColumn("copies", copies)
+
+
 def plan_mix(
     docs: DataFrame,
     weights: Mapping[str | None, float] | Sequence[float] = WEIGHTS,
@@ -134,24 +153,12 @@ def plan_mix(
     given = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not given or min(*given, budget, max_copies) < 0 or fan_in < 2:
         raise ValueError("weights are needed, no amount may be negative, and the fan-in must be 2 or more")
-    size = F.size(words(whole_text())).cast("bigint")
-    sized = written(docs.select("doc_id", _source().alias("source"), size.alias("size"), _item(seed).alias("item")))
-    sources = written(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_rows")))
-    sources = as_lookup(_with_target(written(_with_weight(sources, weights)), budget, max_copies))
-
-    rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    rated = sized.join(sources, "source").withColumns({"copies": F.floor(rate), "share": rate - F.floor(rate)})
-    n_leaves = F.ceil(F.col("n_rows") / fan_in)
-    items = (
-        rated.where(F.col("share") > 0)
-        .groupBy("item", F.xxhash64("source").alias("source_hash"), "share", F.pmod("item", n_leaves).alias("node"))
-        .agg(F.sum("size").alias("size"))
-        .select("item", "source_hash", "size", "share", "node", F.lit(False).alias("settled"))
-    )
-    extra = _rounded_up(items, sources.agg(F.max(n_leaves)).first()[0] or 0, fan_in).withColumn("extra", F.lit(1))
-    copies = (F.col("copies") + F.coalesce("extra", F.lit(0))).cast("int").alias("copies")
-    return rated.join(extra, "item", "left").select(
-        "doc_id", F.col("source.name").alias("source"), "size", "source_size", "target", copies, "item"
+    size = F.size(words(whole_text())).cast("bigint").alias("size")
+    sized = written(docs.select("doc_id", _source().alias("source"), size, _item(seed).alias("item")))
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_rows"))
+    sources = as_lookup(_with_target(written(_with_weight(totals, weights)), budget, max_copies))
+    return _with_copies(sized, sources, fan_in).select(
+        "doc_id", F.col("source.name").alias("source"), "size", "source_size", "target", "copies", "item"
     )
 
 
@@ -165,8 +172,9 @@ def mix_sources(
     """Every row, with all its columns unchanged, as many times as :func:`plan_mix` says."""
     item, copies = free_name(docs, "item"), free_name(docs, "copies")
     plan = plan_mix(docs, weights, budget, max_copies, seed).where(F.col("copies") > 0)
-    taken = written(plan.select(F.col("item").alias(item), F.col("copies").alias(copies)).distinct())
-    chosen = docs.join(taken.hint("shuffle_hash"), _item(seed) == F.col(item))
+    taken = written(plan.select(F.struct("item", "source"), "copies").toDF(item, copies).distinct())
+    own = F.struct(_item(seed).alias("item"), _source()["name"].alias("source"))
+    chosen = docs.join(taken.hint("shuffle_hash"), own == F.col(item))
     return chosen.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(item, copies)
 
 

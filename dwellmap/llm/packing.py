@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellmap.llm.corpus import read_documents, tokenizer_file
+from dwellmap.llm.corpus import free_name, read_documents, tokenizer_file
 from dwellmap.llm.token_ids import token_pieces
 from dwellmap.operators.lookup import as_lookup
 from dwellmap.sources.scratch import written
@@ -29,9 +29,10 @@ TOKENIZER = "byte_bpe_50k.json"
 # Exchanges go on while one saves more than this share of all sequences.
 MIN_SAVING = 1e-5
 
-_PLACEMENT = ("sequence_id", "offset", "sequence_length", "partition", "partition_sequences", "partition_bound")
+_CERTIFICATE = ("partition", "partition_sequences", "partition_bound")
+_PLACEMENT = ("sequence_id", "offset", "sequence_length", *_CERTIFICATE)
 
-_log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +81,8 @@ def _pack_partitions(pieces: DataFrame, partition: Column, capacity: int) -> Dat
     carried = [name for name in pieces.columns if name not in _PLACEMENT]
 
     def pack(table: pa.Table) -> pa.Table:
-        table = table.sort_by([(name, "ascending") for name in table.column_names])
+        flat = (field.name for field in table.schema if not pa.types.is_nested(field.type))
+        table = table.sort_by([(name, "ascending") for name in flat])
         lengths = table["length"].to_numpy().astype(np.int64)
         bins, offsets = best_fit_decreasing(lengths, capacity)
         if "sequence_id" in table.column_names:
@@ -89,8 +91,9 @@ def _pack_partitions(pieces: DataFrame, partition: Column, capacity: int) -> Dat
                 bins, offsets = earlier, table["offset"].to_numpy()
         number = table["partition"][0].as_py()
         filled = np.bincount(bins, lengths).astype(np.int64)
-        certificate = (np.full(len(bins), value) for value in (number, len(filled), lower_bound(lengths, capacity)))
-        placement = [(number << 32) + bins, offsets, filled[bins], *certificate]
+        certificate = (number, len(filled), lower_bound(lengths, capacity))
+        placement = [(number << 32) + bins, offsets, filled[bins]]
+        placement += [np.full(len(bins), value) for value in certificate]
         return pa.table([*table.select(carried).columns, *placement], [*carried, *_PLACEMENT])
 
     schema = pieces.select(*carried, *(F.lit(None).cast("bigint").alias(name) for name in _PLACEMENT)).schema
@@ -98,24 +101,27 @@ def _pack_partitions(pieces: DataFrame, partition: Column, capacity: int) -> Dat
 
 
 def _with_first_lot(pieces: DataFrame, partition_pieces: int) -> DataFrame:
-    """Add as ``partition`` a hash of the piece, salted only if equal pieces could overfill a partition."""
-    hashed = pieces.withColumn("partition", F.xxhash64("doc_id", "piece", "length"))
-    floods = hashed.groupBy("partition").count().where(F.col("count") > partition_pieces // 8)
-    salt = F.when(F.isnotnull("offset"), F.struct("_metadata.file_name", "_metadata.row_index"))
-    flagged = hashed.select("*", "_metadata").join(as_lookup(floods.toDF("partition", "offset")), "partition", "left")
-    return flagged.select(*pieces.columns, F.xxhash64("partition", salt).alias("partition"))
-
-
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, partition_pieces: int = PARTITION_PIECES) -> DataFrame:
+    """Add as ``partition`` a hash of each stored piece, salted if its copies could overfill a partition."""
+    salt, copies = free_name(pieces, "salt"), free_name(pieces, "copies")
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    hashed = pieces.withColumns({"partition": F.xxhash64("doc_id", "piece", "length"), salt: place})
+    counted = hashed.groupBy("partition").agg(F.count("*").alias(copies))
+    floods = as_lookup(counted.where(F.col(copies) > partition_pieces // 8))
+    lot = F.xxhash64("partition", F.when(F.isnotnull(copies), F.col(salt)))
+    return hashed.join(floods, "partition", "left").select(*pieces.columns, lot.alias("partition"))
+
+
+def pack_pieces(
+    pieces: DataFrame, capacity: int = CAPACITY, partition_pieces: int = PARTITION_PIECES
+) -> DataFrame:
     """Add to each piece its ``sequence_id``, its gapless ``offset`` there, and the ``sequence_length``.
 
     Pieces have ``doc_id``, ``piece`` and a ``length`` from 1 to the capacity. Each also gets the
     certificate of the ``partition`` that packed it last: its ``partition_sequences``, and the
     ``partition_bound`` below which no packing of its pieces can go.
 
-    Equal lengths are placed in the order of the columns, which must not be nested. Repeated rows
-    and null ids are packed like others, an empty table stays empty, and columns with the new names
-    are replaced.
+    Equal lengths are placed in the order of the other columns. Repeated rows and null ids are
+    packed like others, an empty table stays empty, and columns with the new names are replaced.
     """
     pieces = written(pieces.drop(*_PLACEMENT))
     n_pieces, n_fitting = pieces.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
@@ -130,7 +136,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, partition_pieces: i
         n_partitions = 1 + n_pieces // partition_pieces
         packed = _pack_partitions(pool, n_used + F.pmod(lot, F.lit(n_partitions)), capacity)
         n_after, n_loose, n_pieces = packed.agg(*map(F.count_if, (opens, opens & loose, loose))).first()
-        _log.info("%d sequences, %d of them open to exchange", n_settled + n_after, n_loose)
+        logger.info("%d sequences, %d of them open to exchange", n_settled + n_after, n_loose)
         stalled = n_before is not None and n_before - n_after <= MIN_SAVING * (n_settled + n_after)
         if stalled or n_partitions == 1 or not n_loose:
             return reduce(DataFrame.union, settled, packed)

@@ -65,8 +65,12 @@ def find_mentions(docs: DataFrame) -> DataFrame:
 
 def _likeliest(score: Callable[[Column], Column]) -> Column:
     """Aggregate each kind's confidences into a score, and take the best ``confidence`` with its ``kind``."""
-    scores = {kind: score(F.when(F.col("kind") == kind, F.col("confidence"))) for kind in KINDS}
-    return F.greatest(*(F.struct(of.alias("confidence"), F.lit(kind).alias("kind")) for kind, of in scores.items()))
+
+    def scored(kind: str) -> Column:
+        confidence = score(F.when(F.col("kind") == kind, F.col("confidence")))
+        return F.struct(confidence.alias("confidence"), F.lit(kind).alias("kind"))
+
+    return F.greatest(*map(scored, KINDS))
 
 
 def _trusted_patterns(edges: DataFrame, known: DataFrame, min_confidence: float) -> DataFrame:

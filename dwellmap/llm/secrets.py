@@ -7,11 +7,13 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from dwellmap.llm.corpus import read_documents, span_summary, use_small_batches, whole_text, with_findings
 from dwellmap.llm.trigrams import search_index, trigram_index, trigram_query
 
 _PLACES = ("start", "end", "secret_start", "secret_end")
+_SPANS = pa.list_(pa.struct({"kind": pa.string()} | dict.fromkeys(_PLACES, pa.int64())))
 
 
 @dataclass(frozen=True)
@@ -71,15 +73,14 @@ def with_secrets(
     use_small_batches(docs.sparkSession)
     queries = {number: query for number, rule in enumerate(rules) if (query := trigram_query(rule.pattern))}
     everywhere = [number for number in range(len(rules)) if number not in queries]
-    span_type = pa.struct({"kind": pa.string()} | dict.fromkeys(_PLACES, pa.int64()))
 
-    @F.arrow_udf(f"array<struct<kind: string, {', '.join(f'{name}: bigint' for name in _PLACES)}>>")
+    @F.arrow_udf(from_arrow_type(_SPANS))
     def verified(texts: pa.Array, suspicions: pa.Array) -> pa.Array:
         found = []
         for text, suspected in zip(map(str, texts), suspicions.to_pylist()):
             tried = sorted(everywhere + (suspected or []))
             found.append(sorted((s for n in tried for s in rules[n].spans(text)), key=lambda span: span[1]))
-        return pa.array(found, pa.list_(span_type))
+        return pa.array(found, _SPANS)
 
     if not queries:
         return docs.withColumn("spans", verified(whole_text(), F.array().cast("array<int>")))

@@ -4,7 +4,6 @@ Shards own equally many slots, give or take one, and when a shard is added or re
 the others change hands. A document's shard depends on nothing but its own key.
 """
 
-import logging
 from collections.abc import Iterator, Sequence
 from hashlib import sha256
 from itertools import cycle, islice
@@ -14,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmap.llm.corpus import read_documents
-from dwellmap.sources.scratch import scratch_path
+from dwellmap.sources.scratch import output_path
 
 N_SHARDS = 64
 TABLE_SIZE = 65_537
@@ -22,8 +21,6 @@ TABLE_SIZE = 65_537
 # Bounds the broadcast table to a few megabytes; it gives 10,000 shards a hundred slots each.
 MAX_TABLE_SIZE = 2**20
 
-_log = logging.getLogger(__name__)
-
 
 def _preferences(shard: int, size: int) -> Iterator[int]:
     """All slots in the order in which a shard wants them; any stride visits all of a prime number."""
@@ -81,6 +78,4 @@ def write_shards(sharded: DataFrame, output: str) -> DataFrame:
 
 def sharded_documents(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write all documents into 64 shards, by default in the shared folder, and return them from there."""
-    output = output or scratch_path(spark, "shards")
-    _log.info("writing shards to %s", output)
-    return write_shards(with_shard(read_documents(spark, tables_dir)), output)
+    return write_shards(with_shard(read_documents(spark, tables_dir)), output_path(spark, output, "shards"))

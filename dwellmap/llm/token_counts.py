@@ -92,7 +92,8 @@ def read_vocabulary(path: str | Path) -> list[str]:
     if Path(path).suffix != ".model":
         return Path(path).read_text(encoding="utf-8").split("\n")
     model = SentencePieceProcessor(model_file=str(path))
-    ordinary = (i for i in range(len(model)) if not (model.IsControl(i) or model.IsUnknown(i) or model.IsByte(i)))
+    special = (model.IsControl, model.IsUnknown, model.IsByte)
+    ordinary = (number for number in range(len(model)) if not any(test(number) for test in special))
     vocabulary = set()
     for piece in map(model.IdToPiece, ordinary):
         letters = piece.lstrip("▁")
@@ -127,7 +128,9 @@ def with_token_counts(docs: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
     return with_fields_of(docs, counted(whole_text()))
 
 
-def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def document_token_counts(
+    spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The words, greedy word pieces and unknown words of every document, by a public vocabulary."""
     vocabulary = read_vocabulary(tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
     counted = with_token_counts(read_documents(spark, tables_dir), vocabulary)

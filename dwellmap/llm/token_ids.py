@@ -30,7 +30,8 @@ _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
     """The tokens of a plain byte-level BPE whose ids follow its merges; ``None`` for other tokenizers."""
-    model, splitter, added = definition["model"], definition["pre_tokenizer"] or {}, definition["added_tokens"]
+    model, added = definition["model"], definition["added_tokens"]
+    splitter = definition["pre_tokenizer"] or {}
     extras = [definition["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex")]
     extras += [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
     extras += [token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added]
@@ -61,7 +62,7 @@ class BatchEncoder:
         self._tokenizer.no_padding()
         self._ranked = None
         if ranks := _byte_ranks(definition):
-            self._ranked = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+            self._ranked = tiktoken.Encoding("bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
             self._token_bytes = np.array([len(token) for token in sorted(ranks, key=ranks.get)])
             self._added = [token["content"] for token in definition["added_tokens"]]
             self._word_starts = ~byte_set(_SPACE_STARTS + bytes(token.encode()[0] for token in self._added))
@@ -76,31 +77,38 @@ class BatchEncoder:
         ids = self._ranked.encode_to_numpy(data.tobytes().decode(), disallowed_special=())
         return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of non-null texts one after another, and the offsets of the texts among them."""
-        if self._ranked is None:
-            return self._one_by_one(texts)
+    def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """Cut the texts before each space that a word follows; also the texts' offsets among the parts."""
         data, offsets = text_bytes(texts)
         opens = np.zeros(len(data) + 1, bool)
         opens[:-2] = (data[:-1] == ord(" ")) & self._word_starts[data[1:]]
         opens[offsets] = True
         cuts = np.flatnonzero(opens)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        words = words.dictionary_encode()
+        return words.dictionary_encode(), np.searchsorted(cuts, offsets)
 
-        distinct = words.dictionary
-        plain = pc.and_(pc.match_substring_regex(distinct, _PLAIN_WORD), pc.less(pc.binary_length(distinct), _MAX_PLAIN_BYTES))
+    def _are_plain(self, words: pa.Array) -> np.ndarray:
+        """Which words both encoders treat alike, whatever stands before them."""
+        short = pc.less(pc.binary_length(words), _MAX_PLAIN_BYTES)
+        plain = pc.and_(short, pc.match_substring_regex(words, _PLAIN_WORD))
         for token in (" \n", *self._added):
-            plain = pc.and_not(plain, pc.match_substring(distinct, token))
-        plain = plain.to_numpy(zero_copy_only=False)
-        quick, quick_offsets = self._all_at_once(distinct.filter(plain))
-        slow, slow_offsets = self._one_by_one(distinct.filter(~plain))
+            plain = pc.and_not(plain, pc.match_substring(words, token))
+        return plain.to_numpy(zero_copy_only=False)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of non-null texts one after another, and the offsets of the texts among them."""
+        if self._ranked is None:
+            return self._one_by_one(texts)
+        words, offsets = self._words(texts)
+        plain = self._are_plain(words.dictionary)
+        quick, quick_offsets = self._all_at_once(words.dictionary.filter(plain))
+        slow, slow_offsets = self._one_by_one(words.dictionary.filter(~plain))
 
-        places = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain))[words.indices.to_numpy()] - 1
         bounds = np.concatenate((quick_offsets[:-1], len(quick) + slow_offsets))
+        encoded_as = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
+        places = encoded_as[words.indices.to_numpy()]
         lengths = np.diff(bounds)[places]
-        ids = np.concatenate((quick, slow))[ranges(bounds[places], lengths)]
-        return ids, offsets_of(lengths)[np.searchsorted(cuts, offsets)]
+        return np.concatenate((quick, slow))[ranges(bounds[places], lengths)], offsets_of(lengths)[offsets]
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: int) -> pa.RecordBatch:
@@ -116,7 +124,7 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: int)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str | Path, capacity: int, end_id: int = 0) -> DataFrame:
-    """Each document's ids and then ``end_id``, in pieces: ``doc_id``, ``piece``, ``start``, ``length``, ``ids``.
+    """Each document's ids and ``end_id``, as rows of ``doc_id``, ``piece``, ``start``, ``length``, ``ids``.
 
     Only a document beyond the capacity is cut, into full pieces after a first that may be shorter.
     ``ids`` holds little-endian unsigned 32-bit numbers. The tokenizer's file is read where this is
@@ -137,4 +145,5 @@ def token_pieces(docs: DataFrame, tokenizer_path: str | Path, capacity: int, end
                 ended = np.insert(ids, offsets[1:], end_id)
                 yield _cut(batch["doc_id"][rows], ended, offsets + np.arange(len(offsets)), capacity)
 
-    return docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")).mapInArrow(tokenize, _PIECE)
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    return texts.mapInArrow(tokenize, _PIECE)

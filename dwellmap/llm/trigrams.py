@@ -162,4 +162,5 @@ def search_index(index: DataFrame, queries: Mapping[int, Query]) -> DataFrame:
         for number, query in queries.items()
     )
     answered = index.select("keys", F.inline(F.array(*answers)))
-    return answered.select(F.explode(F.transform("positions", lambda i: F.col("keys")[i])).alias("key"), "query")
+    keys = F.transform("positions", lambda position: F.col("keys")[position])
+    return answered.select(F.explode(keys).alias("key"), "query")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dwellmap.specs import spec_path
 
 SCHEMA = pa.schema(
-    {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+    {"doc_id": pa.int64(), **dict.fromkeys(["text", "lang", "source"], pa.string()), "n_chars": pa.int64()}
 )
 
 # Names that the operators use for results or on the way to them.
@@ -25,7 +25,7 @@ def prose(seed, n_words):
     rng = random.Random(seed)
 
     def word(place):
-        return rng.choice(["the", "of", "and"]) if place % 5 == 0 else "".join(rng.choices("ghijklmnopéü", k=6))
+        return "".join(rng.choices("ghijklmnopéü", k=6)) if place % 5 else rng.choice(["the", "of", "and"])
 
     return " ".join(map(word, range(n_words)))
 
@@ -54,8 +54,8 @@ def odd_rows(marker):
 def documents(spark, rows, clashing=False):
     """Documents from ``(doc_id, text)`` or ``(doc_id, text, source)``, in several partitions."""
     records = [
-        {"doc_id": doc_id, "text": text, "source": source[0] if source else None, "n_chars": text and len(text) or None}
-        for doc_id, text, *source in rows
+        dict(zip(("n_chars", "doc_id", "text", "source"), (len(row[1]) if row[1] else None, *row)))
+        for row in rows
     ]
     docs = spark.createDataFrame(pa.Table.from_pylist(records, SCHEMA)).repartition(3)
     return docs.withColumns({name: F.lit("extra") for name in CLASHING}) if clashing else docs

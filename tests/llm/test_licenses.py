@@ -21,7 +21,7 @@ def words_of(text):
 def base_places(doc_id, text):
     words = words_of(text)
     phrases = [(phrase.label, words_of(phrase.text)) for phrase in BASE_PHRASES]
-    places = [(i, label) for label, own in phrases for i in range(len(words)) if words[i : i + len(own)] == own]
+    places = [(i, name) for name, own in phrases for i in range(len(words)) if words[i : i + len(own)] == own]
     starts, labels = [i for i, _ in places], ",".join(sorted({label for _, label in places}))
     return doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), labels
 
@@ -72,7 +72,8 @@ def test_adjacent_and_overlapping_copies_are_all_reported(spark):
 
 
 def test_clashing_columns_empty_tables_and_unfindable_templates(spark):
-    assert_extras_survive(with_licenses(documents(spark, [(1, "MIT license")], True)), ["n_words", "licenses"])
+    docs = documents(spark, [(1, "MIT license")], clashing=True)
+    assert_extras_survive(with_licenses(docs), ["n_words", "licenses"])
     assert with_licenses(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="consecutive words"):
         with_licenses(documents(spark, []), [Template("vague", "one two three four", 0.5)])

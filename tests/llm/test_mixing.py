@@ -52,7 +52,8 @@ def test_deep_tree_with_a_hot_source_meets_targets_in_any_partitioning(spark):
     rows = [(i, "word " * rng.randrange(30), rng.choice(names)) for i in range(1200)] + [(-1, None, "mute")]
     docs = documents(spark, rows)
     plan = plan_mix(docs, fan_in=8).collect()
-    assert sorted((row.doc_id, row.size) for row in plan) == sorted((i, len(split(text))) for i, text, _ in rows)
+    sizes = sorted((doc_id, len(split(text))) for doc_id, text, _ in rows)
+    assert sorted((row.doc_id, row.size) for row in plan) == sizes
     assert_meets_targets(plan)
     assert_rows(plan_mix(docs.repartition(5, "text"), fan_in=8), plan)
 

@@ -58,10 +58,10 @@ def fewest_bins(lengths, capacity):
 @pytest.mark.parametrize("name", [TOKENIZER, "word_bpe_49k.json"])
 def test_batch_encoder_gives_the_tokenizers_ids(name):
     rng = random.Random(0)
-    parts = [" ", " ", " ", "\n", "\r", "\t", "\x1c", "\x85", " ", " ", "　", "\0", "a" * 300]
-    parts += "the 's 'll ' é é Ωmega жук 漢字 😀 42 ² . — <|endoftext|> < ­".split(" ")
+    parts = [*"   \n\r\t\x1c\x85\xa0\u2028\u3000\0\xad", "a" * 300, "e\u0301"]
+    parts += "the 's 'll ' é Ωmega жук 漢字 😀 42 ² . — <|endoftext|> <".split()
     texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(4000)]
-    texts += [f"x a{chr(code)}1{chr(code)}! {chr(code)}" for code in [*range(1, 0x600), *range(0x2000, 0x3100)]]
+    texts += [f"x a{c}1{c}! {c}" for c in map(chr, [*range(1, 0x600), *range(0x2000, 0x3100)])]
     tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
     ids, offsets = BatchEncoder(tokenizer_file(name)).encode(pa.array(texts))
     expected = [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
@@ -73,7 +73,8 @@ def test_bound_never_exceeds_the_optimum_and_beats_the_volume():
     for capacity in rng.integers(1, 30, 150).tolist():
         lengths = rng.integers(1, capacity + 1, 6)
         n_bins = best_fit_decreasing(lengths, capacity)[0].max() + 1
-        assert lengths.sum() / capacity <= lower_bound(lengths, capacity) <= fewest_bins(lengths, capacity) <= n_bins
+        bound = lower_bound(lengths, capacity)
+        assert lengths.sum() / capacity <= bound <= fewest_bins(lengths, capacity) <= n_bins
     assert lower_bound(np.full(100, 51), 100) == 100
     assert lower_bound(np.full(100, 34), 100) == 50
 
@@ -85,7 +86,8 @@ def test_exchanges_save_sequences_and_a_flood_of_one_piece_is_spread(spark, capl
     with caplog.at_level("INFO", "dwellmap.llm.packing"):
         packed = pack_pieces(pieces, 100, partition_pieces=100).collect()
     totals = [record.args[0] for record in caplog.records]
-    assert totals == sorted(totals, reverse=True) and totals[0] > totals[-1] == len(gapless_sequences(packed, 100))
+    assert totals == sorted(totals, reverse=True)
+    assert totals[0] > totals[-1] == len(gapless_sequences(packed, 100))
     assert Counter(row[:3] for row in packed) == Counter(rows)
     assert max(Counter(row.partition for row in packed).values()) < 200
     assert all(row.partition_bound <= row.partition_sequences for row in packed)
@@ -93,7 +95,8 @@ def test_exchanges_save_sequences_and_a_flood_of_one_piece_is_spread(spark, capl
 
 def test_odd_rows_come_back_from_their_sequences(spark):
     rows = [*odd_rows("end"), (1, " a" * 63), (2, " a" * 64), (3, " a" * 127)]
-    sequences = training_sequences(documents(spark, rows, clashing=True), tokenizer_file(TOKENIZER), 64).collect()
+    docs = documents(spark, rows, clashing=True)
+    sequences = training_sequences(docs, tokenizer_file(TOKENIZER), 64).collect()
     assert all(len(row.ids) == 4 * sum(row.lengths) <= 4 * 64 for row in sequences)
     recovered = Counter(
         (doc_id, bytes(row.ids[4 * (end - length) : 4 * end]))

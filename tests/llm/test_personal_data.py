@@ -52,9 +52,11 @@ def test_patterns_learned_from_seeds_vouch_for_values_that_teach_further_pattern
     texts += [f"our hotline 555-{2000 + i} waits" for i in range(21)]
     texts += ["somewhere 555-2001 stands", "please ring 2014-10-20 soon"]
     texts += [f"{a}{b} 2014-10-20 {b}{a}" for a in "abcdefgh" for b in "ijklm"]
-    texts += [f"order number {700_000 + i} shipped" for i in range(30)] + ["order number +1 555 010 9999"] * 50
+    texts += [f"order number {700_000 + i} shipped" for i in range(30)]
+    texts += ["order number +1 555 010 9999"] * 50
     scanned = with_personal_data(documents(spark, enumerate(texts))).collect()
-    added = {(row.text, s.kind, row.text[s.start : s.end]) for row in scanned for s in row.spans if s.kind != "phone"}
+    spans = ((row.text, span.kind, row.text[span.start : span.end]) for row in scanned for span in row.spans)
+    added = {span for span in spans if span[1] != "phone"}
     assert added == {(text, "phone_like", re.search("[0-9-]+", text)[0]) for text in texts[80:123]}
 
 

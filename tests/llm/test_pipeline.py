@@ -23,7 +23,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark):
         assert docs.dtypes == columns
         docs = written(stage(spark, docs, ""))
         results.append(docs.collect())
-    good, distinct, redacted, mixed = (Counter((row.doc_id, row.text) for row in rows) for rows in results[:4])
+    good, distinct, redacted, mixed = (Counter(row[:2] for row in rows) for rows in results[:4])
 
     assert {doc_id for doc_id, _ in good} == {*range(40), 51, 52, 53, 9003, -9004, None}
     assert sorted(doc_id for doc_id, _ in good - distinct) == [51, 52, 9003]

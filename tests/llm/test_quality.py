@@ -27,10 +27,11 @@ def counted(doc_id, text):
 
 def test_counts_match_brute_force_on_odd_and_random_texts(spark):
     rng = random.Random(0)
-    parts = ["a", "b", "A", "é", "😀", "#", "|", " ", " ", " ", "\n", "\r", "\t", " ", " "]
+    parts = "abAé😀#|   \n\r\t\xa0\u2028"
     rows = [(i, "".join(rng.choices(parts, k=rng.randrange(400)))) for i in range(150)]
     rows += [(200, "a a a a"), (201, "a a a"), (202, "a b"), *odd_rows("<end>")]
-    assert_rows(with_quality(documents(spark, rows, clashing=True)).select(*BASE), [counted(*row) for row in rows])
+    judged = with_quality(documents(spark, rows, clashing=True))
+    assert_rows(judged.select(*BASE), [counted(*row) for row in rows])
 
 
 def test_each_rule_is_named_by_the_text_that_breaks_it(spark):
@@ -69,5 +70,6 @@ def test_filter_keeps_repeats_and_columns_and_takes_an_empty_table(spark):
 def test_sample_is_judged_like_its_labels_without_python_or_shuffle(spark, small_dir):
     verdicts = quality_verdicts(spark, small_dir)
     assert not re.search("Python|Arrow|Exchange", plan_of(verdicts))
-    labelled = verdicts.where("not base_failed").join(spark.read.parquet(f"{small_dir}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{small_dir}/labels.parquet")
+    labelled = verdicts.where("not base_failed").join(labels, "doc_id")
     assert_rows(labelled.select("quality", "kept").distinct(), [(0, False), (1, True)])

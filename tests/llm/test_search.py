@@ -32,14 +32,17 @@ def test_tree_is_nested_covering_and_separated():
     tree = CoverTree(np.arange(500), np.random.default_rng(0).integers(-50, 50, (500, 3)), leaf_size=2)
     assert sorted(tree.ids) == list(range(500))
     for node in range(len(tree.size)):
-        assert np.linalg.norm(tree.points[tree.rows([node])] - tree.centre[node], axis=1).max() <= tree.radius[node]
+        covered = tree.points[tree.rows([node])]
+        assert np.linalg.norm(covered - tree.centre[node], axis=1).max() <= tree.radius[node]
         if len(children := tree.children([node])):
             assert list(tree.rows(children)) == list(tree.rows([node]))
             apart = np.linalg.norm(tree.centre[children, None] - tree.centre[children], axis=2)
             assert apart[np.triu_indices(len(children), 1)].min() > tree.radius[children].max()
 
 
-@pytest.mark.parametrize(("n", "width", "spread"), [(400, 2, 3), (400, 3, 200), (300, 32, 90), (4, 2, 9), (200, 2, 2**30)])
+@pytest.mark.parametrize(
+    ("n", "width", "spread"), [(400, 2, 3), (400, 3, 200), (300, 32, 90), (4, 2, 9), (200, 2, 2**30)]
+)
 @pytest.mark.parametrize("leaf_size", [1, 16])
 def test_search_is_exact_with_ties_few_points_and_huge_scores(n, width, spread, leaf_size):
     points = np.random.default_rng(n).integers(-spread, spread, (n, width))
@@ -57,7 +60,7 @@ def test_tiles_agree_with_brute_force_on_a_hot_vector_and_odd_rows(spark):
     points = np.random.default_rng(0).integers(-4, 5, (200, 3)).tolist() + [[4, 4, 4]] * 100 + [[5], []]
     usable = list(enumerate(points))
     odd = [(None, [9, 9, 9]), (400, None), (410, [9, None, 9]), usable[0], (10, [-9, 0, 0])]
-    vectors = spark.createDataFrame(usable + odd, VECTORS).withColumns({"block": F.lit("x"), "score": F.lit("x")})
+    vectors = spark.createDataFrame(usable + odd, VECTORS).selectExpr("*", "'x' AS block", "'x' AS score")
     found = top_inner_products(vectors.where("vec_id % 2 = 0"), vectors, 4, block_values=200, leaf_size=4)
     assert_rows(found, brute_force(usable[::2], usable, 4))
     assert top_inner_products(vectors, vectors.limit(0), 4).collect() == []

@@ -58,7 +58,7 @@ def test_patterns_without_mandatory_trigrams_have_no_query(pattern):
 def test_stored_index_names_exactly_the_documents_that_satisfy_a_query(spark):
     rows = [(1, "an API_KEY"), (2, "an apikey"), (3, "an api"), (4, "key"), (5, "tok"), (6, "en"), (7, None)]
     index = written(trigram_index(documents(spark, rows).coalesce(1).sortWithinPartitions("doc_id")))
-    found = search_index(index, {0: trigram_query("api_?key"), 1: trigram_query("token"), 2: trigram_query("key")})
+    found = search_index(index, dict(enumerate(map(trigram_query, ["api_?key", "token", "key"]))))
     assert_rows(found.select("key.doc_id", "query"), [(1, 0), (2, 0), (1, 2), (2, 2), (4, 2)])
     scanned = with_secrets(documents(spark, rows), [SecretRule("word", "apikey")], index)
     assert_rows(scanned.where("size(spans) > 0").select("doc_id"), [(2,)])
@@ -66,8 +66,10 @@ def test_stored_index_names_exactly_the_documents_that_satisfy_a_query(spark):
 
 def test_scan_equals_trying_every_rule_on_every_text(spark):
     rng = random.Random(0)
-    parts = [*MADE_UP.values(), "token: token: abcdefg", "secret=short", "toKen=abcdefg", "😀", prose(0, 3)]
-    rows = [(i, rng.choice(" \n;").join(rng.choices(parts, k=3))) for i in range(200)] + odd_rows("token=abcdef")
+    near_misses = ["token: token: abcdefg", "secret=short", "to\u212aen=abcdefg", "😀", prose(0, 3)]
+    parts = [*MADE_UP.values(), *near_misses]
+    rows = [(i, rng.choice(" \n;").join(rng.choices(parts, k=3))) for i in range(200)]
+    rows += odd_rows("token=abcdef")
     scanned = with_secrets(documents(spark, rows, clashing=True))
     assert_extras_survive(scanned, ["spans"])
     found = scanned.select("text", "spans").collect()

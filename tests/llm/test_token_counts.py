@@ -20,7 +20,8 @@ def word_piece(vocabulary):
 
 
 def counted(model, doc_id, text):
-    pieces = [model.tokenize(word) for word in split(re.sub(f"[{re.escape(punctuation)}]", r" \g<0> ", text or ""))]
+    words = split(re.sub(f"[{re.escape(punctuation)}]", r" \g<0> ", text or ""))
+    pieces = [model.tokenize(word) for word in words]
     return doc_id, len(pieces), sum(map(len, pieces)), sum(word[0].id == 0 for word in pieces)
 
 
@@ -43,7 +44,7 @@ def test_a_very_long_word_is_read_once():
 
 
 def test_odd_rows_and_empty_tables(spark):
-    vocabulary = ["the", "of", "an", "##d", ",", "#", *"ghijklmnop", *(f"##{letter}" for letter in "ghijklmnopé")]
+    vocabulary = ["the", "of", "an", "##d", ",", "#", *"ghijklmnop", *(f"##{c}" for c in "ghijklmnopé")]
     rows = odd_rows("the,##and...")
     result = with_token_counts(documents(spark, rows, clashing=True), vocabulary)
     assert_extras_survive(result, COUNTS[1:])
@@ -54,4 +55,5 @@ def test_odd_rows_and_empty_tables(spark):
 def test_sample_matches_a_word_piece_tokenizer(spark, small_dir):
     model = word_piece(read_vocabulary(tokenizer_file("piece_bpe_32k.model")))
     texts = read_documents(spark, small_dir).select("doc_id", "text").collect()
-    assert_rows(document_token_counts(spark, small_dir).select(*COUNTS), [counted(model, *row) for row in texts])
+    counts = document_token_counts(spark, small_dir)
+    assert_rows(counts.select(*COUNTS), [counted(model, *row) for row in texts])
