@@ -125,10 +125,12 @@ def _matrix(docs: DataFrame, rows: DataFrame, sets: DataFrame, n: int, threshold
     n_entries = rows.agg(F.sum("size")).first()[0] or 0
     private = _private_columns(docs, n, max(n_entries // _COLUMN_BLOCK_ENTRIES, _MIN_COLUMN_BLOCKS))
     pooled = rows.groupBy(_owner(F.col("key.doc_id"))).count().where(F.col("count") > 1)
+    n_private = F.when(F.isnull("count"), F.col("n_private"))
     hopeful = (
         sets.select("*", _owner(F.col("first.key.doc_id")))
-        .join(private.join(pooled, "owner", "left_anti"), "owner", "left")
-        .where(F.col("size") - F.coalesce("n_private", F.lit(0)) >= _needed_overlap(F.col("size"), threshold))
+        .join(private, "owner", "left")
+        .join(pooled, "owner", "left")
+        .where(F.col("size") - F.coalesce(n_private, F.lit(0)) >= _needed_overlap(F.col("size"), threshold))
         .where(F.col("size") > 0)
     )
     marked, found = with_findings(docs, hopeful.select("first.key", F.struct("row", "copies").alias("found")))
