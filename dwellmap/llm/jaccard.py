@@ -8,8 +8,9 @@ bounds that follow from the sets' sizes discard most of it unseen, and none of t
   so a row meets only the row blocks that have one of its prefix columns in a prefix.
 * A partner's size lies between ``threshold * size`` and ``size / threshold``.
 
-Equal sets are one row. Blocks are bounded, and a tile of two blocks returns a link count and one edge
-per row, never its pairs. N-grams are compared by 64-bit hashes.
+Equal sets are one row, and the core of a crowd of near copies is known to link without a product.
+Blocks are bounded, and a tile of two blocks returns a link count and one edge per row, never its
+pairs. N-grams are compared by 64-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -35,6 +36,11 @@ THRESHOLD = 0.8
 BLOCK_ROWS = 1024
 _ROW_ENTRIES = 512
 
+# Rows with one leader are a crowd from this share of a block on. A crowd is cut into blocks of that
+# size while they stay this few, so that its tiles spread over many tasks.
+_CROWD_SHARE = 1 / 8
+_MAX_FINE_BLOCKS = 16
+
 # A column block has at most about this many entries, and there are enough to keep tasks even.
 _COLUMN_BLOCK_ENTRIES = 2**20
 _MIN_COLUMN_BLOCKS = 128
@@ -158,30 +164,66 @@ def _prefixes(matrix: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _tile_members(prefixes: DataFrame, threshold: Fraction, block_rows: int) -> DataFrame:
-    """Which ``row`` takes part in the tile of the blocks ``low`` and ``high``, and whether it is ``in_low``."""
-    weight = F.greatest(F.col("size") / _ROW_ENTRIES, F.lit(1))
-    splits = written(prefixes.groupBy("leader").agg(F.ceil(F.sum(weight) / block_rows).alias("n_blocks")))
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("row"), "n_blocks")).alias("block")
-    probes = written(prefixes.join(splits, "leader").select("row", "size", block, F.explode("probes").alias("column")))
+def _core_rows(matrix: DataFrame, prefixes: DataFrame, threshold: Fraction, block_rows: int) -> DataFrame:
+    """The ``row``, ``copies`` and ``core`` of the rows that lie close to the consensus of their crowd.
+
+    The consensus is the columns that most of a crowd have. Jaccard distance obeys the triangle
+    inequality, so all rows within half the allowed distance of it link with each other.
+    """
+    led = prefixes.groupBy("leader").agg(F.count("*").alias("n_rows"))
+    crowds = written(led.where(F.col("n_rows") > _CROWD_SHARE * block_rows))
+    if crowds.isEmpty():
+        return matrix.select("row", "copies", F.lit(None).cast("bigint").alias("core")).limit(0)
+    crowded = prefixes.select("row", "leader").join(crowds, "leader")
+    members = written(matrix.join(crowded.hint("shuffle_hash"), "row"))
+    entries = members.withColumn("column", F.explode("columns"))
+    usual = entries.groupBy("leader", "n_rows", "column").count().where(2 * F.col("count") > F.col("n_rows"))
+    consensus = written(usual.groupBy("leader").agg(F.collect_list("column").alias("consensus")))
+    shared, union = (F.size(of("columns", "consensus")) for of in (F.array_intersect, F.array_union))
+    core = members.join(consensus, "leader").where(shared >= _needed_overlap(union, (1 + threshold) / 2))
+    return written(core.select("row", "copies", F.col("leader").alias("core")))
+
+
+def _core_links(cores: DataFrame) -> DataFrame:
+    """What :func:`_multiply_tiles` would return for the tiles inside the cores."""
+    totals = written(cores.groupBy("core").agg(F.min("row").alias("root"), F.sum("copies").alias("total")))
+    n_links = (F.col("total") - F.col("copies")).alias("n_links")
+    return cores.join(totals, "core").select("row", "root", n_links).where(F.col("n_links") > 0)
+
+
+def _probes(prefixes: DataFrame, cores: DataFrame, block_rows: int) -> DataFrame:
+    """Each prefix ``column`` of each ``row``, with the row's ``family`` and that one's ``n_blocks``.
+
+    A family is the rows of one leader inside its core, or those outside.
+    """
+    rows = prefixes.join(cores, "row", "left").withColumn("family", F.xxhash64("leader", "core"))
+    full_blocks = F.sum(F.greatest("size", F.lit(_ROW_ENTRIES))) / (_ROW_ENTRIES * block_rows)
+    n_blocks = F.ceil(F.greatest(full_blocks, F.least(full_blocks / _CROWD_SHARE, F.lit(_MAX_FINE_BLOCKS))))
+    families = written(rows.groupBy("family").agg(n_blocks.alias("n_blocks")))
+    column = F.explode("probes").alias("column")
+    return written(rows.join(families, "family").select("row", "size", "core", "family", "n_blocks", column))
+
+
+def _tile_members(probes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Which ``row`` takes part in the tile of the blocks ``low`` and ``high``, and if it is ``in_low``."""
     holders = written(
-        probes.groupBy("column", F.col("block").alias("other")).agg(
-            F.min("size").alias("smallest"), F.max("size").alias("largest"), F.count("*").alias("n_rows")
-        )
-    )
-    sizes_fit = (F.col("largest") >= _needed_overlap(F.col("size"), threshold)) & (
-        F.col("size") >= _needed_overlap(F.col("smallest"), threshold)
+        probes.groupBy("column", "family", "n_blocks")
+        .agg(F.min("size"), F.max("size"), F.count("*"))
+        .toDF("column", "other", "other_blocks", "smallest", "largest", "n_rows")
     )
+    size = F.col("size")
+    own = F.xxhash64("family", F.pmod(F.xxhash64("row"), "n_blocks"))
+    visited = F.xxhash64("other", "part")
     return (
         probes.join(holders, "column")
-        .where(sizes_fit & ((F.col("other") != F.col("block")) | (F.col("n_rows") > 1)))
-        .select(
-            "row",
-            F.least("block", "other").alias("low"),
-            F.greatest("block", "other").alias("high"),
-            (F.col("block") <= F.col("other")).alias("in_low"),
-        )
+        .where(F.col("largest") >= _needed_overlap(size, threshold))
+        .where(size >= _needed_overlap(F.col("smallest"), threshold))
+        .where((F.col("other") != F.col("family")) | (F.isnull("core") & (F.col("n_rows") > 1)))
+        .select("row", "family", "n_blocks", "other", "other_blocks")
         .distinct()
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
+        .select("row", F.least(own, visited), F.greatest(own, visited), own <= visited)
+        .toDF("row", "low", "high", "in_low")
     )
 
 
@@ -204,6 +246,23 @@ def _multiply_tiles(members: DataFrame, threshold: Fraction) -> DataFrame:
     return members.groupBy("low", "high").applyInArrow(multiply, "row bigint, root bigint, n_links bigint")
 
 
+def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """Per ``fingerprint``: the key of the ``first`` document of its component, and ``n_links``."""
+    roots = connected_components(links.select(F.col("row").alias("src"), F.col("root").alias("dst")))
+    linked = written(
+        sets.join(links.groupBy("row").agg(F.sum("n_links").alias("n_near")), "row")
+        .join(roots, F.col("row") == F.col("node"))
+        .select("row", "first", "n_near", "component")
+    )
+    firsts = written(linked.groupBy("component").agg(F.min("first").alias("earliest")))
+    n_equal = F.when(F.col("size") > 0, F.col("copies") - 1).otherwise(0)
+    return sets.join(linked.drop("first").join(firsts, "component"), "row", "left").select(
+        "fingerprint",
+        F.coalesce("earliest.key", "first.key").alias("first"),
+        (n_equal + F.coalesce("n_near", F.lit(0))).alias("n_links"),
+    )
+
+
 def _grouped_rows(docs: DataFrame, n: int, threshold: float, block_rows: int) -> DataFrame:
     """Per row: ``key``, ``size``, ``n_links``, and the key of the ``first`` document of its component."""
     if n < 1 or not 0 < threshold <= 1:
@@ -216,22 +275,12 @@ def _grouped_rows(docs: DataFrame, n: int, threshold: float, block_rows: int) ->
     sets = written(distinct.withColumn("row", F.monotonically_increasing_id()))
 
     matrix = written(_matrix(docs, rows, sets, n, exact))
-    members = _tile_members(written(_prefixes(matrix, exact)), exact, block_rows)
-    links = written(_multiply_tiles(matrix.join(members.hint("shuffle_hash"), "row"), exact))
-
-    roots = connected_components(links.select(F.col("row").alias("src"), F.col("root").alias("dst")))
-    linked = written(
-        sets.join(links.groupBy("row").agg(F.sum("n_links").alias("n_near")), "row")
-        .join(roots, F.col("row") == F.col("node"))
-        .select("row", "first", "n_near", "component")
-    )
-    firsts = written(linked.groupBy("component").agg(F.min("first").alias("earliest")))
-    classes = sets.join(linked.drop("first").join(firsts, "component"), "row", "left").select(
-        "fingerprint",
-        F.coalesce("earliest.key", "first.key").alias("first"),
-        F.when(F.col("size") > 0, F.col("copies") - 1 + F.coalesce("n_near", F.lit(0))).otherwise(0).alias("n_links"),
-    )
-    return rows.join(written(classes), "fingerprint")
+    prefixes = written(_prefixes(matrix, exact))
+    cores = _core_rows(matrix, prefixes, exact, block_rows)
+    members = _tile_members(_probes(prefixes, cores, block_rows), exact)
+    products = _multiply_tiles(matrix.join(members.hint("shuffle_hash"), "row"), exact)
+    links = written(products.union(_core_links(cores)))
+    return rows.join(written(_classes(sets, links)), "fingerprint")
 
 
 def similarity_classes(

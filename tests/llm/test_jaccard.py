@@ -2,10 +2,12 @@
 
 import random
 from fractions import Fraction
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 
+from dwellmap.llm import jaccard
 from dwellmap.llm.incidence import overlaps
 from dwellmap.llm.jaccard import drop_near_duplicates, near_duplicate_classes, similarity_classes
 from tests.llm.support import assert_extras_survive, documents, odd_rows, prose, split, stated_rows
@@ -57,6 +59,17 @@ def test_classes_and_links_match_all_pairs(spark, n, threshold, block_rows):
     assert_rows(found, all_pairs(rows, n, Fraction(threshold)))
 
 
+def test_crowds_of_copies_and_near_copies_are_linked_without_their_product(spark, monkeypatch):
+    """The 20,000 near copies alone make 200 million pairs."""
+    multiply = Mock(wraps=jaccard._multiply_tiles)
+    monkeypatch.setattr(jaccard, "_multiply_tiles", multiply)
+    page, notice = prose(0, 60), prose(1, 60)
+    rows = [(i, f"{page} visitor{i}" if i % 3 else notice) for i in range(30_000)]
+    found = similarity_classes(documents(spark, rows)).groupBy("component_id", "n_links").count()
+    assert_rows(found, [(0, 9_999, 10_000), (1, 19_999, 20_000)])
+    assert multiply.call_args.args[0].isEmpty()
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     odd = odd_rows("end")
     copies = [(9500, odd[-1][1].upper().replace("É", "é").replace("Ü", "ü")), (9501, odd[3][1] + " more")]
