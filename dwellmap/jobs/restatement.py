@@ -56,8 +56,9 @@ class StoredPresence:
         affected = as_lookup(slotted.join(changed, "station", "left_semi").select(_HALF_HOUR).distinct())
         fresh = presences(locate_signals(slotted.join(affected, _HALF_HOUR, "left_semi"), new_grid))
         stored = store.read(PRESENCE, store.partitions_of(PRESENCE, affected), affected)
-        changes = store.append(CHANGES, _differences(stored, fresh))
+        changes = written(_differences(stored, fresh))
         if counts := dict(changes.groupBy("change").count().collect()):
+            store.append(CHANGES, changes)
             store.revise(PRESENCE, *(changes.where(F.col("change") == kind) for kind in ("removed", "added")))
             store.commit()
         return counts

@@ -64,7 +64,8 @@ def written(df: DataFrame, path: str | None = None, partition_by: str | None = N
         write_partitioned(df, path, partition_by)
     else:
         df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    stored = spark.read.schema(df.schema).parquet(path)
+    return stored.select(*df.columns) if partition_by else stored
 
 
 @contextmanager
