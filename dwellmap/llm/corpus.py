@@ -7,7 +7,6 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellmap.llm.batches import SLICE_BYTES
 from dwellmap.operators.lookup import broadcast_if_small
 from dwellmap.sources.scratch import written
 from dwellmap.sources.tables import table_path
@@ -27,7 +26,7 @@ def use_small_batches(spark: SparkSession) -> None:
     hundreds of megabytes. Plans run lazily, so the setting has to outlast the call that builds one.
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+        spark.conf.set(_BATCH_BYTES_SETTING, "2m")
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,8 +45,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 def whole_text() -> Column:
-    """The ``text``, empty where it is null."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """The ``text``, empty where it is null, and with U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
 def words(text: Column) -> Column:
@@ -88,11 +87,13 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]
     """Bring the column ``found`` of a table with one row per ``key`` to the documents.
 
     Returns the documents and the name of the new column, which is null without a finding. While
-    the findings are measurably few no text is shuffled; otherwise hot keys are split by the join.
+    the findings are measurably few no text is shuffled; otherwise it is shuffled but not sorted.
     """
     key, found = free_name(docs, "key"), free_name(docs, "found")
     stored = written(findings.select(F.col("key").alias(key), F.col("found").alias(found)))
     side = broadcast_if_small(stored, MAX_BROADCAST_FINDINGS_BYTES)
+    if side is stored:
+        side = stored.hint("shuffle_hash")
     return docs.join(side, row_key() == F.col(key), "left").drop(key), found
 
 

@@ -164,4 +164,5 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's main counts, whether it is kept, and the rules it breaks."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = with_quality(read_documents(spark, tables_dir))
-    return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
+    broken = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *counts, "base_failed", "kept", broken)

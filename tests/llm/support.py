@@ -1,12 +1,17 @@
-"""Small made-up corpora, odd rows, and the sample's SQL results."""
+"""Small made-up corpora, odd rows, and plain versions of results."""
 
 import random
 import re
+import struct
+from collections import defaultdict
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from dwellmap.llm.corpus import tokenizer_file
+from dwellmap.llm.packing import TOKENIZER
 from dwellmap.specs import spec_path
 
 SCHEMA = pa.schema(
@@ -69,6 +74,24 @@ def assert_extras_survive(result, replaced=()):
     assert {value for row in result.select(kept).collect() for value in row} == {"extra"}
 
 
+def plain_pieces(rows, capacity):
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(TOKENIZER)))
+    for doc_id, text in rows:
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+        for piece, end in enumerate(sorted(range(len(ids), 0, -capacity))):
+            part = ids[max(end - capacity, 0) : end]
+            yield doc_id, piece, end - len(part), len(part), struct.pack(f"<{len(part)}I", *part)
+
+
+def gapless_sequences(packed, capacity):
+    sequences = defaultdict(list)
+    for row in sorted(packed, key=lambda row: row.offset):
+        assert row.offset == sum(sequences[row.sequence_id]) <= capacity - row.length
+        sequences[row.sequence_id].append(row.length)
+    assert all(row.sequence_length == sum(sequences[row.sequence_id]) for row in packed)
+    return sequences
+
+
 def stated_rows(report, tables_dir):
     """The rows that the SQL beside a report gives."""
     with duckdb.connect() as connection:

@@ -1,9 +1,8 @@
 """Token ids against the plain tokenizer, bounds against true optima, and the round trip of packing."""
 
 import random
-import struct
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import accumulate, permutations
 
 import numpy as np
@@ -22,29 +21,11 @@ from dwellmap.llm.packing import (
     training_sequences,
 )
 from dwellmap.llm.token_ids import BatchEncoder
-from tests.llm.support import documents, odd_rows
+from tests.llm.support import documents, gapless_sequences, odd_rows, plain_pieces
 
 PIECES = "doc_id bigint, piece int, length bigint"
 
 
-def plain_pieces(rows, capacity):
-    tokenizer = Tokenizer.from_file(str(tokenizer_file(TOKENIZER)))
-    for doc_id, text in rows:
-        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
-        for piece, end in enumerate(sorted(range(len(ids), 0, -capacity))):
-            part = ids[max(end - capacity, 0) : end]
-            yield doc_id, piece, end - len(part), len(part), struct.pack(f"<{len(part)}I", *part)
-
-
-def gapless_sequences(packed, capacity):
-    sequences = defaultdict(list)
-    for row in sorted(packed, key=lambda row: row.offset):
-        assert row.offset == sum(sequences[row.sequence_id]) <= capacity - row.length
-        sequences[row.sequence_id].append(row.length)
-    assert all(row.sequence_length == sum(sequences[row.sequence_id]) for row in packed)
-    return sequences
-
-
 def fewest_bins(lengths, capacity):
     def next_fit(order):
         n_bins, room = 0, 0

@@ -5,8 +5,7 @@ from collections import Counter
 
 import corpus_pipeline
 from dwellmap.sources.scratch import written
-from tests.llm.support import documents, odd_rows, prose
-from tests.llm.test_packing import gapless_sequences, plain_pieces
+from tests.llm.support import documents, gapless_sequences, odd_rows, plain_pieces, prose
 
 
 def test_each_stage_works_on_what_the_one_before_kept(spark):
