@@ -6,6 +6,7 @@ each half. What remains is drawn as straight lines. A waypoint lies in the recta
 ends span, so a route never turns back on either axis and never enters a cell twice.
 """
 
+from collections.abc import Callable
 from math import pi
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -49,12 +50,17 @@ def _lies_between(axis: str) -> Column:
     return F.col(f"via.{axis}").between(F.least(*ends), F.greatest(*ends))
 
 
+def _straightness(length: Callable[[str, str], Column]) -> Column:
+    return F.pow(length("src", "dst") / (length("src", "via") + length("via", "dst")), _DETOUR_EXPONENT)
+
+
 def learn_waypoints(gaps: DataFrame, links: DataFrame) -> DataFrame:
     """The best cell ``via`` for each gap ``src``, ``dst`` that has one, in both directions.
 
     A waypoint is linked to both ends and lies between them on both axes. It is the better the
-    more people travelled both links, the smaller the detour and the more evenly it divides the
-    gap. Candidates are listed from the end with fewer links, so hubs stay cheap.
+    more people travelled both links, the smaller the detour in distance and in cells entered, and
+    the more evenly it divides the gap. Candidates are listed from the end with fewer links, so
+    hubs stay cheap.
     """
     degrees = links.groupBy("src").count()
     turn = F.struct("src_links", "src") > F.struct("dst_links", "dst")
@@ -66,10 +72,9 @@ def learn_waypoints(gaps: DataFrame, links: DataFrame) -> DataFrame:
         .select(F.when(turn, dst).otherwise(src).alias("src"), F.when(turn, src).otherwise(dst).alias("dst"))
         .distinct()
     )
-    direct = cell_distance("src", "dst")
-    first, second = cell_distance("src", "via"), cell_distance("via", "dst")
-    straightness = F.pow(direct / (first + second), _DETOUR_EXPONENT)
-    support = straightness * F.least(first, second) * F.col("people_in") * F.col("people_out")
+    straightness = _straightness(cell_distance) * _straightness(steps_apart)
+    evenness = F.least(cell_distance("src", "via"), cell_distance("via", "dst"))
+    support = straightness * evenness * F.col("people_in") * F.col("people_out")
     # Few rows cause much work here, so adaptive execution must not merge them into one task.
     tasks = gaps.sparkSession.sparkContext.defaultParallelism
     return both_ways(

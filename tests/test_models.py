@@ -277,7 +277,7 @@ def test_routes_pass_hidden_sightings_more_often_than_straight_lines(spark, larg
 
     more_hits, more_cells = np.divide(hits_and_cells(legs.where(~held_out)), hits_and_cells(legs.limit(0)))
     assert len(hidden) > 500
-    assert more_hits > 1.5 and more_cells < 1.1
+    assert more_cells >= 1 and more_hits / more_cells > 1.5
 
 
 def test_splitting_goes_on_until_no_waypoint_is_left(spark):
