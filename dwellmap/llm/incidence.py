@@ -1,11 +1,20 @@
-"""The document by n-gram incidence matrix inside a task: its rows, and the product of two row blocks."""
+"""The document by n-gram incidence matrix inside a task: its rows, its blocks and their products."""
 
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-
-from dwellmap.llm.batches import gram_hashes, offsets_of, owners_of, ranges, rolling_hashes, word_hashes
+import pyarrow.compute as pc
+
+from dwellmap.llm.batches import (
+    as_lists,
+    gram_hashes,
+    offsets_of,
+    owners_of,
+    ranges,
+    rolling_hashes,
+    word_hashes,
+)
 
 # Columns that many rows share are multiplied as dense panels of this width.
 _PANEL = 1024
@@ -25,6 +34,35 @@ def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
     return sets
 
 
+def column_blocks(owners: pa.Array, sets: list[np.ndarray], n_blocks: int) -> pa.RecordBatch:
+    """Some rows' entries by column ``block``: 32-bit ``digests`` of their columns, and their ``owners``.
+
+    A collision can only make a private column look shared. Two entries prove a column shared, so no
+    more are sent, and common n-grams make no hot block.
+    """
+    places = np.concatenate(sets) % (n_blocks << 32)
+    order = np.argsort(places)
+    sent = np.ones(len(order), bool)
+    sent[order[2:]] = places[order[2:]] != places[order[:-2]]
+    # In row order within a block, the owners form runs that compress well.
+    blocks, entries = np.divmod(np.sort(places[sent] >> 32 << 32 | np.flatnonzero(sent)), 1 << 32)
+    starts = np.flatnonzero(np.diff(blocks, prepend=-1))
+    offsets = np.append(starts, len(entries))
+    entry_owners = np.repeat(owners.to_numpy(), [len(shingles) for shingles in sets])
+    lists = (as_lists(values[entries], offsets) for values in (places.astype(np.int32), entry_owners))
+    return pa.record_batch([blocks[starts], *lists], ["block", "digests", "owners"])
+
+
+def lone_entries(block: pa.Table) -> pa.Table:
+    """The ``owner`` of each entry that is alone in its column, from all parts of a column block."""
+    digests, owners = (pc.list_flatten(block[name]).to_numpy() for name in ("digests", "owners"))
+    order = np.argsort(digests)
+    differs = np.concatenate(([True], np.diff(digests[order]) != 0, [True]))
+    alone = np.empty(len(order), bool)
+    alone[order] = differs[:-1] & differs[1:]
+    return pa.table({"owner": owners[alone]})
+
+
 def _by_column(block: pa.ListArray) -> tuple[np.ndarray, ...]:
     """A block in column order: its entries' rows, its columns, and where and how many their entries are."""
     columns = block.flatten().to_numpy()

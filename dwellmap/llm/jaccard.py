@@ -18,14 +18,13 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dwellmap.llm.batches import as_lists, slices
+from dwellmap.llm.batches import slices
 from dwellmap.llm.corpus import read_documents, row_key, use_small_batches, whole_text, with_findings
-from dwellmap.llm.incidence import lowest_reachable, shingle_sets, similar
+from dwellmap.llm.incidence import column_blocks, lone_entries, lowest_reachable, shingle_sets, similar
 from dwellmap.operators.graph import connected_components
 from dwellmap.sources.scratch import written
 
@@ -76,36 +75,13 @@ def _set_summaries(docs: DataFrame, n: int) -> DataFrame:
 def _private_columns(docs: DataFrame, n: int, n_blocks: int) -> DataFrame:
     """Per ``owner`` id, a lower bound ``n_private`` on the columns that no other row has.
 
-    This is the one step that shuffles the whole matrix. An entry travels as 32 bits of its hash in
-    an array per column block; a collision can only make a private column look shared. Two entries
-    prove a column shared, so a slice of text sends no more, and common n-grams make no hot block.
+    This is the one step that shuffles the whole matrix, at about five bytes an entry.
     """
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"]):
-                sets = shingle_sets(batch["text"][rows], n)
-                owners = np.repeat(batch["owner"][rows].to_numpy(), [len(shingles) for shingles in sets])
-                places = np.concatenate(sets) % (n_blocks << 32)
-                order = np.argsort(places)
-                sent = np.ones(len(order), bool)
-                sent[order[2:]] = places[order[2:]] != places[order[:-2]]
-                # In row order within a block, the owners form runs that compress well.
-                routed = np.sort(places[sent] >> 32 << 32 | np.flatnonzero(sent))
-                entries = routed & 0xFFFFFFFF
-                starts = np.flatnonzero(np.diff(routed >> 32, prepend=-1))
-                offsets = np.append(starts, len(routed))
-                digests = as_lists(places[entries].astype(np.int32), offsets)
-                columns = [routed[starts] >> 32, digests, as_lists(owners[entries], offsets)]
-                yield pa.record_batch(columns, ["block", "digests", "owners"])
-
-    def lone_entries(block: pa.Table) -> pa.Table:
-        digests, owners = (pc.list_flatten(block[name]).to_numpy() for name in ("digests", "owners"))
-        order = np.argsort(digests)
-        differs = np.concatenate(([True], np.diff(digests[order]) != 0, [True]))
-        alone = np.empty(len(order), bool)
-        alone[order] = differs[:-1] & differs[1:]
-        return pa.table({"owner": owners[alone]})
+                yield column_blocks(batch["owner"][rows], shingle_sets(batch["text"][rows], n), n_blocks)
 
     return (
         docs.select(_owner(F.col("doc_id")), whole_text().alias("text"))
