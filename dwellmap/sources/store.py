@@ -35,7 +35,10 @@ DEFAULT_BUCKETS = 8
 # A partition with more deltas has them compacted, so small files cannot pile up.
 MAX_FOLDERS_PER_PARTITION = 24
 
-# In a revisable table, 1 for a row that is added and -1 for one that takes an earlier row back.
+# Early stores kept all their commits in one folder.
+_COMMIT_LAYOUTS = (["???", "???", "*.json"], ["*.json"])
+
+# In a revisable table, 1 or nothing for a row that is added and -1 for one that takes a row back.
 _SIGN = "_sign"
 
 
@@ -78,7 +81,8 @@ class Table:
     def settle(self, deltas: DataFrame) -> DataFrame:
         """What the rows of several writes come to."""
         if self.revisable:
-            return deltas.groupBy(self.columns).agg(F.sum(_SIGN).alias(_SIGN)).where(F.col(_SIGN) != 0)
+            balance = F.sum(F.coalesce(_SIGN, F.lit(1))).alias(_SIGN)
+            return deltas.groupBy(self.columns).agg(balance).where(F.col(_SIGN) != 0)
         return self.combine(deltas) if self.combine else deltas
 
 
@@ -95,7 +99,8 @@ class Store:
         self._files = FileSystem(spark)
         self._root = root
         self._state = {"version": 0, "buckets": buckets, "tables": {}, "progress": {}, "counters": {}}
-        if latest := self._files.last_file(f"{root}/commits", ["[0-9]*", "[0-9]*", "*.json"]):
+        commits = (self._files.last_file(f"{root}/commits", levels) for levels in _COMMIT_LAYOUTS)
+        if latest := next(filter(None, commits), None):
             self._state = json.loads(self._files.read_text(latest))
         self.progress: dict = self._state["progress"]
 

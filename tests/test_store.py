@@ -143,3 +143,16 @@ def test_opening_lists_only_the_newest_commits(spark, root, tmp_path, monkeypatc
     monkeypatch.setattr(FileSystem, "matching", lambda *call: listed.append(call[1]) or matching(*call))
     assert Store(spark, root).counters == {"ok": 3}
     assert f"{root}/commits/000/000" not in listed
+
+
+def test_an_early_store_with_flat_commits_and_unsigned_rows_can_be_continued(spark, root, tmp_path):
+    early = Store(spark, root)
+    early.append(Table(REVISABLE.name, REVISABLE.ddl, "day"), many_keys(spark, 3))
+    early.commit()
+    commits = tmp_path / "a store/commits"
+    (commits / "000/000/000000001.json").rename(commits / "000000000001.json")
+
+    store = Store(spark, root)
+    store.revise(REVISABLE, many_keys(spark, 2), many_keys(spark, 1))
+    store.commit()
+    assert_rows(Store(spark, root).read(REVISABLE).select("key"), [("0",), ("2",)])
