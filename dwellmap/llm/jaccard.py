@@ -6,7 +6,8 @@ bounds that follow from the sets' sizes discard most of it unseen, and none of t
 * A row must share ``threshold * size`` columns with a partner, so it goes if too many are its own.
 * Partners share one of the ``size - ceil(threshold * size) + 1`` rarest columns of each, the prefix,
   so a row meets only the row blocks that have one of its prefix columns in a prefix.
-* A partner's size lies between ``threshold * size`` and ``size / threshold``.
+* Two sizes fix the overlap that a link needs, and both rows must have that many columns left from
+  the rarest one they share. This parts documents that only have a long passage in common.
 
 Equal sets are one row, and the core of a crowd of near copies is known to link without a product.
 Blocks are bounded, and a tile of two blocks returns a link count and one edge per row, never its
@@ -123,20 +124,20 @@ def _matrix(docs: DataFrame, rows: DataFrame, sets: DataFrame, n: int, threshold
 def _prefixes(matrix: DataFrame, threshold: Fraction) -> DataFrame:
     """Per ``row`` with shared columns in its prefix: its ``size``, those as ``probes``, and a ``leader``.
 
-    The leader is the rarest of the probes that are about as common as the commonest. Near copies
-    mostly agree on it, which puts them into the same blocks and keeps the tiles few.
+    A probe's ``reach`` counts it and the row's commoner columns. The leader is the rarest of the
+    probes that are about as common as the commonest. Near copies mostly agree on it, which puts them
+    into the same blocks and keeps the tiles few.
     """
     entries = matrix.select("row", F.size("columns").alias("size"), F.explode("columns").alias("column"))
     shared = written(entries.groupBy("column").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1))
     commonest_first = Window.partitionBy("row").orderBy(F.desc("n_rows"), F.desc("column"))
-    in_prefix = F.row_number().over(commonest_first) >= _needed_overlap(F.col("size"), threshold)
     leader = F.min_by("column", F.struct(-F.floor(F.log2("n_rows")), "n_rows", "column"))
     return (
         entries.join(shared, "column")
-        .withColumn("in_prefix", in_prefix)
-        .where("in_prefix")
+        .withColumn("reach", F.row_number().over(commonest_first))
+        .where(F.col("reach") >= _needed_overlap(F.col("size"), threshold))
         .groupBy("row", "size")
-        .agg(F.collect_list("column").alias("probes"), leader.alias("leader"))
+        .agg(F.collect_list(F.struct("column", "reach")).alias("probes"), leader.alias("leader"))
     )
 
 
@@ -176,24 +177,24 @@ def _probes(prefixes: DataFrame, cores: DataFrame, block_rows: int) -> DataFrame
     full_blocks = F.sum(F.greatest("size", F.lit(_ROW_ENTRIES))) / (_ROW_ENTRIES * block_rows)
     n_blocks = F.ceil(F.greatest(full_blocks, F.least(full_blocks / _CROWD_SHARE, F.lit(_MAX_FINE_BLOCKS))))
     families = written(rows.groupBy("family").agg(n_blocks.alias("n_blocks")))
-    column = F.explode("probes").alias("column")
-    return written(rows.join(families, "family").select("row", "size", "core", "family", "n_blocks", column))
+    placed = rows.join(families, "family")
+    return written(placed.select("row", "size", "core", "family", "n_blocks", F.inline("probes")))
 
 
 def _tile_members(probes: DataFrame, threshold: Fraction) -> DataFrame:
     """Which ``row`` takes part in the tile of the blocks ``low`` and ``high``, and if it is ``in_low``."""
     holders = written(
         probes.groupBy("column", "family", "n_blocks")
-        .agg(F.min("size"), F.max("size"), F.count("*"))
-        .toDF("column", "other", "other_blocks", "smallest", "largest", "n_rows")
+        .agg(F.min("size"), F.max("size"), F.max("reach"), F.count("*"))
+        .toDF("column", "other", "other_blocks", "smallest", "largest", "other_reach", "n_rows")
     )
-    size = F.col("size")
+    smallest_partner = F.greatest("smallest", _needed_overlap(F.col("size"), threshold))
+    needed = _needed_overlap(F.col("size") + smallest_partner, threshold / (1 + threshold))
     own = F.xxhash64("family", F.pmod(F.xxhash64("row"), "n_blocks"))
     visited = F.xxhash64("other", "part")
     return (
         probes.join(holders, "column")
-        .where(F.col("largest") >= _needed_overlap(size, threshold))
-        .where(size >= _needed_overlap(F.col("smallest"), threshold))
+        .where((F.col("largest") >= smallest_partner) & (F.least("reach", "other_reach") >= needed))
         .where((F.col("other") != F.col("family")) | (F.isnull("core") & (F.col("n_rows") > 1)))
         .select("row", "family", "n_blocks", "other", "other_blocks")
         .distinct()

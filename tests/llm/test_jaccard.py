@@ -59,14 +59,16 @@ def test_classes_and_links_match_all_pairs(spark, n, threshold, block_rows):
     assert_rows(found, all_pairs(rows, n, Fraction(threshold)))
 
 
-def test_crowds_of_copies_and_near_copies_are_linked_without_their_product(spark, monkeypatch):
+def test_crowds_of_copies_near_copies_and_one_long_passage_need_no_product(spark, monkeypatch):
     """The 20,000 near copies alone make 200 million pairs."""
     multiply = Mock(wraps=jaccard._multiply_tiles)
     monkeypatch.setattr(jaccard, "_multiply_tiles", multiply)
-    page, notice = prose(0, 60), prose(1, 60)
+    page, notice, passage = (prose(seed, 60) for seed in range(3))
     rows = [(i, f"{page} visitor{i}" if i % 3 else notice) for i in range(30_000)]
+    rows += [(i, f"{passage} {prose(i, 10)}") for i in range(30_000, 30_500)]
     found = similarity_classes(documents(spark, rows)).groupBy("component_id", "n_links").count()
-    assert_rows(found, [(0, 9_999, 10_000), (1, 19_999, 20_000)])
+    alone = [(i, 0, 1) for i in range(30_000, 30_500)]
+    assert_rows(found, [(0, 9_999, 10_000), (1, 19_999, 20_000), *alone])
     assert multiply.call_args.args[0].isEmpty()
 
 
