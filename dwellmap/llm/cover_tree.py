@@ -25,7 +25,8 @@ class CoverTree:
 
     A node's centre is its first point and also its first child's (nesting), its points lie within
     its ``radius`` (covering), and its children's centres are further apart than their radii
-    (separation). Small nodes and nodes of equal points are leaves.
+    (separation). Small nodes and nodes of equal points are leaves. ``order`` tells where each point
+    stood in the input.
     """
 
     def __init__(self, ids: np.ndarray, points: np.ndarray, leaf_size: int = LEAF_SIZE) -> None:
@@ -47,7 +48,7 @@ class CoverTree:
         self.first_child, self.n_children = np.array(families).T
         self.radius = np.array(radii)
         self.centre = real[order[self.start]]
-        self.norm = np.linalg.norm(self.centre, axis=1)
+        self.order = order
 
     def children(self, nodes: np.ndarray | list[int]) -> np.ndarray:
         """The children of all these nodes."""
@@ -58,7 +59,7 @@ class CoverTree:
         return ranges(self.start[nodes], self.size[nodes])
 
 
-def _net(points: np.ndarray, radius: float) -> np.ndarray:
+def _net(points: np.ndarray, radius: float, max_centres: float = np.inf) -> np.ndarray:
     """Make the farthest point a centre until all are covered; the first centre is at the origin.
 
     Centre ``c`` gets the number ``2c`` and the points nearest to it ``2c + 1``.
@@ -66,7 +67,7 @@ def _net(points: np.ndarray, radius: float) -> np.ndarray:
     squares = np.einsum("ij,ij->i", points, points)
     nearest, child = squares.copy(), np.ones(len(points), np.int64)
     centres = [0]
-    while nearest[farthest := int(nearest.argmax())] > radius**2:
+    while len(centres) < max_centres and nearest[farthest := int(nearest.argmax())] > radius**2:
         distance = squares + squares[farthest] - 2 * (points @ points[farthest])
         distance[farthest] = 0
         child[distance < nearest] = 2 * len(centres) + 1
@@ -76,24 +77,40 @@ def _net(points: np.ndarray, radius: float) -> np.ndarray:
     return child
 
 
+def separated_centres(points: np.ndarray, count: int) -> np.ndarray:
+    """The centres of the finest level of a cover of the points that has at most ``count`` nodes."""
+    real = np.unique(points, axis=0).astype(np.float64)
+    return real[_net(real - real[0], 0, count) % 2 == 0]
+
+
+def highest_scores(centre: np.ndarray, radius: float, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """What no inner product can exceed between a point of one node and a point of each of the others."""
+    norm, norms = np.linalg.norm(centre), np.linalg.norm(centres, axis=1)
+    return centres @ centre + (norm + radius) * (norms + radii) * (1 + _SLACK) - norm * norms
+
+
 class DualTreeSearch:
     """The ``scores`` and ``ids`` of each query's best ``k`` data points, in the query tree's order.
 
     Points are integers, so scores are exact. Ties go to the smaller id, a query is no match for its
     own id, and places that stay empty have ``NO_SCORE``. ``n_scored`` counts the products taken.
+    ``floors`` are kth scores that the queries have reached elsewhere; lower ones are left out.
     """
 
-    def __init__(self, queries: CoverTree, data: CoverTree, k: int) -> None:
+    def __init__(
+        self, queries: CoverTree, data: CoverTree, k: int, floors: np.ndarray | int = NO_SCORE
+    ) -> None:
         self._queries, self._data, self._k = queries, data, k
         self.scores = np.full((len(queries.ids), k), NO_SCORE)
         self.ids = np.zeros_like(self.scores)
         self.n_scored = 0
-        self._kth_at_least = np.full(len(queries.ids), NO_SCORE)
-        largest = (queries.norm[0] + queries.radius[0]) * (data.norm[0] + data.radius[0])
+        self._kth_at_least = np.full(len(queries.ids), floors)
+        largest = np.prod([np.linalg.norm(tree.centre[0]) + tree.radius[0] for tree in (queries, data)])
         self._exact_type = np.float64 if largest < 2**52 else np.int64
         for leaf in np.flatnonzero(queries.n_children == 0):
             self._seed(leaf)
         self._traverse()
+        self.scores[self.scores < self._kth_at_least[:, None]] = NO_SCORE
 
     def _products(self, asking: np.ndarray, rows: np.ndarray) -> np.ndarray:
         left, right = self._queries.points[asking], self._data.points[rows]
@@ -110,16 +127,16 @@ class DualTreeSearch:
         if data.size[node] > self._k:
             asking = self._queries.rows([leaf])
             scores = self._products(asking, data.rows([node])[: self._k + LEAF_SIZE])
-            self._kth_at_least[asking] = np.partition(scores, -self._k, axis=1)[:, -self._k]
+            kth = np.partition(scores, -self._k, axis=1)[:, -self._k]
+            self._kth_at_least[asking] = np.maximum(self._kth_at_least[asking], kth)
 
     def _unpruned(self, group: int, nodes: np.ndarray) -> np.ndarray:
         """The data nodes that could reach the worst kth score of a group of queries, the best first."""
         queries, data = self._queries, self._data
-        reach = (queries.norm[group] + queries.radius[group]) * (data.norm[nodes] + data.radius[nodes])
-        centres = data.centre[nodes] @ queries.centre[group]
-        bounds = centres + reach * (1 + _SLACK) - queries.norm[group] * data.norm[nodes]
-        alive = bounds >= self._kth_at_least[queries.rows([group])].min()
-        return nodes[alive][np.argsort(-centres[alive])]
+        centre = queries.centre[group]
+        bounds = highest_scores(centre, queries.radius[group], data.centre[nodes], data.radius[nodes])
+        alive = nodes[bounds >= self._kth_at_least[queries.rows([group])].min()]
+        return alive[np.argsort(-(data.centre[alive] @ centre))]
 
     def _traverse(self) -> None:
         """Split the wider side of each pair that is not pruned, until leaves meet leaves."""

@@ -1,23 +1,53 @@
-"""Exact top-k search by inner product, with a dual-tree search in each tile of queries and data.
+"""Exact top-k search by inner product, as a dual-tree search whose top level Spark carries out.
 
-Both sides are hashed into blocks of bounded size, so nothing is broadcast and a vector that fills a
-third of the table is spread like any other. A tile returns ``k`` rows per query and Spark ranks those.
+Queries and data are indexed together: each row joins the nearest of a bounded number of centres,
+which makes a node with a covering radius on either side. A first visit to one promising block gives
+every query a kth score. Pairs of nodes that cannot reach the worst such score of their queries are
+pruned before any of their rows is shuffled, and the search descends into the others tile by tile.
+
+Large nodes are hashed into blocks of bounded size, so a vector that fills a third of the table is
+spread like any other. A tile returns at most ``k`` rows per query and Spark ranks those.
 """
 
+from dataclasses import dataclass, replace
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellmap.llm.corpus import read_embeddings
-from dwellmap.llm.cover_tree import LEAF_SIZE, NO_SCORE, CoverTree, DualTreeSearch
+from dwellmap.llm.corpus import read_embeddings, use_small_batches
+from dwellmap.llm.cover_tree import (
+    LEAF_SIZE,
+    NO_SCORE,
+    CoverTree,
+    DualTreeSearch,
+    highest_scores,
+    separated_centres,
+)
 from dwellmap.operators.ranking import top_n
 from dwellmap.sources.scratch import written
 
 # Components in a block: 16 MB as integers, or 32,768 vectors of 64 dimensions.
 BLOCK_VALUES = 2**21
 
+# The top level has a node per block of data, up to this many, so its pairs take at most 4 MB.
+MAX_TOP_NODES = 1024
+
+# Centres are chosen from this many vectors each, but from no more than ``BLOCK_VALUES`` components.
+# The radii are measured on all rows, so the choice affects the work and never the result.
+SAMPLE_PER_NODE = 32
+
+
+@dataclass(frozen=True)
+class TopLevel:
+    """One side's ``rows`` with their ``node``, and each node's ``centre``, ``radius`` and ``size``."""
+
+    rows: DataFrame
+    centre: np.ndarray
+    radius: np.ndarray
+    size: np.ndarray
+
 
 def quantized(vector: Column, scale: int = 256) -> Column:
     """``floor(scale * x)`` of each component; null unless all of them are finite numbers."""
@@ -26,8 +56,8 @@ def quantized(vector: Column, scale: int = 256) -> Column:
     return F.when(finite, F.transform(real, lambda x: F.floor(scale * x)))
 
 
-def _blocked(vectors: DataFrame, block_values: int, min_blocks: int = 1) -> tuple[DataFrame, int]:
-    """One usable vector per id with the ``block`` it falls in, and the number of blocks."""
+def _usable(vectors: DataFrame) -> tuple[DataFrame, int, int]:
+    """One usable vector per id, their number, and the most components that any has."""
     usable = vectors.where(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull))
     greatest = F.max(F.col("vector").cast("array<bigint>")).alias("vector")
     table = written(usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(greatest))
@@ -35,15 +65,115 @@ def _blocked(vectors: DataFrame, block_values: int, min_blocks: int = 1) -> tupl
     n_rows, width, largest = table.agg(F.count("*"), F.max(F.size("vector")), F.max(square)).first()
     if n_rows and largest >= 2**62:
         raise ValueError("a vector is so long that its scores may not fit 64 bits")
-    n_blocks = max(1 + n_rows * (width or 1) // block_values, min_blocks)
-    return table.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int")), n_blocks
+    return table, n_rows, width or 0
 
 
-def _tree(table: pa.Table, width: int, leaf_size: int) -> CoverTree:
-    vectors = table["vector"].combine_chunks()
+def _points(vectors: pa.Array, width: int) -> np.ndarray:
     points = np.zeros((len(vectors), width), np.int64)
     points[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
-    return CoverTree(table["vec_id"].to_numpy(), points, leaf_size)
+    return points
+
+
+def _centres(vectors: DataFrame, width: int, n_nodes: int) -> np.ndarray:
+    n_sampled = min(n_nodes * SAMPLE_PER_NODE, 1 + BLOCK_VALUES // width)
+    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(n_sampled).collect()
+    sampled = pa.array([row.vector for row in sample], pa.list_(pa.int64()))
+    return separated_centres(_points(sampled, width), n_nodes)
+
+
+def top_level(vectors: DataFrame, centres: np.ndarray) -> TopLevel:
+    """Put every row into the node of its nearest centre, and measure the nodes."""
+
+    @F.arrow_udf("struct<node: int, distance: double>")
+    def nearest(batch: pa.Array) -> pa.Array:
+        points, squares = _points(batch, centres.shape[1]), (centres**2).sum(axis=1)
+        parts = np.array_split(points, 1 + len(points) * len(centres) // BLOCK_VALUES)
+        nodes = np.concatenate([(squares - 2 * part @ centres.T).argmin(axis=1) for part in parts])
+        distances = np.linalg.norm(points - centres[nodes], axis=1)
+        return pa.StructArray.from_arrays([nodes.astype(np.int32), distances], ["node", "distance"])
+
+    rows = written(vectors.withColumn("place", nearest("vector")).select("vec_id", "vector", "place.*"))
+    radii, sizes = np.zeros(len(centres)), np.zeros(len(centres), np.int64)
+    for node, radius, size in rows.groupBy("node").agg(F.max("distance"), F.count("*")).collect():
+        radii[node], sizes[node] = radius, size
+    return TopLevel(rows.drop("distance"), centres, radii, sizes)
+
+
+def likeliest_pairs(queries: TopLevel, data: TopLevel, k: int) -> np.ndarray:
+    """Marks for each query node the data node with the best centre, of those that fill ``k`` places."""
+    scores = np.where(data.size > k, queries.centre @ data.centre.T, -np.inf)
+    return np.arange(len(data.size)) == scores.argmax(axis=1)[:, None]
+
+
+def unpruned_pairs(queries: TopLevel, data: TopLevel) -> np.ndarray:
+    """Marks for each query node the data nodes that could reach the lowest ``floor`` of its queries."""
+    pairs = np.zeros((len(queries.size), len(data.size)), bool)
+    for node, worst in queries.rows.groupBy("node").agg(F.min("floor")).collect():
+        bounds = highest_scores(queries.centre[node], queries.radius[node], data.centre, data.radius)
+        pairs[node] = (bounds >= worst) & (data.size > 0)
+    return pairs
+
+
+@dataclass(frozen=True)
+class _TileSearch:
+    """Carries the search on below pairs of top nodes, in tiles of about ``block_rows`` on each side."""
+
+    k: int
+    width: int
+    block_rows: int
+    leaf_size: int
+
+    def _tree(self, table: pa.Table) -> CoverTree:
+        points = _points(table["vector"].combine_chunks(), self.width)
+        return CoverTree(table["vec_id"].to_numpy(), points, self.leaf_size)
+
+    def _search(self, asking: pa.Table, offered: pa.Table) -> pa.Table:
+        columns = [np.zeros(0, np.int64)] * 3
+        if asking.num_rows and offered.num_rows:
+            tree = self._tree(asking)
+            best = DualTreeSearch(tree, self._tree(offered), self.k, asking["floor"].to_numpy()[tree.order])
+            filled = np.nonzero(best.scores != NO_SCORE)
+            columns = [tree.ids[filled[0]], best.ids[filled], best.scores[filled]]
+        return pa.table(columns, ["query_id", "vec_id", "score"])
+
+    def _block(self, sizes: np.ndarray, every: bool) -> Column:
+        """A row's own block, or ``every`` block, where each ``node`` has so many rows."""
+        count = F.lit(1 + sizes // self.block_rows)[F.col("node")]
+        return F.explode(F.sequence(F.lit(0), count - 1)) if every else F.pmod(F.xxhash64("vec_id"), count)
+
+    def ranked(self, queries: TopLevel, data: TopLevel, pairs: np.ndarray, whole_nodes: bool) -> DataFrame:
+        """Each query's best matches in the data nodes paired with its own, or in one block of each."""
+        n_visitors = queries.size @ pairs
+        partners = pa.array([np.flatnonzero(marks) for marks in pairs], pa.list_(pa.int32()))
+        visits = pa.table({"node": np.arange(len(pairs), dtype=np.int32), "partners": partners})
+        asking = (
+            queries.rows.join(F.broadcast(data.rows.sparkSession.createDataFrame(visits)), "node")
+            .select("vec_id", "vector", "floor", F.explode("partners").alias("node"))
+            .withColumn("query_block", self._block(n_visitors, every=False))
+            .withColumn("data_block", self._block(data.size, every=whole_nodes))
+        )
+        offered = (
+            data.rows.where(F.lit(n_visitors)[F.col("node")] > 0)
+            .withColumn("data_block", self._block(data.size, every=False))
+            .withColumn("query_block", self._block(n_visitors, every=True))
+        )
+        tile = ("node", "query_block", "data_block")
+        found = (
+            asking.groupBy(*tile)
+            .cogroup(offered.groupBy(*tile))
+            .applyInArrow(lambda a, b: self._search(a, b), "query_id bigint, vec_id bigint, score bigint")
+        )
+        return top_n(found, ["query_id"], [F.desc("score"), "vec_id"], self.k)
+
+
+def _with_floors(queries: TopLevel, data: TopLevel, tiles: _TileSearch) -> TopLevel:
+    """Give each query as its ``floor`` the kth score that it finds in one promising block."""
+    unbounded = replace(queries, rows=queries.rows.withColumn("floor", F.lit(NO_SCORE)))
+    first = tiles.ranked(unbounded, data, likeliest_pairs(queries, data, tiles.k), whole_nodes=False)
+    kth = first.where(F.col("rank") == tiles.k).select(F.col("query_id").alias("vec_id"), "score")
+    floor = F.coalesce("score", F.lit(NO_SCORE)).alias("floor")
+    rows = queries.rows.join(kth, "vec_id", "left").select(*queries.rows.columns, floor)
+    return replace(queries, rows=written(rows))
 
 
 def top_inner_products(
@@ -58,31 +188,19 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
-    queries, n_query_blocks = _blocked(queries, block_values)
-    data, n_data_blocks = _blocked(data, block_values, data.sparkSession.sparkContext.defaultParallelism)
-
-    def search_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        columns = [np.zeros(0, np.int64)] * 3
-        if asking.num_rows and offered.num_rows:
-            width = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (asking, offered))
-            query_tree = _tree(asking, width, leaf_size)
-            best = DualTreeSearch(query_tree, _tree(offered, width, leaf_size), k)
-            filled = np.nonzero(best.scores != NO_SCORE)
-            columns = [query_tree.ids[filled[0]], best.ids[filled], best.scores[filled]]
-        return pa.table(columns, ["query_id", "vec_id", "score"])
-
-    def tiled(side: DataFrame, own: str, other: str, n_others: int) -> DataFrame:
-        partners = F.explode(F.sequence(F.lit(0), F.lit(n_others - 1)))
-        return side.withColumnRenamed("block", own).withColumn(other, partners)
-
-    tile = ("query_block", "data_block")
-    found = (
-        tiled(queries, *tile, n_data_blocks)
-        .groupBy(*tile)
-        .cogroup(tiled(data, *reversed(tile), n_query_blocks).groupBy(*tile))
-        .applyInArrow(search_tile, "query_id bigint, vec_id bigint, score bigint")
-    )
-    ranked = top_n(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+    spark = data.sparkSession
+    use_small_batches(spark)
+    (queries, n_queries, query_width), (data, n_rows, data_width) = _usable(queries), _usable(data)
+    if not n_queries or not n_rows:
+        return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
+    width = max(query_width, data_width, 1)
+    tiles = _TileSearch(k, width, max(block_values // width, 1), leaf_size)
+    n_nodes = max(n_rows // tiles.block_rows, spark.sparkContext.defaultParallelism)
+    centres = _centres(data.union(queries), width, min(n_nodes, MAX_TOP_NODES))
+
+    offered = top_level(data, centres)
+    asking = _with_floors(top_level(queries, centres), offered, tiles)
+    ranked = tiles.ranked(asking, offered, unpruned_pairs(asking, offered), whole_nodes=True)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 

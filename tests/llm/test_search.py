@@ -1,11 +1,13 @@
 """Dual-tree search against scoring every pair."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from dwellmap.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch
-from dwellmap.llm.search import nearest_embeddings, quantized, top_inner_products
+from dwellmap.llm.search import nearest_embeddings, quantized, top_inner_products, unpruned_pairs
 from tests.llm.support import stated_rows
 from tests.support.results import assert_rows
 
@@ -66,6 +68,25 @@ def test_tiles_agree_with_brute_force_on_a_hot_vector_and_odd_rows(spark):
     assert top_inner_products(vectors, vectors.limit(0), 4).collect() == []
 
 
+def test_queries_are_not_sent_to_distant_nodes(spark, monkeypatch):
+    prune = Mock(wraps=unpruned_pairs)
+    monkeypatch.setattr("dwellmap.llm.search.unpruned_pairs", prune)
+    rng = np.random.default_rng(0)
+    points = rng.integers(-200, 200, (20, 16))[rng.integers(20, size=1500)] + rng.integers(-3, 4, (1500, 16))
+    rows = list(enumerate(points.tolist()))
+    vectors = spark.createDataFrame(rows, VECTORS)
+    found = top_inner_products(vectors.where("vec_id % 10 = 0"), vectors, 5, block_values=16 * 60)
+    assert_rows(found, brute_force(rows[::10], rows, 5))
+    queries, data = prune.call_args.args
+    assert queries.size @ unpruned_pairs(queries, data) @ data.size < 0.1 * 150 * 1500
+
+
+def test_queries_from_another_table_get_all_of_a_few_matches(spark):
+    queries, data = [(1, [-3, 0, 7]), (8, [0, 0, 0]), (9, [])], [(1, [2]), (2, [5, 1]), (3, [-4, 9])]
+    found = top_inner_products(*(spark.createDataFrame(rows, VECTORS) for rows in (queries, data)), 5)
+    assert_rows(found, brute_force(queries, data, 5))
+
+
 def test_only_finite_vectors_are_quantized(spark):
     given = [[0.5, -0.001], [float("nan")], [float("-inf")], [1.0, None], None]
     vectors = spark.createDataFrame([(vector,) for vector in given], "v array<float>")
