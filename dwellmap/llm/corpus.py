@@ -87,14 +87,15 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]
     """Bring the column ``found`` of a table with one row per ``key`` to the documents.
 
     Returns the documents and the name of the new column, which is null without a finding. While
-    the findings are measurably few no text is shuffled; otherwise it is shuffled but not sorted.
+    the findings are measurably few nothing is shuffled. Otherwise the columns that are used later
+    are shuffled but not sorted, so work on the text is best done before this join.
     """
-    key, found = free_name(docs, "key"), free_name(docs, "found")
+    own, key, found = (free_name(docs, name) for name in ("own", "key", "found"))
     stored = written(findings.select(F.col("key").alias(key), F.col("found").alias(found)))
     side = broadcast_if_small(stored, MAX_BROADCAST_FINDINGS_BYTES)
     if side is stored:
         side = stored.hint("shuffle_hash")
-    return docs.join(side, row_key() == F.col(key), "left").drop(key), found
+    return docs.withColumn(own, row_key()).join(side, F.col(own) == F.col(key), "left").drop(own, key), found
 
 
 def span_text(spans: Column) -> Column:

@@ -145,8 +145,9 @@ def with_personal_data(docs: DataFrame, min_confidence: float = MIN_CONFIDENCE)
     the last in the alphabet. Every row stays, also with a null or repeated id, and a column
     ``spans`` is replaced.
     """
-    marked, discovered = with_findings(docs, _discoveries(docs, min_confidence))
-    spans = F.concat(*(F.coalesce(part, F.array()) for part in (_per_text(seed_spans, _SPANS), discovered)))
+    seeded = docs.withColumn("spans", _per_text(seed_spans, _SPANS))
+    marked, discovered = with_findings(seeded, _discoveries(docs, min_confidence))
+    spans = F.concat(*(F.coalesce(part, F.array()) for part in ("spans", discovered)))
     return marked.withColumn("spans", spans).drop(discovered)
 
 

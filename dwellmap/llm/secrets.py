@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -13,7 +13,7 @@ from dwellmap.llm.corpus import read_documents, span_summary, use_small_batches,
 from dwellmap.llm.trigrams import search_index, trigram_index, trigram_query
 
 _PLACES = ("start", "end", "secret_start", "secret_end")
-_SPANS = pa.list_(pa.struct({"kind": pa.string()} | dict.fromkeys(_PLACES, pa.int64())))
+_MATCHES = pa.list_(pa.struct(dict.fromkeys(("start", "rule", *_PLACES[1:]), pa.int64())))
 
 
 @dataclass(frozen=True)
@@ -57,6 +57,28 @@ RULES = (
 )
 
 
+def _matches(rules: Sequence[SecretRule], tried: Column) -> Column:
+    """The text's matches of the rules whose numbers are ``tried``; they sort by start and then by rule."""
+
+    def of_text(text: str, numbers: list[int]) -> list[tuple]:
+        return [(start, n, *rest) for n in numbers for _, start, *rest in rules[n].spans(text)]
+
+    @F.arrow_udf(from_arrow_type(_MATCHES))
+    def matches(texts: pa.Array, numbers: pa.Array) -> pa.Array:
+        return pa.array(list(map(of_text, map(str, texts), numbers.to_pylist())), _MATCHES)
+
+    return matches(whole_text(), tried)
+
+
+def _as_spans(rules: Sequence[SecretRule], matches: Column) -> Column:
+    kinds = F.lit([rule.kind for rule in rules]).cast("array<string>")
+
+    def span(match: Column) -> Column:
+        return F.struct(kinds[match["rule"]].alias("kind"), *(match[name].alias(name) for name in _PLACES))
+
+    return F.transform(F.sort_array(matches), span)
+
+
 def with_secrets(
     docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: DataFrame | None = None
 ) -> DataFrame:
@@ -66,6 +88,7 @@ def with_secrets(
     ``secret_start`` and ``secret_end`` within it, in code points with the end excluded. A rule with
     mandatory trigrams is tried on its candidates only, any other on all texts; the result is that
     of trying every rule everywhere. ``index`` may be a stored ``trigram_index`` of the documents.
+    Finding the spans shuffles no text, however many there are.
 
     Null and empty texts have no spans, and long ones are read whole. Every row stays, also with a
     null or repeated id, and a column ``spans`` is replaced.
@@ -74,21 +97,16 @@ def with_secrets(
     queries = {number: query for number, rule in enumerate(rules) if (query := trigram_query(rule.pattern))}
     everywhere = [number for number in range(len(rules)) if number not in queries]
 
-    @F.arrow_udf(from_arrow_type(_SPANS))
-    def verified(texts: pa.Array, suspicions: pa.Array) -> pa.Array:
-        found = []
-        for text, suspected in zip(map(str, texts), suspicions.to_pylist()):
-            tried = sorted(everywhere + (suspected or []))
-            found.append(sorted((s for n in tried for s in rules[n].spans(text)), key=lambda span: span[1]))
-        return pa.array(found, _SPANS)
-
+    scanned = docs.withColumn("spans", _matches(rules, F.lit(everywhere).cast("array<int>")))
     if not queries:
-        return docs.withColumn("spans", verified(whole_text(), F.array().cast("array<int>")))
+        return scanned.withColumn("spans", _as_spans(rules, F.col("spans")))
     if index is None:
         index = trigram_index(docs, set().union(*(query.trigrams() for query in queries.values())))
-    candidates = search_index(index, queries).groupBy("key").agg(F.collect_set("query").alias("found"))
-    marked, suspected_rules = with_findings(docs, candidates)
-    return marked.withColumn("spans", verified(whole_text(), suspected_rules)).drop(suspected_rules)
+    match = F.explode(_matches(rules, F.array("query"))).alias("match")
+    verified = search_index(index, queries).select("key", match)
+    marked, found = with_findings(scanned, verified.groupBy("key").agg(F.collect_set("match").alias("found")))
+    matches = F.concat("spans", F.coalesce(found, F.array()))
+    return marked.withColumn("spans", _as_spans(rules, matches)).drop(found)
 
 
 def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:

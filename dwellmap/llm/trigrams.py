@@ -1,7 +1,8 @@
 """A trigram inverted index, and the Boolean queries that regular expressions ask of it (Cox, 2012).
 
 A trigram is three bytes of UTF-8, with A to Z lower-cased, as one integer. The index is divided into
-segments of a few megabytes of text, so no posting list is long, however common its trigram.
+segments of a few megabytes of text, so no posting list is long, however common its trigram. A segment
+holds its texts too, so that candidates are verified where they are found, without a shuffle.
 """
 
 import re
@@ -22,7 +23,10 @@ from dwellmap.llm.corpus import row_key, use_small_batches, whole_text
 # A part of a pattern with more spellings than this is taken to match anything.
 MAX_SPELLINGS = 16
 
-_SEGMENT = "keys array<struct<doc_id: bigint, text_hash: bigint>>, postings map<int, array<int>>"
+_SEGMENT = (
+    "keys array<struct<doc_id: bigint, text_hash: bigint>>, texts array<string>, "
+    "postings map<int, array<int>>"
+)
 
 
 @dataclass(frozen=True)
@@ -134,11 +138,12 @@ def _segment(keys: pa.Array, texts: pa.Array, indexed: np.ndarray) -> pa.RecordB
     trigrams, starts = np.unique((entries >> 32).astype(np.int32), return_index=True)
     lists = as_lists(entries.astype(np.int32), np.append(starts, len(entries)))
     postings = pa.MapArray.from_arrays([0, len(trigrams)], trigrams, lists)
-    return pa.record_batch({"keys": pa.ListArray.from_arrays([0, len(keys)], keys), "postings": postings})
+    members = (pa.ListArray.from_arrays([0, len(column)], column) for column in (keys, texts))
+    return pa.record_batch([*members, postings], ["keys", "texts", "postings"])
 
 
 def trigram_index(docs: DataFrame, trigrams: Collection[int] | None = None) -> DataFrame:
-    """One row per segment: its documents' ``keys``, and ``postings`` from trigrams to positions in them.
+    """One row per segment: its ``keys`` and ``texts``, and ``postings`` from trigrams to positions in them.
 
     An index that is stored for later searches holds all trigrams. One for known queries need only
     hold theirs. Null and empty texts are in no posting list.
@@ -156,11 +161,13 @@ def trigram_index(docs: DataFrame, trigrams: Collection[int] | None = None) -> D
 
 
 def search_index(index: DataFrame, queries: Mapping[int, Query]) -> DataFrame:
-    """The ``key`` of each document that satisfies a query, with the number of that ``query``."""
-    answers = (
-        F.struct(F.lit(number).alias("query"), query.matches(F.col("postings")).alias("positions"))
-        for number, query in queries.items()
-    )
-    answered = index.select("keys", F.inline(F.array(*answers)))
-    keys = F.transform("positions", lambda position: F.col("keys")[position])
-    return answered.select(F.explode(keys).alias("key"), "query")
+    """The ``key`` and ``text`` of each document that satisfies a query, with the number of that ``query``."""
+
+    def answers(number: int) -> Column:
+        def answer(position: Column) -> Column:
+            key, text = F.col("keys")[position], F.col("texts")[position]
+            return F.struct(key.alias("key"), text.alias("text"), F.lit(number).alias("query"))
+
+        return F.transform(queries[number].matches(F.col("postings")), answer)
+
+    return index.select(F.inline(F.concat(*map(answers, queries))))

@@ -1,5 +1,6 @@
 """What the operators share: joining findings, broken bytes, batches and self-contained tasks."""
 
+import re
 import subprocess
 import sys
 
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 
 from dwellmap.llm import batches, corpus
 from dwellmap.llm.incidence import shingle_sets
+from dwellmap.llm.personal_data import with_personal_data
 from dwellmap.llm.secrets import with_secrets
+from dwellmap.sources.scratch import written
 from tests.llm.support import documents, odd_rows, plan_of
 from tests.support.results import assert_rows
 
@@ -25,6 +28,18 @@ def test_findings_reach_their_own_rows_on_both_sides_of_the_size_check(spark, mo
     assert_rows(marked.select("doc_id", found), docs.select("doc_id", "n_chars").collect())
 
 
+@pytest.mark.parametrize(("scan", "kind"), [(with_secrets, "assign"), (with_personal_data, "email")])
+def test_scans_shuffle_no_text_beyond_the_size_check(spark, monkeypatch, capsys, scan, kind):
+    """The credential and the address are made up."""
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_FINDINGS_BYTES", 0)
+    docs = written(documents(spark, [(1, "token=abcdef for ann@mail.example"), (2, "nothing")]))
+    kinds = scan(docs).select("doc_id", F.array_join("spans.kind", ","))
+    kinds.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+    assert_rows(kinds, [(1, kind), (2, "")])
+
+
 def test_bytes_that_are_not_utf8_count_as_one_character(spark):
     """The text is corrupted on purpose, and its credential is made up."""
     docs = spark.range(1).toDF("doc_id").withColumn("text", F.lit(b"\xff token=abcdef").cast("string"))
