@@ -10,6 +10,7 @@ bounds that follow from the sets' sizes discard most of it unseen, and none of t
   the rarest one they share. This parts documents that only have a long passage in common.
 
 Equal sets are one row, and the core of a crowd of near copies is known to link without a product.
+Where only the components are wanted, that core takes in all that link to the most typical copy.
 Blocks are bounded, and a tile of two blocks returns a link count and one edge per row, never its
 pairs. N-grams are compared by 64-bit hashes.
 """
@@ -141,11 +142,14 @@ def _prefixes(matrix: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _core_rows(matrix: DataFrame, prefixes: DataFrame, threshold: Fraction, block_rows: int) -> DataFrame:
-    """The ``row``, ``copies`` and ``core`` of the rows that lie close to the consensus of their crowd.
+def _core_rows(
+    matrix: DataFrame, prefixes: DataFrame, threshold: Fraction, block_rows: int, all_linked: bool
+) -> DataFrame:
+    """The ``row``, ``copies`` and ``core`` of the rows that lie close to the centre of their crowd.
 
-    The consensus is the columns that most of a crowd have. Jaccard distance obeys the triangle
-    inequality, so all rows within half the allowed distance of it link with each other.
+    The centre is the columns that most of a crowd have. Jaccard distance obeys the triangle
+    inequality, so the rows within half the allowed distance of it are ``all_linked`` with each
+    other. A core that need only be connected is twice as wide: the nearest row becomes its centre.
     """
     led = prefixes.groupBy("leader").agg(F.count("*").alias("n_rows"))
     crowds = written(led.where(F.col("n_rows") > _CROWD_SHARE * block_rows))
@@ -155,9 +159,15 @@ def _core_rows(matrix: DataFrame, prefixes: DataFrame, threshold: Fraction, bloc
     members = written(matrix.join(crowded.hint("shuffle_hash"), "row"))
     entries = members.withColumn("column", F.explode("columns"))
     usual = entries.groupBy("leader", "n_rows", "column").count().where(2 * F.col("count") > F.col("n_rows"))
-    consensus = written(usual.groupBy("leader").agg(F.collect_list("column").alias("consensus")))
-    shared, union = (F.size(of("columns", "consensus")) for of in (F.array_intersect, F.array_union))
-    core = members.join(consensus, "leader").where(shared >= _needed_overlap(union, (1 + threshold) / 2))
+    centres = written(usual.groupBy("leader").agg(F.collect_list("column").alias("centre")))
+    shared, sizes = F.size(F.array_intersect("columns", "centre")), F.size("columns") + F.size("centre")
+    if not all_linked:
+        rated = members.join(centres, "leader").select("leader", F.struct(shared / sizes, "row").alias("fit"))
+        nearest = written(rated.groupBy("leader").agg(F.max("fit").alias("fit")).select("fit.row"))
+        centres = written(members.join(nearest, "row").select("leader", F.col("columns").alias("centre")))
+    similarity = (1 + threshold) / 2 if all_linked else threshold
+    close = shared >= _needed_overlap(sizes, similarity / (1 + similarity))
+    core = members.join(centres, "leader").where(close)
     return written(core.select("row", "copies", F.col("leader").alias("core")))
 
 
@@ -240,8 +250,8 @@ def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _grouped_rows(docs: DataFrame, n: int, threshold: float, block_rows: int) -> DataFrame:
-    """Per row: ``key``, ``size``, ``n_links``, and the key of the ``first`` document of its component."""
+def _grouped_rows(docs: DataFrame, n: int, threshold: float, block_rows: int, count_links: bool) -> DataFrame:
+    """Per row: ``key``, ``size``, the key of its component's ``first`` document, and if asked ``n_links``."""
     if n < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
     use_small_batches(docs.sparkSession)
@@ -253,11 +263,12 @@ def _grouped_rows(docs: DataFrame, n: int, threshold: float, block_rows: int) ->
 
     matrix = written(_matrix(docs, rows, sets, n, exact))
     prefixes = written(_prefixes(matrix, exact))
-    cores = _core_rows(matrix, prefixes, exact, block_rows)
+    cores = _core_rows(matrix, prefixes, exact, block_rows, all_linked=count_links)
     members = _tile_members(_probes(prefixes, cores, block_rows), exact)
     products = _multiply_tiles(matrix.join(members.hint("shuffle_hash"), "row"), exact)
     links = written(products.union(_core_links(cores)))
-    return rows.join(written(_classes(sets, links)), "fingerprint")
+    classes = _classes(sets, links)
+    return rows.join(written(classes if count_links else classes.drop("n_links")), "fingerprint")
 
 
 def similarity_classes(
@@ -273,20 +284,22 @@ def similarity_classes(
     different texts under one id are different documents. A null id names a component only if it
     has no other. An empty table gives an empty result, and other columns are ignored.
     """
-    grouped = _grouped_rows(docs, n, threshold, block_rows)
+    grouped = _grouped_rows(docs, n, threshold, block_rows, count_links=True)
     return grouped.select("key.doc_id", "size", "first.doc_id", "n_links").toDF(
         "doc_id", "n_shingles", "component_id", "n_links"
     )
 
 
-def drop_near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, n: int = SHINGLE_WORDS, threshold: float = THRESHOLD, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """One row of each component of :func:`similarity_classes`, that of its smallest id, unchanged.
 
     Texts without words link with nothing and so stay. Of rows that are equal in id and text one
     stays, chosen by the other columns.
     """
     verdicts = (
-        _grouped_rows(docs, n, threshold, BLOCK_ROWS)
+        _grouped_rows(docs, n, threshold, block_rows, count_links=False)
         .groupBy("key")
         .agg(F.bool_and(F.col("key") == F.col("first")).alias("found"), F.count("*").alias("n_rows"))
     )

@@ -72,6 +72,22 @@ def test_crowds_of_copies_near_copies_and_one_long_passage_need_no_product(spark
     assert multiply.call_args.args[0].isEmpty()
 
 
+def test_dropping_copies_that_link_only_to_their_original_needs_no_product(spark, monkeypatch):
+    multiply = Mock(wraps=jaccard._multiply_tiles)
+    monkeypatch.setattr(jaccard, "_multiply_tiles", multiply)
+    page = prose(0, 100)
+    rows = [(5000, page), *((i, f"{page} visitor{i} {prose(i + 1, 19)}") for i in range(3000))]
+    assert_rows(drop_near_duplicates(documents(spark, rows)).select("doc_id"), [(0,)])
+    assert multiply.call_args.args[0].isEmpty()
+
+
+def test_the_rows_that_stay_of_drifting_crowds_are_those_of_all_pairs(spark):
+    rng = random.Random(0)
+    rows = [(i, edited(rng, prose(i % 2, 100), rng.randrange(i % 2, 6))) for i in range(300)]
+    kept = drop_near_duplicates(documents(spark, rows), block_rows=16).select("doc_id")
+    assert_rows(kept, {(component,) for _, _, component, _ in all_pairs(rows, 5, Fraction("0.8"))})
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     odd = odd_rows("end")
     copies = [(9500, odd[-1][1].upper().replace("É", "é").replace("Ü", "ü")), (9501, odd[3][1] + " more")]
