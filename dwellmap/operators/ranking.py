@@ -11,6 +11,8 @@ from dwellmap.functions.totals import widened
 # Cuts the whole 64-bit range into fewer than 90,000 bands, each 0.1% wide.
 _BANDS_PER_E_FOLD = 1000
 
+_GROUP_PARTS = 1024
+
 
 def top_n(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], n: int) -> DataFrame:
     """The first ``n`` rows of each group, with their ``rank`` from 1.
@@ -27,10 +29,14 @@ def top_n_with_share(
 ) -> DataFrame:
     """The ``n`` heaviest rows of each group, with ``rank`` and ``share`` of the group's weight.
 
-    For aggregated rows, where a catalogue such as the grid or the labels bounds a group's size.
+    A group is dealt into parts, of which only the ``n`` heaviest rows and the weight come together.
     """
-    total = F.sum(widened(weight)).over(Window.partitionBy(*keys)).cast("double")
-    return top_n(df.withColumn("share", F.col(weight) / total), keys, [F.desc(weight), *ties], n)
+    order, part = [F.desc(weight), *ties], [*keys, "_part"]
+    dealt = df.withColumn("_part", F.pmod(F.xxhash64(*df.columns), F.lit(_GROUP_PARTS)))
+    weighed = dealt.withColumn("_part_weight", F.sum(widened(weight)).over(Window.partitionBy(*part)))
+    total = F.sum(F.when(F.col("rank") == 1, F.col("_part_weight"))).over(Window.partitionBy(*keys))
+    leaders = top_n(weighed, part, order, n).withColumn("share", F.col(weight) / total.cast("double"))
+    return top_n(leaders.select(*df.columns, "share"), keys, order, n)
 
 
 def with_rows_before(

@@ -1,24 +1,48 @@
 """The subscribers and stations that flood the signalling log."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwellmap.feeds.archive import Archive
 from dwellmap.feeds.signalling import SIGNAL_FIELDS, split_signalling
 from dwellmap.operators.fields import width
+from dwellmap.operators.ranking import top_n
+
+
+def _candidates(keys: DataFrame, min_share: float) -> dict[str, list[str]]:
+    """For each column at most ``4 / min_share`` values, among them all that reach the share.
+
+    Every partition lists that many of its commonest values, and the lists are added up by value.
+    They leave out under half the share of any value, so too few others can overtake a heavy one.
+    """
+    n = ceil(4 / min_share)
+    sizes = F.lit(n), F.lit(4 * n)
+    lists = (F.call_function("approx_top_k", kind, *sizes).alias(kind) for kind in keys.columns)
+    listed = (
+        keys.withColumn("_partition", F.spark_partition_id())
+        .groupBy("_partition")
+        .agg(*lists)
+        .unpivot([], keys.columns, "kind", "commonest")
+        .select("kind", F.inline("commonest"))
+        .groupBy("kind", "item")
+        .agg(F.sum("count").alias("count"))
+    )
+    leading = top_n(listed, ["kind"], [F.desc("count"), "item"], n)
+    return dict(leading.groupBy("kind").agg(F.collect_list("item")).collect())
 
 
 def heavy_keys(keys: DataFrame, min_share: float = 0.005) -> DataFrame:
     """For each text column, the values on at least ``min_share`` of all rows, with their count.
 
-    A first pass finds candidates with a frequent-items summary of ``2 / min_share`` counters per
-    column, which cannot miss such a value. A second pass counts those candidates and nothing
-    else. Neither pass keeps or shuffles a count for every key.
+    A first pass finds candidates with a frequent-items summary of fixed size, which cannot miss
+    such a value. A second pass counts those candidates and nothing else. Neither pass keeps or
+    shuffles a count for every key.
     """
-    candidates = keys.freqItems(keys.columns, min_share / 2).first()
+    candidates = _candidates(keys, min_share)
     watched = (
-        F.when(F.col(kind).isin(values), F.col(kind)).alias(kind)
-        for kind, values in zip(keys.columns, candidates)
+        F.when(F.col(kind).isin(candidates.get(kind, [])), F.col(kind)).alias(kind) for kind in keys.columns
     )
     return (
         keys.select(*watched)

@@ -7,7 +7,7 @@ import pytest
 
 from dwellmap.plans.population.density import approx_cell_reach, weekly_reach
 from dwellmap.plans.population.panel import draw_panel, subscriber_panel_sample
-from dwellmap.plans.quality.floods import approx_heavy_keys
+from dwellmap.plans.quality.floods import approx_heavy_keys, heavy_keys
 from dwellmap.plans.usage.geography import approx_label_rolling_reach
 from dwellmap.plans.usage.labels import QUANTILES, approx_flow_quantiles, flow_quantiles
 from tests.support.results import assert_rows, rows, sql_rows
@@ -71,6 +71,13 @@ def test_heavy_keys(spark, tables_dir):
     assert_rows(approx_heavy_keys(spark, tables_dir), sql_rows(tables_dir, exact))
 
 
+def test_keys_right_at_the_share_are_found_whether_spread_or_in_one_partition(spark):
+    key = "CASE WHEN id % 200 = 0 THEN 'thin' WHEN id < 1006 THEN 'early' WHEN id % 3 > 0 THEN hex(id) END"
+    keys = spark.range(200_000, numPartitions=40).selectExpr(f"{key} AS key")
+    assert_rows(heavy_keys(keys), [("key", "thin", 1000, 200_000), ("key", "early", 1000, 200_000)])
+    assert heavy_keys(keys.where("key = 'absent'")).collect() == []
+
+
 def test_panel_is_a_tenth_of_each_region_with_whole_tracks(spark, tables_dir, tmp_path):
     population = sql_rows(
         tables_dir,

@@ -4,11 +4,19 @@ import random
 
 from pyspark.sql import functions as F
 
-from dwellmap.operators.ranking import with_quantile_scores, with_rows_before
+from dwellmap.operators.ranking import top_n_with_share, with_quantile_scores, with_rows_before
 from tests.support.results import assert_rows
 from tests.support.tables import frame
 
 
+def test_shares_count_every_part_of_a_large_group(spark):
+    records = [("hot", item, item % 100) for item in range(10_000)] + [(None, 1, 3), (None, 2, 1)]
+    df = frame(spark, records, "key string, item int, n bigint")
+    found = top_n_with_share(df, ["key"], "n", ["item"], 2).select("key", "rank", "item", "share")
+    hot = [("hot", 1, 99, 99 / 495_000), ("hot", 2, 199, 99 / 495_000)]
+    assert_rows(found, [*hot, (None, 1, 1, 0.75), (None, 2, 2, 0.25)])
+
+
 def test_rows_before(spark):
     rng = random.Random(1)
     records = [(rng.choice("aab"), value, rng.randrange(1, 4)) for value in rng.sample(range(-99, 99), 80)]
