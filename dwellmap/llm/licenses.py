@@ -4,21 +4,24 @@ Every word k-gram of every text is joined to the templates' k-grams. A hit votes
 ``position in the text - position in the template``; an inserted or dropped word shifts the diagonal
 by one, so neighbouring diagonals are merged. A passage within ``e`` edits of a template of ``n``
 words keeps at least ``n - k + 1 - k * e`` of its k-grams, so bands with fewer votes are dropped
-without loss. The others are verified by aligning their words with the template.
+without loss. The others are verified by aligning their words with the template. That takes only a
+text's outline, in which all words that no template has are alike.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from string import ascii_letters, digits
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from dwellmap.llm.batches import as_lists, byte_set, gram_hashes, rolling_hashes, slices, word_hashes
 from dwellmap.llm.corpus import (
+    free_name,
     read_documents,
     row_key,
     use_small_batches,
@@ -107,6 +110,22 @@ def _voted_spans(docs: DataFrame, wordings: Sequence[_Wording], k: int) -> DataF
     )
 
 
+def _outline(vocabulary: np.ndarray, code_type: np.dtype) -> Column:
+    """The place of each word in a sorted vocabulary, as bytes; the first place stands for all others."""
+
+    @F.arrow_udf("binary")
+    def outline(texts: pa.Array) -> pa.Array:
+        outlines = []
+        for rows in slices(texts):
+            words, offsets = word_hashes(texts[rows], _SEPARATORS)
+            places = np.searchsorted(vocabulary, words, "right") - 1
+            codes = np.where(vocabulary[places] == words, places, 0).astype(code_type)
+            outlines += [codes[low:high].tobytes() for low, high in pairwise(offsets)]
+        return pa.array(outlines, pa.binary())
+
+    return outline(whole_text())
+
+
 def _distances(template: np.ndarray, passage: np.ndarray, free_start: bool) -> np.ndarray:
     """The word edits between the template and the passage up to each place, one row at a time."""
     steps = np.arange(len(passage) + 1)
@@ -160,24 +179,28 @@ def with_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, k:
     A match has the number of its ``template``, that one's ``label``, its ``start`` and ``end`` in
     words from 0, and a ``score`` that is 1 for the exact wording. Case of A to Z, punctuation and
     white space do not matter. Of equally good inexact matches that overlap, the first is given.
+    However many matches there are, the text is shuffled only if the caller goes on to use it.
 
     Null and empty texts have no words and no matches, and long ones are read whole. Every row
     stays, also with a null or repeated id, and columns with the new names are replaced.
     """
     use_small_batches(docs.sparkSession)
     wordings = [_wording(template, k) for template in templates]
+    vocabulary = np.unique(np.concatenate([np.zeros(1, np.uint64), *(wording.words for wording in wordings)]))
+    code_type = np.min_scalar_type(len(vocabulary) - 1).newbyteorder("<")
 
     @F.arrow_udf(from_arrow_type(_RESULT))
-    def verify(texts: pa.Array, voted: pa.Array) -> pa.Array:
+    def verify(outlines: pa.Array, voted: pa.Array) -> pa.Array:
         results = []
-        for rows in slices(texts):
-            words, offsets = word_hashes(texts[rows], _SEPARATORS)
-            for low, high, spans in zip(offsets, offsets[1:], voted[rows].to_pylist()):
-                results.append((high - low, _verified(words[low:high], spans or [], wordings, k)))
+        for outline, spans in zip(outlines.to_pylist(), voted.to_pylist()):
+            codes = np.frombuffer(outline, code_type)
+            results.append((len(codes), _verified(vocabulary[codes], spans, wordings, k) if spans else []))
         return pa.array(results, _RESULT)
 
-    marked, voted = with_findings(docs, _voted_spans(docs, wordings, k))
-    return with_fields_of(marked, verify(whole_text(), voted)).drop(voted)
+    coded = free_name(docs, "outline")
+    outlined = docs.withColumn(coded, _outline(vocabulary, code_type))
+    marked, voted = with_findings(outlined, _voted_spans(docs, wordings, k))
+    return with_fields_of(marked, verify(coded, voted)).drop(coded, voted)
 
 
 def license_findings(spark: SparkSession, tables_dir: str) -> DataFrame:

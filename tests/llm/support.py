@@ -21,7 +21,7 @@ SCHEMA = pa.schema(
 # Names that the operators use for results or on the way to them.
 CLASHING = (
     "key found record spans kept n_words size copies item slot shard row first licenses offset length "
-    "partition weight value n_tokens own match"
+    "partition weight value n_tokens own match outline"
 ).split()
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dwellmap.llm import batches, corpus
 from dwellmap.llm.incidence import shingle_sets
+from dwellmap.llm.licenses import with_licenses
 from dwellmap.llm.personal_data import with_personal_data
 from dwellmap.llm.secrets import with_secrets
 from dwellmap.sources.scratch import written
@@ -28,12 +29,19 @@ def test_findings_reach_their_own_rows_on_both_sides_of_the_size_check(spark, mo
     assert_rows(marked.select("doc_id", found), docs.select("doc_id", "n_chars").collect())
 
 
-@pytest.mark.parametrize(("scan", "kind"), [(with_secrets, "assign"), (with_personal_data, "email")])
-def test_scans_shuffle_no_text_beyond_the_size_check(spark, monkeypatch, capsys, scan, kind):
+@pytest.mark.parametrize(
+    ("scan", "field", "kind"),
+    [
+        (with_secrets, "spans.kind", "assign"),
+        (with_personal_data, "spans.kind", "email"),
+        (with_licenses, "licenses.label", "mit"),
+    ],
+)
+def test_scans_shuffle_no_text_beyond_the_size_check(spark, monkeypatch, capsys, scan, field, kind):
     """The credential and the address are made up."""
     monkeypatch.setattr(corpus, "MAX_BROADCAST_FINDINGS_BYTES", 0)
-    docs = written(documents(spark, [(1, "token=abcdef for ann@mail.example"), (2, "nothing")]))
-    kinds = scan(docs).select("doc_id", F.array_join("spans.kind", ","))
+    docs = written(documents(spark, [(1, "token=abcdef for ann@mail.example, MIT license"), (2, "nothing")]))
+    kinds = scan(docs).select("doc_id", F.array_join(field, ","))
     kinds.explain("formatted")
     shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
     assert shuffled and not any("text#" in columns for columns in shuffled)

@@ -71,6 +71,15 @@ def test_adjacent_and_overlapping_copies_are_all_reported(spark):
     assert [(m.label, m.start) for m in found] == [("long", 0), ("long", 20), ("short", 40), ("short", 41)]
 
 
+@pytest.mark.parametrize("n_words", [255, 256])
+def test_words_stay_apart_when_the_vocabulary_outgrows_one_byte(spark, n_words):
+    wording = [f"word{i}" for i in range(n_words)]
+    rows = [(i, " ".join([*wording[:i], "other", *wording[i + 1 :]])) for i in range(n_words + 1)]
+    found = with_licenses(documents(spark, rows), [Template("long", " ".join(wording), 0.9)])
+    scores = dict(found.select("doc_id", "licenses.score").collect())
+    assert scores == {**dict.fromkeys(range(n_words), [1 - 1 / n_words]), n_words: [1.0]}
+
+
 def test_clashing_columns_empty_tables_and_unfindable_templates(spark):
     docs = documents(spark, [(1, "MIT license")], clashing=True)
     assert_extras_survive(with_licenses(docs), ["n_words", "licenses"])
