@@ -11,6 +11,10 @@ from dwellmap.sources.scratch import written
 # Some 800,000 stations as text, or a few million as Parquet: a hash table that fits any executor.
 MAX_BROADCAST_FILE_BYTES = 16 * 1024 * 1024
 
+# So many of the largest groups are dealt into so many parts; any other has under 0.1% of the rows.
+_SPLIT_GROUPS = 1024
+_GROUP_PARTS = 256
+
 
 def last_wins(entries: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     """One row per key, with the values of its highest ``line_no``.
@@ -40,3 +44,21 @@ def as_lookup(summary: DataFrame) -> DataFrame:
     Adaptive execution would find that out too, but only after shuffling the large side.
     """
     return broadcast_if_small(written(summary))
+
+
+def join_groups(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows to a summary of their own groups, without bringing a large group into one task.
+
+    ``groups`` has one row per key, whose column ``size`` counts the key's rows. It may be as large
+    as the data. The rows of the largest groups are salted by a hash of all their columns.
+    """
+    groups = written(groups)
+    largest = groups.where(F.col(size) > _GROUP_PARTS).orderBy(F.desc(size), *keys).limit(_SPLIT_GROUPS)
+    split = F.broadcast(largest.select(*keys, F.lit(_GROUP_PARTS).alias("_part")))
+    n_parts = F.coalesce("_part", F.lit(1))
+    dealt = rows.join(split, list(keys), "left").withColumn("_part", F.pmod(F.hash(*rows.columns), n_parts))
+    every_part = F.explode(F.sequence(F.lit(0), n_parts - 1))
+    copies = groups.join(split, list(keys), "left").withColumn("_part", every_part)
+    return dealt.join(copies.hint("merge"), [*keys, "_part"], how).drop("_part")

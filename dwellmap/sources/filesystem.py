@@ -1,6 +1,6 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can reach.
 
-Nothing here deletes or overwrites.
+Nothing here overwrites.
 """
 
 from collections.abc import Iterable, Sequence
@@ -95,3 +95,9 @@ class FileSystem:
         system.mkdirs(location.getParent())
         if not system.rename(self._path(draft), location):
             raise OSError(f"could not rename {draft} to {path}")
+
+    def discard(self, folder: str) -> None:
+        """Remove a folder that this run made under a random name; no other path may be passed."""
+        system, location = self._resolve(folder)
+        if not system.delete(location, True) and system.exists(location):
+            raise OSError(f"could not remove {folder}")

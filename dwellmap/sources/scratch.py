@@ -4,17 +4,21 @@ import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dwellmap.sources.filesystem import FileSystem
 from dwellmap.sources.tables import write_partitioned
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 logger = logging.getLogger(__name__)
 
+_scope: ContextVar[str | None] = ContextVar("scratch scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for checkpoints.
@@ -34,8 +38,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path in the shared folder that does not exist yet."""
-    return f"{shared_folder(spark)}/{name}-{uuid4().hex}"
+    """A path in the shared folder that does not exist yet, and lasts as long as the open scope."""
+    return f"{_scope.get() or shared_folder(spark)}/{name}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a block a new scratch folder of its own, and remove that when the block ends.
+
+    A result that is to outlast the block must be written to a path that was chosen before it.
+    """
+    folder = scratch_path(spark, "scope")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        FileSystem(spark).discard(folder)
 
 
 def output_path(spark: SparkSession, output: str | None, name: str) -> str:
