@@ -25,9 +25,18 @@ _SPACE_STARTS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _PLAIN_WORD = r"^ [\n!-~\x{A1}-\x{52F}\x{2010}-\x{2027}\x{3001}-\x{30FF}\x{4E00}-\x{9FA5}]+$"
 _MAX_PLAIN_BYTES = 256
 
+# A byte-level vocabulary writes printable bytes as themselves and the others as the characters from 256 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_UNPRINTABLE = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), 256))
+
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
+def byte_level_decoded(token: str) -> bytes:
+    """The bytes that an entry of a byte-level vocabulary stands for."""
+    return token.translate(_UNPRINTABLE).encode("latin-1")
+
+
 def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
     """The tokens of a plain byte-level BPE whose ids follow its merges; ``None`` for other tokenizers."""
     model, added = definition["model"], definition["added_tokens"]
@@ -40,11 +49,8 @@ def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
     merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
     if [model["vocab"][token] for token in merged] != list(range(256, 256 + len(merged))):
         return None
-    # Such a file writes printable bytes as themselves and the others as the characters from 256 on.
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    unprintable = dict(enumerate(sorted(set(range(256)) - set(printable)), 256))
-    tokens = [*map(chr, [*printable, *unprintable]), *merged]
-    return {token.translate(unprintable).encode("latin-1"): model["vocab"][token] for token in tokens}
+    tokens = [*map(chr, [*_PRINTABLE, *_UNPRINTABLE]), *merged]
+    return {byte_level_decoded(token): model["vocab"][token] for token in tokens}
 
 
 class BatchEncoder:
@@ -52,12 +58,14 @@ class BatchEncoder:
 
     A byte-level BPE never merges across the space before a word. For such a tokenizer each distinct
     word of a batch is encoded once, and plain words all in one call of the faster rank encoder.
+    With ``plain_specials``, the string of a special token is ordinary text.
     """
 
-    def __init__(self, path: str | Path) -> None:
-        text = Path(path).read_text(encoding="utf-8")
-        definition = json.loads(text)
-        self._tokenizer = Tokenizer.from_str(text)
+    def __init__(self, path: str | Path, plain_specials: bool = False) -> None:
+        definition = json.loads(Path(path).read_text(encoding="utf-8"))
+        if plain_specials:
+            definition["added_tokens"] = [one for one in definition["added_tokens"] if not one["special"]]
+        self._tokenizer = Tokenizer.from_str(json.dumps(definition))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._ranked = None
