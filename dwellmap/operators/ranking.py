@@ -11,8 +11,6 @@ from dwellmap.functions.totals import widened
 # Cuts the whole 64-bit range into fewer than 90,000 bands, each 0.1% wide.
 _BANDS_PER_E_FOLD = 1000
 
-_GROUP_PARTS = 1024
-
 
 def top_n(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], n: int) -> DataFrame:
     """The first ``n`` rows of each group, with their ``rank`` from 1.
@@ -29,14 +27,14 @@ def top_n_with_share(
 ) -> DataFrame:
     """The ``n`` heaviest rows of each group, with ``rank`` and ``share`` of the group's weight.
 
-    A group is dealt into parts, of which only the ``n`` heaviest rows and the weight come together.
+    A task sends at most ``n`` rows and one partial sum of a group. Both go by the same key, so their join
+    needs no further shuffle. ``df`` is read twice, which costs little if it ends in a shuffle itself.
     """
-    order, part = [F.desc(weight), *ties], [*keys, "_part"]
-    dealt = df.withColumn("_part", F.pmod(F.xxhash64(*df.columns), F.lit(_GROUP_PARTS)))
-    weighed = dealt.withColumn("_part_weight", F.sum(widened(weight)).over(Window.partitionBy(*part)))
-    total = F.sum(F.when(F.col("rank") == 1, F.col("_part_weight"))).over(Window.partitionBy(*keys))
-    leaders = top_n(weighed, part, order, n).withColumn("share", F.col(weight) / total.cast("double"))
-    return top_n(leaders.select(*df.columns, "share"), keys, order, n)
+    # Unlike a null-safe join on the keys, a join on their struct keeps the partitioning.
+    grouped = df.withColumn("_group", F.struct(*keys))
+    totals = grouped.groupBy("_group").agg(F.sum(widened(weight)).cast("double").alias("_total"))
+    leaders = top_n(grouped, ["_group"], [F.desc(weight), *ties], n).join(totals.hint("merge"), "_group")
+    return leaders.select(*df.columns, (F.col(weight) / F.col("_total")).alias("share"), "rank")
 
 
 def with_rows_before(

@@ -16,7 +16,7 @@ from dwellmap.sources.scratch import checkpointed
 
 def main_interests(usage: DataFrame, n: int = 3) -> DataFrame:
     """Each subscriber's ``n`` most visited labels, with their share of the subscriber's visits."""
-    visited = label_totals(usage).where(F.col("times") > 0)
+    visited = checkpointed(label_totals(usage).where(F.col("times") > 0).drop("day"))
     ranked = top_n_with_share(visited, ["subscriber"], "times", [F.desc("flows"), "label_id"], n)
     return ranked.select("subscriber", "rank", "label_id", "times", "flows", "share")
 
