@@ -5,8 +5,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
-from dwellmap.functions.totals import exact_sum
+from dwellmap.functions.totals import narrowed, widened
+
+# The types whose maximum Spark can keep in a hash table.
+_FIXED_WIDTH = (BooleanType, DatetimeType, NumericType)
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:
@@ -32,24 +36,50 @@ def count_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count("*").alias("n"))
 
 
+def _collapsed(df: DataFrame, keys: Sequence[str], measures: Sequence[str], carried: list[str]) -> DataFrame:
+    """Add up, in a hash table, the rows of a key that carry the same text.
+
+    Text can be a key of such a table but not a value. A leading carried column of fixed width, such as
+    a date, need not be part of the key: only its maximum can win.
+    """
+    leads = isinstance(df.schema[carried[0]].dataType, _FIXED_WIDTH)
+    grouped = [*keys, *(carried[1:] if leads else carried)]
+    reduced = ((F.sum if c in measures else F.max)(c).alias(c) for c in df.columns if c not in grouped)
+    return df.groupBy(*grouped).agg(*reduced)
+
+
 def sum_by(
-    df: DataFrame, keys: Sequence[str], measures: Sequence[str], order_by: Sequence[str] = ()
+    df: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    order_by: Sequence[str] = (),
+    keep_max: Sequence[str] = (),
+    hash_first: bool = False,
 ) -> DataFrame:
     """Collapse to one row per key, in the same layout, with each measure replaced by its sum.
 
-    The other columns all come from one row of the key: the greatest by ``order_by`` and then by
-    the remaining columns from left to right. The result therefore does not depend on row order,
-    and can be summed again together with new rows.
+    Columns in ``keep_max`` get their own maximum. The others all come from one row of the key: the
+    greatest by ``order_by`` and then by the remaining columns from left to right. The result therefore
+    does not depend on row order, and can be summed again together with new rows.
+
+    To carry text, Spark sorts each task's rows. ``hash_first`` collapses them by hashing before anything
+    is sorted, for one more shuffle. That halves the time where a key has hundreds of rows with few
+    different texts, and doubles it where a key has a handful. The result is the same.
     """
-    _check_roles(df, keys, [*measures, *order_by])
+    _check_roles(df, keys, [*measures, *order_by, *keep_max])
     if not measures:
         raise ValueError("at least one measure column is required")
-    carried = [*order_by, *(c for c in df.columns if c not in {*keys, *measures, *order_by})]
-    totals = [exact_sum(measure).alias(measure) for measure in measures]
+    carried = [*order_by, *(c for c in df.columns if c not in {*keys, *measures, *order_by, *keep_max})]
+    rows = df.withColumns({measure: widened(measure) for measure in measures})
+    if hash_first and carried:
+        rows = _collapsed(rows, keys, measures, carried)
+    if len(carried) == 1:
+        keep_max, carried = [*keep_max, *carried], []
+    totals = [*(narrowed(F.sum(c)).alias(c) for c in measures), *(F.max(c).alias(c) for c in keep_max)]
     if carried:
         totals.append(F.max(F.struct(*carried)).alias("_carried"))
     layout = (F.col("_carried")[c].alias(c) if c in carried else c for c in df.columns)
-    return df.groupBy(*keys).agg(*totals).select(*layout)
+    return rows.groupBy(*keys).agg(*totals).select(*layout)
 
 
 def memberships(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:

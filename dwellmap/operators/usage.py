@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellmap.functions.totals import exact_sum
-from dwellmap.operators.keyed import union_batches
+from dwellmap.operators.keyed import sum_by, union_batches
 from dwellmap.operators.lookup import as_lookup, broadcast_if_small
 from dwellmap.operators.pairs import in_company, tiled_join
 from dwellmap.sources.scratch import checkpointed
@@ -20,21 +20,16 @@ PREFIX_LENGTH = 7
 UNKNOWN_REGION = "未知"
 
 
-def usage_totals(*usages: DataFrame, keep_max: Sequence[str] = ()) -> DataFrame:
+def usage_totals(*usages: DataFrame, keep_max: Sequence[str] = (), hash_first: bool = False) -> DataFrame:
     """Per subscriber and label: summed ``times`` and ``flows``, the latest ``day``, its ``attrs``.
 
     Of several rows on the latest day the greatest ``attrs`` wins. The layout is that of the
     input, so earlier totals can be totalled again with new rows. Columns named in ``keep_max``
-    are carried along as their maximum.
+    are carried along as their maximum. ``hash_first`` adds up the days of equal ``attrs`` by hashing, so
+    that no raw row is sorted; it pays where a key has hundreds of rows, as in a total over months.
     """
     usage = union_batches(*(batch.select(*USAGE_COLUMNS, *keep_max) for batch in usages))
-    totals = usage.groupBy(*USAGE_KEY).agg(
-        exact_sum("times").alias("times"),
-        exact_sum("flows").alias("flows"),
-        F.max(F.struct("day", "attrs")).alias("latest"),
-        *(F.max(name).alias(name) for name in keep_max),
-    )
-    return totals.select("*", "latest.*").select(*USAGE_COLUMNS, *keep_max)
+    return sum_by(usage, USAGE_KEY, ["times", "flows"], ["day"], keep_max, hash_first)
 
 
 def label_totals(usage: DataFrame) -> DataFrame:
@@ -62,9 +57,11 @@ def with_region(df: DataFrame, regions: DataFrame, default: str = UNKNOWN_REGION
     )
 
 
-def usage_profile(usage: DataFrame, regions: DataFrame, as_of: date | None = None) -> DataFrame:
+def usage_profile(
+    usage: DataFrame, regions: DataFrame, as_of: date | None = None, hash_first: bool = False
+) -> DataFrame:
     """Usage totals with ``days_since`` and ``region``, looked up once per total."""
-    profile = with_region(with_recency(usage_totals(usage), as_of), regions)
+    profile = with_region(with_recency(usage_totals(usage, hash_first=hash_first), as_of), regions)
     return profile.select("subscriber", "day", "label_id", "times", "flows", "days_since", "attrs", "region")
 
 

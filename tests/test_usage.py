@@ -1,5 +1,7 @@
 """Usage totals, regions and keyed aggregation, on made-up numbers and lines worked out by hand."""
 
+import random
+from collections import defaultdict
 from datetime import date
 
 import pytest
@@ -63,6 +65,26 @@ def test_carried_columns_come_from_one_row(spark):
     assert_rows(keyed.sum_by(df, ["key"], ["n"], order_by=["last"]), [("k", "p", -3, "z"), records[2]])
 
 
+@pytest.mark.parametrize("hash_first", [False, True])
+@pytest.mark.parametrize("carried", [["day", "note"], ["note", "day"], ["day"], ["note"]])
+def test_hashing_first_or_not_gives_the_plain_totals(spark, carried, hash_first):
+    """The measures overflow 64 bits on the way, and cancel out."""
+    rng, groups = random.Random(4), defaultdict(list)
+    choices = {"key": [None, *range(20)], "day": [None, 1, 2], "note": [None, "", "é", "z"], "seen": range(9)}
+    for n in range(60):
+        picks = [{name: rng.choice(values) for name, values in choices.items()} for _ in range(2)]
+        groups[picks[0]["key"]] += [picks[0] | {"n": 2**62 + n}, picks[1] | {"n": -(2**62)}] * 2
+
+    def total(key, own):
+        last = max(own, key=lambda row: [(row[name] is not None, row[name]) for name in carried])
+        return key, sum(row["n"] for row in own), max(row["seen"] for row in own), *map(last.get, carried)
+
+    records = [(key, r["n"], r["seen"], r["day"], r["note"]) for key, own in groups.items() for r in own]
+    df = frame(spark, records, "key int, n bigint, seen int, day int, note string")
+    summed = keyed.sum_by(df.select("key", "n", "seen", *carried), ["key"], ["n"], [], ["seen"], hash_first)
+    assert_rows(summed, [total(*group) for group in groups.items()])
+
+
 @pytest.mark.parametrize(("keys", "measures"), [([], ["n"]), (["k"], []), (["k"], ["k"]), (["x"], ["n"])])
 def test_unusable_keys_and_measures_are_refused(spark, keys, measures):
     with pytest.raises(ValueError, match="column"):
