@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dwellmap.functions.clock import NIGHT_SLOTS, WORKING_SLOTS, SlotRanges, count_slots, is_weekend
+from dwellmap.functions.clock import NIGHT_SLOTS, WORKING_SLOTS, SlotRanges, count_slots, is_weekend, slot_bit
 from dwellmap.functions.geometry import cell, touches
 from dwellmap.operators.keyed import sum_by, union_batches
-from dwellmap.operators.presence import filter_slots, signal_presence
+from dwellmap.operators.presence import filter_slots, placed_signals, signal_presence
 from dwellmap.operators.quality import NO_POSITIVE_COUNT, accepted, classify, valid_subscribers
 from dwellmap.operators.ranking import top_n, top_n_with_share
 
@@ -70,11 +70,26 @@ def anchor_location(presence: DataFrame, ranges: SlotRanges = NIGHT_SLOTS) -> Da
     return dominant_cell(dwell_counts(presence, ranges))
 
 
+def located_anchors(located: DataFrame, ranges: SlotRanges, day_col: str | None) -> DataFrame:
+    """The anchors of rows with ``subscriber``, cell and ``slot``, which count once per ``day_col``.
+
+    The first shuffle is by cell and day, and a task sends one bit mask of slots for each, so a flood of
+    lines collapses where it is read. What is left of a subscriber is bounded by calendar and grid, and a
+    second shuffle, by subscriber, serves both the count and the rank.
+    """
+    inside = filter_slots(valid_subscribers(located), ranges)
+    # A log's slots are not range-checked, so they may need more than one mask of 64.
+    word, bit = F.shiftright("slot", 6), slot_bit(F.pmod("slot", F.lit(64)))
+    masks = inside.groupBy(*DWELL_KEY, word, *filter(None, [day_col])).agg(F.bit_or(bit).alias("slots"))
+    counts = masks.select(*DWELL_KEY, F.bit_count("slots").alias("times")).repartition("subscriber")
+    return dominant_cell(counts.groupBy(*DWELL_KEY).agg(F.sum("times").alias("times")))
+
+
 def signal_anchors(
     signals: DataFrame, grid: DataFrame, ranges: SlotRanges = NIGHT_SLOTS, per_day: bool = True
 ) -> DataFrame:
     """Anchors in one call from typed rows of ``subscriber``, ``ts``, ``lac`` and ``ci``."""
-    return anchor_location(signal_presence(signals, grid, per_day), ranges)
+    return located_anchors(placed_signals(signals, grid), ranges, "day" if per_day else None)
 
 
 def anchor_periods(

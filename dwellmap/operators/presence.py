@@ -71,14 +71,18 @@ def presences(located: DataFrame) -> DataFrame:
     return distinct_presence(with_day_and_slot(located), per_day=True)
 
 
-def signal_presence(signals: DataFrame, grid: DataFrame, per_day: bool = True) -> DataFrame:
-    """Presence from typed rows of ``subscriber``, ``ts``, ``lac`` and ``ci``, checked as in the grid job.
+def placed_signals(signals: DataFrame, grid: DataFrame) -> DataFrame:
+    """Cell, ``day`` and ``slot`` of typed rows of ``subscriber``, ``ts``, ``lac`` and ``ci``.
 
-    Rows without a valid number, a known station or a time are dropped.
+    As in the grid job, rows without a valid number, a known station or a time are dropped.
     """
     valid = valid_subscribers(signals.where(F.isnotnull("ts")), numeric=True)
-    located = locate_signals(with_station(valid).select("subscriber", "ts", "station"), grid)
-    return distinct_presence(with_day_and_slot(located), per_day)
+    return with_day_and_slot(locate_signals(with_station(valid).select("subscriber", "ts", "station"), grid))
+
+
+def signal_presence(signals: DataFrame, grid: DataFrame, per_day: bool = True) -> DataFrame:
+    """Presence from typed signals; see :func:`placed_signals`."""
+    return distinct_presence(placed_signals(signals, grid), per_day)
 
 
 def presence_masks(located: DataFrame) -> DataFrame:

@@ -100,7 +100,9 @@ def dominant_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def anchor_location(spark: SparkSession, tables_dir: str, ranges: SlotRanges = NIGHT_SLOTS) -> DataFrame:
     """Where each subscriber usually is during the slot ranges: all location jobs in one plan."""
-    return anchors.anchor_location(folder_presence(spark, tables_dir), ranges)
+    archive = Archive(spark, tables_dir)
+    kept = quality.accepted(signalling.classify_signals(archive.lines("signal_lines"), archive.grid()))
+    return anchors.located_anchors(kept, ranges, "folder_day")
 
 
 def online_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
