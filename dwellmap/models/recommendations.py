@@ -12,6 +12,21 @@ from dwellmap.operators.ranking import top_n, with_rows_before
 from dwellmap.operators.usage import USAGE_KEY, shared_audiences
 from dwellmap.sources.scratch import checkpointed
 
+BASKET_PART = 32
+
+
+def dealt_baskets(uses: DataFrame) -> DataFrame:
+    """The same rows with a subscriber's labels in one task, or if many, in parts of about ``BASKET_PART``.
+
+    Each row leads to an offer of every related label, and those of one part add up before any shuffle.
+    """
+    sizes = uses.groupBy("subscriber").agg(F.ceil(F.count("*") / BASKET_PART).alias("parts"))
+    sized = uses.join(as_lookup(sizes.where(F.col("parts") > 1)), "subscriber", "left")
+    part = F.pmod(F.xxhash64("label_id"), F.coalesce("parts", F.lit(1)))
+    # Few rows cause much work, so the number of tasks is fixed; adaptive execution would merge them.
+    tasks = int(uses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sized.repartition(tasks, "subscriber", part).select(*USAGE_KEY)
+
 
 def _related_offers(uses: DataFrame) -> DataFrame:
     """For every label a subscriber uses, all labels used with it, by the cosine of their audiences."""
@@ -19,10 +34,7 @@ def _related_offers(uses: DataFrame) -> DataFrame:
     # Integer scores add up to the same total in any order, so ties break the same on every run.
     score = F.ceil(cosine * 10**7).alias("score")
     model = as_lookup(shared_audiences(uses, 1).select("label_a", F.col("label_b").alias("label_id"), score))
-    # Few rows cause much work here. Dealt by subscriber, their offers add up before they are shuffled.
-    tasks = uses.sparkSession.sparkContext.defaultParallelism
-    dealt = uses.toDF("subscriber", "label_a").repartition(tasks, "subscriber")
-    return dealt.join(model, "label_a").drop("label_a")
+    return dealt_baskets(uses).withColumnRenamed("label_id", "label_a").join(model, "label_a").drop("label_a")
 
 
 def _popular_offers(uses: DataFrame, n: int) -> DataFrame:

@@ -4,16 +4,17 @@ Both searches here first list a small set of candidate pairs, and then check eac
 """
 
 import itertools
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dwellmap.operators.lookup import join_groups
 from dwellmap.sources.scratch import checkpointed
 
 PAIR = ("subscriber_a", "subscriber_b")
 TILE_ROWS = 256
+HASHES_PER_BAND = 4
 
 _MINUTES_PER_DAY = 24 * 60
 _VISIT = ("station", "minute")
@@ -100,26 +101,32 @@ def _met_in_crowds(visits: DataFrame) -> DataFrame:
         .where(F.col("a.station") < F.col("b.station"))
         .select("subscriber", two_visits.alias("two_visits"))
     )
-    return _pairs_sharing(signatures, "two_visits")
+    return _pairs_sharing(checkpointed(signatures), "two_visits")
 
 
-def similar_sets(items: DataFrame, threshold: float, min_size: int = 1, recall: float = 0.995) -> DataFrame:
+def similar_sets(
+    items: DataFrame,
+    threshold: float,
+    min_size: int = 1,
+    recall: float = 0.995,
+    hashes_per_band: int = HASHES_PER_BAND,
+) -> DataFrame:
     """The pairs of subscribers whose sets have a Jaccard ``similarity`` of ``threshold`` or more.
 
     ``items`` has rows of ``subscriber`` and ``item``. A set is never gathered: it is aggregated to
     a signature of fixed size. Subscribers with equal sets are compared through one of them.
     Candidates agree in two MinHash bands, which a pair that merely shares a popular item rarely
     does. There are enough bands to find a pair right at the threshold with probability ``recall``,
-    so a pair can be missed but never be wrong. Bands get longer as the sets get more, so that
-    buckets do not fill up with strangers, and sets of too different sizes are never paired.
+    so a pair can be missed but never be wrong, and whether it is found depends on its two sets alone.
+    More ``hashes_per_band`` keep strangers out of the buckets and need more bands for the same recall.
+    Sets of too different sizes are never paired.
     """
-    if not (0 < threshold <= 1 and 0 < recall < 1):
-        raise ValueError("threshold and recall must lie between 0 and 1")
+    if not (0 < threshold <= 1 and 0 < recall < 1 and hashes_per_band > 0):
+        raise ValueError("threshold and recall must lie between 0 and 1, and a band needs a hash")
     # With a set's rows together, its minima are complete before they are shuffled.
     items = checkpointed(items.select("subscriber", "item").distinct().hint("rebalance", "subscriber"))
     members = checkpointed(_with_delegates(items, min_size))
     delegates = members.where(F.col("delegate") == F.col("subscriber"))
-    hashes_per_band = _band_length(delegates.count())
     bands = _bands_needed(threshold**hashes_per_band, recall)
     minima = (F.min(F.xxhash64("band", F.lit(row), "code")) for row in range(hashes_per_band))
     buckets = checkpointed(
@@ -144,11 +151,6 @@ def similar_sets(items: DataFrame, threshold: float, min_size: int = 1, recall:
     return across_sets.union(_pairs_sharing(members, "delegate").withColumn("similarity", F.lit(1.0)))
 
 
-def _band_length(n_sets: int) -> int:
-    """Three hashes for hundreds of sets, four for thousands, and one more for each hundredfold."""
-    return max(3, round(2 + math.log(n_sets + 1, 100)))
-
-
 def _bands_needed(agreement: float, recall: float) -> int:
     """The fewest bands of which two agree with probability ``recall``, if one does with ``agreement``."""
     miss = 1 - agreement
@@ -204,11 +206,10 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
 def _pairs_sharing(df: DataFrame, signature: str, at_least: int = 1, fit: Column | bool = True) -> DataFrame:
     """The distinct pairs of subscribers that ``fit`` and have ``at_least`` so many signatures in common.
 
-    A window counts the groups, so that the signatures are built and shuffled once. Counting a large
-    group costs nothing beside pairing it, which is shared between tasks.
+    ``df`` is read twice. A signature that very many have is counted, joined and paired by many tasks.
     """
-    sized = df.withColumn("group_size", F.count("*").over(Window.partitionBy(signature)))
-    shared = checkpointed(sized.where(F.col("group_size") > 1))
+    sizes = df.groupBy(signature).agg(F.count("*").alias("group_size")).where(F.col("group_size") > 1)
+    shared = checkpointed(join_groups(df, sizes, [signature], "group_size"))
     return (
         tiled_join(shared, shared, [signature])
         .where((F.col("a.subscriber") < F.col("b.subscriber")) & fit)

@@ -3,10 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from dwellmap import catalog
 from dwellmap.feeds.archive import Archive
-from dwellmap.operators.lookup import broadcast_if_small
+from dwellmap.feeds.usage import classify_traffic, classify_usage
+from dwellmap.models.recommendations import dealt_baskets
+from dwellmap.operators import anchors
+from dwellmap.operators.keyed import sum_by
+from dwellmap.operators.lookup import broadcast_if_small, join_groups
+from dwellmap.operators.usage import usage_totals
 
 REPORTS = catalog.reports()
 
@@ -73,3 +79,66 @@ def test_dominant_cell_limits_each_group_before_the_shuffle(large_scale, hostile
 def test_home_and_work_share_one_shuffle_by_subscriber(large_scale, hostile_dir, plan_of):
     plan = plan_of(REPORTS["home_work_anchors"](large_scale, hostile_dir))
     assert plan.count("Exchange hashpartitioning(subscriber") == 2
+
+
+@pytest.mark.parametrize(("name", "feed"), [("top_cells", "dwell"), ("cell_visitor_regions", "signal")])
+def test_shares_rank_and_sum_before_the_shuffle_and_scan_once(large_scale, hostile_dir, plan_of, name, feed):
+    plan = plan_of(REPORTS[name](large_scale, hostile_dir))
+    ranking, totals = re.findall(r"Exchange hashpartitioning\(_group.*\n(.*)", plan)
+    assert re.search("WindowGroupLimit.*Partial", ranking) and "partial_sum" in totals
+    assert len(re.findall(f"FileScan.*{feed}_lines", plan)) == 1 and "ReusedExchange" in plan
+
+
+def test_anchors_take_two_shuffles_of_the_log(large_scale, hostile_dir, plan_of):
+    plan = plan_of(REPORTS["anchor_location"](large_scale, hostile_dir))
+    assert plan.count("Exchange hashpartitioning(subscriber") == 2
+
+
+def test_hashing_first_sorts_no_raw_row(large_scale, hostile_dir, plan_of):
+    archive = Archive(large_scale, hostile_dir)
+    usage = classify_usage(archive.lines("usage_lines"))
+    traffic = classify_traffic(archive.lines("traffic_lines")).select("c0", "c2", "c4", "c6")
+    for totals in (usage_totals(usage, hash_first=True), sum_by(traffic, ["c0"], ["c6"], hash_first=True)):
+        scan_stage = plan_of(totals).rpartition("Exchange")[2]
+        assert "HashAggregate" in scan_stage and "Sort" not in scan_stage
+    assert "Sort" not in plan_of(sum_by(usage.select("label_id", "times", "day"), ["label_id"], ["times"]))
+
+
+def rows_by_task(df):
+    return [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.fixture(scope="module")
+def eight_tasks(spark):
+    """A session in which every shuffle has eight tasks, however small."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
+def test_a_flood_of_one_number_is_gone_before_the_shuffle_by_subscriber(eight_tasks, monkeypatch):
+    """The made-up number ending in 000 has a third of the lines."""
+    number = "string(13000000000 + if(id % 3 = 0, 0, id % 997)) AS subscriber"
+    log = eight_tasks.range(300_000).selectExpr(number, "id % 2 x", "0 y", "id % 7 day", "int(id % 13) slot")
+    dealt, repartition = [], type(log).repartition
+
+    def recorded(*arguments):
+        dealt.append(repartition(*arguments))
+        return dealt[-1]
+
+    monkeypatch.setattr(type(log), "repartition", recorded)
+    anchors.located_anchors(log, [(0, 13)], "day")
+    sizes = rows_by_task(*dealt)
+    assert sum(sizes) == 997 * 2 * 7 and max(sizes) < 1.3 * sum(sizes) / 8
+
+
+def test_a_group_with_a_third_of_the_rows_is_joined_by_all_tasks(eight_tasks):
+    rows = eight_tasks.range(90_000).selectExpr("id", "if(id % 3 = 0, 0, id div 2) AS key")
+    sizes = rows_by_task(join_groups(rows, rows.groupBy("key").agg(F.count("*").alias("n")), ["key"], "n"))
+    assert sum(sizes) == 90_000 and max(sizes) < 1.3 * 90_000 / 8
+
+
+def test_a_basket_with_a_third_of_the_rows_is_dealt_to_all_tasks(eight_tasks):
+    uses = eight_tasks.range(30_000).selectExpr("if(id % 3 = 0, 0, id div 9) AS subscriber", "id AS label_id")
+    sizes = rows_by_task(dealt_baskets(uses))
+    assert sum(sizes) == 30_000 and max(sizes) < 1.3 * 30_000 / 8
