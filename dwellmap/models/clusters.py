@@ -13,7 +13,7 @@ from dwellmap.functions.text import is_proper_id
 from dwellmap.operators.lookup import as_lookup
 from dwellmap.operators.presence import presence_masks
 from dwellmap.operators.ranking import with_rows_before
-from dwellmap.sources.scratch import checkpointed
+from dwellmap.sources.scratch import checkpointed, written
 
 MAX_STARTS = 8
 MAX_ITERATIONS = 1000
@@ -75,28 +75,57 @@ def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
 
 
+def _reassigned(shares: DataFrame, members: DataFrame) -> DataFrame:
+    """One step of k-means with sparse centres in a table: the nearest ``cluster``, and who has ``moved``."""
+    sizes = dict(members.groupBy("cluster").count().collect())
+    own = {cluster: F.col("cluster") == cluster for cluster in sizes}
+    means = ((F.sum(F.col("share") * own[c].cast("int")) / n).alias(f"mean{c}") for c, n in sizes.items())
+    centres = as_lookup(shares.join(members, "subscriber").groupBy("label_id").agg(*means))
+    squares = dict(zip(sizes, centres.agg(*(F.sum(F.pow(f"mean{c}", 2)) for c in sizes)).first()))
+    costs = ((squares[c] - 2 * F.sum(F.col("share") * F.col(f"mean{c}"))).alias(f"cost{c}") for c in sizes)
+    # Staying has a head start, so that rounding cannot send anyone back and forth.
+    offers = (F.struct((F.col(f"cost{c}") - 1e-9 * own[c].cast("int")), F.lit(c).alias("to")) for c in sizes)
+    nearest = F.array_min(F.array(*offers))["to"]
+    priced = shares.join(centres, "label_id").groupBy("subscriber").agg(*costs).join(members, "subscriber")
+    return priced.select("subscriber", nearest.alias("cluster"), (nearest != F.col("cluster")).alias("moved"))
+
+
+def _settled(days: DataFrame, clustered: DataFrame) -> DataFrame:
+    """Go on with k-means over all labels, however many, until nobody changes cluster."""
+    sizes, members = clustered.select("subscriber", "label_days"), clustered.select("subscriber", "cluster")
+    share = (F.col("days") / F.col("label_days")).alias("share")
+    shares = written(days.join(sizes, "subscriber").select("subscriber", "label_id", share))
+    while True:
+        members = written(_reassigned(shares, members))
+        if members.where("moved").isEmpty():
+            return sizes.join(members, "subscriber")
+
+
 def service_segments(usage: DataFrame, k: int, seed: int = 0) -> DataFrame:
     """Cluster subscribers by each label's share of their ``label_days``, the days a label was used.
 
-    Labels are numbered in a table and joined, so no vocabulary is collected.
+    Labels are numbered in a table and joined, so no vocabulary is collected. If there are too many for
+    dense centres, some share a dimension in a first fit, which is then finished on the labels themselves.
     """
     people = usage.where(is_proper_id("subscriber"))
     days = checkpointed(people.groupBy("subscriber", "label_id").agg(F.count_distinct("day").alias("days")))
     band = F.pmod(F.xxhash64("label_id"), F.lit(_LABEL_BANDS))
     numbered = with_rows_before(days.select("label_id").distinct(), [], ["label_id"], band, F.lit(1))
-    labels = as_lookup(numbered.select("label_id", F.col("rows_before").alias("number")))
-    if (n_labels := labels.count()) > MAX_DIMENSIONS:
-        raise ValueError(f"{n_labels} labels are too many to cluster by; the most is {MAX_DIMENSIONS}")
+    labels = as_lookup(numbered.select("label_id", (F.col("rows_before") % MAX_DIMENSIONS).alias("number")))
+    n_labels, counts = labels.count(), days.join(labels, "label_id")
+    if is_folded := n_labels > MAX_DIMENSIONS:
+        counts = counts.groupBy("subscriber", "number").agg(F.sum("days").alias("days"))
     mix = F.sort_array(F.collect_list(F.struct("number", "days"))).alias("mix")
     shares = F.transform("mix.days", lambda n: n / F.col("label_days"))
-    features = _sparse_vector(n_labels, F.col("mix.number"), shares)
+    features = _sparse_vector(min(n_labels, MAX_DIMENSIONS), F.col("mix.number"), shares)
     profiles = checkpointed(
-        days.join(labels, "label_id")
-        .groupBy("subscriber")
+        counts.groupBy("subscriber")
         .agg(F.sum("days").alias("label_days"), mix)
         .select("subscriber", "label_days", features.alias("features"))
     )
     clustered = with_cluster(profiles, k, seed) if n_labels else profiles.withColumn("cluster", F.lit(0))
+    if is_folded:
+        clustered = _settled(days, clustered)
     return clustered.select("subscriber", "label_days", F.col("cluster").alias("segment"))
 
 

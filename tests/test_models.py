@@ -63,6 +63,11 @@ def test_usage_segments(spark, any_dir):
     assert_good_clusters(profiles_of(sql_rows(any_dir, counts)), segment_of, 6, 0.9)
 
 
+def test_labels_beyond_the_dense_width_are_clustered_as_themselves(spark, hostile_dir, monkeypatch):
+    monkeypatch.setattr(clusters, "MAX_DIMENSIONS", 4)
+    test_usage_segments(spark, hostile_dir)
+
+
 @pytest.mark.parametrize("labels", ["a", "a" * 200 + "bc", "a" * 200 + "bcdef"])
 def test_few_different_profiles_each_get_a_segment(spark, labels):
     """Each made-up subscriber uses a single label."""
