@@ -1,10 +1,12 @@
 """Taking numbers that have left the network out of the stored dwell and usage totals.
 
 A number's next owner must not inherit its history. The purge rewrites every affected bucket from all
-of its deltas, so no file that a table still uses holds the number. The files it supersedes stay until
-the retention sweep clears ``Store.unused_folders``; only then is the history gone from the disk.
+of its deltas, so no file that a table still uses holds the number. It then removes the superseded
+versions that the same run wrote. Those of earlier runs are not its to delete: it names the ones that
+still hold a purged number, and is unfinished until the retention sweep has cleared them.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -18,7 +20,7 @@ from dwellmap.operators.fields import require_fields, with_fields
 from dwellmap.operators.keyed import union_batches
 from dwellmap.operators.lookup import broadcast_if_small
 from dwellmap.operators.presence import PRESENCE_COLUMNS
-from dwellmap.sources.scratch import output_path
+from dwellmap.sources.scratch import output_path, scratch_scope
 from dwellmap.sources.store import Store, Table
 
 KEEP_DAYS = 30
@@ -30,6 +32,8 @@ PURGED = Table(
     bucketed=True,
 )
 
+logger = logging.getLogger(__name__)
+
 
 def last_seen(feeds: Archive) -> DataFrame:
     """Each ``subscriber``'s ``last_seen`` date: a usage row's own day, or the folder of any other line."""
@@ -59,6 +63,17 @@ def _remove(store: Store, tables: Sequence[Table], leavers: DataFrame, purge: st
             buckets = store.partitions_of(table, leavers)
             store.replace(table, store.read(table, buckets).join(leavers, "subscriber", "left_anti"), buckets)
         store.commit()
+    store.discard_superseded()
+
+
+def folders_holding(leavers: DataFrame, folders: Sequence[str]) -> list[str]:
+    """Those of a store's folders in which a row of one of the ``leavers`` lies."""
+    if not folders:
+        return []
+    rows = leavers.sparkSession.read.schema("subscriber string").parquet(*folders, recursiveFileLookup=True)
+    placed = rows.withColumn("folder", F.regexp_extract("_metadata.file_path", "(.*)/", 1))
+    theirs = placed.join(broadcast_if_small(leavers), "subscriber", "left_semi")
+    return sorted(folder for (folder,) in theirs.select("folder").distinct().collect())
 
 
 def purge_inactive(
@@ -92,10 +107,17 @@ def run_purge(
     as_of: date,
     keep_days: int = KEEP_DAYS,
 ) -> Counters:
-    """Remove the numbers that the archive has long not seen from the stored anchors and usage totals."""
+    """Remove the numbers that the archive has long not seen from the stored anchors and usage totals.
+
+    The purge is finished once ``with_purged_numbers`` is 0. Sweep the folders that it names, and run it
+    again with the same output to confirm that.
+    """
     purged = purge_inactive(dwell_store, usage_store, Archive(spark, tables_dir), output, as_of, keep_days)
-    unused = sum(len(Store(spark, root).unused_folders()) for root in (dwell_store, usage_store))
-    return {"subscribers": {"removed": purged.count()}, "folders": {"to_sweep": unused}}
+    unused = [folder for root in (dwell_store, usage_store) for folder in Store(spark, root).unused_folders()]
+    if tainted := folders_holding(purged.select("subscriber"), unused):
+        logger.warning("the purge is unfinished until these earlier versions are swept: %s", tainted)
+    folders = {"to_sweep": len(unused), "with_purged_numbers": len(tainted)}
+    return {"subscribers": {"removed": purged.count()}, "folders": folders}
 
 
 def inactive_subscriber_purge(
@@ -107,7 +129,8 @@ def inactive_subscriber_purge(
 ) -> DataFrame:
     """Store the archive's dwell and usage totals, remove the numbers that have left, and list those."""
     archive, root = Archive(spark, tables_dir), output_path(spark, output, "purge")
-    anchor_refresh.StoredAnchors(spark, f"{root}/dwell").load_history(archive.lines("dwell_lines"))
     usage = (archive.lines(table).select("line") for table in ("usage_history_lines", "usage_lines"))
-    usage_upsert.StoredUsage(spark, f"{root}/usage").load_history(union_batches(*usage))
-    return purge_inactive(f"{root}/dwell", f"{root}/usage", archive, f"{root}/purged", as_of, keep_days)
+    with scratch_scope(spark):
+        anchor_refresh.StoredAnchors(spark, f"{root}/dwell").load_history(archive.lines("dwell_lines"))
+        usage_upsert.StoredUsage(spark, f"{root}/usage").load_history(union_batches(*usage))
+        return purge_inactive(f"{root}/dwell", f"{root}/usage", archive, f"{root}/purged", as_of, keep_days)

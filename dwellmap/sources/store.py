@@ -9,7 +9,8 @@ file then names the current folders together with the job's progress::
 
 A change is appended as a delta and settled when it is read, so it costs what its own rows cost.
 A run that stops before its commit leaves only folders that no reader looks at. A store takes one
-writer at a time and never deletes; :meth:`Store.unused_folders` tells what may be cleared away.
+writer at a time. It never deletes what another run wrote; :meth:`Store.unused_folders` tells what
+may be cleared away.
 """
 
 import json
@@ -41,6 +42,8 @@ _COMMIT_LAYOUTS = (["???", "???", "*.json"], ["*.json"])
 # In a revisable table, 1 or nothing for a row that is added and -1 for one that takes a row back.
 _SIGN = "_sign"
 
+_written_by_this_run: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Table:
@@ -230,6 +233,12 @@ class Store:
         present = self._files.matching(self._root, "*/write=*/*=*")
         return [f"{self._root}/{folder}" for folder in present if folder not in used]
 
+    def discard_superseded(self) -> None:
+        """After a commit, remove those unused folders that this very run wrote."""
+        for folder in _written_by_this_run.intersection(self.unused_folders()):
+            self._files.discard(folder)
+            _written_by_this_run.remove(folder)
+
     def _folders(self, table: Table) -> dict[str, list[str]]:
         return self._state["tables"].setdefault(table.name, {})
 
@@ -260,6 +269,7 @@ class Store:
         added = [f"{write}/{name}" for name in self._files.matching(path, "*=*")]
         for folder in added:
             self._folders(table).setdefault(folder.rpartition("=")[2], []).append(folder)
+            _written_by_this_run.add(f"{self._root}/{table.name}/{folder}")
         return added
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from dwellmap.sources.scratch import written
+from dwellmap.sources.scratch import scratch_scope, written
 from dwellmap.sources.store import DEFAULT_BUCKETS, Store
 
 
@@ -32,12 +32,14 @@ class StoreSink:
         """Call ``apply`` for each micro-batch and commit its changes along with the batch number.
 
         After a stop Spark offers the last batch again; if it was committed, it is skipped.
+        The scratch tables of a batch go when it has been applied.
         """
 
         def commit_batch(batch: DataFrame, batch_id: int) -> None:
             store = Store(batch.sparkSession, self.root, self.buckets)
             if batch_id > store.progress.get("last_batch", -1):
-                apply(batch, store)
+                with scratch_scope(batch.sparkSession):
+                    apply(batch, store)
                 store.progress["last_batch"] = batch_id
                 store.commit()
 

@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from dwellmap.feeds.archive import AS_OF, Archive
@@ -160,6 +161,12 @@ def test_restated_presence_equals_a_full_run_and_a_repeat_changes_nothing(spark,
     assert_rows(stored.changes(), [(*row, "added" if row in after else "removed") for row in before ^ after])
 
 
+def folders_with(subscribers, root):
+    """Reads every Parquet file of both stores, in use or not."""
+    files = [file for store in ("dwell", "usage") for file in (root / store).rglob("*.parquet")]
+    return {file.parent for file in files if subscribers & set(pq.read_table(file)["subscriber"].to_pylist())}
+
+
 def test_a_purge_that_stops_between_its_stores_is_completed(spark, small_dir, tmp_path):
     dwell, usage = StoredAnchors(spark, f"{tmp_path}/dwell"), StoredUsage(spark, f"{tmp_path}/usage")
     expected = stated_rows(small_dir, inactive_subscriber_purge)
@@ -174,4 +181,16 @@ def test_a_purge_that_stops_between_its_stores_is_completed(spark, small_dir, tm
     stays = [row for row in sql_rows(small_dir, "FROM dwell_totals") if row[0] not in gone]
     assert_rows(dwell.totals().drop("last_folder"), stays)
     again = run_purge(spark, f"{tmp_path}/dwell", f"{tmp_path}/usage", small_dir, f"{tmp_path}/again", AS_OF)
-    assert again["subscribers"] == {"removed": 0} and again["folders"]["to_sweep"] > 0
+    assert again == {"subscribers": {"removed": 0}, "folders": {"to_sweep": 0, "with_purged_numbers": 0}}
+    assert gone and not folders_with(gone, tmp_path)
+
+
+def test_a_purge_names_the_versions_of_earlier_runs_and_leaves_them(spark, small_dir, tmp_path, caplog):
+    with pytest.MonkeyPatch.context() as earlier_run, stopped_at_commit(3):
+        earlier_run.setattr("dwellmap.sources.store._written_by_this_run", set())
+        inactive_subscriber_purge(spark, small_dir, str(tmp_path))
+    stores = (f"{tmp_path}/dwell", f"{tmp_path}/usage")
+    counters = run_purge(spark, *stores, small_dir, f"{tmp_path}/purged", AS_OF)
+    left = folders_with({row[0] for row in stated_rows(small_dir, inactive_subscriber_purge)}, tmp_path)
+    assert counters["folders"]["with_purged_numbers"] == len(left) > 0
+    assert "unfinished" in caplog.text and all(str(folder) in caplog.text for folder in left)
