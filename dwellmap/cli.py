@@ -11,11 +11,12 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from dwellmap import catalog
-from dwellmap.feeds.dictionaries import prefix_regions, station_grid
+from dwellmap.feeds.side_files import read_grid, read_prefixes
 from dwellmap.session import build_session
+from dwellmap.sources.scratch import scratch_scope
 from dwellmap.sources.store import DEFAULT_BUCKETS
 from dwellmap.sources.tables import SCHEMAS, stream_table
-from dwellmap.sources.text import read_numbered_lines, stream_days
+from dwellmap.sources.text import stream_days
 from dwellmap.streaming.runner import StoreSink
 
 USAGE_ERROR = 2
@@ -47,6 +48,12 @@ _OPTIONS = {
     "store": {"help": "folder of the stored tables"},
     "typed_output": {"help": "folder to write the same result to as Parquet"},
     "rejects": {"help": "folder to write the rejected lines to, with file, offset and offending value"},
+    "dictionary_rejects": {"help": "folder to write the dictionary's rejected lines to, with their bytes"},
+    "register": {"nargs": "+", "help": "files of the station register"},
+    "earlier": {"help": "dictionary in use, of the same origin and cell size"},
+    "changes": {"help": "folder to write each station's old and new cell to as Parquet"},
+    "origin": {"nargs": 2, "metavar": ("LON", "LAT"), "help": "corner of cell 0_0, in degrees"},
+    "cell_size": {"nargs": 2, "metavar": ("LON", "LAT"), "help": "width and height of a cell, in degrees"},
     "signal_store": {"help": "store of the signal-ingest job, to read in place of the raw log"},
     "dwell_store": {"help": "store of the anchor-refresh job"},
     "usage_store": {"help": "store of the usage-upsert job"},
@@ -59,6 +66,7 @@ _OPTIONS = {
     "keys": {"nargs": "+", "type": int, "help": "positions of the key fields, from 0"},
     "measures": {"nargs": "+", "type": int, "help": "positions of the fields to sum, from 0"},
     "fragment": {"action": "store_true", "help": "end each object with a comma and CRLF"},
+    "hash_first": {"action": "store_true", "help": "faster where a key has hundreds of similar lines"},
     "first_day": _day("first day to include"),
     "last_day": _day("last day to include"),
     "as_of": _day("day up to which recency is counted"),
@@ -75,11 +83,12 @@ _OPTIONS = {
     **{table: {"help": "folder in which the feed's files land"} for table in SCHEMAS},
 }
 
-_DICTIONARIES = {"grid": station_grid, "regions": prefix_regions}
+_DICTIONARIES = {"grid": read_grid, "regions": read_prefixes}
 
 
 def _run_job(spark: SparkSession, function: Callable, **options) -> None:
-    print(json.dumps(function(spark, **options)))
+    with scratch_scope(spark):
+        print(json.dumps(function(spark, **options)))
 
 
 def _run_report(spark: SparkSession, function: Callable, save: str | None, **options) -> None:
@@ -96,7 +105,7 @@ def _run_stream(
     sink = StoreSink(options.pop("store"), options.pop("interval"), options.pop("buckets"))
     for name, path in options.items():
         if name in _DICTIONARIES:
-            options[name] = _DICTIONARIES[name](read_numbered_lines(spark, path))
+            options[name] = _DICTIONARIES[name](spark, path).table
         elif name in SCHEMAS and parquet:
             options[name] = stream_table(spark, path, name, files_per_batch)
         elif name in SCHEMAS:

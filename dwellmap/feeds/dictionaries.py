@@ -1,54 +1,50 @@
 """The tab-separated side files: station grid, number prefixes and station register.
 
-They are corrected by appending, so the usable line with the highest ``line_no`` wins. A malformed
-line is skipped and never hides an earlier, usable one.
+They are corrected by appending, so the usable line with the highest ``line_no`` wins. A line that is
+malformed or not UTF-8 is skipped and never hides an earlier, usable one.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellmap.feeds.generic import classify_delimited
 from dwellmap.functions.geometry import cell
-from dwellmap.functions.text import TAB, as_decimal_number, as_int, is_station_key
+from dwellmap.functions.text import TAB, as_decimal_number, as_int, is_decimal_within, is_station_key
 from dwellmap.operators import quality
 from dwellmap.operators.fields import field, width, with_fields, with_parsed
 from dwellmap.operators.lookup import last_wins
-from dwellmap.sources.text import read_numbered_lines
 
 REGISTER_FIELDS = 9
 ENGINEERING_SHEET_FIELDS = 23
 
 
-def _entries(lines: DataFrame, key_idx: int, value_idx: int) -> DataFrame:
-    return with_fields(lines, TAB).withColumns({"key": field(key_idx), "value": field(value_idx)})
+def _named(lines: DataFrame, **positions: int) -> DataFrame:
+    return with_fields(lines, TAB).withColumns({name: field(index) for name, index in positions.items()})
 
 
-def classify_lookup(lines: DataFrame, key_idx: int, value_idx: int) -> DataFrame:
-    """Take ``key`` and ``value`` from two 0-based fields; a line must be wide enough for both."""
-    too_short = width() <= max(key_idx, value_idx)
-    entries = _entries(lines, key_idx, value_idx)
-    return quality.classify(entries, (quality.BAD_FIELD_COUNT, too_short, width())).drop("fields")
+def _checked(named: DataFrame, bad_width: Column, *checks: tuple[str, Column, str]) -> DataFrame:
+    garbled = (quality.BAD_ENCODING, ~F.is_valid_utf8("line"), F.make_valid_utf8("line"))
+    miscounted = (quality.BAD_FIELD_COUNT, bad_width, width())
+    return quality.classify(named, garbled, miscounted, *checks).drop("fields")
 
 
-def read_lookup(spark: SparkSession, path: str, key_idx: int, value_idx: int) -> DataFrame:
-    """Load any dictionary file as one ``value`` per ``key``."""
-    entries = classify_lookup(read_numbered_lines(spark, path), key_idx, value_idx)
-    return last_wins(quality.accepted(entries), "key", ["value"])
+def classify_lookup(lines: DataFrame, key_idx: int, value_idx: int) -> DataFrame:
+    """Take ``key`` and ``value`` from two 0-based fields; a line must be wide enough for both."""
+    return _checked(_named(lines, key=key_idx, value=value_idx), width() <= max(key_idx, value_idx))
 
 
 def classify_grid(lines: DataFrame) -> DataFrame:
     """Read and check lines that map a ``key`` ``lac_ci`` to a ``value`` ``x_y``."""
     parsed = with_parsed(
-        _entries(lines, key_idx=0, value_idx=1),
+        _named(lines, key=0, value=1),
         x=as_int(F.substring_index("value", "_", 1)),
         y=as_int(F.regexp_extract("value", "(?s)_(.*)", 1)),
     )
-    return quality.classify(
+    return _checked(
         parsed,
-        (quality.BAD_FIELD_COUNT, width() < 2, width()),
-        (quality.BAD_KEY, ~is_station_key("key"), "key"),
-        (quality.BAD_NUMBER, F.isnull("x") | F.isnull("y"), "value"),
-    ).drop("fields")
+        width() < 2,
+        (quality.BAD_ENTRY, ~is_station_key("key"), "key"),
+        (quality.BAD_ENTRY, F.isnull("x") | F.isnull("y"), "value"),
+    )
 
 
 def station_grid(lines: DataFrame) -> DataFrame:
@@ -70,21 +66,20 @@ def prefix_regions(lines: DataFrame) -> DataFrame:
 
 def classify_register(lines: DataFrame) -> DataFrame:
     """Check the width of register lines and name ``lac``, ``ci`` and the coordinate texts."""
-    return classify_delimited(lines, TAB, REGISTER_FIELDS).withColumnsRenamed(
-        {"c2": "lac", "c3": "ci", "c5": "lon_text", "c6": "lat_text"}
-    )
+    return _checked(_named(lines, lac=2, ci=3, lon_text=5, lat_text=6), width() != REGISTER_FIELDS)
+
+
+def position_texts(lines: DataFrame) -> DataFrame:
+    """The ``lon_text`` and ``lat_text`` of each ``station``, from its last line with real coordinates."""
+    entries = quality.accepted(classify_register(lines)).withColumn("station", F.concat_ws("_", "lac", "ci"))
+    on_earth = entries.where(is_decimal_within("lon_text", 180) & is_decimal_within("lat_text", 90))
+    return last_wins(on_earth, "station", ["lon_text", "lat_text"])
 
 
 def station_positions(lines: DataFrame) -> DataFrame:
-    """The ``lon`` and ``lat`` of each ``station``, from its last line with real coordinates."""
-    entries = with_parsed(
-        quality.accepted(classify_register(lines)),
-        station=F.concat_ws("_", "lac", "ci"),
-        lon=as_decimal_number("lon_text"),
-        lat=as_decimal_number("lat_text"),
-    )
-    on_earth = entries.where((F.abs("lon") <= 180) & (F.abs("lat") <= 90))
-    return last_wins(on_earth, "station", ["lon", "lat"])
+    """The same positions as numbers, ``lon`` and ``lat``."""
+    numbers = (as_decimal_number(f"{name}_text").alias(name) for name in ("lon", "lat"))
+    return position_texts(lines).select("station", *numbers)
 
 
 def cosited_stations(grid: DataFrame, positions: DataFrame) -> DataFrame:
@@ -96,6 +91,4 @@ def cosited_stations(grid: DataFrame, positions: DataFrame) -> DataFrame:
 
 def classify_engineering_sheet(lines: DataFrame) -> DataFrame:
     """Check the width of the sheet's lines and name the coordinate texts."""
-    return classify_delimited(lines, TAB, ENGINEERING_SHEET_FIELDS).withColumnsRenamed(
-        {"c7": "lat_text", "c8": "lon_text"}
-    )
+    return _checked(_named(lines, lat_text=7, lon_text=8), width() != ENGINEERING_SHEET_FIELDS)

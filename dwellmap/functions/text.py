@@ -17,6 +17,7 @@ TAB = "\t"
 
 ID_LENGTH = 11
 
+_DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?"
 _YEAR = "(?!0000)[0-9]{4}"
 _DATE_TIME = _YEAR + "-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 _DATE_TIME_LENGTH = len("yyyy-MM-dd HH:mm:ss")
@@ -71,7 +72,21 @@ def as_int(text: ColumnOrName) -> Column:
 
 def as_decimal_number(text: ColumnOrName) -> Column:
     """A plain decimal such as ``-12.50``, as a double: no exponent, plus sign or bare point."""
-    return F.when(_matches(text, r"-?[0-9]+(?:\.[0-9]+)?"), as_column(text).try_cast("double"))
+    return F.when(_matches(text, _DECIMAL), as_column(text).try_cast("double"))
+
+
+def floored_units(text: ColumnOrName, decimals: int) -> Column:
+    """A plain decimal of any length times ``10 ** decimals``, rounded down exactly, if that fits 64 bits."""
+    fraction = F.regexp_extract(text, r"\.(.*)", 1)
+    cut = F.concat(F.substring_index(text, ".", 1), F.rpad(fraction, decimals, "0")).try_cast("bigint")
+    is_lower = as_column(text).startswith("-") & (F.length(F.rtrim(fraction, F.lit("0"))) > decimals)
+    return F.when(_matches(text, _DECIMAL), F.try_subtract(cut, is_lower.cast("int")))
+
+
+def is_decimal_within(text: ColumnOrName, limit: int) -> Column:
+    """Whether the text is a plain decimal from ``-limit`` to ``limit``, judged by all its digits."""
+    negative = F.concat(F.lit("-"), F.regexp_replace(text, "^-", ""))
+    return F.coalesce(floored_units(negative, 0) >= -limit, F.lit(False))
 
 
 def as_compact_date(text: ColumnOrName) -> Column:

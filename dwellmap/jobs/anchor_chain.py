@@ -9,17 +9,17 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from dwellmap.feeds.dictionaries import classify_grid, station_grid
+from dwellmap.feeds.side_files import read_grid
 from dwellmap.feeds.signalling import classify_signals
 from dwellmap.functions.clock import SlotRanges, check_slot_ranges
 from dwellmap.jobs import Counters
 from dwellmap.operators.anchors import dominant_cell, dwell_counts
 from dwellmap.operators.presence import distinct_presence
-from dwellmap.operators.quality import RejectCounter, count_outcomes
+from dwellmap.operators.quality import RejectCounter
 from dwellmap.sources.daily import TextFolders, in_runs
 from dwellmap.sources.filesystem import FileSystem
 from dwellmap.sources.store import Store, Table
-from dwellmap.sources.text import read_numbered_lines, write_delimited
+from dwellmap.sources.text import write_delimited
 
 PRESENCE = Table("presence", "folder_day date, subscriber string, x int, y int, slot int", "folder_day")
 DWELL = Table("dwell", "subscriber string, x int, y int, times bigint", "subscriber", bucketed=True)
@@ -40,17 +40,16 @@ def run_anchor_chain(
     again with the same ``output``, the job goes on after the last stretch or stage that finished.
     """
     check_slot_ranges(ranges)
-    entries = read_numbered_lines(spark, dictionary)
+    grid = read_grid(spark, dictionary)
     store = Store(spark, f"{output}/stages")
     store.pin("ranges", ranges)
 
     # The first attempt fixes the days, so a folder that lands during a stop changes nothing.
     logs = TextFolders(spark, root, last_day)
     days = store.progress.setdefault("days", [day.isoformat() for day in logs.days()])
-    grid = station_grid(entries)
     for stretch in in_runs([date.fromisoformat(day) for day in days], runs):
         if pending := store.claim(stretch):
-            log = RejectCounter(classify_signals(logs.read(pending), grid))
+            log = RejectCounter(classify_signals(logs.read(pending), grid.table))
             store.append(PRESENCE, distinct_presence(log.accepted, per_day=True, day_col="folder_day"))
             store.count(log.counts())
             store.commit()
@@ -64,4 +63,4 @@ def run_anchor_chain(
         draft = f"{output}/_draft-{uuid4().hex}"
         write_delimited(dominant_cell(store.read(DWELL)), draft, sort_by=["subscriber"])
         files.publish(draft, f"{output}/anchors")
-    return {"input": store.counters, "dictionary": count_outcomes(classify_grid(entries))}
+    return {"input": store.counters, "dictionary": grid.counts}

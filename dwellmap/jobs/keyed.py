@@ -7,9 +7,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from dwellmap.feeds.generic import classify_delimited
+from dwellmap.feeds.rejects import write_rejects
 from dwellmap.functions.text import TAB
 from dwellmap.jobs import Counters
-from dwellmap.jobs.rejects import require_new_outputs, write_rejects
+from dwellmap.jobs.outputs import require_new_outputs
 from dwellmap.operators.fields import positional_names
 from dwellmap.operators.keyed import count_by, sum_by
 from dwellmap.operators.quality import RejectCounter
@@ -53,6 +54,7 @@ def run_keyed_sum(
     measures: Sequence[int],
     n_fields: int,
     rejects: str | None = None,
+    hash_first: bool = False,
 ) -> Counters:
     """Collapse tab-separated files to one line per key, with the measures summed in place."""
     key_names = positional_names(keys, n_fields)
@@ -60,7 +62,7 @@ def run_keyed_sum(
     require_new_outputs(spark, output, rejects)
     classify = partial(classify_delimited, separator=TAB, n_fields=n_fields, measures=measures)
     rows = RejectCounter(classify(read_lines(spark, inputs)))
-    totals = sum_by(rows.accepted.drop("line"), key_names, measure_names)
+    totals = sum_by(rows.accepted.drop("line"), key_names, measure_names, hash_first=hash_first)
     write_delimited(totals, output, sort_by=key_names)
     write_rejects(spark, inputs, classify, rejects)
     return {"input": rows.counts()}

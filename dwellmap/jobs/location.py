@@ -9,24 +9,17 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from dwellmap.feeds.dictionaries import classify_grid, station_grid
 from dwellmap.feeds.dwell import classify_dwell, classify_presence
+from dwellmap.feeds.rejects import write_rejects
+from dwellmap.feeds.side_files import read_grid
 from dwellmap.feeds.signalling import SIGNAL_FIELDS, classify_periodic, classify_signals
 from dwellmap.functions.clock import SlotRanges, check_slot_ranges
 from dwellmap.jobs import Counters
-from dwellmap.jobs.rejects import require_new_outputs, write_rejects
+from dwellmap.jobs.outputs import require_new_outputs
 from dwellmap.operators.anchors import DWELL_KEY, classify_dominant_cell, dwell_counts, merge_dwell
 from dwellmap.operators.presence import PRESENCE_COLUMNS, distinct_presence, online_counts
-from dwellmap.operators.quality import RejectCounter, count_outcomes
-from dwellmap.sources.text import (
-    Paths,
-    day_folder,
-    days_between,
-    read_day_range,
-    read_lines,
-    read_numbered_lines,
-    write_delimited,
-)
+from dwellmap.operators.quality import RejectCounter
+from dwellmap.sources.text import Paths, day_folder, days_between, read_day_range, read_lines, write_delimited
 
 
 def run_grid_presence(
@@ -36,18 +29,19 @@ def run_grid_presence(
     output: str,
     n_fields: int = SIGNAL_FIELDS,
     rejects: str | None = None,
+    dictionary_rejects: str | None = None,
 ) -> Counters:
     """Write which subscriber was in which cell in which half hour of the day.
 
     The date is not part of the result, so run it on one day's folder to keep days apart.
     """
-    require_new_outputs(spark, output, rejects)
-    entries = read_numbered_lines(spark, dictionary)
-    classify = partial(classify_signals, grid=station_grid(entries), n_fields=n_fields)
+    require_new_outputs(spark, output, rejects, dictionary_rejects)
+    grid = read_grid(spark, dictionary, dictionary_rejects)
+    classify = partial(classify_signals, grid=grid.table, n_fields=n_fields)
     log = RejectCounter(classify(read_lines(spark, inputs)))
     write_delimited(distinct_presence(log.accepted), output, sort_by=PRESENCE_COLUMNS)
     write_rejects(spark, inputs, classify, rejects)
-    return {"input": log.counts(), "dictionary": count_outcomes(classify_grid(entries))}
+    return {"input": log.counts(), "dictionary": grid.counts}
 
 
 def run_slot_dwell(

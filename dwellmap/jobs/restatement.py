@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dwellmap.feeds.archive import Archive
 from dwellmap.feeds.dictionaries import cosited_stations, station_grid
+from dwellmap.feeds.side_files import read_grid
 from dwellmap.feeds.signalling import signals
 from dwellmap.jobs import Counters
 from dwellmap.operators.keyed import memberships
@@ -14,7 +15,7 @@ from dwellmap.operators.lookup import as_lookup
 from dwellmap.operators.presence import locate_signals, presences, with_day_and_slot
 from dwellmap.sources.scratch import output_path, written
 from dwellmap.sources.store import Store, Table
-from dwellmap.sources.text import Paths, read_lines, read_numbered_lines
+from dwellmap.sources.text import Paths, read_lines
 
 PRESENCE = Table("presence", "subscriber string, day date, slot int, x int, y int", "day", revisable=True)
 CHANGES = Table("changes", f"{PRESENCE.ddl}, change string", "day")
@@ -76,7 +77,7 @@ def run_presence_restatement(
     spark: SparkSession, store: str, inputs: Paths, old_dictionary: str, dictionary: str
 ) -> Counters:
     """Correct the stored presence of some logs to a new dictionary; a new store is filled under the old."""
-    old, new = (station_grid(read_numbered_lines(spark, path)) for path in (old_dictionary, dictionary))
+    old, new = (read_grid(spark, path).table for path in (old_dictionary, dictionary))
     stored, events = StoredPresence(spark, store), signals(read_lines(spark, inputs))
     stored.load(events, old)
     return {"presence": stored.restate(events, old, new)}

@@ -1,44 +1,58 @@
-"""Station coordinates for mapping tools. They are passed on as text, unchecked and unrounded."""
+"""Station coordinates for mapping tools. They are passed on as text, unchecked and unrounded.
+
+A line of the wrong width or in another charset is never exported. Given a folder ``rejects``, a job
+writes those lines there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmap.feeds.dictionaries import classify_engineering_sheet, classify_register
+from dwellmap.feeds.side_files import read_side_file
 from dwellmap.jobs import Counters
-from dwellmap.operators.quality import RejectCounter
-from dwellmap.sources.text import Paths, read_lines, write_delimited
+from dwellmap.jobs.outputs import require_new_outputs
+from dwellmap.operators.quality import accepted
+from dwellmap.sources.text import Paths, write_delimited
 
 CRLF = "\r\n"
 
 
-def export_station_pairs(sheet_lines: DataFrame, path: str) -> Counters:
+def export_station_pairs(sheet_lines: DataFrame, path: str) -> None:
     """Write ``longitude,latitude`` and CRLF for every full line of the engineering sheet."""
-    sheet = RejectCounter(classify_engineering_sheet(sheet_lines))
-    write_delimited(sheet.accepted, path, ",", columns=["lon_text", "lat_text"], line_end=CRLF)
-    return {"input": sheet.counts()}
+    sheet = accepted(classify_engineering_sheet(sheet_lines))
+    write_delimited(sheet, path, ",", columns=["lon_text", "lat_text"], line_end=CRLF)
 
 
-def export_station_json(register_lines: DataFrame, path: str, fragment: bool = False) -> Counters:
+def export_station_json(register_lines: DataFrame, path: str, fragment: bool = False) -> None:
     """Write a map point, ``name`` and ``geoCoord``, for every full line of the register.
 
     The output is JSON Lines. A ``fragment`` ends each object with a comma and CRLF instead, ready
     to be pasted into an array.
     """
-    register = RejectCounter(classify_register(register_lines))
+    register = accepted(classify_register(register_lines))
     point = F.struct(
         F.concat_ws("-", "lac", "ci").alias("name"),
         F.array("lon_text", "lat_text").alias("geoCoord"),
     )
     line_end = "," + CRLF if fragment else "\n"
-    write_delimited(register.accepted, path, columns=[F.to_json(point)], line_end=line_end)
-    return {"input": register.counts()}
+    write_delimited(register, path, columns=[F.to_json(point)], line_end=line_end)
 
 
-def run_station_pairs(spark: SparkSession, inputs: Paths, output: str) -> Counters:
+def run_station_pairs(
+    spark: SparkSession, inputs: Paths, output: str, rejects: str | None = None
+) -> Counters:
     """Export the coordinate pairs of an engineering sheet."""
-    return export_station_pairs(read_lines(spark, inputs), output)
+    require_new_outputs(spark, output, rejects)
+    lines, counts = read_side_file(spark, inputs, classify_engineering_sheet, rejects)
+    export_station_pairs(lines, output)
+    return {"input": counts}
 
 
-def run_station_json(spark: SparkSession, inputs: Paths, output: str, fragment: bool = False) -> Counters:
+def run_station_json(
+    spark: SparkSession, inputs: Paths, output: str, fragment: bool = False, rejects: str | None = None
+) -> Counters:
     """Export a station register as JSON map points."""
-    return export_station_json(read_lines(spark, inputs), output, fragment)
+    require_new_outputs(spark, output, rejects)
+    lines, counts = read_side_file(spark, inputs, classify_register, rejects)
+    export_station_json(lines, output, fragment)
+    return {"input": counts}

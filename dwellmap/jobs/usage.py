@@ -5,15 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellmap.feeds.dictionaries import classify_prefixes, prefix_regions
+from dwellmap.feeds.rejects import write_rejects
+from dwellmap.feeds.side_files import read_prefixes
 from dwellmap.feeds.usage import classify_usage
 from dwellmap.functions.text import compact_date_text
 from dwellmap.jobs import Counters
-from dwellmap.jobs.rejects import require_new_outputs, write_rejects
+from dwellmap.jobs.outputs import require_new_outputs
 from dwellmap.operators.keyed import union_batches
-from dwellmap.operators.quality import RejectCounter, count_outcomes
+from dwellmap.operators.quality import RejectCounter
 from dwellmap.operators.usage import USAGE_KEY, usage_profile, usage_totals
-from dwellmap.sources.text import Paths, path_list, read_lines, read_numbered_lines, write_delimited
+from dwellmap.sources.text import Paths, path_list, read_lines, write_delimited
 
 
 def _read_usage(spark: SparkSession, *inputs: Paths) -> RejectCounter:
@@ -28,12 +29,17 @@ def _write_usage(rows: DataFrame, output: str) -> None:
 
 
 def run_usage_totals(
-    spark: SparkSession, history: Paths, recent: Paths, output: str, rejects: str | None = None
+    spark: SparkSession,
+    history: Paths,
+    recent: Paths,
+    output: str,
+    rejects: str | None = None,
+    hash_first: bool = False,
 ) -> Counters:
     """Total two inputs per subscriber and label. The output can be the next run's history."""
     require_new_outputs(spark, output, rejects)
     usage = _read_usage(spark, history, recent)
-    _write_usage(usage_totals(usage.accepted), output)
+    _write_usage(usage_totals(usage.accepted, hash_first=hash_first), output)
     write_rejects(spark, path_list(history) + path_list(recent), classify_usage, rejects)
     return {"input": usage.counts()}
 
@@ -46,11 +52,13 @@ def run_usage_profile(
     prefixes: str,
     as_of: date | None = None,
     rejects: str | None = None,
+    dictionary_rejects: str | None = None,
+    hash_first: bool = False,
 ) -> Counters:
     """Write usage totals with the days since last use, by default as of today, and the region."""
-    require_new_outputs(spark, output, rejects)
-    entries = read_numbered_lines(spark, prefixes)
+    require_new_outputs(spark, output, rejects, dictionary_rejects)
+    regions = read_prefixes(spark, prefixes, dictionary_rejects)
     usage = _read_usage(spark, history, recent)
-    _write_usage(usage_profile(usage.accepted, prefix_regions(entries), as_of), output)
+    _write_usage(usage_profile(usage.accepted, regions.table, as_of, hash_first), output)
     write_rejects(spark, path_list(history) + path_list(recent), classify_usage, rejects)
-    return {"input": usage.counts(), "dictionary": count_outcomes(classify_prefixes(entries))}
+    return {"input": usage.counts(), "dictionary": regions.counts}

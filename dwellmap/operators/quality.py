@@ -4,6 +4,8 @@ A parser first *classifies*: it keeps every line and sets ``reject_reason`` to t
 failed, or to null. Jobs, quarantine and quality reports all start from that one column.
 """
 
+import logging
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -19,11 +21,17 @@ UNKNOWN_STATION = "unknown_station"
 BAD_TIME = "bad_time"
 BAD_NUMBER = "bad_number"
 BAD_DATE = "bad_date"
-BAD_KEY = "bad_key"
+BAD_ENCODING = "bad_encoding"
+BAD_ENTRY = "bad_entry"
 NO_POSITIVE_COUNT = "no_positive_count"
 
 SIGNAL_FAULTS = (BAD_FIELD_COUNT, BAD_ID_LENGTH, BAD_ID_FORMAT, UNKNOWN_STATION, BAD_TIME)
-OUTCOMES = (OK, *SIGNAL_FAULTS, BAD_NUMBER, BAD_DATE, BAD_KEY, NO_POSITIVE_COUNT)
+OUTCOMES = (OK, *SIGNAL_FAULTS, BAD_NUMBER, BAD_DATE, BAD_ENCODING, BAD_ENTRY, NO_POSITIVE_COUNT)
+
+# Spark's running id counts the rows of a partition in this many low bits.
+_ROW_BITS = 33
+
+logger = logging.getLogger(__name__)
 
 
 def classify(df: DataFrame, *checks: tuple[str, Column, ColumnOrName]) -> DataFrame:
@@ -63,29 +71,41 @@ def count_outcomes(classified: DataFrame) -> dict[str, int]:
 
 
 class RejectCounter:
-    """Counts rows by outcome while a job consumes ``accepted``, without a second scan.
+    """Counts rows by outcome while a job consumes ``accepted``, exactly and as a rule without a second scan.
 
-    The counts are Spark task metrics. If a finished task must be repeated because its executor
-    was lost, its lines are counted again; the job's output is not affected.
+    The counts are task metrics, to which Spark adds again when it repeats a finished task whose executor
+    was lost. Each task therefore also signs for its partition. If one has signed twice, the metrics are
+    set aside and the rows are counted by a query of their own.
     """
 
     def __init__(self, classified: DataFrame) -> None:
         self._classified = classified
         self._observation = Observation()
-        counts = (F.count_if(_outcome() == outcome).alias(outcome) for outcome in OUTCOMES)
-        self.accepted = accepted(classified.observe(self._observation, *counts))
-
-    def counts(self) -> dict[str, int]:
-        """The outcomes that occurred. Call it after an action on ``accepted`` has finished."""
+        code = F.coalesce(*(F.when(_outcome() == outcome, n) for n, outcome in enumerate(OUTCOMES)))
+        coded = classified.withColumns({"_outcome": code, "_row": F.monotonically_increasing_id()})
+        counts = (F.count_if(F.col("_outcome") == n).alias(outcome) for n, outcome in enumerate(OUTCOMES))
+        signature = F.when(F.col("_row") % 2**_ROW_BITS == 0, F.col("_row"))
+        repeats = (F.count(signature) - F.size(F.collect_set(signature))).alias("repeats")
+        self.accepted = accepted(coded.observe(self._observation, *counts, repeats)).drop("_outcome", "_row")
+
+    def _observed(self) -> dict[str, int]:
+        """The task metrics, or nothing if there are none that can be trusted."""
         try:
-            observed = self._observation.get
+            observed = dict(self._observation.get)
         except Py4JJavaError as error:
             # When no row is accepted, adaptive execution prunes the stage along with its metrics.
             # That leaves an empty row, which PySpark then fails to convert.
             if "toPyRow" not in error.errmsg:
                 raise
-            observed = {}
-        counts = observed or count_outcomes(self._classified)
+            return {}
+        if repeats := observed.pop("repeats", 0):
+            logger.warning("%d tasks were repeated, so the lines are counted again", repeats)
+            return {}
+        return observed
+
+    def counts(self) -> dict[str, int]:
+        """The outcomes that occurred. Call it after an action on ``accepted`` has finished."""
+        counts = self._observed() or count_outcomes(self._classified)
         return {outcome: n for outcome, n in counts.items() if n}
 
 

@@ -32,6 +32,12 @@ class FileSystem:
         if not self.exists(path):
             raise FileNotFoundError(f"input does not exist: {path}")
 
+    def require_matched(self, pattern: str) -> None:
+        """Raise ``FileNotFoundError`` unless something matches a path, which may be a glob pattern."""
+        system, location = self._resolve(pattern)
+        if not system.globStatus(location):
+            raise FileNotFoundError(f"input does not exist: {pattern}")
+
     def require_absent(self, path: str) -> None:
         """Raise ``FileExistsError`` if the path exists."""
         if self.exists(path):

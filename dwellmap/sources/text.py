@@ -42,18 +42,19 @@ def read_delimited(
     return read_lines(spark, paths).withColumn("fields", fields)
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """Read a dictionary file with a ``line_no`` that sorts in file order, however it is split.
 
-    A folder counts as its files in order of name.
+    Several files, and those of a folder, count in order of their paths.
     """
-    FileSystem(spark).require_present(path)
+    for path in path_list(paths):
+        FileSystem(spark).require_matched(path)
     position = F.struct(
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("row"),
     )
-    return scan_text(spark, path).select(position.alias("line_no"), F.col("value").alias("line"))
+    return scan_text(spark, paths).select(position.alias("line_no"), F.col("value").alias("line"))
 
 
 def day_folder(root: str, day: date) -> str:

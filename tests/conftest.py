@@ -1,10 +1,12 @@
 """The Spark session and the tables that the tests share."""
 
+import json
 import os
 from pathlib import Path
 
 import pytest
 
+from dwellmap.cli import USAGE_ERROR, main
 from dwellmap.session import build_session
 from tests.support.hostile import hostile_tables
 from tests.support.tables import write_tables
@@ -57,3 +59,19 @@ def empty_dir(tmp_path_factory):
 def tables_dir(request):
     """The realistic and the hostile tables in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def job(spark, capsys):
+    """Run a job with keyword options and return the counters it prints."""
+
+    def run(name, **options):
+        argv = ["job", name]
+        for option, value in options.items():
+            values = value if isinstance(value, list) else [value]
+            argv += [f"--{option.replace('_', '-')}", *map(str, values)]
+        code = main(argv)
+        printed = capsys.readouterr()
+        return printed.err if code == USAGE_ERROR else json.loads(printed.out)
+
+    return run

@@ -1,12 +1,11 @@
 """The file jobs through the command line: bytes written, counters and refusals."""
 
-import json
 from itertools import cycle, islice
 
 import pytest
 
 from dwellmap import catalog
-from dwellmap.cli import USAGE_ERROR, build_parser, main
+from dwellmap.cli import build_parser, main
 from dwellmap.jobs.location import run_slot_dwell
 from dwellmap.plans.steps.location import anchor_location
 from tests.support.results import assert_rows
@@ -16,22 +15,6 @@ from tests.support.tables import output_lines, part_files, write_text
 ANN, BOB = "13000000001", "13000010002"
 
 
-@pytest.fixture
-def job(spark, capsys):
-    """Run a job with keyword options and return the counters it prints."""
-
-    def run(name, **options):
-        argv = ["job", name]
-        for option, value in options.items():
-            values = value if isinstance(value, list) else [value]
-            argv += [f"--{option.replace('_', '-')}", *map(str, values)]
-        code = main(argv)
-        printed = capsys.readouterr()
-        return printed.err if code == USAGE_ERROR else json.loads(printed.out)
-
-    return run
-
-
 def test_the_four_location_jobs_feed_each_other(job, tmp_path):
     grid = write_text(tmp_path / "grid", ["1_1\t9_9", "1_1\t10_20", "1_2\t11_21", "broken"])
     sightings = [("23:59", 2), ("00:01", 1), ("00:29", 1), ("00:30", 1), ("12:00", 2), ("00:00", 7)]
@@ -90,7 +73,7 @@ def test_keyed_sum_keeps_empty_fields_and_can_read_its_own_output(job, tmp_path)
     layout = {"keys": 0, "measures": 2, "n_fields": 4}
     counters = job("keyed-sum", inputs=inputs, output=tmp_path / "once", **layout)
     assert counters == {"input": {"ok": 2, "bad_field_count": 1, "bad_number": 1}}
-    job("keyed-sum", inputs=tmp_path / "once", output=tmp_path / "twice", **layout)
+    job("keyed-sum", inputs=tmp_path / "once", output=tmp_path / "twice", hash_first=[], **layout)
     assert output_lines(tmp_path / "once") == output_lines(tmp_path / "twice") == ["k\t\t-3\tq "]
 
 
@@ -107,6 +90,7 @@ def test_usage_totals_become_the_history_of_the_profile(job, tmp_path):
         recent=write_text(tmp_path / "newer", [f"{BOB}\t20240103\t502\t1\t7"]),
         prefixes=write_text(tmp_path / "prefixes", ["short", "1\tNorth\tz\t1300000"]),
         as_of="2024-01-10",
+        hash_first=[],
         output=tmp_path / "profile",
     )
     assert counters == {"input": {"ok": 2}, "dictionary": {"ok": 1, "bad_field_count": 1}}

@@ -1,5 +1,6 @@
 """From log lines to anchors, on made-up cases worked out by hand."""
 
+import random
 from datetime import datetime
 
 import pytest
@@ -44,7 +45,7 @@ def test_last_usable_grid_line_wins(grid):
 
 def test_malformed_grid_lines_are_counted(spark):
     entries = classify_grid(lines(spark, ["1_1\t-1_+2\textra", "1_1", None, "_1\t1_1", "1_1\t1_1_1"]))
-    assert quality.count_outcomes(entries) == {"ok": 1, "bad_field_count": 2, "bad_key": 1, "bad_number": 1}
+    assert quality.count_outcomes(entries) == {"ok": 1, "bad_field_count": 2, "bad_entry": 2}
 
 
 def test_a_station_on_a_known_mast_gets_its_cell(spark, grid):
@@ -133,3 +134,14 @@ def test_packed_and_plain_batches_merge_in_any_grouping(spark):
     expected = [("a", 5, 5, 5), ("a_b", 5, 5, -1)]
     assert_rows(anchors.merge_dwell(*batches), expected)
     assert_rows(anchors.merge_dwell(batches[0], anchors.merge_dwell(*batches[1:])), expected)
+
+
+@pytest.mark.parametrize("day_col", ["day", None])
+def test_anchors_from_masks_equal_those_from_distinct_presence(spark, day_col):
+    rng, ranges = random.Random(6), [(-(2**31), 0), (47, 2**31 - 1)]
+    choices = [[f"130000000{n}" for n in range(10, 30)], range(3), range(2), range(3)]
+    choices.append([-(2**31), -64, -1, 0, 20, 47, 63, 64, 127, 2**31 - 1])
+    records = [tuple(map(rng.choice, choices)) for _ in range(1500)] + [("130", 0, 0, 0, 0)]
+    located = frame(spark, records, "subscriber string, x int, y int, day int, slot int")
+    expected = anchors.anchor_location(presence.distinct_presence(located, per_day=bool(day_col)), ranges)
+    assert_rows(anchors.located_anchors(located, ranges, day_col), expected.collect())

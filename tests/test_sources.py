@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from dwellmap.feeds.dictionaries import read_lookup
+from dwellmap.feeds.side_files import read_lookup
 from dwellmap.jobs.archiving import run_archive_file
 from dwellmap.sources import scratch, text
 from dwellmap.sources.daily import TextFolders, claim_days, in_runs
@@ -59,7 +59,7 @@ def test_last_line_wins_however_the_file_is_split(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
     path = write_text(tmp_path / "a dictionary", [*(f"{n % 7}\t{n}" for n in range(2000)), "3"])
-    assert_rows(read_lookup(session, path, 0, 1), [(str(n % 7), str(n)) for n in range(1993, 2000)])
+    assert_rows(read_lookup(session, path, 0, 1).table, [(str(n % 7), str(n)) for n in range(1993, 2000)])
 
 
 def test_an_archived_dictionary_keeps_the_order_of_a_split_file(spark, tmp_path):
@@ -111,3 +111,15 @@ def test_a_backlog_is_cut_into_runs():
     assert in_runs(days, 2) == [days[:3], days[3:]]
     assert in_runs(days[:1], 2) == [days[:1]]
     assert in_runs([], 2) == []
+
+
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    before, result = scratch.written(spark.range(1)), scratch.scratch_path(spark, "result")
+    with pytest.raises(RuntimeError, match="on purpose"), scratch.scratch_scope(spark):
+        inner = Path(scratch.scratch_path(spark, "inner"))
+        with scratch.scratch_scope(spark):
+            scratch.written(scratch.written(spark.range(2)), str(inner))
+        assert list(inner.parent.iterdir()) == [inner]
+        kept = scratch.written(spark.read.parquet(str(inner)), result)
+        raise RuntimeError("stopped on purpose")
+    assert not inner.parent.exists() and (before.count(), kept.count()) == (1, 2)
