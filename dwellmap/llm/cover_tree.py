@@ -18,6 +18,7 @@ _POINTS_PER_STEP = 2048
 _SLACK = 1e-9
 
 NO_SCORE = np.iinfo(np.int64).min + 1
+MAX_SCORE = -(NO_SCORE + 1)
 
 
 class CoverTree:
@@ -86,7 +87,8 @@ def separated_centres(points: np.ndarray, count: int) -> np.ndarray:
 def highest_scores(centre: np.ndarray, radius: float, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
     """What no inner product can exceed between a point of one node and a point of each of the others."""
     norm, norms = np.linalg.norm(centre), np.linalg.norm(centres, axis=1)
-    return centres @ centre + (norm + radius) * (norms + radii) * (1 + _SLACK) - norm * norms
+    bounds = centres @ centre + (norm + radius) * (norms + radii) * (1 + _SLACK) - norm * norms
+    return np.maximum(bounds, -MAX_SCORE)
 
 
 class DualTreeSearch:
@@ -107,6 +109,7 @@ class DualTreeSearch:
         self._kth_at_least = np.full(len(queries.ids), floors)
         largest = np.prod([np.linalg.norm(tree.centre[0]) + tree.radius[0] for tree in (queries, data)])
         self._exact_type = np.float64 if largest < 2**52 else np.int64
+        self._may_overflow = largest >= 2**62
         for leaf in np.flatnonzero(queries.n_children == 0):
             self._seed(leaf)
         self._traverse()
@@ -115,6 +118,11 @@ class DualTreeSearch:
     def _products(self, asking: np.ndarray, rows: np.ndarray) -> np.ndarray:
         left, right = self._queries.points[asking], self._data.points[rows]
         scores = (left.astype(self._exact_type) @ right.astype(self._exact_type).T).astype(np.int64)
+        if self._may_overflow:
+            reach = np.abs(left.astype(np.float64)) @ np.abs(right.astype(np.float64)).T
+            for one, other in np.argwhere(reach >= 2**62):
+                exact = left[one].astype(object) @ right[other].astype(object)
+                scores[one, other] = max(-MAX_SCORE, min(exact, MAX_SCORE))
         scores[self._queries.ids[asking, None] == self._data.ids[rows]] = NO_SCORE
         self.n_scored += scores.size
         return scores

@@ -9,6 +9,7 @@ Large nodes are hashed into blocks of bounded size, so a vector that fills a thi
 spread like any other. A tile returns at most ``k`` rows per query and Spark ranks those.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -50,7 +51,7 @@ class TopLevel:
 
 
 def quantized(vector: Column, scale: int = 256) -> Column:
-    """``floor(scale * x)`` of each component; null unless all of them are finite numbers."""
+    """``floor(scale * x)`` of each component, held within 64 bits; null unless all are finite numbers."""
     real = vector.cast("array<double>")
     finite = F.forall(real, lambda x: F.abs(x) < float("inf"))
     return F.when(finite, F.transform(real, lambda x: F.floor(scale * x)))
@@ -61,10 +62,7 @@ def _usable(vectors: DataFrame) -> tuple[DataFrame, int, int]:
     usable = vectors.where(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull))
     greatest = F.max(F.col("vector").cast("array<bigint>")).alias("vector")
     table = written(usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(greatest))
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    n_rows, width, largest = table.agg(F.count("*"), F.max(F.size("vector")), F.max(square)).first()
-    if n_rows and largest >= 2**62:
-        raise ValueError("a vector is so long that its scores may not fit 64 bits")
+    n_rows, width = table.agg(F.count("*"), F.max(F.size("vector"))).first()
     return table, n_rows, width or 0
 
 
@@ -114,6 +112,25 @@ def unpruned_pairs(queries: TopLevel, data: TopLevel) -> np.ndarray:
     return pairs
 
 
+def _tile_search(k: int, width: int, leaf_size: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """What a task does with one tile. It holds only plain values, so executors need no other module."""
+
+    def tree_of(table: pa.Table) -> CoverTree:
+        points = _points(table["vector"].combine_chunks(), width)
+        return CoverTree(table["vec_id"].to_numpy(), points, leaf_size)
+
+    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        columns = [np.zeros(0, np.int64)] * 3
+        if asking.num_rows and offered.num_rows:
+            tree = tree_of(asking)
+            best = DualTreeSearch(tree, tree_of(offered), k, asking["floor"].to_numpy()[tree.order])
+            filled = np.nonzero(best.scores != NO_SCORE)
+            columns = [tree.ids[filled[0]], best.ids[filled], best.scores[filled]]
+        return pa.table(columns, ["query_id", "vec_id", "score"])
+
+    return search
+
+
 @dataclass(frozen=True)
 class _TileSearch:
     """Carries the search on below pairs of top nodes, in tiles of about ``block_rows`` on each side."""
@@ -123,19 +140,6 @@ class _TileSearch:
     block_rows: int
     leaf_size: int
 
-    def _tree(self, table: pa.Table) -> CoverTree:
-        points = _points(table["vector"].combine_chunks(), self.width)
-        return CoverTree(table["vec_id"].to_numpy(), points, self.leaf_size)
-
-    def _search(self, asking: pa.Table, offered: pa.Table) -> pa.Table:
-        columns = [np.zeros(0, np.int64)] * 3
-        if asking.num_rows and offered.num_rows:
-            tree = self._tree(asking)
-            best = DualTreeSearch(tree, self._tree(offered), self.k, asking["floor"].to_numpy()[tree.order])
-            filled = np.nonzero(best.scores != NO_SCORE)
-            columns = [tree.ids[filled[0]], best.ids[filled], best.scores[filled]]
-        return pa.table(columns, ["query_id", "vec_id", "score"])
-
     def _block(self, sizes: np.ndarray, every: bool) -> Column:
         """A row's own block, or ``every`` block, where each ``node`` has so many rows."""
         count = F.lit(1 + sizes // self.block_rows)[F.col("node")]
@@ -158,11 +162,9 @@ class _TileSearch:
             .withColumn("query_block", self._block(n_visitors, every=True))
         )
         tile = ("node", "query_block", "data_block")
-        found = (
-            asking.groupBy(*tile)
-            .cogroup(offered.groupBy(*tile))
-            .applyInArrow(lambda a, b: self._search(a, b), "query_id bigint, vec_id bigint, score bigint")
-        )
+        search = _tile_search(self.k, self.width, self.leaf_size)
+        tiles = asking.groupBy(*tile).cogroup(offered.groupBy(*tile))
+        found = tiles.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
         return top_n(found, ["query_id"], [F.desc("score"), "vec_id"], self.k)
 
 
@@ -184,7 +186,8 @@ def top_inner_products(
     Both tables have a ``vec_id`` and a ``vector`` of integers; other columns are ignored. Ties go to
     the smaller ``vec_id``, and a query never matches its own id. Rows with a null id, vector or
     component take no part. A repeated id counts once, with its greatest vector. Shorter vectors,
-    empty ones too, are padded with zeros. If either table is empty, so is the result.
+    empty ones too, are padded with zeros. If either table is empty, so is the result. Every score
+    that fits 64 bits is exact, however long the vectors; any other counts as the nearer of ±(2^63 - 2).
     """
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")

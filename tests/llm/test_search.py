@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dwellmap.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch
+from dwellmap.llm.cover_tree import MAX_SCORE, NO_SCORE, CoverTree, DualTreeSearch
 from dwellmap.llm.search import nearest_embeddings, quantized, top_inner_products, unpruned_pairs
 from tests.llm.support import stated_rows
 from tests.support.results import assert_rows
@@ -87,6 +87,15 @@ def test_queries_from_another_table_get_all_of_a_few_matches(spark):
     assert_rows(found, brute_force(queries, data, 5))
 
 
+def test_large_vectors_are_scored_exactly_until_a_score_leaves_64_bits(spark):
+    points = [[256, 0], [256 * 10**7, 0], [128, 128], [2**40, 2**40], [2**40 + 1, -(2**40)], [-(2**62), 1]]
+    rows = list(enumerate(points))
+    vectors = spark.createDataFrame(rows, VECTORS)
+    found = top_inner_products(vectors, vectors, 5).select("query_id", "vec_id", "score")
+    held = [(q, i, max(-MAX_SCORE, min(score, MAX_SCORE))) for q, _, i, score in brute_force(rows, rows, 5)]
+    assert_rows(found, held)
+
+
 def test_only_finite_vectors_are_quantized(spark):
     given = [[0.5, -0.001], [float("nan")], [float("-inf")], [1.0, None], None]
     vectors = spark.createDataFrame([(vector,) for vector in given], "v array<float>")
