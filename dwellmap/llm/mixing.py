@@ -13,8 +13,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dwellmap.llm.corpus import free_name, read_documents, whole_text, words
+from dwellmap.llm.corpus import read_documents, whole_text, words
 from dwellmap.operators.lookup import as_lookup
+from dwellmap.operators.ranking import with_rows_before
 from dwellmap.sources.scratch import written
 
 WEIGHTS = (5, 2, 1)
@@ -22,6 +23,9 @@ BUDGET = 1.5
 MAX_COPIES = 2
 FAN_IN = 512
 
+# The plan of a flood of equal rows is spelled out in blocks of this many.
+_BLOCK_ROWS = 4096
+
 _ITEM = "item bigint, source_hash bigint, size bigint, share double, node bigint, settled boolean"
 
 
@@ -31,7 +35,7 @@ def _source() -> Column:
 
 
 def _item(seed: int) -> Column:
-    """What is rounded as one: the rows that are equal in id, source and text."""
+    """What shares one amount of copies: the rows that are equal in id, source and text."""
     return F.xxhash64(F.lit(seed), F.col("doc_id").cast("bigint"), _source(), "text")
 
 
@@ -111,25 +115,48 @@ def _rounded_up(items: DataFrame, n_nodes: int, fan_in: int) -> DataFrame:
     return winners.union(_rounded_up(residuals, -(-n_nodes // fan_in), fan_in))
 
 
-def _with_copies(sized: DataFrame, sources: DataFrame, fan_in: int) -> DataFrame:
-    """Join rows to their sources and round the number of ``copies`` that each should get."""
-    rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    n_leaves = F.ceil(F.col("n_rows") / fan_in)
-    rated = sized.join(sources, "source").withColumns(
-        {"source_hash": F.xxhash64("source"), "share": rate - F.floor(rate), "node": F.pmod("item", n_leaves)}
+def _with_copies(items: DataFrame, sources: DataFrame, fan_in: int) -> DataFrame:
+    """Join items to their sources and round the number of ``copies`` that their rows get in all."""
+    due = F.when(F.col("size") > 0, F.col("target") / F.col("source_size") * F.col("n_rows")).otherwise(0.0)
+    n_leaves = F.ceil(F.col("n_items") / fan_in)
+    rated = items.join(sources, "source").withColumns(
+        {"source_hash": F.xxhash64("source"), "share": due - F.floor(due), "node": F.pmod("item", n_leaves)}
     )
-    items = (
-        rated.where(F.col("share") > 0)
-        .groupBy("item", "source_hash", "share", "node")
-        .agg(F.sum("size").alias("size"))
-        .select("item", "source_hash", "size", "share", "node", F.lit(False).alias("settled"))
+    fractions = rated.where(F.col("share") > 0).select(
+        "item", "source_hash", "size", "share", "node", F.lit(False).alias("settled")
     )
-    winners = _rounded_up(items, sources.agg(F.max(n_leaves)).first()[0] or 0, fan_in)
+    winners = _rounded_up(fractions, sources.agg(F.max(n_leaves)).first()[0] or 0, fan_in)
     extra = winners.select("item", "source_hash", F.lit(1).alias("extra"))
-    copies = (F.floor(rate) + F.coalesce("extra", F.lit(0))).cast("int")
+    copies = F.floor(due) + F.coalesce("extra", F.lit(0))
     return rated.join(extra, ["item", "source_hash"], "left").withColumn("copies", copies)
 
 
+def _planned_items(
+    docs: DataFrame,
+    weights: Mapping[str | None, float] | Sequence[float],
+    budget: float,
+    max_copies: int,
+    seed: int,
+    fan_in: int,
+) -> DataFrame:
+    """One row per ``item``, with its ``n_rows`` and the ``copies`` that they share."""
+    given = list(weights.values() if isinstance(weights, Mapping) else weights)
+    if not given or min(*given, budget, max_copies) < 0 or fan_in < 2:
+        raise ValueError("weights are needed, no amount may be negative, and the fan-in must be 2 or more")
+    size = F.size(words(whole_text())).cast("bigint").alias("size")
+    sized = docs.select("doc_id", _source().alias("source"), size, _item(seed).alias("item"))
+    items = written(sized.groupBy(sized.columns).agg(F.count("*").alias("n_rows")))
+    source_size = F.sum(F.col("size") * F.col("n_rows")).alias("source_size")
+    totals = items.groupBy("source").agg(source_size, F.count("*").alias("n_items"))
+    sources = as_lookup(_with_target(written(_with_weight(totals, weights)), budget, max_copies))
+    return _with_copies(items, sources, fan_in)
+
+
+def _dealt(place: Column) -> Column:
+    """An item's copies that go to its row at this place, from 0; the first rows get one more."""
+    return F.call_function("div", F.col("copies") + F.col("n_rows") - 1 - place, F.col("n_rows")).cast("int")
+
+
 def plan_mix(
     docs: DataFrame,
     weights: Mapping[str | None, float] | Sequence[float] = WEIGHTS,
@@ -146,18 +173,17 @@ def plan_mix(
     source's root is rounded to the nearer side, so the source is within half a document of its
     target. The result depends on the rows and the seed, not on their order or partitioning.
 
-    Null and empty texts have size 0 and get no copy. Null ids are allowed. Rows that are equal in
-    id, source and text are rounded as one document and each get its copies. An empty table gives
-    an empty plan, and other columns are ignored.
+    Null and empty texts have size 0 and get no copy, and a very long one is counted and taken whole.
+    Null ids are allowed. Rows that are equal in id, source and text share their whole copies evenly,
+    and only what is left over is rounded. An empty table gives an empty plan, and other columns are
+    ignored.
     """
-    given = list(weights.values() if isinstance(weights, Mapping) else weights)
-    if not given or min(*given, budget, max_copies) < 0 or fan_in < 2:
-        raise ValueError("weights are needed, no amount may be negative, and the fan-in must be 2 or more")
-    size = F.size(words(whole_text())).cast("bigint").alias("size")
-    sized = written(docs.select("doc_id", _source().alias("source"), size, _item(seed).alias("item")))
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_rows"))
-    sources = as_lookup(_with_target(written(_with_weight(totals, weights)), budget, max_copies))
-    return _with_copies(sized, sources, fan_in).select(
+    last, first = F.col("n_rows") - 1, F.col("first")
+    items = _planned_items(docs, weights, budget, max_copies, seed, fan_in)
+    blocks = items.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_BLOCK_ROWS))))
+    places = F.explode(F.sequence(first, F.least(first + _BLOCK_ROWS - 1, last)))
+    rows = blocks.repartition("item", "first").withColumn("place", places)
+    return rows.withColumn("copies", _dealt(F.col("place"))).select(
         "doc_id", F.col("source.name").alias("source"), "size", "source_size", "target", "copies", "item"
     )
 
@@ -169,13 +195,22 @@ def mix_sources(
     max_copies: int = MAX_COPIES,
     seed: int = 0,
 ) -> DataFrame:
-    """Every row, with all its columns unchanged, as many times as :func:`plan_mix` says."""
-    item, copies = free_name(docs, "item"), free_name(docs, "copies")
-    plan = plan_mix(docs, weights, budget, max_copies, seed).where(F.col("copies") > 0)
-    taken = written(plan.select(F.struct("item", "source"), "copies").toDF(item, copies).distinct())
-    own = F.struct(_item(seed).alias("item"), _source()["name"].alias("source"))
-    chosen = docs.join(taken.hint("shuffle_hash"), own == F.col(item))
-    return chosen.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(item, copies)
+    """Every row, with all its columns unchanged whatever their names, as often as :func:`plan_mix` says.
+
+    Rows with a null or empty text are left out, very long texts are taken whole, and an empty table stays
+    empty. Among rows that are equal in id, source and text, it is open which get one copy more.
+    """
+    items = _planned_items(docs, weights, budget, max_copies, seed, FAN_IN).where(F.col("copies") > 0)
+    taken = written(items.select(F.struct("item", "source").alias("key"), "n_rows", "copies"))
+    key = F.struct(_item(seed).alias("item"), _source().alias("source"))
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    is_even = F.col("copies") % F.col("n_rows") == 0
+    chosen = keyed.join(taken.where(is_even).hint("shuffle_hash"), "key").select("row", _dealt(F.lit(0)))
+    if not (uneven := taken.where(~is_even)).isEmpty():
+        rivals = keyed.withColumn("task", F.spark_partition_id()).join(as_lookup(uneven), "key")
+        numbered = with_rows_before(written(rivals), ["key"], ["task"], F.col("task"), F.lit(1))
+        chosen = chosen.union(numbered.select("row", _dealt(F.col("rows_before"))))
+    return chosen.toDF("row", "copies").select(F.inline(F.array_repeat("row", "copies")))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Targets against exact fractions, and the laws of pivotal rounding."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import cycle
 
@@ -36,6 +36,22 @@ def assert_meets_targets(plan):
     assert all(abs(taken[source] - targets[source]) <= largest[source] / 2 + 1e-6 for source in sizes)
 
 
+def plain_copies(rows, fan_in):
+    """One source's copies by item, with the whole tree in memory."""
+    whole, share = divmod(rows[0].target / (rows[0].source_size or 1), 1)
+    n_nodes, copies = -(-len(rows) // fan_in), {row.item: whole if row.size else 0 for row in rows}
+    level = [(r.item % n_nodes, {"item": r.item, "size": r.size, "share": share}) for r in rows if r.size]
+    while share and len(level) > 1:
+        nodes = defaultdict(list)
+        for node, item in sorted(level, key=lambda placed: placed[1]["item"]):
+            if nodes[node]:
+                settled, item = pivot(nodes[node].pop(), item)
+                copies[settled["item"]] += settled["share"]
+            nodes[node].append(item)
+        level = [(node // fan_in, item) for node, (item,) in nodes.items()]
+    return copies | {item["item"]: whole + (item["share"] >= 0.5) for _, item in level}
+
+
 def test_a_duel_keeps_the_total_and_each_expectation():
     mean_share = 0
     for item in range(20_000):
@@ -55,9 +71,23 @@ def test_deep_tree_with_a_hot_source_meets_targets_in_any_partitioning(spark):
     sizes = sorted((doc_id, len(split(text))) for doc_id, text, _ in rows)
     assert sorted((row.doc_id, row.size) for row in plan) == sizes
     assert_meets_targets(plan)
+    for source in {row.source for row in plan}:
+        own = [row for row in plan if row.source == source]
+        assert {row.item: row.copies for row in own} == plain_copies(own, 8)
     assert_rows(plan_mix(docs.repartition(5, "text"), fan_in=8), plan)
 
 
+def test_equal_rows_land_within_one_document_of_the_target(spark, monkeypatch):
+    monkeypatch.setattr("dwellmap.llm.mixing._BLOCK_ROWS", 64)
+    docs = documents(spark, [(1, "word " * 100, "web")] * 1000 + [(2, "other " * 100, "web")], clashing=True)
+    plan = plan_mix(docs).collect()
+    assert_meets_targets(plan)
+    mixed = mix_sources(docs)
+    assert len(plan) == 1001
+    assert_rows(mixed.select("doc_id"), [(row.doc_id,) for row in plan for _ in range(row.copies)])
+    assert_extras_survive(mixed)
+
+
 def test_mix_repeats_odd_rows_by_named_weights(spark):
     rows = [(*row, None) for row in odd_rows("end")] + [(1, "unwanted words", "other")]
     mixed = mix_sources(documents(spark, rows, clashing=True), {None: 1}, budget=2)
