@@ -20,16 +20,14 @@ from pyspark.sql import functions as F
 from dwellmap.llm.corpus import free_name, read_documents, tokenizer_file
 from dwellmap.llm.token_ids import token_pieces
 from dwellmap.operators.lookup import as_lookup
+from dwellmap.operators.ranking import with_rows_before
 from dwellmap.sources.scratch import written
 
 CAPACITY = 2048
 PARTITION_PIECES = 8192
 TOKENIZER = "byte_bpe_50k.json"
 
-# Exchanges go on while one saves more than this share of all sequences.
-MIN_SAVING = 1e-5
-
-_CERTIFICATE = ("partition", "partition_sequences", "partition_bound")
+_CERTIFICATE = ("partition", "partition_sequences", "partition_bound", "partition_full")
 _PLACEMENT = ("sequence_id", "offset", "sequence_length", *_CERTIFICATE)
 
 logger = logging.getLogger(__name__)
@@ -57,19 +55,19 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return bins, offsets
 
 
-def lower_bound(lengths: np.ndarray, capacity: int) -> int:
+def lower_bound(lengths: np.ndarray, capacity: int, copies: np.ndarray | None = None) -> int:
     """The most bins that a dual feasible function shows to be needed (Fekete and Schepers, 2001).
 
     Such a function changes sizes so that whatever fits into a bin still does. Tried are those that
     drop items below a limit and round their complements up to a bin, and those that round down to
-    steps of a ``k``-th of a bin.
+    steps of a ``k``-th of a bin. With ``copies``, each length stands for so many items.
     """
-    counts = np.bincount(lengths, minlength=capacity + 1)
+    counts = np.bincount(lengths, copies, minlength=capacity + 1).astype(np.int64)
     sizes = np.arange(capacity + 1)
     items_up_to, volume_up_to = np.cumsum(counts), np.cumsum(counts * sizes)
     limits = np.arange(1, (capacity + 1) // 2 + 1)
     between = volume_up_to[capacity - limits] - volume_up_to[limits - 1]
-    bounds = [(len(lengths) - items_up_to[capacity - limits] + -(-between // capacity)).max()]
+    bounds = [(items_up_to[-1] - items_up_to[capacity - limits] + -(-between // capacity)).max()]
     for k in range(1, 33):
         steps, rest = np.divmod((k + 1) * sizes, capacity)
         bounds.append(-(-(counts @ np.where(rest == 0, k * steps, (k + 1) * steps)) // (k * (k + 1))))
@@ -91,7 +89,7 @@ def _pack_partitions(pieces: DataFrame, partition: Column, capacity: int) -> Dat
                 bins, offsets = earlier, table["offset"].to_numpy()
         number = table["partition"][0].as_py()
         filled = np.bincount(bins, lengths).astype(np.int64)
-        certificate = (number, len(filled), lower_bound(lengths, capacity))
+        certificate = (number, len(filled), lower_bound(lengths, capacity), (filled == capacity).sum())
         placement = [(number << 32) + bins, offsets, filled[bins]]
         placement += [np.full(len(bins), value) for value in certificate]
         return pa.table([*table.select(carried).columns, *placement], [*carried, *_PLACEMENT])
@@ -111,24 +109,45 @@ def _with_first_lot(pieces: DataFrame, partition_pieces: int) -> DataFrame:
     return hashed.join(floods, "partition", "left").select(*pieces.columns, lot.alias("partition"))
 
 
+def _count_and_bound(pieces: DataFrame, capacity: int) -> tuple[int, int]:
+    """The number of pieces and a lower bound on their sequences, from a histogram of the lengths."""
+    fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
+    histogram = dict(pieces.groupBy(fitting).count().collect())
+    if None in histogram:
+        raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
+    lengths, copies = (np.fromiter(column, np.int64) for column in (histogram, histogram.values()))
+    return int(copies.sum()), lower_bound(lengths, capacity, copies)
+
+
 def pack_pieces(
-    pieces: DataFrame, capacity: int = CAPACITY, partition_pieces: int = PARTITION_PIECES
+    pieces: DataFrame,
+    capacity: int = CAPACITY,
+    partition_pieces: int = PARTITION_PIECES,
+    tolerance: float = 0.0,
 ) -> DataFrame:
     """Add to each piece its ``sequence_id``, its gapless ``offset`` there, and the ``sequence_length``.
 
-    Pieces have ``doc_id``, ``piece`` and a ``length`` from 1 to the capacity. Each also gets the
-    certificate of the ``partition`` that packed it last: its ``partition_sequences``, and the
-    ``partition_bound`` below which no packing of its pieces can go.
+    Pieces have ``doc_id``, ``piece`` and a ``length`` from 1 to the capacity. Exchanges go on until one
+    saves nothing, or if a ``tolerance`` is given, no more than that share of all sequences.
+
+    Each piece also gets the certificate of the ``partition`` in which it stayed: that holds
+    ``partition_sequences``, ``partition_full`` of them without room, and no packing of its pieces can go
+    below ``partition_bound``. No packing of all pieces can go below ``total_bound``.
 
     Equal lengths are placed in the order of the other columns. Repeated rows and null ids are
     packed like others, an empty table stays empty, and columns with the new names are replaced.
     """
+    if tolerance < 0:
+        raise ValueError(f"the tolerance must not be negative, not {tolerance}")
     pieces = written(pieces.drop(*_PLACEMENT))
-    n_pieces, n_fitting = pieces.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
-    if n_fitting < n_pieces:
-        raise ValueError(f"{n_pieces - n_fitting} pieces have no length between 1 and {capacity}")
-    loose = (F.col("partition_sequences") > F.col("partition_bound")) & (F.col("sequence_length") < capacity)
-    opens = F.col("offset") == 0
+    n_pieces, total_bound = _count_and_bound(pieces, capacity)
+    has_gap = F.col("partition_sequences") > F.col("partition_bound")
+    loose, opens = has_gap & (F.col("sequence_length") < capacity), F.col("offset") == 0
+    # A partition that gives up its loose sequences keeps only full ones, which cannot be fewer.
+    restated = {
+        name: F.when(has_gap, F.col("partition_full")).otherwise(F.col(name))
+        for name in ("partition_sequences", "partition_bound")
+    }
 
     pool, lot = _with_first_lot(pieces, partition_pieces), F.col("partition")
     settled, n_settled, n_used, n_before = [], 0, 0, None
@@ -136,11 +155,12 @@ def pack_pieces(
         n_partitions = 1 + n_pieces // partition_pieces
         packed = _pack_partitions(pool, n_used + F.pmod(lot, F.lit(n_partitions)), capacity)
         n_after, n_loose, n_pieces = packed.agg(*map(F.count_if, (opens, opens & loose, loose))).first()
-        logger.info("%d sequences, %d of them open to exchange", n_settled + n_after, n_loose)
-        stalled = n_before is not None and n_before - n_after <= MIN_SAVING * (n_settled + n_after)
-        if stalled or n_partitions == 1 or not n_loose:
-            return reduce(DataFrame.union, settled, packed)
-        settled.append(packed.where(~loose))
+        logger.info("%d sequences, %d open to exchange, %d needed", n_settled + n_after, n_loose, total_bound)
+        stalled = n_before is not None and n_before - n_after <= tolerance * (n_settled + n_after)
+        if stalled or n_partitions == 1 or not n_loose or n_settled + n_after == total_bound:
+            placed = reduce(DataFrame.union, settled, packed)
+            return placed.withColumn("total_bound", F.lit(total_bound).cast("bigint"))
+        settled.append(packed.where(~loose).withColumns(restated))
         pool, lot = packed.where(loose), F.xxhash64("sequence_id")
         n_settled, n_used, n_before = n_settled + n_after - n_loose, n_used + n_partitions, n_loose
 
@@ -157,17 +177,36 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def training_sequences(docs: DataFrame, tokenizer_path: str | Path, capacity: int = CAPACITY) -> DataFrame:
-    """Tokenize, cut and pack documents into sequences; see :func:`assemble_sequences`."""
-    return assemble_sequences(pack_pieces(token_pieces(docs, tokenizer_path, capacity), capacity))
-
-
 def sequence_layout(docs: DataFrame, tokenizer_path: str | Path, capacity: int = CAPACITY) -> DataFrame:
-    """Where every piece of the documents goes, with a checksum ``ids_crc32`` in place of its ids."""
+    """Where every piece of the documents goes, with a checksum ``ids_crc32`` in place of its ids.
+
+    A null or empty text is one piece of the end id, and a very long one as many as it needs. Repeated
+    rows and null ids are packed like others, other columns are ignored, and an empty table has no pieces.
+    """
     pieces = token_pieces(docs, tokenizer_path, capacity)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
+def placed_pieces(docs: DataFrame, tokenizer_path: str | Path, capacity: int = CAPACITY) -> DataFrame:
+    """Like :func:`sequence_layout`, also for odd rows, but with each piece's ``ids`` and its ``copy``.
+
+    ``copy`` numbers from 0 the rows that give the same piece of one ``doc_id``. The texts are tokenized
+    twice, so that the ids stay out of the exchanges and are shuffled once, without their copies.
+    """
+    name = F.struct("doc_id", "piece", "start", F.xxhash64("ids").alias("ids_hash"))
+    pieces = token_pieces(docs, tokenizer_path, capacity).withColumn("name", name)
+    layout = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    place = ["sequence_id", "offset"]
+    numbered = with_rows_before(layout.hint("merge"), ["name"], place, F.col("partition"), F.lit(1))
+    with_ids = numbered.join(pieces.select("name", "ids").dropDuplicates(["name"]).hint("merge"), "name")
+    return with_ids.select(*layout.drop("name").columns, F.col("rows_before").alias("copy"), "ids")
+
+
+def training_sequences(docs: DataFrame, tokenizer_path: str | Path, capacity: int = CAPACITY) -> DataFrame:
+    """Tokenize, cut and pack documents; see :func:`placed_pieces` and :func:`assemble_sequences`."""
+    return assemble_sequences(placed_pieces(docs, tokenizer_path, capacity))
+
+
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The layout of all documents in sequences of 2,048 tokens."""
     return sequence_layout(read_documents(spark, tables_dir), tokenizer_file(TOKENIZER, tokenizer_dir))

@@ -49,6 +49,17 @@ def test_batch_encoder_gives_the_tokenizers_ids(name):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_the_packer_fills_bins_as_a_plain_best_fit_decreasing_does():
+    rng = np.random.default_rng(1)
+    for capacity in rng.integers(1, 60, 200).tolist():
+        lengths, loads = rng.integers(1, capacity + 1, 40), []
+        for length in sorted(lengths, reverse=True):
+            if fullest := max((load for load in loads if load + length <= capacity), default=0):
+                loads.remove(fullest)
+            loads.append(fullest + length)
+        assert sorted(np.bincount(best_fit_decreasing(lengths, capacity)[0], lengths)) == sorted(loads)
+
+
 def test_bound_never_exceeds_the_optimum_and_beats_the_volume():
     rng = np.random.default_rng(0)
     for capacity in rng.integers(1, 30, 150).tolist():
@@ -71,7 +82,13 @@ def test_exchanges_save_sequences_and_a_flood_of_one_piece_is_spread(spark, capl
     assert totals[0] > totals[-1] == len(gapless_sequences(packed, 100))
     assert Counter(row[:3] for row in packed) == Counter(rows)
     assert max(Counter(row.partition for row in packed).values()) < 200
-    assert all(row.partition_bound <= row.partition_sequences for row in packed)
+    for number in {row.partition for row in packed}:
+        own = [row for row in packed if row.partition == number]
+        stated = len({row.sequence_id for row in own}), lower_bound(np.array([r.length for r in own]), 100)
+        assert {(row.partition_sequences, row.partition_bound) for row in own} == {stated}
+        assert stated[1] <= stated[0]
+    assert {row.total_bound for row in packed} == {lower_bound(np.array([row[2] for row in rows]), 100)}
+    assert packed[0].total_bound <= totals[-1] == totals[-2]
 
 
 def test_odd_rows_come_back_from_their_sequences(spark):
