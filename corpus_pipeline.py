@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the one before it kept. All
-but the last return the columns they were given; the operators say what becomes of odd rows.
+but the last return the columns they were given. Every stage reads texts of any length whole, leaves
+further columns alone whatever their names, and gives an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,35 +10,51 @@ from pyspark.sql import DataFrame, SparkSession
 from dwellmap.llm.corpus import read_documents, tokenizer_file
 from dwellmap.llm.jaccard import drop_near_duplicates
 from dwellmap.llm.mixing import mix_sources
-from dwellmap.llm.packing import TOKENIZER, sequence_layout
+from dwellmap.llm.packing import TOKENIZER, assemble_sequences, placed_pieces
 from dwellmap.llm.personal_data import redact_personal_data
 from dwellmap.llm.quality import keep_good
-from dwellmap.sources.scratch import written
+from dwellmap.sources.filesystem import FileSystem
+from dwellmap.sources.scratch import output_path, scratch_path, scratch_scope, written
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule, null and empty texts among them."""
+    """Drop the documents that break a quality rule.
+
+    Null and empty texts are among them. Repeated rows and null ids are judged like any other.
+    """
     return keep_good(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group that five-word shingles link at a similarity of 0.8."""
+    """Keep the lowest id of each group that five-word shingles link at a similarity of 0.8.
+
+    A text without words links with nothing and stays. Of a repeated row with words, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind; every row stays."""
+    """Replace personal data by the name of its kind.
+
+    Every row stays, repeated or not, and null and empty texts are unchanged.
+    """
     return redact_personal_data(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat whole documents until each source has its weight; a copy keeps its id."""
+    """Drop or repeat whole documents until each source has its weight; a copy keeps its id.
+
+    Texts without words are dropped, a null source is a source, and repeated rows share their copies.
+    """
     return mix_sources(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, copies included, its place in a sequence of 2,048 tokens."""
-    return sequence_layout(docs, tokenizer_file(TOKENIZER))
+    """Cut every row into pieces of token ``ids``, and place those in sequences of 2,048 tokens.
+
+    The pieces of repeated rows are told apart by ``copy``. A null or empty text is one end token.
+    """
+    return placed_pieces(docs, tokenizer_file(TOKENIZER))
 
 
 STAGES = [
@@ -49,9 +66,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, storing each result in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``, and return the placed pieces.
+
+    The new folder ``output`` gets three Parquet tables: the redacted and mixed ``documents``, their
+    ``pieces``, and the ``sequences`` to train on. Every other table of the run, and with them all text
+    from before the redaction, is removed when the run ends or fails.
+    """
+    output = output_path(spark, output, "corpus")
+    FileSystem(spark).require_absent(output)
+    delivered = {mix: f"{output}/documents", pack: f"{output}/pieces"}
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
+    with scratch_scope(spark):
+        for name, stage in STAGES:
+            result = delivered.get(stage) or scratch_path(spark, name)
+            with scratch_scope(spark):
+                docs = written(stage(spark, docs, sf_dir), result)
+    assemble_sequences(docs).write.parquet(f"{output}/sequences")
     return docs

@@ -1,11 +1,18 @@
 """Every stage's decisions reach the packed sequences. The personal data here is made up."""
 
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from pathlib import Path
+
+import numpy as np
+import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from dwellmap.sources.scratch import written
-from tests.llm.support import documents, gapless_sequences, odd_rows, plain_pieces, prose
+from dwellmap.llm.corpus import tokenizer_file
+from dwellmap.llm.packing import TOKENIZER
+from dwellmap.sources.scratch import shared_folder, written
+from tests.llm.support import documents, gapless_sequences, odd_rows, plain_pieces, prose, split
 
 
 def test_each_stage_works_on_what_the_one_before_kept(spark):
@@ -33,6 +40,37 @@ def test_each_stage_works_on_what_the_one_before_kept(spark):
     assert gapless_sequences(results[4], 2048)
 
 
+def test_every_later_stage_takes_odd_rows_by_itself(spark):
+    rows = odd_rows("end")
+    docs = written(documents(spark, rows, clashing=True))
+    results = [stage(spark, docs, "").collect() for _, stage in corpus_pipeline.STAGES[1:]]
+    distinct, redacted, mixed = (Counter(row[:2] for row in result) for result in results[:3])
+    assert distinct == Counter(set(rows)) and redacted == Counter(rows)
+    assert mixed.keys() == {row for row in rows if split(row[1])}
+    assert Counter((*row[:4], bytes(row.ids)) for row in results[3]) == Counter(plain_pieces(rows, 2048))
+
+
+def test_the_output_decodes_to_the_redacted_texts_and_no_scratch_table_is_left(spark, tmp_path):
+    rows = [(i, f"{prose(i, 80 + 150 * i)} made.up{i}@mail.example", "web") for i in range(8)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    scratch = Path(shared_folder(spark))
+    before = set(scratch.rglob("*.parquet"))
+    pieces = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").orderBy("piece").collect()
+    assert set(scratch.rglob("*.parquet")) <= before
+
+    sequences = dict(spark.read.parquet(f"{tmp_path}/out/sequences").select("sequence_id", "ids").collect())
+    ids, tokenizer = defaultdict(list), Tokenizer.from_file(str(tokenizer_file(TOKENIZER)))
+    for row in pieces:
+        sequence = np.frombuffer(sequences[row.sequence_id], "<u4")
+        ids[row.doc_id, row["copy"]] += sequence[row.offset : row.offset + row.length].tolist()
+    decoded = Counter((doc_id, tokenizer.decode(own[:-1])) for (doc_id, _), own in ids.items())
+    assert decoded == Counter(row[:2] for row in spark.read.parquet(f"{tmp_path}/out/documents").collect())
+    assert decoded.keys() == {(i, f"{prose(i, 80 + 150 * i)} [EMAIL]") for i in range(8)}
+    assert max(decoded.values()) == 2
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
