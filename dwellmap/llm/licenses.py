@@ -182,7 +182,8 @@ def with_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, k:
     However many matches there are, the text is shuffled only if the caller goes on to use it.
 
     Null and empty texts have no words and no matches, and long ones are read whole. Every row
-    stays, also with a null or repeated id, and columns with the new names are replaced.
+    stays, also with a null or repeated id. An empty table stays empty, and columns with the new names
+    are replaced.
     """
     use_small_batches(docs.sparkSession)
     wordings = [_wording(template, k) for template in templates]

@@ -142,8 +142,8 @@ def with_personal_data(docs: DataFrame, min_confidence: float = MIN_CONFIDENCE)
     followed by ``email_like`` and so on: identifiers in a trusted pattern or with a known value.
 
     Null and empty texts have no spans, and long ones are read whole. A tie between kinds goes to
-    the last in the alphabet. Every row stays, also with a null or repeated id, and a column
-    ``spans`` is replaced.
+    the last in the alphabet. Every row stays, also with a null or repeated id. An empty table stays
+    empty, and a column ``spans`` is replaced.
     """
     seeded = docs.withColumn("spans", _per_text(seed_spans, _SPANS))
     marked, discovered = with_findings(seeded, _discoveries(docs, min_confidence))

@@ -146,7 +146,8 @@ def with_quality(
 
     A null or empty text has no words and is not kept. Stop words of all listed languages count,
     and a document whose ``lang`` names another language is not judged by them. Texts of any length
-    are read whole, repeated rows are each judged, and columns with the new names are replaced.
+    are read whole, repeated rows are each judged, an empty table stays empty, and columns with the
+    new names are replaced.
     """
     return with_fields_of(docs, _assessment(docs, thresholds, stop_words))
 
@@ -156,7 +157,11 @@ def keep_good(
     thresholds: Sequence[Threshold] = THRESHOLDS,
     stop_words: Mapping[str, Sequence[str]] = STOP_WORDS,
 ) -> DataFrame:
-    """The rows that :func:`with_quality` keeps, with their columns unchanged."""
+    """The rows that :func:`with_quality` keeps, with their columns unchanged whatever their names.
+
+    Null and empty texts go. Long texts are read whole, repeated rows and null ids are judged like any
+    other, and an empty table stays empty.
+    """
     return docs.where(_assessment(docs, thresholds, stop_words)["kept"])
 
 

@@ -91,7 +91,7 @@ def with_secrets(
     Finding the spans shuffles no text, however many there are.
 
     Null and empty texts have no spans, and long ones are read whole. Every row stays, also with a
-    null or repeated id, and a column ``spans`` is replaced.
+    null or repeated id. An empty table stays empty, and a column ``spans`` is replaced.
     """
     use_small_batches(docs.sparkSession)
     queries = {number: query for number, rule in enumerate(rules) if (query := trigram_query(rule.pattern))}

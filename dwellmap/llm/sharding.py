@@ -57,8 +57,8 @@ def with_shard(
     """Add each document's ``slot`` and ``shard``, without a shuffle.
 
     The key is by default ``doc_id``, so that a hot source or a group of copies spreads over all
-    shards; where it is null, the text is used. Repeated rows all stay and share a shard, as do
-    null keys. An empty table stays empty, and columns with the new names are replaced.
+    shards; where it is null, the whole text is used, however long. Repeated rows all stay and share a
+    shard, as do null keys. An empty table stays empty, and columns with the new names are replaced.
     """
     if key is None:
         key = F.struct(F.col("doc_id").cast("bigint"), F.when(F.isnull("doc_id"), F.col("text")))

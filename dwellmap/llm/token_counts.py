@@ -109,7 +109,8 @@ def with_token_counts(docs: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
 
     Words lie between ASCII white space, and each ASCII punctuation mark is a word. One that the
     vocabulary cannot spell is unknown and counts as one token; there is no limit to its length.
-    Null and empty texts count 0. Every row stays, and columns with the new names are replaced.
+    Null and empty texts count 0. Every row stays, an empty table stays empty, and columns with the new
+    names are replaced.
     """
     use_small_batches(docs.sparkSession)
     counter = PieceCounter(vocabulary)

@@ -4,7 +4,9 @@ import random
 import re
 import time
 from hashlib import sha256
+from math import prod
 
+from dwellmap.llm import personal_data
 from dwellmap.llm.corpus import read_documents
 from dwellmap.llm.identifiers import KINDS, mentions, seed_spans
 from dwellmap.llm.personal_data import personal_data_findings, redact_personal_data, with_personal_data
@@ -87,3 +89,36 @@ def test_sample_has_only_its_seeds_because_their_contexts_are_random(spark, smal
 
     texts = read_documents(spark, small_dir).select("doc_id", "text").collect()
     assert_rows(personal_data_findings(spark, small_dir), [summary(*row) for row in texts])
+
+
+def plain_bootstrap(edges, seeds, min_confidence):
+    """Trusted patterns and known values, each with ``(confidence, kind)``, and the number of passes."""
+    known, passes = {value: (1.0, kind) for value, kind in seeds.items()}, 0
+    while passes := passes + 1:
+        trusted, learned = {}, {}
+        for pattern in {pattern for pattern, _ in edges}:
+            own = [known.get(value, (0, None)) for other, value in edges if other == pattern]
+            n_values = len(own) + personal_data.DOUBT
+            best = max((round(sum(c for c, of in own if of == kind) / n_values, 6), kind) for kind in KINDS)
+            trusted |= {pattern: best} if best[0] >= min_confidence else {}
+        for value in {value for _, value in edges} - known.keys():
+            own = [trusted.get(pattern) for pattern, other in edges if other == value]
+            if len(vouching := list(filter(None, own))) >= personal_data.MIN_TRUSTED_SHARE * len(own):
+                learned[value] = round(1 - prod(1 - c for c, _ in vouching), 6), max(vouching)[1]
+        if not learned:
+            return trusted, known, passes
+        known |= learned
+
+
+def test_scores_equal_those_of_a_plain_iteration_on_a_random_graph(spark):
+    rng = random.Random(3)
+    edges = {(f"p{(value + rng.randrange(-12, 13)) // 10}", value) for value in range(300) for _ in range(2)}
+    seeds = {value: KINDS[value // 80] for value in range(300) if value % 80 < 25}
+    rows = [([pattern], value, seeds.get(value)) for pattern, value in edges] * 2
+    found = spark.createDataFrame(rows, "patterns array<string>, value bigint, kind string")
+    *expected, passes = plain_bootstrap(edges, seeds, 0.2)
+    assert passes > 2 and len(seeds) < len(expected[1]) < 300
+    for table, plain in zip(personal_data.bootstrap(found, 0.2), expected):
+        scored = {row[0]: row for row in table.collect()}
+        assert {key: row.kind for key, row in scored.items()} == {key: best[1] for key, best in plain.items()}
+        assert all(abs(row.confidence - plain[key][0]) < 1e-5 for key, row in scored.items())

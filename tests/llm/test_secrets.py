@@ -87,10 +87,14 @@ def test_empty_tables_and_rules_that_all_scan_fully(spark):
 
 
 def test_sample_findings_match_a_plain_scan(spark, small_dir):
-    plain = [RULES[0], SecretRule("access", "AKIA[A-Z0-9]+", 0, 20), SecretRule("hex", "[0-9a-f]+", 0, 24)]
+    assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    plain = [("assign", assign, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
 
     def summary(doc_id, text):
-        spans = [list(rule.spans(text)) for rule in plain]
+        spans = [
+            [(kind, *found.span()) for found in re.finditer(pattern, text) if len(found[1]) >= shortest]
+            for kind, pattern, shortest in plain
+        ]
         listed = ",".join("{}:{}:{}".format(*span) for span in sorted(sum(spans, []), key=lambda s: s[1]))
         return doc_id, *map(len, spans), sha256(listed.encode()).hexdigest(), listed
 

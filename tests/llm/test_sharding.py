@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 
@@ -17,6 +18,18 @@ def test_shards_own_equally_many_slots(n_shards, size):
     assert len(owned) == n_shards and max(owned.values()) - min(owned.values()) <= 1
 
 
+@pytest.mark.parametrize(("shards", "size"), [([0], 2), ([3, 1, 9], 7), (range(10), 211)])
+def test_the_table_is_filled_as_by_plain_turns(shards, size):
+    table, wishes = [None] * size, {}
+    for shard in sorted(shards):
+        number = int(sha256(str(shard).encode()).hexdigest(), 16)
+        wishes[shard] = [(number + n * (number // size % (size - 1) + 1)) % size for n in range(size)]
+        assert sorted(wishes[shard]) == list(range(size))
+    for shard in (sorted(shards) * size)[:size]:
+        table[[slot for slot in wishes[shard] if table[slot] is None][0]] = shard
+    assert fill_table(shards, size) == table
+
+
 def test_removing_a_shard_moves_few_other_slots():
     before, after = fill_table(range(64)), fill_table([shard for shard in range(64) if shard != 17])
     assert sum(old not in (17, new) for old, new in zip(before, after)) < 0.02 * len(before)
