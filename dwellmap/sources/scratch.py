@@ -2,9 +2,10 @@
 
 import logging
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from urllib.parse import urlsplit
 from uuid import uuid4
 
@@ -17,7 +18,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 logger = logging.getLogger(__name__)
 
-_scope: ContextVar[str | None] = ContextVar("scratch scope", default=None)
+_scope: ContextVar[Callable[[SparkSession], str]] = ContextVar("scratch scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,7 +40,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that does not exist yet, and lasts as long as the open scope."""
-    return f"{_scope.get() or shared_folder(spark)}/{name}-{uuid4().hex}"
+    return f"{_scope.get(shared_folder)(spark)}/{name}-{uuid4().hex}"
 
 
 @contextmanager
@@ -47,14 +48,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give a block a new scratch folder of its own, and remove that when the block ends.
 
     A result that is to outlast the block must be written to a path that was chosen before it.
+    A block that asks for no scratch path needs no shared folder.
     """
-    folder = scratch_path(spark, "scope")
-    token = _scope.set(folder)
+    outer = _scope.get(shared_folder)
+    folder = cache(lambda: f"{outer(spark)}/scope-{uuid4().hex}")
+    token = _scope.set(lambda _: folder())
     try:
         yield
     finally:
         _scope.reset(token)
-        FileSystem(spark).discard(folder)
+        if folder.cache_info().currsize:
+            FileSystem(spark).discard(folder())
 
 
 def output_path(spark: SparkSession, output: str | None, name: str) -> str:

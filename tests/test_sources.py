@@ -123,3 +123,8 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
         kept = scratch.written(spark.read.parquet(str(inner)), result)
         raise RuntimeError("stopped on purpose")
     assert not inner.parent.exists() and (before.count(), kept.count()) == (1, 2)
+
+
+def test_an_unused_scope_asks_nothing_of_the_session():
+    with scratch.scratch_scope(SimpleNamespace()):
+        pass
