@@ -28,6 +28,9 @@ from dwellmap.sources.scratch import written
 TOKENIZER_A = "byte_bpe_50k.json"
 TOKENIZER_B = "piece_bpe_32k.model"
 
+# The text that shares one memo. Its working arrays take some 40 MB; more would hardly be faster.
+_SLICE_BYTES = 512 * 1024
+
 _ALIGNMENT = ("a_ids", "b_ids", "a_ends", "b_ends")
 _OUTLINE = "struct<n_a: bigint, n_b: bigint, n_groups: bigint, groups_sha256: string, links: array<bigint>>"
 
@@ -126,7 +129,7 @@ def with_alignment(docs: DataFrame, a_path: str | Path, b_path: str | Path) -> D
 
     @F.arrow_udf(", ".join(f"{name} array<int>" for name in _ALIGNMENT))
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (aligner.align(texts[rows]) for texts in batches for rows in slices(texts))
+        return (aligner.align(texts[rows]) for texts in batches for rows in slices(texts, _SLICE_BYTES))
 
     text = F.coalesce(F.try_validate_utf8(F.col("text").cast("string")), F.lit(""))
     return docs.withColumn("alignment", align(text))

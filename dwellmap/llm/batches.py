@@ -43,10 +43,10 @@ def as_lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a column into runs of rows with about ``SLICE_BYTES``; no text is ever cut."""
+def slices(texts: pa.Array, n_bytes: int | None = None) -> Iterator[slice]:
+    """Cut a column into runs of rows with about ``n_bytes`` or ``SLICE_BYTES``; no text is ever cut."""
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
-    cuts = np.unique(starts // SLICE_BYTES, return_index=True)[1]
+    cuts = np.unique(starts // (n_bytes or SLICE_BYTES), return_index=True)[1]
     return (slice(low, high) for low, high in pairwise([*cuts.tolist(), len(texts)]))
 
 
