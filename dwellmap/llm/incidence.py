@@ -1,6 +1,8 @@
 """The document by n-gram incidence matrix inside a task: its rows, its blocks and their products."""
 
+from collections.abc import Iterator
 from fractions import Fraction
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,12 @@ from dwellmap.llm.batches import (
 # Columns that many rows share are multiplied as dense panels of this width.
 _PANEL = 1024
 
+# Narrow rows add up lines of a dense stripe of the other block. These bound a stripe's rows and cells,
+# and the cells that are added in one step.
+_STRIPE_ROWS = 4096
+_STRIPE_CELLS = 2**22
+_STEP_CELLS = 2**21
+
 
 def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
     """The sorted, distinct hashes of each text's word ``n``-grams; fewer words make a single shingle."""
@@ -125,3 +133,55 @@ def lowest_reachable(linked: np.ndarray, left: np.ndarray, right: np.ndarray) ->
         left[rows] = right[columns] = min(left[rows].min(), right[columns].min())
         open_rows &= ~rows
     return left, right
+
+
+def _narrow_product(
+    sets: pa.ListArray, left: np.ndarray, right: np.ndarray, dtype: np.dtype
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The product of two choices of non-empty sets in bounded pieces: rows of each, and their overlaps."""
+    lengths = sets.value_lengths().to_numpy()
+    starts = offsets_of(lengths)
+    columns, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    by_length = [(n, left[lengths[left] == n]) for n in np.unique(lengths[left]).tolist()]
+    fitting = max(_STRIPE_CELLS // len(columns), isqrt(_STRIPE_CELLS // int(lengths.max())), 1)
+    width = min(fitting, _STRIPE_ROWS)
+    for stripe in (right[low : low + width] for low in range(0, len(right), width)):
+        held, lines = np.unique(codes[ranges(starts[stripe], lengths[stripe])], return_inverse=True)
+        dense = np.zeros((len(held) + 1, len(stripe)), dtype)
+        dense[lines, owners_of(offsets_of(lengths[stripe]))] = 1
+        line_of = np.full(len(columns), len(held))
+        line_of[held] = np.arange(len(held))
+        for length, alike in by_length:
+            height = 1 + _STEP_CELLS // (max(length, 8) * len(stripe))
+            for rows in (alike[low : low + height] for low in range(0, len(alike), height)):
+                wanted = line_of[codes[starts[rows] + np.arange(length)[:, None]]]
+                yield rows, stripe, dense[wanted].sum(axis=0, dtype=dtype)
+
+
+def pairs_sharing_enough(
+    sets: pa.ListArray, left: np.ndarray, right: np.ndarray, needs: np.ndarray, worth: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of rows whose ``needs`` add up to more than 0 and at most ``worth`` per shared column.
+
+    Pairs are sifted in the narrowest integers that fit, and those that remain are checked exactly.
+    """
+    floors = needs // worth
+    largest = max(np.abs(floors).max(), sets.value_lengths().to_numpy().max())
+    dtype = np.min_scalar_type(-2 * int(largest) - 1)
+    floors = floors.astype(dtype)
+    for rows, stripe, shared in _narrow_product(sets, left, right, dtype):
+        cells = np.flatnonzero((shared >= floors[rows, None] + floors[stripe]) & (shared > 0))
+        ones, others = rows[cells // len(stripe)], stripe[cells % len(stripe)]
+        needed = needs[ones] + needs[others]
+        enough = (needed > 0) & (needed <= worth * shared.ravel()[cells].astype(np.int64))
+        if enough.any():
+            yield ones[enough], others[enough]
+
+
+def unite(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> None:
+    """Add edges to a forest in which every place points straight at the lowest that it is connected to."""
+    while (apart := roots[ones] != roots[others]).any():
+        ones, others = roots[ones[apart]], roots[others[apart]]
+        np.minimum.at(roots, np.maximum(ones, others), np.minimum(ones, others))
+        while ((above := roots[roots]) != roots).any():
+            roots[:] = above

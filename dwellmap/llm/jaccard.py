@@ -9,8 +9,8 @@ bounds that follow from the sets' sizes discard most of it unseen, and none of t
 * Two sizes fix the overlap that a link needs, and both rows must have that many columns left from
   the rarest one they share. This parts documents that only have a long passage in common.
 
-Equal sets are one row, and the core of a crowd of near copies is known to link without a product.
-Where only the components are wanted, that core takes in all that link to the most typical copy.
+Equal sets are one row, and inside a crowd of near copies only the differences to its centre are
+multiplied, as :mod:`dwellmap.llm.crowds` describes.
 Blocks are bounded, and a tile of two blocks returns a link count and one edge per row, never its
 pairs. N-grams are compared by 64-bit hashes.
 """
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from dwellmap.llm.batches import slices
 from dwellmap.llm.corpus import read_documents, row_key, use_small_batches, whole_text, with_findings
+from dwellmap.llm.crowds import crowd_links, crowd_members
 from dwellmap.llm.incidence import column_blocks, lone_entries, lowest_reachable, shingle_sets, similar
 from dwellmap.operators.graph import connected_components
 from dwellmap.sources.scratch import written
@@ -142,53 +143,32 @@ def _prefixes(matrix: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _core_rows(
-    matrix: DataFrame, prefixes: DataFrame, threshold: Fraction, block_rows: int, all_linked: bool
-) -> DataFrame:
-    """The ``row``, ``copies`` and ``core`` of the rows that lie close to the centre of their crowd.
-
-    The centre is the columns that most of a crowd have. Jaccard distance obeys the triangle
-    inequality, so the rows within half the allowed distance of it are ``all_linked`` with each
-    other. A core that need only be connected is twice as wide: the nearest row becomes its centre.
-    """
-    led = prefixes.groupBy("leader").agg(F.count("*").alias("n_rows"))
+def _crowds(
+    matrix: DataFrame, prefixes: DataFrame, threshold: Fraction, block_rows: int, count_links: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The ``crowd`` of each ``row`` in one, and what :func:`_multiply_tiles` would find inside the crowds."""
+    leaders = prefixes.select("row", "leader")
+    led = leaders.groupBy("leader").agg(F.count("*").alias("n_rows"))
     crowds = written(led.where(F.col("n_rows") > _CROWD_SHARE * block_rows))
     if crowds.isEmpty():
-        return matrix.select("row", "copies", F.lit(None).cast("bigint").alias("core")).limit(0)
-    crowded = prefixes.select("row", "leader").join(crowds, "leader")
-    members = written(matrix.join(crowded.hint("shuffle_hash"), "row"))
-    entries = members.withColumn("column", F.explode("columns"))
-    usual = entries.groupBy("leader", "n_rows", "column").count().where(2 * F.col("count") > F.col("n_rows"))
-    centres = written(usual.groupBy("leader").agg(F.collect_list("column").alias("centre")))
-    shared, sizes = F.size(F.array_intersect("columns", "centre")), F.size("columns") + F.size("centre")
-    if not all_linked:
-        rated = members.join(centres, "leader").select("leader", F.struct(shared / sizes, "row").alias("fit"))
-        nearest = written(rated.groupBy("leader").agg(F.max("fit").alias("fit")).select("fit.row"))
-        centres = written(members.join(nearest, "row").select("leader", F.col("columns").alias("centre")))
-    similarity = (1 + threshold) / 2 if all_linked else threshold
-    close = shared >= _needed_overlap(sizes, similarity / (1 + similarity))
-    core = members.join(centres, "leader").where(close)
-    return written(core.select("row", "copies", F.col("leader").alias("core")))
-
-
-def _core_links(cores: DataFrame) -> DataFrame:
-    """What :func:`_multiply_tiles` would return for the tiles inside the cores."""
-    totals = written(cores.groupBy("core").agg(F.min("row").alias("root"), F.sum("copies").alias("total")))
-    n_links = (F.col("total") - F.col("copies")).alias("n_links")
-    return cores.join(totals, "core").select("row", "root", n_links).where(F.col("n_links") > 0)
-
-
-def _probes(prefixes: DataFrame, cores: DataFrame, block_rows: int) -> DataFrame:
+        nobody = leaders.limit(0)
+        return nobody.toDF("row", "crowd"), nobody.toDF("row", "root").withColumn("n_links", F.lit(0))
+    members = crowd_members(matrix, leaders, crowds, threshold)
+    return members.select("row", "crowd"), crowd_links(members, threshold, block_rows, count_links)
+
+
+def _probes(prefixes: DataFrame, crowded: DataFrame, block_rows: int) -> DataFrame:
     """Each prefix ``column`` of each ``row``, with the row's ``family`` and that one's ``n_blocks``.
 
-    A family is the rows of one leader inside its core, or those outside.
+    A family is a crowd, or the rows of one leader that are in none.
     """
-    rows = prefixes.join(cores, "row", "left").withColumn("family", F.xxhash64("leader", "core"))
+    family = F.xxhash64(F.coalesce("crowd", "leader"), F.isnull("crowd"))
+    rows = prefixes.join(crowded, "row", "left").withColumn("family", family)
     full_blocks = F.sum(F.greatest("size", F.lit(_ROW_ENTRIES))) / (_ROW_ENTRIES * block_rows)
     n_blocks = F.ceil(F.greatest(full_blocks, F.least(full_blocks / _CROWD_SHARE, F.lit(_MAX_FINE_BLOCKS))))
     families = written(rows.groupBy("family").agg(n_blocks.alias("n_blocks")))
     placed = rows.join(families, "family")
-    return written(placed.select("row", "size", "core", "family", "n_blocks", F.inline("probes")))
+    return written(placed.select("row", "size", "crowd", "family", "n_blocks", F.inline("probes")))
 
 
 def _tile_members(probes: DataFrame, threshold: Fraction) -> DataFrame:
@@ -205,7 +185,7 @@ def _tile_members(probes: DataFrame, threshold: Fraction) -> DataFrame:
     return (
         probes.join(holders, "column")
         .where((F.col("largest") >= smallest_partner) & (F.least("reach", "other_reach") >= needed))
-        .where((F.col("other") != F.col("family")) | (F.isnull("core") & (F.col("n_rows") > 1)))
+        .where((F.col("other") != F.col("family")) | (F.isnull("crowd") & (F.col("n_rows") > 1)))
         .select("row", "family", "n_blocks", "other", "other_blocks")
         .distinct()
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
@@ -263,10 +243,10 @@ def _grouped_rows(docs: DataFrame, n: int, threshold: float, block_rows: int, co
 
     matrix = written(_matrix(docs, rows, sets, n, exact))
     prefixes = written(_prefixes(matrix, exact))
-    cores = _core_rows(matrix, prefixes, exact, block_rows, all_linked=count_links)
-    members = _tile_members(_probes(prefixes, cores, block_rows), exact)
+    crowded, inner_links = _crowds(matrix, prefixes, exact, block_rows, count_links)
+    members = _tile_members(_probes(prefixes, crowded, block_rows), exact)
     products = _multiply_tiles(matrix.join(members.hint("shuffle_hash"), "row"), exact)
-    links = written(products.union(_core_links(cores)))
+    links = written(products.union(inner_links))
     classes = _classes(sets, links)
     return rows.join(written(classes if count_links else classes.drop("n_links")), "fingerprint")
 

@@ -4,11 +4,12 @@ import random
 from fractions import Fraction
 from unittest.mock import Mock
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from dwellmap.llm import jaccard
-from dwellmap.llm.incidence import overlaps
+from dwellmap.llm import crowds, incidence, jaccard
+from dwellmap.llm.incidence import overlaps, pairs_sharing_enough, unite
 from dwellmap.llm.jaccard import drop_near_duplicates, near_duplicate_classes, similarity_classes
 from tests.llm.support import assert_extras_survive, documents, odd_rows, prose, split, stated_rows
 from tests.support.results import assert_rows
@@ -38,6 +39,43 @@ def edited(rng, text, n_edits):
     return " ".join(words)
 
 
+def reworded(rng, text, n_words, mark):
+    words = text.split()
+    for place in rng.sample(range(len(words)), n_words):
+        words[place] = f"{mark}at{place}"
+    return " ".join(words)
+
+
+@pytest.fixture
+def products(monkeypatch):
+    """Watches what is multiplied: whole sets, and the differences inside crowds."""
+    watchers = [Mock(wraps=module._multiply_tiles) for module in (jaccard, crowds)]
+    for module, watcher in zip((jaccard, crowds), watchers):
+        monkeypatch.setattr(module, "_multiply_tiles", watcher)
+    return watchers
+
+
+@pytest.mark.parametrize(("n_columns", "longest"), [(30, 12), (400, 300)])
+def test_narrow_product_finds_the_pairs_that_share_enough(monkeypatch, n_columns, longest):
+    monkeypatch.setattr(incidence, "_STRIPE_CELLS", 600)
+    monkeypatch.setattr(incidence, "_STEP_CELLS", 300)
+    rng = random.Random(longest)
+    sets = [set(rng.sample(range(n_columns), rng.randint(1, longest))) for _ in range(120)]
+    needs = np.array([rng.randint(-longest, 2 * longest) for _ in sets])
+    left, right = np.arange(70), np.arange(50, 120)
+    pieces = pairs_sharing_enough(pa.array(map(list, sets)), left, right, needs, 7)
+    expected = [(a, b) for a in left for b in right if 0 < needs[a] + needs[b] <= 7 * len(sets[a] & sets[b])]
+    assert sorted(pair for piece in pieces for pair in zip(*piece)) == expected
+
+
+def test_edges_added_in_pieces_give_the_lowest_place_of_each_chain():
+    chains = np.random.default_rng(0).permutation(300).reshape(3, 100)
+    roots = np.arange(300)
+    for step in range(4):
+        unite(roots, chains[:, step:-1:4].ravel(), chains[:, step + 1 :: 4].ravel())
+    assert (roots[chains] == chains.min(axis=1, keepdims=True)).all()
+
+
 def test_sparse_and_dense_columns_add_up_to_the_overlaps():
     rng = random.Random(0)
     rows = [set(rng.sample(range(1500), 700)) | set(rng.sample(range(2000, 9000), 300)) for _ in range(50)]
@@ -59,26 +97,47 @@ def test_classes_and_links_match_all_pairs(spark, n, threshold, block_rows):
     assert_rows(found, all_pairs(rows, n, Fraction(threshold)))
 
 
-def test_crowds_of_copies_near_copies_and_one_long_passage_need_no_product(spark, monkeypatch):
+def test_crowds_of_copies_near_copies_and_one_long_passage_need_no_product(spark, products):
     """The 20,000 near copies alone make 200 million pairs."""
-    multiply = Mock(wraps=jaccard._multiply_tiles)
-    monkeypatch.setattr(jaccard, "_multiply_tiles", multiply)
+    whole, narrow = products
     page, notice, passage = (prose(seed, 60) for seed in range(3))
     rows = [(i, f"{page} visitor{i}" if i % 3 else notice) for i in range(30_000)]
     rows += [(i, f"{passage} {prose(i, 10)}") for i in range(30_000, 30_500)]
     found = similarity_classes(documents(spark, rows)).groupBy("component_id", "n_links").count()
     alone = [(i, 0, 1) for i in range(30_000, 30_500)]
     assert_rows(found, [(0, 9_999, 10_000), (1, 19_999, 20_000), *alone])
-    assert multiply.call_args.args[0].isEmpty()
+    assert whole.call_args.args[0].isEmpty() and not narrow.called
 
 
-def test_dropping_copies_that_link_only_to_their_original_needs_no_product(spark, monkeypatch):
-    multiply = Mock(wraps=jaccard._multiply_tiles)
-    monkeypatch.setattr(jaccard, "_multiply_tiles", multiply)
+def test_dropping_copies_that_link_only_to_their_original_needs_no_product(spark, products):
+    whole, narrow = products
     page = prose(0, 100)
     rows = [(5000, page), *((i, f"{page} visitor{i} {prose(i + 1, 19)}") for i in range(3000))]
     assert_rows(drop_near_duplicates(documents(spark, rows)).select("doc_id"), [(0,)])
-    assert multiply.call_args.args[0].isEmpty()
+    assert whole.call_args.args[0].isEmpty() and not narrow.called
+
+
+def test_copies_with_three_words_changed_multiply_only_their_differences(spark, products):
+    whole, narrow = products
+    rng, page = random.Random(0), prose(0, 200)
+    rows = [(i, reworded(rng, page, 3, f"copy{i}")) for i in range(400)]
+    found = similarity_classes(documents(spark, rows), 4, 0.85, block_rows=64)
+    expected = list(all_pairs(rows, 4, Fraction("0.85")))
+    assert_rows(found, expected)
+    assert any(n_links for *_, n_links in expected)
+    assert whole.call_args.args[0].isEmpty()
+    assert narrow.call_args.args[0].where("size(shared) > 12").isEmpty()
+
+
+def test_rows_with_the_same_shared_differences_are_multiplied_once(spark, products):
+    """A page and its two editions, each copy with a word of its own, and every tenth one twice."""
+    page = prose(0, 100)
+    editions = [page, page, page, f"{page} {prose(1, 14)}", f"{prose(2, 14)} {page}"]
+    rows = [(i, f"{editions[i % 5]} visitor{i}") for i in range(200)]
+    rows += [(1000 + i, text) for i, text in rows[3::10]]
+    found = similarity_classes(documents(spark, rows), block_rows=64)
+    assert_rows(found, all_pairs(rows, 5, Fraction("0.8")))
+    assert products[1].call_args.args[0].count() == 2
 
 
 def test_the_rows_that_stay_of_drifting_crowds_are_those_of_all_pairs(spark):
