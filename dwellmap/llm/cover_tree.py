@@ -2,15 +2,20 @@
 one tile of queries and data (Curtin and Ram, 2014).
 """
 
+from io import BytesIO
+
 import numpy as np
 
-from dwellmap.llm.batches import ranges
+from dwellmap.llm.batches import offsets_of, ranges
 
 LEAF_SIZE = 256
 
 # A child's covering radius is at most its parent's over this.
 _BASE = 1.3
 
+# So many points of a node are asked whether a child could hold them together with another.
+_WITNESSES = 16
+
 # Data points scored at once, after which the other leaves meet the improved bound.
 _POINTS_PER_STEP = 2048
 
@@ -26,11 +31,18 @@ class CoverTree:
 
     A node's centre is its first point and also its first child's (nesting), its points lie within
     its ``radius`` (covering), and its children's centres are further apart than their radii
-    (separation). Small nodes and nodes of equal points are leaves. ``order`` tells where each point
-    stood in the input.
+    (separation). Small nodes and nodes of equal points are leaves. So are nodes that would fall apart
+    into single points, because bounding a point costs as much as scoring it. A tree of queries also
+    holds their ``floors``: kth scores that they have reached elsewhere.
     """
 
-    def __init__(self, ids: np.ndarray, points: np.ndarray, leaf_size: int = LEAF_SIZE) -> None:
+    def __init__(
+        self,
+        ids: np.ndarray,
+        points: np.ndarray,
+        leaf_size: int = LEAF_SIZE,
+        floors: np.ndarray | int = NO_SCORE,
+    ) -> None:
         order, real = np.arange(len(points)), points.astype(np.float64)
         spans, radii, families = [(0, len(points))], [], []
         for start, size in spans:
@@ -38,7 +50,7 @@ class CoverTree:
             shifted = real[members] - real[members[0]]
             radii.append(np.linalg.norm(shifted, axis=1).max())
             sizes = np.zeros(0, np.int64)
-            if size > leaf_size and radii[-1] > 0:
+            if size > leaf_size and radii[-1] > 0 and _has_company(shifted, radii[-1] / _BASE):
                 child = _net(shifted, radii[-1] / _BASE)
                 members[:] = members[np.argsort(child, kind="stable")]
                 sizes = np.bincount(child // 2)
@@ -49,7 +61,22 @@ class CoverTree:
         self.first_child, self.n_children = np.array(families).T
         self.radius = np.array(radii)
         self.centre = real[order[self.start]]
-        self.order = order
+        self.floors = np.broadcast_to(floors, len(ids))[order]
+
+    def to_bytes(self) -> bytes:
+        """The tree's arrays, with the points in the narrowest integers that hold them."""
+        narrowest = np.min_scalar_type(min(int(self.points.min()), -1 - int(self.points.max())))
+        arrays = {name: values for name, values in vars(self).items() if name != "centre"}
+        np.savez(stored := BytesIO(), **arrays | {"points": self.points.astype(narrowest)})
+        return stored.getvalue()
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> "CoverTree":
+        """The tree that :meth:`to_bytes` was called on."""
+        tree = cls.__new__(cls)
+        vars(tree).update(np.load(BytesIO(stored)))
+        tree.centre = tree.points[tree.start].astype(np.float64)
+        return tree
 
     def children(self, nodes: np.ndarray | list[int]) -> np.ndarray:
         """The children of all these nodes."""
@@ -60,6 +87,14 @@ class CoverTree:
         return ranges(self.start[nodes], self.size[nodes])
 
 
+def _has_company(points: np.ndarray, radius: float) -> bool:
+    """Whether at least a quarter of some evenly chosen points have another within the radius."""
+    squares = np.einsum("ij,ij->i", points, points)
+    asked = slice(None, None, 1 + len(points) // _WITNESSES)
+    near = squares[asked, None] + squares - 2 * (points[asked] @ points.T) <= radius**2
+    return (near.sum(axis=1) > 1).mean() >= 1 / 4
+
+
 def _net(points: np.ndarray, radius: float, max_centres: float = np.inf) -> np.ndarray:
     """Make the farthest point a centre until all are covered; the first centre is at the origin.
 
@@ -96,17 +131,15 @@ class DualTreeSearch:
 
     Points are integers, so scores are exact. Ties go to the smaller id, a query is no match for its
     own id, and places that stay empty have ``NO_SCORE``. ``n_scored`` counts the products taken.
-    ``floors`` are kth scores that the queries have reached elsewhere; lower ones are left out.
+    Scores below a query's floor are left out.
     """
 
-    def __init__(
-        self, queries: CoverTree, data: CoverTree, k: int, floors: np.ndarray | int = NO_SCORE
-    ) -> None:
+    def __init__(self, queries: CoverTree, data: CoverTree, k: int) -> None:
         self._queries, self._data, self._k = queries, data, k
         self.scores = np.full((len(queries.ids), k), NO_SCORE)
         self.ids = np.zeros_like(self.scores)
         self.n_scored = 0
-        self._kth_at_least = np.full(len(queries.ids), floors)
+        self._kth_at_least = queries.floors.copy()
         largest = np.prod([np.linalg.norm(tree.centre[0]) + tree.radius[0] for tree in (queries, data)])
         self._exact_type = np.float64 if largest < 2**52 else np.int64
         self._may_overflow = largest >= 2**62
@@ -166,13 +199,15 @@ class DualTreeSearch:
                 pending.append((group, nodes[now:]))
 
     def _keep_best(self, group_rows: np.ndarray, rows: np.ndarray) -> None:
-        """Leaves of equal points can be large, so their queries are scored a few at a time."""
-        n_steps = 1 + len(group_rows) * len(rows) // (2 * LEAF_SIZE * _POINTS_PER_STEP)
-        for asking in np.array_split(group_rows, n_steps):
-            scores = self._products(asking, rows)
-            useful = (scores >= self._kth_at_least[asking, None]).any(axis=0)
-            scores = np.hstack((self.scores[asking], scores[:, useful]))
-            ids = np.hstack((self.ids[asking], np.tile(self._data.ids[rows[useful]], (len(asking), 1))))
-            best = np.lexsort((ids, -scores))[:, : self._k]
-            self.scores[asking], self.ids[asking] = (np.take_along_axis(of, best, 1) for of in (scores, ids))
+        """Leaves can be large, so their queries are scored a few at a time."""
+        n_steps = 1 + len(group_rows) * len(rows) // (LEAF_SIZE * _POINTS_PER_STEP)
+        for asking in np.array_split(group_rows, min(n_steps, len(group_rows))):
+            products = self._products(asking, rows)
+            useful = np.flatnonzero(products >= self._kth_at_least[asking, None])
+            owners = np.concatenate((np.repeat(np.arange(len(asking)), self._k), useful // len(rows)))
+            scores = np.append(self.scores[asking], products.ravel()[useful])
+            ids = np.append(self.ids[asking], self._data.ids[rows[useful % len(rows)]])
+            starts = offsets_of(np.bincount(owners))[:-1]
+            best = np.lexsort((ids, -scores, owners))[starts[:, None] + np.arange(self._k)]
+            self.scores[asking], self.ids[asking] = scores[best], ids[best]
             self._kth_at_least[asking] = np.maximum(self._kth_at_least[asking], self.scores[asking, -1])

@@ -6,7 +6,8 @@ every query a kth score. Pairs of nodes that cannot reach the worst such score o
 pruned before any of their rows is shuffled, and the search descends into the others tile by tile.
 
 Large nodes are hashed into blocks of bounded size, so a vector that fills a third of the table is
-spread like any other. A tile returns at most ``k`` rows per query and Spark ranks those.
+spread like any other. Each block's tree is built once and travels to its tiles as one compact row.
+A tile returns at most ``k`` rows per query and Spark ranks those.
 """
 
 from collections.abc import Callable
@@ -27,7 +28,7 @@ from dwellmap.llm.cover_tree import (
     separated_centres,
 )
 from dwellmap.operators.ranking import top_n
-from dwellmap.sources.scratch import written
+from dwellmap.sources.scratch import checkpointed, written
 
 # Components in a block: 16 MB as integers, or 32,768 vectors of 64 dimensions.
 BLOCK_VALUES = 2**21
@@ -39,6 +40,9 @@ MAX_TOP_NODES = 1024
 # The radii are measured on all rows, so the choice affects the work and never the result.
 SAMPLE_PER_NODE = 32
 
+_TASKS_PER_CORE = 16
+_MATCH = "query_id bigint, vec_id bigint, score bigint"
+
 
 @dataclass(frozen=True)
 class TopLevel:
@@ -112,66 +116,76 @@ def unpruned_pairs(queries: TopLevel, data: TopLevel) -> np.ndarray:
     return pairs
 
 
-def _tile_search(k: int, width: int, leaf_size: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """What a task does with one tile. It holds only plain values, so executors need no other module."""
+def _block(sizes: np.ndarray, block_rows: int, of: str | None) -> Column:
+    """The block that a column's value falls into, or else every block, if each ``node`` has so many rows."""
+    count = F.lit(1 + sizes // block_rows)[F.col("node")]
+    return F.pmod(F.xxhash64(of), count) if of else F.explode(F.sequence(F.lit(0), count - 1))
+
 
-    def tree_of(table: pa.Table) -> CoverTree:
+def block_trees(rows: DataFrame, block: str, width: int, leaf_size: int) -> DataFrame:
+    """One row per ``node`` and block, which holds the block's whole ``tree``."""
+
+    def build(table: pa.Table) -> pa.Table:
+        floors = table["floor"].to_numpy() if "floor" in table.column_names else NO_SCORE
         points = _points(table["vector"].combine_chunks(), width)
-        return CoverTree(table["vec_id"].to_numpy(), points, leaf_size)
+        tree = CoverTree(table["vec_id"].to_numpy(), points, leaf_size, floors)
+        return table.select(["node", block]).slice(0, 1).append_column("tree", pa.array([tree.to_bytes()]))
+
+    return rows.groupBy("node", block).applyInArrow(build, f"node int, {block} bigint, tree binary")
+
+
+def _tile_search(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """What a task does with one tile. It holds only plain values, so executors need no other module."""
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
         columns = [np.zeros(0, np.int64)] * 3
         if asking.num_rows and offered.num_rows:
-            tree = tree_of(asking)
-            best = DualTreeSearch(tree, tree_of(offered), k, asking["floor"].to_numpy()[tree.order])
+            queries, data = (CoverTree.from_bytes(side["tree"][0].as_py()) for side in (asking, offered))
+            best = DualTreeSearch(queries, data, k)
             filled = np.nonzero(best.scores != NO_SCORE)
-            columns = [tree.ids[filled[0]], best.ids[filled], best.scores[filled]]
+            columns = [queries.ids[filled[0]], best.ids[filled], best.scores[filled]]
         return pa.table(columns, ["query_id", "vec_id", "score"])
 
     return search
 
 
-@dataclass(frozen=True)
 class _TileSearch:
     """Carries the search on below pairs of top nodes, in tiles of about ``block_rows`` on each side."""
 
-    k: int
-    width: int
-    block_rows: int
-    leaf_size: int
+    def __init__(self, data: TopLevel, k: int, block_rows: int, leaf_size: int) -> None:
+        self.data, self.k, self._block_rows, self._leaf_size = data, k, block_rows, leaf_size
+        self._data_trees = checkpointed(self._trees(data.rows, data.size, "data_block"))
 
-    def _block(self, sizes: np.ndarray, every: bool) -> Column:
-        """A row's own block, or ``every`` block, where each ``node`` has so many rows."""
-        count = F.lit(1 + sizes // self.block_rows)[F.col("node")]
-        return F.explode(F.sequence(F.lit(0), count - 1)) if every else F.pmod(F.xxhash64("vec_id"), count)
+    def _trees(self, rows: DataFrame, sizes: np.ndarray, block: str) -> DataFrame:
+        dealt = rows.withColumn(block, _block(sizes, self._block_rows, "vec_id"))
+        return block_trees(dealt, block, self.data.centre.shape[1], self._leaf_size)
 
-    def ranked(self, queries: TopLevel, data: TopLevel, pairs: np.ndarray, whole_nodes: bool) -> DataFrame:
+    def ranked(self, queries: TopLevel, pairs: np.ndarray, whole_nodes: bool) -> DataFrame:
         """Each query's best matches in the data nodes paired with its own, or in one block of each."""
         n_visitors = queries.size @ pairs
         partners = pa.array([np.flatnonzero(marks) for marks in pairs], pa.list_(pa.int32()))
         visits = pa.table({"node": np.arange(len(pairs), dtype=np.int32), "partners": partners})
-        asking = (
-            queries.rows.join(F.broadcast(data.rows.sparkSession.createDataFrame(visits)), "node")
-            .select("vec_id", "vector", "floor", F.explode("partners").alias("node"))
-            .withColumn("query_block", self._block(n_visitors, every=False))
-            .withColumn("data_block", self._block(data.size, every=whole_nodes))
-        )
-        offered = (
-            data.rows.where(F.lit(n_visitors)[F.col("node")] > 0)
-            .withColumn("data_block", self._block(data.size, every=False))
-            .withColumn("query_block", self._block(n_visitors, every=True))
-        )
+        paired = queries.rows.join(F.broadcast(queries.rows.sparkSession.createDataFrame(visits)), "node")
+        visitors = paired.select("vec_id", "vector", "floor", F.explode("partners").alias("node"))
+        visited = _block(self.data.size, self._block_rows, None if whole_nodes else "query_block")
+        asking = self._trees(visitors, n_visitors, "query_block").withColumn("data_block", visited)
+        wanted = self._data_trees.where(F.lit(n_visitors)[F.col("node")] > 0)
+        offered = wanted.withColumn("query_block", _block(n_visitors, self._block_rows, None))
+
+        # A tile is much work for few bytes, so adaptive execution must not merge its tasks by size.
+        n_visited = 1 + whole_nodes * self.data.size // self._block_rows
+        n_tiles = int((1 + n_visitors // self._block_rows) @ n_visited)
+        n_tasks = min(n_tiles, _TASKS_PER_CORE * visitors.sparkSession.sparkContext.defaultParallelism)
         tile = ("node", "query_block", "data_block")
-        search = _tile_search(self.k, self.width, self.leaf_size)
-        tiles = asking.groupBy(*tile).cogroup(offered.groupBy(*tile))
-        found = tiles.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+        left, right = (side.repartition(n_tasks, *tile).groupBy(*tile) for side in (asking, offered))
+        found = left.cogroup(right).applyInArrow(_tile_search(self.k), _MATCH)
         return top_n(found, ["query_id"], [F.desc("score"), "vec_id"], self.k)
 
 
-def _with_floors(queries: TopLevel, data: TopLevel, tiles: _TileSearch) -> TopLevel:
+def _with_floors(queries: TopLevel, tiles: _TileSearch) -> TopLevel:
     """Give each query as its ``floor`` the kth score that it finds in one promising block."""
     unbounded = replace(queries, rows=queries.rows.withColumn("floor", F.lit(NO_SCORE)))
-    first = tiles.ranked(unbounded, data, likeliest_pairs(queries, data, tiles.k), whole_nodes=False)
+    first = tiles.ranked(unbounded, likeliest_pairs(queries, tiles.data, tiles.k), whole_nodes=False)
     kth = first.where(F.col("rank") == tiles.k).select(F.col("query_id").alias("vec_id"), "score")
     floor = F.coalesce("score", F.lit(NO_SCORE)).alias("floor")
     rows = queries.rows.join(kth, "vec_id", "left").select(*queries.rows.columns, floor)
@@ -197,13 +211,14 @@ def top_inner_products(
     if not n_queries or not n_rows:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
     width = max(query_width, data_width, 1)
-    tiles = _TileSearch(k, width, max(block_values // width, 1), leaf_size)
-    n_nodes = max(n_rows // tiles.block_rows, spark.sparkContext.defaultParallelism)
+    block_rows = max(block_values // width, 1)
+    n_nodes = max(n_rows // block_rows, spark.sparkContext.defaultParallelism)
     centres = _centres(data.union(queries), width, min(n_nodes, MAX_TOP_NODES))
 
     offered = top_level(data, centres)
-    asking = _with_floors(top_level(queries, centres), offered, tiles)
-    ranked = tiles.ranked(asking, offered, unpruned_pairs(asking, offered), whole_nodes=True)
+    tiles = _TileSearch(offered, k, block_rows, leaf_size)
+    asking = _with_floors(top_level(queries, centres), tiles)
+    ranked = tiles.ranked(asking, unpruned_pairs(asking, offered), whole_nodes=True)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dwellmap.llm.cover_tree import MAX_SCORE, NO_SCORE, CoverTree, DualTreeSearch
-from dwellmap.llm.search import nearest_embeddings, quantized, top_inner_products, unpruned_pairs
+from dwellmap.llm.search import block_trees, nearest_embeddings, quantized, top_inner_products, unpruned_pairs
 from tests.llm.support import stated_rows
 from tests.support.results import assert_rows
 
@@ -52,6 +52,18 @@ def test_search_is_exact_with_ties_few_points_and_huge_scores(n, width, spread,
     assert searched(points, 5, leaf_size)[0] == brute_force(rows[::7], rows, 5)
 
 
+def test_evenly_spread_points_are_not_split_into_single_ones():
+    points = np.random.default_rng(0).integers(-50, 50, (8000, 64))
+    assert len(CoverTree(np.arange(8000), points).size) < 800
+
+
+@pytest.mark.parametrize("extreme", [0, 127, 128, -128, -129, 2**31, -(2**63), 2**63 - 1])
+def test_a_stored_tree_is_the_same_tree(extreme):
+    points = np.vstack((np.random.default_rng(0).integers(0, 9, (99, 2)), [[extreme, 0]]))
+    tree = CoverTree(np.arange(100), points, leaf_size=4, floors=np.arange(100))
+    np.testing.assert_equal(vars(CoverTree.from_bytes(tree.to_bytes())), vars(tree))
+
+
 def test_most_pairs_of_clustered_points_are_pruned():
     rng = np.random.default_rng(0)
     points = rng.integers(-200, 200, (40, 16))[rng.integers(40, size=8000)] + rng.integers(-3, 4, (8000, 16))
@@ -71,6 +83,8 @@ def test_tiles_agree_with_brute_force_on_a_hot_vector_and_odd_rows(spark):
 def test_queries_are_not_sent_to_distant_nodes(spark, monkeypatch):
     prune = Mock(wraps=unpruned_pairs)
     monkeypatch.setattr("dwellmap.llm.search.unpruned_pairs", prune)
+    build = Mock(wraps=block_trees)
+    monkeypatch.setattr("dwellmap.llm.search.block_trees", build)
     rng = np.random.default_rng(0)
     points = rng.integers(-200, 200, (20, 16))[rng.integers(20, size=1500)] + rng.integers(-3, 4, (1500, 16))
     rows = list(enumerate(points.tolist()))
@@ -79,6 +93,7 @@ def test_queries_are_not_sent_to_distant_nodes(spark, monkeypatch):
     assert_rows(found, brute_force(rows[::10], rows, 5))
     queries, data = prune.call_args.args
     assert queries.size @ unpruned_pairs(queries, data) @ data.size < 0.1 * 150 * 1500
+    assert [call.args[1] for call in build.call_args_list].count("data_block") == 1
 
 
 def test_queries_from_another_table_get_all_of_a_few_matches(spark):
