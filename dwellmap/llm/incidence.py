@@ -42,28 +42,41 @@ def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
     return sets
 
 
-def column_blocks(owners: pa.Array, sets: list[np.ndarray], n_blocks: int) -> pa.RecordBatch:
-    """Some rows' entries by column ``block``: 32-bit ``digests`` of their columns, and their ``owners``.
+def placed_entries(owners: pa.Array, sets: list[np.ndarray], n_blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The place and the owner of some rows' entries. A place is a column block and a 32-bit digest.
 
-    A collision can only make a private column look shared. Two entries prove a column shared, so no
-    more are sent, and common n-grams make no hot block.
+    A collision can only make a private column look shared.
+    """
+    return np.concatenate(sets) % (n_blocks << 32), np.repeat(owners.to_numpy(), list(map(len, sets)))
+
+
+def parcels(places: np.ndarray, owners: np.ndarray, span: int = 1) -> pa.RecordBatch:
+    """Entries in one row per ``block``, or per run of ``span`` blocks: their ``digests`` and ``owners``.
+
+    A parcel for several blocks keeps whole places as its digests, so that it can be dealt out again.
+    Two entries prove a column shared, so no more are sent, and common n-grams make no hot block.
     """
-    places = np.concatenate(sets) % (n_blocks << 32)
     order = np.argsort(places)
     sent = np.ones(len(order), bool)
     sent[order[2:]] = places[order[2:]] != places[order[:-2]]
     # In row order within a block, the owners form runs that compress well.
-    blocks, entries = np.divmod(np.sort(places[sent] >> 32 << 32 | np.flatnonzero(sent)), 1 << 32)
+    targets = (places[sent] >> 32) // span
+    blocks, entries = np.divmod(np.sort(targets << 32 | np.flatnonzero(sent)), 1 << 32)
     starts = np.flatnonzero(np.diff(blocks, prepend=-1))
     offsets = np.append(starts, len(entries))
-    entry_owners = np.repeat(owners.to_numpy(), [len(shingles) for shingles in sets])
-    lists = (as_lists(values[entries], offsets) for values in (places.astype(np.int32), entry_owners))
+    digests = places if span > 1 else places.astype(np.int32)
+    lists = (as_lists(values[entries], offsets) for values in (digests, owners))
     return pa.record_batch([blocks[starts], *lists], ["block", "digests", "owners"])
 
 
+def unpacked(received: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, ...]:
+    """The digests and the owners of all entries of some parcels."""
+    return tuple(pc.list_flatten(received[name]).to_numpy() for name in ("digests", "owners"))
+
+
 def lone_entries(block: pa.Table) -> pa.Table:
     """The ``owner`` of each entry that is alone in its column, from all parts of a column block."""
-    digests, owners = (pc.list_flatten(block[name]).to_numpy() for name in ("digests", "owners"))
+    digests, owners = unpacked(block)
     order = np.argsort(digests)
     differs = np.concatenate(([True], np.diff(digests[order]) != 0, [True]))
     alone = np.empty(len(order), bool)

@@ -17,6 +17,7 @@ pairs. N-grams are compared by 64-bit hashes.
 
 from collections.abc import Iterator
 from fractions import Fraction
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,15 @@ from pyspark.sql import functions as F
 from dwellmap.llm.batches import slices
 from dwellmap.llm.corpus import read_documents, row_key, use_small_batches, whole_text, with_findings
 from dwellmap.llm.crowds import crowd_links, crowd_members
-from dwellmap.llm.incidence import column_blocks, lone_entries, lowest_reachable, shingle_sets, similar
+from dwellmap.llm.incidence import (
+    lone_entries,
+    lowest_reachable,
+    parcels,
+    placed_entries,
+    shingle_sets,
+    similar,
+    unpacked,
+)
 from dwellmap.operators.graph import connected_components
 from dwellmap.sources.scratch import written
 
@@ -47,6 +56,12 @@ _MAX_FINE_BLOCKS = 16
 _COLUMN_BLOCK_ENTRIES = 2**20
 _MIN_COLUMN_BLOCKS = 128
 
+# A slice of text has some ten entries for each of this many blocks. More blocks are reached in two steps.
+_MAX_FAN_OUT = 2**15
+
+_PARCEL = "block bigint, digests array<int>, owners array<bigint>"
+_WIDE_PARCEL = "block bigint, digests array<bigint>, owners array<bigint>"
+
 
 def _needed_overlap(size: Column, threshold: Fraction) -> Column:
     """``ceil(threshold * size)``, which is also the size of the smallest possible partner."""
@@ -75,20 +90,37 @@ def _set_summaries(docs: DataFrame, n: int) -> DataFrame:
     return rows.withColumn("fingerprint", F.when(F.col("size") > 0, F.col("fingerprint")).otherwise(own))
 
 
-def _private_columns(docs: DataFrame, n: int, n_blocks: int) -> DataFrame:
-    """Per ``owner`` id, a lower bound ``n_private`` on the columns that no other row has.
+def _column_parcels(docs: DataFrame, n: int, n_blocks: int) -> DataFrame:
+    """The entries of the matrix, in rows that each hold many entries of one column ``block``.
 
-    This is the one step that shuffles the whole matrix, at about five bytes an entry.
+    With more blocks than a slice of text can fill, every entry would become a row. The entries are then
+    gathered by runs of blocks first, and each of the two steps deals into the square root of the blocks.
     """
+    span = isqrt(n_blocks) + 1 if n_blocks > _MAX_FAN_OUT else 1
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"]):
-                yield column_blocks(batch["owner"][rows], shingle_sets(batch["text"][rows], n), n_blocks)
+                sets = shingle_sets(batch["text"][rows], n)
+                yield parcels(*placed_entries(batch["owner"][rows], sets, n_blocks), span)
+
+    def deal_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (parcels(*unpacked(batch)) for batch in batches)
+
+    texts = docs.select(_owner(F.col("doc_id")), whole_text().alias("text"))
+    if span == 1:
+        return texts.mapInArrow(scatter, _PARCEL)
+    gathered = texts.mapInArrow(scatter, _WIDE_PARCEL).hint("rebalance", "block")
+    return gathered.sortWithinPartitions("block").mapInArrow(deal_out, _PARCEL)
 
+
+def _private_columns(docs: DataFrame, n: int, n_blocks: int) -> DataFrame:
+    """Per ``owner`` id, a lower bound ``n_private`` on the columns that no other row has.
+
+    This is the one step that shuffles the whole matrix, at a few bytes an entry.
+    """
     return (
-        docs.select(_owner(F.col("doc_id")), whole_text().alias("text"))
-        .mapInArrow(scatter, "block bigint, digests array<int>, owners array<bigint>")
+        _column_parcels(docs, n, n_blocks)
         .groupBy("block")
         .applyInArrow(lone_entries, "owner bigint")
         .groupBy("owner")

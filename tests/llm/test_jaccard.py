@@ -1,6 +1,7 @@
 """The blocked product against comparing all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from unittest.mock import Mock
 
@@ -15,9 +16,13 @@ from tests.llm.support import assert_extras_survive, documents, odd_rows, prose,
 from tests.support.results import assert_rows
 
 
-def all_pairs(rows, n, threshold):
+def plain_sets(rows, n):
     worded = [split((text or "").encode().lower().decode()) for _, text in rows]
-    sets = [{tuple(w[i : i + n]) for i in range(max(len(w) - n + 1, 1))} if w else set() for w in worded]
+    return [{tuple(w[i : i + n]) for i in range(max(len(w) - n + 1, 1))} if w else set() for w in worded]
+
+
+def all_pairs(rows, n, threshold):
+    sets = plain_sets(rows, n)
     links = [
         [j for j, b in enumerate(sets) if j != i and a and len(a & b) >= threshold * len(a | b)]
         for i, a in enumerate(sets)
@@ -83,6 +88,24 @@ def test_sparse_and_dense_columns_add_up_to_the_overlaps():
     assert overlaps(left, right).tolist() == [[len(a & b) for b in rows[20:]] for a in rows[:30]]
 
 
+@pytest.mark.parametrize("fan_out", [1000, 10])
+def test_private_columns_are_counted_alike_in_one_step_and_in_two(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(jaccard, "_MAX_FAN_OUT", fan_out)
+    rows = [(i, f"{prose(i % 25, 40)} {prose(100 + i, i)}") for i in range(1, 60)] + odd_rows("end")[:-1]
+    sets = plain_sets(rows, 4)
+    holders = Counter(shingle for own in sets for shingle in own)
+    owners = (doc_id or 0 for (doc_id, _), own in zip(rows, sets) for shingle in own if holders[shingle] == 1)
+    assert_rows(jaccard._private_columns(documents(spark, rows), 4, 1000), Counter(owners).items())
+    assert jaccard._private_columns(documents(spark, [(1, None), (2, "")]), 4, 1000).isEmpty()
+
+
+def test_two_steps_keep_parcels_full_where_blocks_outnumber_the_entries_of_a_task(spark, monkeypatch):
+    docs = documents(spark, [(i, prose(i, 300)) for i in range(40)]).repartition(40, "doc_id")
+    in_one_step = jaccard._column_parcels(docs, 4, 900).count()
+    monkeypatch.setattr(jaccard, "_MAX_FAN_OUT", 30)
+    assert jaccard._column_parcels(docs, 4, 900).count() <= 900 < in_one_step / 5
+
+
 @pytest.mark.parametrize(("n", "threshold", "block_rows"), [(4, "0.85", 16), (1, "0.5", 1024)])
 def test_classes_and_links_match_all_pairs(spark, n, threshold, block_rows):
     rng = random.Random(n)
