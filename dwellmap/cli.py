@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from dwellmap import catalog
 from dwellmap.feeds.side_files import read_grid, read_prefixes
 from dwellmap.session import build_session
+from dwellmap.sources.charsets import UTF8
 from dwellmap.sources.scratch import scratch_scope
 from dwellmap.sources.store import DEFAULT_BUCKETS
 from dwellmap.sources.tables import SCHEMAS, stream_table
@@ -49,6 +50,7 @@ _OPTIONS = {
     "typed_output": {"help": "folder to write the same result to as Parquet"},
     "rejects": {"help": "folder to write the rejected lines to, with file, offset and offending value"},
     "dictionary_rejects": {"help": "folder to write the dictionary's rejected lines to, with their bytes"},
+    "charset": {"help": "charset of the dictionaries and station sheets, such as gbk; by default utf-8"},
     "register": {"nargs": "+", "help": "files of the station register"},
     "earlier": {"help": "dictionary in use, of the same origin and cell size"},
     "changes": {"help": "folder to write each station's old and new cell to as Parquet"},
@@ -100,12 +102,12 @@ def _run_report(spark: SparkSession, function: Callable, save: str | None, **opt
 
 
 def _run_stream(
-    spark: SparkSession, function: Callable, parquet: bool, files_per_batch: int, **options
+    spark: SparkSession, function: Callable, parquet: bool, files_per_batch: int, charset: str, **options
 ) -> None:
     sink = StoreSink(options.pop("store"), options.pop("interval"), options.pop("buckets"))
     for name, path in options.items():
         if name in _DICTIONARIES:
-            options[name] = _DICTIONARIES[name](spark, path).table
+            options[name] = _DICTIONARIES[name](spark, path, charset=charset).table
         elif name in SCHEMAS and parquet:
             options[name] = stream_table(spark, path, name, files_per_batch)
         elif name in SCHEMAS:
@@ -146,6 +148,7 @@ def build_parser() -> argparse.ArgumentParser:
     for command in _add_commands(streams, catalog.streams(), _run_stream):
         command.add_argument("--store", required=True, **_OPTIONS["store"])
         command.add_argument("--buckets", default=DEFAULT_BUCKETS, **_OPTIONS["buckets"])
+        command.add_argument("--charset", default=UTF8, **_OPTIONS["charset"])
         command.add_argument("--interval", help='keep running, with a batch every "5 minutes" or so')
         command.add_argument("--files-per-batch", type=int, default=1000, help="most files in one batch")
         command.add_argument("--parquet", action="store_true", help="follow line tables, not daily text")

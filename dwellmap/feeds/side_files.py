@@ -1,8 +1,8 @@
 """Loading dictionaries and station sheets from text, so that no line is lost or garbled unnoticed.
 
-These files are edited by hand and often saved in another charset. A line that is not UTF-8 would give a
-wrong region or station, so it is dropped like a malformed one. Every load counts what it drops, warns of
-it by file and reason, and can write the dropped lines to a new folder ``rejects``.
+These files are edited by hand and often not saved as UTF-8, so every load takes their ``charset``. A line
+that is not valid in it would give a wrong region or station, and is dropped like a malformed one. A load
+counts what it drops, warns of it by file and reason, and can write those lines to a new folder ``rejects``.
 """
 
 import logging
@@ -18,6 +18,7 @@ from dwellmap.feeds.rejects import Parser, rejected_lines
 from dwellmap.functions.text import TAB, count_fields
 from dwellmap.operators.lookup import last_wins
 from dwellmap.operators.quality import OK, accepted
+from dwellmap.sources.charsets import UTF8, as_utf8
 from dwellmap.sources.filesystem import FileSystem
 from dwellmap.sources.scratch import scratch_scope
 from dwellmap.sources.text import Paths, read_numbered_lines
@@ -37,27 +38,35 @@ class Loaded(NamedTuple):
     counts: dict[str, int]
 
 
-def dropped_lines(spark: SparkSession, paths: Paths, classify: Parser) -> DataFrame:
+def dropped_lines(spark: SparkSession, paths: Paths, classify: Parser, charset: str = UTF8) -> DataFrame:
     """The rejected lines of side files, with their ``width`` in fields and their bytes as ``line_hex``.
 
-    A line that is not UTF-8 has no width, and shows U+FFFD in ``line`` where it could not be read.
+    A line that is not valid in the charset has no width, and shows U+FFFD where it could not be read.
     """
-    return rejected_lines(spark, paths, classify).withColumns(
+    text = as_utf8("line", charset)
+
+    def classify_saved(lines: DataFrame) -> DataFrame:
+        judged = classify(lines.withColumns({"saved": F.col("line"), "line": text}))
+        return judged.withColumn("line", F.col("saved"))
+
+    return rejected_lines(spark, paths, classify_saved).withColumns(
         {
-            "width": F.when(F.is_valid_utf8("line"), count_fields("line", TAB)),
+            "width": F.when(F.is_valid_utf8(text), count_fields(text, TAB)),
             "line_hex": F.hex(F.col("line").cast("binary")),
-            "line": F.make_valid_utf8("line"),
+            "line": F.make_valid_utf8(text),
         }
     )
 
 
-def read_side_file(spark: SparkSession, paths: Paths, classify: Parser, rejects: str | None = None) -> Loaded:
+def read_side_file(
+    spark: SparkSession, paths: Paths, classify: Parser, rejects: str | None = None, charset: str = UTF8
+) -> Loaded:
     """Read all numbered lines, after counting and reporting those that the parser will drop."""
-    lines = read_numbered_lines(spark, paths)
+    lines = read_numbered_lines(spark, paths).withColumn("line", as_utf8("line", charset))
     if rejects:
         FileSystem(spark).require_absent(rejects)
         with scratch_scope(spark):
-            dropped_lines(spark, paths, classify).write.parquet(rejects)
+            dropped_lines(spark, paths, classify, charset).write.parquet(rejects)
     counts = Counter()
     for file, reason, n in classify(lines).groupBy("line_no.file_path", "reject_reason").count().collect():
         counts[reason or OK] += n
@@ -67,23 +76,28 @@ def read_side_file(spark: SparkSession, paths: Paths, classify: Parser, rejects:
 
 
 def read_lookup(
-    spark: SparkSession, path: str, key_idx: int, value_idx: int, rejects: str | None = None
+    spark: SparkSession,
+    path: str,
+    key_idx: int,
+    value_idx: int,
+    rejects: str | None = None,
+    charset: str = UTF8,
 ) -> Loaded:
     """Load any tab-separated dictionary as one ``value`` per ``key``, from two 0-based fields."""
     if min(key_idx, value_idx) < 0:
         raise ValueError("the positions of key and value start at 0")
     classify = partial(dictionaries.classify_lookup, key_idx=key_idx, value_idx=value_idx)
-    lines, counts = read_side_file(spark, path, classify, rejects)
+    lines, counts = read_side_file(spark, path, classify, rejects, charset)
     return Loaded(last_wins(accepted(classify(lines)), "key", ["value"]), counts)
 
 
-def read_grid(spark: SparkSession, path: str, rejects: str | None = None) -> Loaded:
+def read_grid(spark: SparkSession, path: str, rejects: str | None = None, charset: str = UTF8) -> Loaded:
     """Load the cell ``x``, ``y`` of each ``station``."""
-    lines, counts = read_side_file(spark, path, dictionaries.classify_grid, rejects)
+    lines, counts = read_side_file(spark, path, dictionaries.classify_grid, rejects, charset)
     return Loaded(dictionaries.station_grid(lines), counts)
 
 
-def read_prefixes(spark: SparkSession, path: str, rejects: str | None = None) -> Loaded:
+def read_prefixes(spark: SparkSession, path: str, rejects: str | None = None, charset: str = UTF8) -> Loaded:
     """Load the ``region`` of each number ``prefix``."""
-    lines, counts = read_side_file(spark, path, dictionaries.classify_prefixes, rejects)
+    lines, counts = read_side_file(spark, path, dictionaries.classify_prefixes, rejects, charset)
     return Loaded(dictionaries.prefix_regions(lines), counts)

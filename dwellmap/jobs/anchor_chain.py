@@ -16,6 +16,7 @@ from dwellmap.jobs import Counters
 from dwellmap.operators.anchors import dominant_cell, dwell_counts
 from dwellmap.operators.presence import distinct_presence
 from dwellmap.operators.quality import RejectCounter
+from dwellmap.sources.charsets import UTF8
 from dwellmap.sources.daily import TextFolders, in_runs
 from dwellmap.sources.filesystem import FileSystem
 from dwellmap.sources.store import Store, Table
@@ -33,6 +34,7 @@ def run_anchor_chain(
     output: str,
     runs: int = 2,
     last_day: date | None = None,
+    charset: str = UTF8,
 ) -> Counters:
     """Find each subscriber's anchor cell for the slot ranges from the daily logs below ``root``.
 
@@ -40,7 +42,7 @@ def run_anchor_chain(
     again with the same ``output``, the job goes on after the last stretch or stage that finished.
     """
     check_slot_ranges(ranges)
-    grid = read_grid(spark, dictionary)
+    grid = read_grid(spark, dictionary, charset=charset)
     store = Store(spark, f"{output}/stages")
     store.pin("ranges", ranges)
 

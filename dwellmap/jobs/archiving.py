@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dwellmap.jobs import Counters
+from dwellmap.sources.charsets import UTF8, as_utf8
 from dwellmap.sources.daily import TextFolders
 from dwellmap.sources.filesystem import FileSystem
 from dwellmap.sources.scratch import written
@@ -40,12 +41,14 @@ def run_archive_days(
     return {"days": {"kept": len(archived), "added": len(added)}}
 
 
-def run_archive_file(spark: SparkSession, file: str, table: str, tables_dir: str) -> Counters:
+def run_archive_file(
+    spark: SparkSession, file: str, table: str, tables_dir: str, charset: str = UTF8
+) -> Counters:
     """Make a new line table of a dictionary file or of the carried-over usage."""
     columns = _columns(table, daily=False)
     target = table_path(tables_dir, table)
     FileSystem(spark).require_absent(target)
-    lines = read_numbered_lines(spark, file)
+    lines = read_numbered_lines(spark, file).withColumn("line", as_utf8("line", charset))
     if "line_no" in columns and len(lines.inputFiles()) > 1:
         raise ValueError(f"a dictionary must be a single file: {file}")
     # A split has at most one line more than it has bytes, so its numbers stay below the next split's.

@@ -17,6 +17,7 @@ from dwellmap.feeds.side_files import read_grid, read_side_file
 from dwellmap.functions.text import floored_units, is_station_key
 from dwellmap.jobs import Counters
 from dwellmap.jobs.outputs import require_new_outputs
+from dwellmap.sources.charsets import UTF8
 from dwellmap.sources.scratch import output_path, scratch_scope, written
 from dwellmap.sources.text import Paths, write_delimited
 
@@ -100,6 +101,7 @@ def run_grid_build(
     earlier: str | None = None,
     changes: str | None = None,
     rejects: str | None = None,
+    charset: str = UTF8,
 ) -> Counters:
     """Write the station dictionary for an origin and a cell size, from the register's coordinates.
 
@@ -109,8 +111,8 @@ def run_grid_build(
     """
     axes = grid_axes(origin, cell_size)
     require_new_outputs(spark, output, changes, rejects)
-    in_use = read_grid(spark, earlier) if earlier else None
-    lines, counts = read_side_file(spark, register, classify_register, rejects)
+    in_use = read_grid(spark, earlier, charset=charset) if earlier else None
+    lines, counts = read_side_file(spark, register, classify_register, rejects, charset)
     cells = register_cells(lines, axes)
     with scratch_scope(spark):
         grid = written(grid_changes(cells, in_use.table if in_use else cells.limit(0)), changes)

@@ -19,6 +19,7 @@ from dwellmap.jobs.outputs import require_new_outputs
 from dwellmap.operators.anchors import DWELL_KEY, classify_dominant_cell, dwell_counts, merge_dwell
 from dwellmap.operators.presence import PRESENCE_COLUMNS, distinct_presence, online_counts
 from dwellmap.operators.quality import RejectCounter
+from dwellmap.sources.charsets import UTF8
 from dwellmap.sources.text import Paths, day_folder, days_between, read_day_range, read_lines, write_delimited
 
 
@@ -30,13 +31,14 @@ def run_grid_presence(
     n_fields: int = SIGNAL_FIELDS,
     rejects: str | None = None,
     dictionary_rejects: str | None = None,
+    charset: str = UTF8,
 ) -> Counters:
     """Write which subscriber was in which cell in which half hour of the day.
 
     The date is not part of the result, so run it on one day's folder to keep days apart.
     """
     require_new_outputs(spark, output, rejects, dictionary_rejects)
-    grid = read_grid(spark, dictionary, dictionary_rejects)
+    grid = read_grid(spark, dictionary, dictionary_rejects, charset)
     classify = partial(classify_signals, grid=grid.table, n_fields=n_fields)
     log = RejectCounter(classify(read_lines(spark, inputs)))
     write_delimited(distinct_presence(log.accepted), output, sort_by=PRESENCE_COLUMNS)

@@ -13,6 +13,7 @@ from dwellmap.jobs import Counters
 from dwellmap.operators.keyed import memberships
 from dwellmap.operators.lookup import as_lookup
 from dwellmap.operators.presence import locate_signals, presences, with_day_and_slot
+from dwellmap.sources.charsets import UTF8
 from dwellmap.sources.scratch import output_path, written
 from dwellmap.sources.store import Store, Table
 from dwellmap.sources.text import Paths, read_lines
@@ -74,10 +75,10 @@ class StoredPresence:
 
 
 def run_presence_restatement(
-    spark: SparkSession, store: str, inputs: Paths, old_dictionary: str, dictionary: str
+    spark: SparkSession, store: str, inputs: Paths, old_dictionary: str, dictionary: str, charset: str = UTF8
 ) -> Counters:
     """Correct the stored presence of some logs to a new dictionary; a new store is filled under the old."""
-    old, new = (read_grid(spark, path).table for path in (old_dictionary, dictionary))
+    old, new = (read_grid(spark, path, charset=charset).table for path in (old_dictionary, dictionary))
     stored, events = StoredPresence(spark, store), signals(read_lines(spark, inputs))
     stored.load(events, old)
     return {"presence": stored.restate(events, old, new)}

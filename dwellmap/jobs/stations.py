@@ -1,7 +1,7 @@
 """Station coordinates for mapping tools. They are passed on as text, unchecked and unrounded.
 
-A line of the wrong width or in another charset is never exported. Given a folder ``rejects``, a job
-writes those lines there.
+The sheets are read in ``charset`` and exported as UTF-8. A line of the wrong width or in another charset
+is never exported. Given a folder ``rejects``, a job writes those lines there.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from dwellmap.feeds.side_files import read_side_file
 from dwellmap.jobs import Counters
 from dwellmap.jobs.outputs import require_new_outputs
 from dwellmap.operators.quality import accepted
+from dwellmap.sources.charsets import UTF8
 from dwellmap.sources.text import Paths, write_delimited
 
 CRLF = "\r\n"
@@ -39,20 +40,25 @@ def export_station_json(register_lines: DataFrame, path: str, fragment: bool = F
 
 
 def run_station_pairs(
-    spark: SparkSession, inputs: Paths, output: str, rejects: str | None = None
+    spark: SparkSession, inputs: Paths, output: str, rejects: str | None = None, charset: str = UTF8
 ) -> Counters:
     """Export the coordinate pairs of an engineering sheet."""
     require_new_outputs(spark, output, rejects)
-    lines, counts = read_side_file(spark, inputs, classify_engineering_sheet, rejects)
+    lines, counts = read_side_file(spark, inputs, classify_engineering_sheet, rejects, charset)
     export_station_pairs(lines, output)
     return {"input": counts}
 
 
 def run_station_json(
-    spark: SparkSession, inputs: Paths, output: str, fragment: bool = False, rejects: str | None = None
+    spark: SparkSession,
+    inputs: Paths,
+    output: str,
+    fragment: bool = False,
+    rejects: str | None = None,
+    charset: str = UTF8,
 ) -> Counters:
     """Export a station register as JSON map points."""
     require_new_outputs(spark, output, rejects)
-    lines, counts = read_side_file(spark, inputs, classify_register, rejects)
+    lines, counts = read_side_file(spark, inputs, classify_register, rejects, charset)
     export_station_json(lines, output, fragment)
     return {"input": counts}

@@ -14,6 +14,7 @@ from dwellmap.jobs.outputs import require_new_outputs
 from dwellmap.operators.keyed import union_batches
 from dwellmap.operators.quality import RejectCounter
 from dwellmap.operators.usage import USAGE_KEY, usage_profile, usage_totals
+from dwellmap.sources.charsets import UTF8
 from dwellmap.sources.text import Paths, path_list, read_lines, write_delimited
 
 
@@ -54,10 +55,11 @@ def run_usage_profile(
     rejects: str | None = None,
     dictionary_rejects: str | None = None,
     hash_first: bool = False,
+    charset: str = UTF8,
 ) -> Counters:
     """Write usage totals with the days since last use, by default as of today, and the region."""
     require_new_outputs(spark, output, rejects, dictionary_rejects)
-    regions = read_prefixes(spark, prefixes, dictionary_rejects)
+    regions = read_prefixes(spark, prefixes, dictionary_rejects, charset)
     usage = _read_usage(spark, history, recent)
     _write_usage(usage_profile(usage.accepted, regions.table, as_of, hash_first), output)
     write_rejects(spark, path_list(history) + path_list(recent), classify_usage, rejects)
