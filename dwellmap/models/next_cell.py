@@ -2,14 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwellmap.feeds.archive import LAST_WEEK, Archive
 from dwellmap.functions.clock import day_of
-from dwellmap.functions.geometry import cell
-from dwellmap.operators.sequences import consecutive_pairs
-from dwellmap.sources.scratch import checkpointed
+from dwellmap.operators.sequences import collapse_floods, consecutive_pairs
+from dwellmap.sources.scratch import scratch_path, scratch_scope, tidy_session, written, written_for
 
 # What a move is predicted from, and how much each context's opinion weighs. A subscriber's own
 # habits count most; everybody's moves stand in where those are unknown.
@@ -22,23 +21,37 @@ CONTEXT_WEIGHTS = {
 }
 # Imaginary moves added to every context, so that one seen only once or twice says little.
 PRIOR_MOVES = 3
+# So many of each context's best candidates are read at first, and so many times more while in doubt.
+FIRST_DEPTH = 4
+DEPTH_GROWTH = 4
 
+_SITUATION = ["subscriber", "here", "came_from"]
 
-def _moves(located: DataFrame) -> DataFrame:
+
+def _cell_number() -> Column:
+    """The cell as one number that sorts by ``x`` and then ``y``, a quarter of the size of a struct."""
+    return F.shiftleft(F.col("x").cast("bigint"), 32) + (F.col("y").cast("bigint") + 2**31)
+
+
+def _axes(number: str, prefix: str = "") -> list[Column]:
+    x, y = F.shiftright(number, 32), F.pmod(number, F.lit(2**32)) - 2**31
+    return [x.cast("int").alias(f"{prefix}x"), y.cast("int").alias(f"{prefix}y")]
+
+
+def _moves(session: SparkSession, located: DataFrame) -> DataFrame:
     """Each change of cell from ``here`` to ``entered``, and where the subscriber ``came_from`` that day."""
     same_day = Window.partitionBy("subscriber", day_of("ts")).orderBy("ts", "here")
-    return (
-        consecutive_pairs(located, "subscriber", ["x", "y"])
-        .select(
-            "subscriber",
-            "ts",
-            cell().alias("here"),
-            cell("next.").alias("entered"),
-            day_of("next.ts").alias("end_day"),
+    result = scratch_path(session, "moves")
+    with scratch_scope(session):
+        points = written_for(session, located.select("subscriber", "ts", _cell_number().alias("here")))
+        points = collapse_floods(points, "subscriber")
+        changes = (
+            consecutive_pairs(points, "subscriber", ["here"], collapse_first=False)
+            .withColumns({"entered": F.col("next.here"), "end_day": day_of("next.ts")})
+            .where(F.col("here") != F.col("entered"))
+            .drop("next")
         )
-        .where(F.col("here") != F.col("entered"))
-        .withColumn("came_from", F.lag("here").over(same_day))
-    )
+        return written(written(changes).withColumn("came_from", F.lag("here").over(same_day)), result)
 
 
 def _in_each_context(moves: DataFrame) -> DataFrame:
@@ -49,13 +62,58 @@ def _in_each_context(moves: DataFrame) -> DataFrame:
     return moves.select("*", F.inline(F.array(*contexts)))
 
 
-def _learn_successors(moves: DataFrame) -> DataFrame:
-    """Every ``candidate`` cell that has followed a context, with its weighted ``vote``."""
+def _learn_successors(moves: DataFrame, situations: DataFrame) -> DataFrame:
+    """For the situations' contexts, the ``ranking`` of every ``candidate`` cell by its weighted ``vote``."""
     counts = _in_each_context(moves).groupBy("context", "weight", "entered").count()
-    seen = F.sum("count").over(Window.partitionBy("context"))
-    # Integer votes add up to the same total in any order, so ties break the same on every run.
-    vote = F.ceil(10**9 * F.col("weight") * F.col("count") / (seen + PRIOR_MOVES)).alias("vote")
-    return counts.select("context", F.col("entered").alias("candidate"), vote)
+    asked = counts.join(_in_each_context(situations).select("context").hint("merge"), "context", "left_semi")
+    followers = F.sort_array(F.collect_list(F.struct("count", "entered")), asc=False).alias("followers")
+
+    def with_vote(follower: Column) -> Column:
+        # Integer votes add up to the same total in any order, so ties break the same on every run.
+        vote = F.ceil(10**9 * F.col("weight") * follower["count"] / (F.col("seen") + PRIOR_MOVES))
+        return F.struct(follower["entered"].alias("candidate"), vote.alias("vote"))
+
+    contexts = asked.groupBy("context", "weight").agg(followers, F.sum("count").alias("seen"))
+    return contexts.select("context", F.transform("followers", with_vote).alias("ranking"))
+
+
+def _tally(situations: DataFrame, successors: DataFrame, depth: int) -> DataFrame:
+    """Each situation's ``leader`` by the first ``depth`` candidates of its contexts, and if it is ``sure``.
+
+    A context gives no unread candidate more than the first of them, its ``rest``. The leader is
+    sure if nothing is unread, or if no other cell could draw level with all the rests it may still get.
+    """
+    rest = F.coalesce(F.get("ranking", depth)["vote"], F.lit(0)).alias("rest")
+    heads = successors.select("context", F.slice("ranking", 1, depth).alias("head"), rest)
+    of_situation = Window.partitionBy(_SITUATION)
+    vote = F.when(F.col("candidate") != F.col("here"), F.col("vote"))
+    sure = (F.col("unread") == 0) | (F.zeroifnull("rival") + F.col("unread") < F.zeroifnull("votes"))
+    return (
+        _in_each_context(situations)
+        .join(heads.hint("merge"), "context", "left")
+        .repartition(*_SITUATION)
+        .withColumn("unread", F.zeroifnull(F.sum("rest").over(of_situation)))
+        .select("*", F.inline_outer("head"))
+        .groupBy(*_SITUATION, "unread", "candidate")
+        .agg(F.sum(vote).alias("votes"), F.sum(vote - F.col("rest")).alias("above_rests"))
+        .withColumn("place", F.row_number().over(of_situation.orderBy(F.desc("votes"), "candidate")))
+        .groupBy(*_SITUATION, "unread")
+        .agg(
+            F.max(F.when((F.col("place") == 1) & F.isnotnull("votes"), F.col("candidate"))).alias("leader"),
+            F.max(F.when(F.col("place") > 1, F.col("above_rests"))).alias("rival"),
+            F.max("votes").alias("votes"),
+        )
+        .select(*_SITUATION, "leader", sure.alias("sure"))
+    )
+
+
+def _winners(situations: DataFrame, successors: DataFrame, depth: int) -> DataFrame:
+    """Each situation's ``leader`` by all votes, reading the rankings only as deep as it takes to be sure."""
+    tally = written(_tally(situations, successors, depth))
+    in_doubt = tally.where(~F.col("sure")).select(_SITUATION)
+    if in_doubt.isEmpty():
+        return tally
+    return tally.where("sure").union(_winners(in_doubt, successors, depth * DEPTH_GROWTH))
 
 
 def predict_moves(located: DataFrame, cutoff: date) -> DataFrame:
@@ -64,27 +122,20 @@ def predict_moves(located: DataFrame, cutoff: date) -> DataFrame:
     The chains of all contexts vote, once for each distinct situation. If none knows it, the
     prediction is the cell the subscriber came from, or else the present one.
     """
-    moves = checkpointed(_moves(located))
-    successors = _learn_successors(moves.where(F.col("end_day") < cutoff))
-    coming = moves.where(day_of("ts") >= cutoff)
-    situation = ["subscriber", "here", "came_from"]
-    elsewhere = F.col("candidate") != F.col("here")
-    winner = F.min_by("candidate", F.when(elsewhere, F.struct(-F.col("votes"), "candidate")))
-    predictions = (
-        _in_each_context(coming.select(situation).distinct())
-        .join(successors, "context", "left")
-        .repartition(*situation)
-        .groupBy(*situation, "candidate")
-        .agg(F.sum("vote").alias("votes"))
-        .groupBy(situation)
-        .agg(F.coalesce(winner, "came_from", "here").alias("predicted"))
-        .select(F.struct(situation).alias("situation"), "predicted")
-    )
-    return (
-        coming.join(predictions, F.struct(situation) == F.col("situation"))
-        .select("subscriber", "ts", "here.*", "entered.*", "predicted.*")
-        .toDF("subscriber", "ts", "x", "y", "next_x", "next_y", "predicted_x", "predicted_y")
-    )
+    spark = located.sparkSession
+    result = scratch_path(spark, "predictions")
+    with scratch_scope(spark):
+        moves = _moves(tidy_session(spark), located)
+        coming = moves.where(day_of("ts") >= cutoff)
+        situations = written(coming.select(_SITUATION).distinct())
+        successors = written(_learn_successors(moves.where(F.col("end_day") < cutoff), situations))
+        predictions = _winners(situations, successors, FIRST_DEPTH).select(
+            F.struct(_SITUATION).alias("situation"),
+            F.coalesce("leader", "came_from", "here").alias("predicted"),
+        )
+        predicted = coming.join(predictions.hint("merge"), F.struct(_SITUATION) == F.col("situation"))
+        cells = [*_axes("here"), *_axes("entered", "next_"), *_axes("predicted", "predicted_")]
+        return written_for(spark, predicted.select("subscriber", "ts", *cells), result)
 
 
 def next_cell_prediction(spark: SparkSession, tables_dir: str, cutoff: date = LAST_WEEK) -> DataFrame:

@@ -12,9 +12,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dwellmap.functions.clock import epoch_seconds, period_number, seconds_between
+from dwellmap.operators.lookup import as_lookup
 
 BLOCK_SECONDS = 12 * 3600
 
+# So many rows of one key are no burden to a task, even if they all fall into one block.
+FLOOD_ROWS = 100_000
+
 
 def _copy_to_blocks(df: DataFrame, back: Column | int, ahead: Column | int) -> DataFrame:
     """Put each row in every ``_block`` that reaches within the given seconds of its ``ts``."""
@@ -47,25 +51,41 @@ def with_neighbours(
     )
 
 
-def consecutive_pairs(points: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+def collapse_floods(points: DataFrame, key: str) -> DataFrame:
+    """Drop the repeated rows of keys that have over ``FLOOD_ROWS`` rows, and shuffle no other row.
+
+    The points are read several times, so they should come from a written table.
+    """
+    floods = as_lookup(points.groupBy(key).count().where(F.col("count") > FLOOD_ROWS).toDF("_key", "_rows"))
+    flooded = F.col(key).eqNullSafe(F.col("_key"))
+    return points.join(floods, flooded, "anti").union(points.join(floods, flooded, "semi").distinct())
+
+
+def consecutive_pairs(
+    points: DataFrame, key: str, values: Sequence[str], collapse_first: bool = True
+) -> DataFrame:
     """The distinct points of each key that have a ``next`` point, however much later it is.
 
     Points are ordered by ``ts`` and then by ``values``; ``next`` is a struct of those columns.
+
+    Without ``collapse_first`` repeats are dropped only once their block is sorted. That gives the
+    same rows and saves a shuffle, but needs points without floods; see :func:`collapse_floods`.
     """
     order = ["ts", *values]
     in_block = Window.partitionBy(key, period_number("ts", BLOCK_SECONDS)).orderBy(*order)
-    distinct = points.select(key, *order).distinct()
-    linked = distinct.withColumns(
+    of_key = Window.partitionBy(key).orderBy(*order, "_last")
+    points = points.select(key, *order)
+    linked = (points.distinct() if collapse_first else points).withColumns(
         {"next": F.lead(F.struct(*order)).over(in_block), "_place": F.row_number().over(in_block)}
     )
     across_blocks = (
         linked.withColumn("_last", F.isnull("next"))
         .where(F.col("_last") | (F.col("_place") == 1))
-        .withColumn("next", F.lead(F.struct(*order)).over(Window.partitionBy(key).orderBy(*order)))
+        .withColumn("next", F.lead(F.struct(*order)).over(of_key))
         .where("_last")
         .drop("_last")
     )
-    return linked.unionByName(across_blocks).where(F.isnotnull("next")).drop("_place")
+    return linked.unionByName(across_blocks).where(F.col("next") != F.struct(*order)).drop("_place")
 
 
 def fill_as_of(

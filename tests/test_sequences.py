@@ -68,6 +68,17 @@ def test_consecutive_pairs(spark):
     assert_rows(found.select("key", "ts", "place", "next.*"), expected)
 
 
+def test_only_floods_need_collapsing_before_points_are_paired(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "FLOOD_ROWS", 500)
+    points = random_points(2)
+    flood = {point for point in points if point[0] == "hot"}
+    collapsed = sequences.collapse_floods(frame(spark, points, POINTS), "key")
+    assert_rows(collapsed, [*flood, *(point for point in points if point not in flood)])
+    expected = [(key, *a, *b) for key, track in tracks_of(points).items() for a, b in pairwise(track)]
+    found = sequences.consecutive_pairs(collapsed, "key", ["place"], collapse_first=False)
+    assert_rows(found.select("key", "ts", "place", "next.*"), expected)
+
+
 @pytest.mark.parametrize("nearest", [False, True])
 def test_as_of_join(spark, nearest):
     right = random_points(3)
